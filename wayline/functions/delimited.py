@@ -1,0 +1,47 @@
+"""Strict reading of comma-separated text, as SQL that serves DataFrames and SQL functions alike.
+
+Spark's own casts and CSV reader are forgiving: they trim, and they accept ``NaN``, ``1d`` or half a date.
+Here a value must be written exactly in its type's form, so that a damaged line is noticed and not guessed at.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql.types import StructType
+
+# How values of each type are written.
+WRITTEN_FORMS = {
+    "int": "-?[0-9]++",
+    "double": "-?[0-9]++(?:[.][0-9]++)?+(?:[eE][-+]?[0-9]++)?+",
+    "timestamp_ntz": "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
+}
+
+
+def cast_sql(text: str, type_name: str) -> str:
+    """SQL for the value of well-formed text: null if it overflows or names no real date and time."""
+    value = f"try_cast({text} AS {type_name})"
+    if type_name == "double":
+        return f"nullif(nullif({value}, double('inf')), double('-inf'))"
+    return value
+
+
+def parse_sql(text: str, type_name: str) -> str:
+    """SQL for the value of any text: null unless it is a value of that type in its written form."""
+    return f"IF({text} RLIKE r'\\A{WRITTEN_FORMS[type_name]}\\z', {cast_sql(text, type_name)}, NULL)"
+
+
+def csv_fields_sql(line: str, schema: StructType) -> str:
+    """SQL for the array of a line's fields without their quotes; null unless they have the schema's form.
+
+    A field may be empty, and it may stand in double quotes, which lets text hold commas.
+    """
+    line_form = ",".join(_field_form(field.dataType.simpleString()) for field in schema)
+    unquoted = f"""regexp_extract_all({line} || ',', r'\\G"?+((?<=")[^"]*+|[^,]*+)"?+,', 1)"""
+    fields = f"""IF(contains({line}, '"'), {unquoted}, split({line}, ','))"""
+    return f"IF({line} RLIKE r'\\A{line_form}\\z', {fields}, NULL)"
+
+
+def _field_form(type_name: str) -> str:
+    if type_name == "string":
+        return '(?:"[^"]*+"|[^",]*+)'
+    value = f"(?:{WRITTEN_FORMS[type_name]})?+"
+    return f'(?:"{value}"|{value})'

@@ -1,0 +1,121 @@
+"""Strict reading of lines that should each hold one JSON object."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, MapType, StringType, StructField, StructType
+
+from wayline.functions.delimited import WRITTEN_FORMS
+
+_OBJECTS, _END, _DAMAGE = "__line_objects", "__line_end", "__line_damage"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _DAMAGE,
+}
+_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_STRING_MARK = "'"
+
+
+def json_record(line: Column, schema: StructType) -> Column:
+    """The line as a struct of a flat schema of strings, ints and doubles.
+
+    It is null unless the line is exactly one object whose numeric fields are missing, null or finite numbers
+    of their type. Unknown fields are ignored, and the last of a repeated name counts.
+    """
+
+    def if_finite(record: Column) -> Column:
+        doubles = [record[field.name] for field in schema if field.dataType == DoubleType()]
+        return F.when(_all([value.isNull() | (F.abs(value) < math.inf) for value in doubles]), record)
+
+    return _let(F.coalesce(_only_object(line, schema), _record_of_last_values(line, schema)), if_finite)
+
+
+def json_field_types(line: Column) -> Column:
+    """An array of ``(name, type)`` with one entry per top-level name; null unless the line is one object.
+
+    The type is that of the name's last value: bigint, double, boolean, array, struct, string, or null.
+    """
+
+    def last_of_each_name(fields: Column) -> Column:
+        names, values = F.reverse(F.map_keys(fields)), F.reverse(F.map_values(fields))
+        return _let(F.struct(names.alias("names"), values.alias("values")), describe)
+
+    def describe(backwards: Column) -> Column:
+        def entry(name: Column) -> Column:
+            value = F.element_at(backwards["values"], F.array_position(backwards["names"], name).cast("int"))
+            return F.struct(F.substr(name, F.lit(2)).alias("name"), _let(value, _type_of).alias("type"))
+
+        return F.transform(F.array_distinct(backwards["names"]), entry)
+
+    return _let(_only_object(_mark_strings(line), MapType(StringType(), StringType())), last_of_each_name)
+
+
+def _only_object(line: Column, shape: StructType | MapType) -> Column:
+    """The line read as ``shape``; null if that fails or anything follows the object.
+
+    ``from_json`` stops after the first value and ignores the rest. The line is therefore put into an array
+    with a closing element, which comes second only if the line was one whole value.
+    """
+    element = shape if isinstance(shape, MapType) else StructType([*shape, StructField(_END, StringType())])
+    envelope = StructType([StructField(_OBJECTS, ArrayType(element)), StructField(_DAMAGE, StringType())])
+    text = F.concat(F.lit(f'{{"{_OBJECTS}":['), line, F.lit(f',{{"{_END}":""}}]}}'))
+
+    def first_if_whole(parsed: Column) -> Column:
+        objects = parsed[_OBJECTS]
+        whole = parsed[_DAMAGE].isNull() & (F.size(objects) == 2) & F.get(objects, 1)[_END].isNotNull()
+        return F.when(whole, F.get(objects, 0))
+
+    return _let(F.from_json(text, envelope, _STRICT), first_if_whole)
+
+
+def _record_of_last_values(line: Column, schema: StructType) -> Column:
+    """A second look at a rejected line, whose mistyped value may be overridden by a repeat of its name."""
+    numeric = [field for field in schema if field.dataType != StringType()]
+
+    def as_text(names: list[str]) -> StructType:
+        return StructType([StructField(name, StringType()) for name in names])
+
+    def fits(text: Column, type_name: str) -> Column:
+        return text.isNull() | (text.rlike(rf"\A{WRITTEN_FORMS[type_name]}\z") & text.try_cast(type_name).isNotNull())
+
+    def numbers_fit(marked: Column) -> Column:
+        return _all([fits(marked[_STRING_MARK + field.name], field.dataType.simpleString()) for field in numeric])
+
+    def typed(texts: Column) -> Column:
+        fields = [texts[field.name].try_cast(field.dataType).alias(field.name) for field in schema]
+        return F.when(texts.isNotNull(), F.struct(*fields, texts[_END].alias(_END)))
+
+    marked_numbers = _only_object(_mark_strings(line), as_text([_STRING_MARK + field.name for field in numeric]))
+    return F.when(_let(marked_numbers, numbers_fit), _let(_only_object(line, as_text(schema.names)), typed))
+
+
+def _mark_strings(line: Column) -> Column:
+    """Start every JSON string with a mark, so that ``"1"`` and ``1`` still differ once read as text."""
+    return F.regexp_replace(line, _STRING_LITERAL, f'"{_STRING_MARK}$1"')
+
+
+def _type_of(marked: Column) -> Column:
+    return (
+        F.when(marked.startswith(_STRING_MARK), "string")
+        .when(marked.startswith("{"), "struct")
+        .when(marked.startswith("["), "array")
+        .when(marked.isin("true", "false"), "boolean")
+        .when(~marked.contains(".") & marked.try_cast("bigint").isNotNull(), "bigint")
+        .when(marked.isNotNull(), "double")
+    )
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` evaluated once, however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _all(conditions: list[Column]) -> Column:
+    return reduce(and_, conditions, F.lit(True))

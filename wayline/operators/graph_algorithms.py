@@ -1,0 +1,181 @@
+"""PageRank, shortest paths and connected components as repeated joins and aggregations.
+
+A step sends every vertex's state along its edges and aggregates what arrives. Several steps run as one Spark
+plan; then the state is written to shared storage, which bounds both the plan and the work a lost executor
+costs. Edges whose ends are not vertices are ignored.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from itertools import combinations_with_replacement
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wayline.operators.graph import Graph
+from wayline.operators.joins import attach, lookup_table
+from wayline.storage import materialize
+
+EDGES_PER_LANE = 500_000
+PAGERANK_STEPS_PER_PLAN = 10
+SEARCH_STEPS_PER_PLAN = 6
+
+
+def pagerank_steps(graph: Graph, weight: Column, steps: int = 1, reset: float = 0.15) -> DataFrame:
+    """The vertices with their ``pagerank`` after a fixed number of steps from a rank of 1 each.
+
+    A vertex splits its rank among its edges in proportion to their positive ``weight``. One without edges
+    passes nothing on, and ranks are not rescaled.
+    """
+    network = _rank_network(graph, weight)
+    ranks = network.vertices().withColumn("pagerank", F.lit(1.0))
+    for step in range(1, steps + 1):
+        ranks = network.step(ranks, {"pagerank": _next_rank("pagerank", reset)})
+        if step % PAGERANK_STEPS_PER_PLAN == 0:
+            ranks = materialize(ranks, "ranks")
+    return graph.vertices.join(ranks.select("id", "pagerank"), "id")
+
+
+def pagerank(graph: Graph, weight: Column, reset: float = 0.15, relative_error: float = 1e-4) -> DataFrame:
+    """Every ``id`` with its ``pagerank``, within ``relative_error`` of the limit of ``pagerank_steps``.
+
+    If a step changes no rank by more than ``relative_error * reset``, every rank is that close to its limit.
+    To get there in fewer passes over the edges, each batch of steps ends with reduced rank extrapolation:
+    steps are affine, so the blend of their results with the smallest change can be solved for directly.
+    """
+    network = _rank_network(graph, weight)
+    ranks = network.vertices().withColumn("rank0", F.lit(1.0))
+    history = [f"rank{step}" for step in range(PAGERANK_STEPS_PER_PLAN + 1)]
+    while True:
+        for step, name in enumerate(history[1:], start=1):
+            kept = {earlier: _own(earlier) for earlier in history[:step]}
+            ranks = network.step(ranks, {**kept, name: _next_rank(history[step - 1], reset)})
+        ranks = materialize(ranks, "ranks")
+        best_rank, largest_change = _extrapolate(ranks, history)
+        if largest_change <= relative_error * reset:
+            return ranks.select("id", best_rank.alias("pagerank"))
+        ranks = ranks.select("id", "lanes", best_rank.alias("rank0"))
+
+
+def shortest_paths(graph: Graph, source: object, lengths: Mapping[str, Column]) -> DataFrame:
+    """Every ``id`` with its distance from ``source``, once for each named edge length; null if out of reach.
+
+    Lengths must not be negative. An edge whose length is null cannot be used under that measure.
+    """
+    edges = graph.without_loose_edges().edges
+    measured = edges.select("src", "dst", *[length.alias(f"edge_{name}") for name, length in lengths.items()])
+    network = _Network(graph.vertices, measured)
+    distances = network.vertices().withColumns({name: F.when(F.col("id") == source, 0) for name in lengths})
+    relaxed = {name: F.expr(f"min(IF(is_own, {name}, {name} + edge_{name}))") for name in lengths}
+    unchanged = F.array_min(F.array(*[relaxed[name].eqNullSafe(_own(name)) for name in lengths]))
+    while True:
+        for _ in range(SEARCH_STEPS_PER_PLAN):
+            distances = network.step(distances, {**relaxed, "settled": unchanged})
+        distances = materialize(distances, "distances")
+        if distances.where(~F.col("settled")).isEmpty():
+            return distances.select("id", *lengths)
+
+
+def connected_components(graph: Graph) -> DataFrame:
+    """Every ``id`` with the least id of its ``component`` and the ``component_size``; direction is ignored.
+
+    In each phase every vertex takes the name of the vertex with the lowest hash within a few steps, and
+    vertices with the same name merge. As the hashes are fresh in each phase, a chain shrinks by a constant
+    factor whatever its ids, so the number of phases grows only with the logarithm of its length.
+    """
+    members = graph.vertices.select("id", F.col("id").alias("group"))
+    links, phase = _undirected(graph.without_loose_edges().edges), 0
+    while not links.isEmpty():
+        network = _Network(links.select(F.col("src").alias("id")).distinct(), links)
+        names = network.vertices().withColumn("name", F.struct(F.xxhash64(F.lit(phase), "id"), "id"))
+        for _ in range(SEARCH_STEPS_PER_PLAN):
+            names = network.step(names, {"name": F.min("name")})
+        merges = materialize(names.selectExpr("id AS old", "name.id AS new"), "merges")
+        members = _renamed(members, "group", merges)
+        links, phase = _undirected(_renamed(_renamed(links, "src", merges), "dst", merges)), phase + 1
+    groups = members.groupBy("group").agg(F.min("id").alias("component"), F.count("*").alias("component_size"))
+    return attach(members, groups, ["group"]).drop("group")
+
+
+class _Network:
+    """Edges stored for repeated steps.
+
+    Every vertex gets one more edge, to itself and marked ``is_own``, that carries its state into the next
+    step without a second join. The edges of a hub are dealt into ``lanes``, which different tasks join.
+    """
+
+    def __init__(self, vertices: DataFrame, edges: DataFrame) -> None:
+        own = vertices.selectExpr("id AS src", "id AS dst", "true AS is_own")
+        links = own.unionByName(edges.withColumn("is_own", F.lit(False)), allowMissingColumns=True)
+        links = materialize(links, "links")
+        lanes = links.groupBy("src").agg(F.ceil(F.count("*") / EDGES_PER_LANE).alias("lanes"))
+        hubs = lookup_table(lanes.where(F.col("lanes") > 1))
+        self._links = links.join(hubs, "src", "left").fillna(1, "lanes")
+
+    def vertices(self) -> DataFrame:
+        """The columns that every state has: ``id`` and ``lanes``."""
+        return self._links.where("is_own").selectExpr("src AS id", "lanes")
+
+    def step(self, state: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
+        """The next state: per vertex, aggregates over its arriving edges and the state of their sources."""
+        links = self._links.withColumn("lane", F.expr("pmod(xxhash64(dst), lanes)")).drop("lanes")
+        sent = state.withColumnRenamed("id", "src").withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
+        return (
+            links.join(sent, ["src", "lane"])
+            .groupBy(F.col("dst").alias("id"))
+            .agg(_own("lanes").alias("lanes"), *[column.alias(name) for name, column in aggregates.items()])
+        )
+
+
+def _own(name: str) -> Column:
+    """The aggregate that gives the vertex's own value of a state column before the step."""
+    return F.expr(f"max(IF(is_own, {name}, NULL))")
+
+
+def _rank_network(graph: Graph, weight: Column) -> _Network:
+    edges = materialize(graph.without_loose_edges().edges.select("src", "dst", weight.alias("weight")), "edges")
+    weighed = attach(edges, edges.groupBy("src").agg(F.sum("weight").alias("total")), ["src"])
+    return _Network(graph.vertices, weighed.selectExpr("src", "dst", "weight / total AS share"))
+
+
+def _next_rank(rank: str, reset: float) -> Column:
+    if not 0 < reset <= 1:
+        raise ValueError(f"the reset probability must be above 0 and at most 1, not {reset}")
+    return F.expr(f"{reset}D + (1 - {reset}D) * sum(IF(is_own, 0, {rank} * share))")
+
+
+def _extrapolate(ranks: DataFrame, history: list[str]) -> tuple[Column, float]:
+    """The best ranks to be had from a batch of steps, and the largest change in the step that led to them.
+
+    The blend is taken only if it changes less than the last plain step, so it never slows convergence.
+    """
+    changes = [f"({later} - {earlier})" for earlier, later in zip(history, history[1:])]
+    cells = list(combinations_with_replacement(range(len(changes)), 2))
+    gram = np.zeros((len(changes), len(changes)))
+    products = ranks.selectExpr(*[f"sum({changes[i]} * {changes[j]})" for i, j in cells]).first()
+    for (i, j), product in zip(cells, products):
+        gram[i, j] = gram[j, i] = product or 0.0
+    ridge = 1e-14 * np.eye(len(changes))
+    blend = np.linalg.solve(gram / (np.trace(gram) or 1.0) + ridge, np.ones(len(changes)))
+    weights = (blend / blend.sum()).tolist()
+
+    def blended(terms: list[str]) -> str:
+        return " + ".join(f"{weight!r}D * {term}" for weight, term in zip(weights, terms))
+
+    last = history[-1]
+    options = {last: changes[-1], f"{last} + " + blended([f"({r} - {last})" for r in history[1:]]): blended(changes)}
+    norms = [f"array(nvl(sum(abs({change})), 0), nvl(max(abs({change})), 0))" for change in options.values()]
+    (_, largest_change), rank = min(zip(ranks.selectExpr(*norms).first(), options))
+    return F.expr(rank), largest_change
+
+
+def _undirected(edges: DataFrame) -> DataFrame:
+    both_ways = edges.where("src != dst").selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
+    return materialize(both_ways.distinct(), "neighbors")
+
+
+def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+    joined = rows.join(merges, F.col(column) == F.col("old"), "left")
+    return joined.withColumn(column, F.coalesce("new", column)).drop("old", "new")
