@@ -27,7 +27,7 @@ _RUSH_HOURS = """
 
 def fit_pickup_clusters(pickups: DataFrame) -> Centers:
     """Find the 20 places around which pickups gather."""
-    return fit_kmeans(pickups, CLUSTERS, MAX_ITERATIONS, SEED)
+    return fit_kmeans(pickups, CLUSTERS, MAX_ITERATIONS, SEED).centers
 
 
 def by_cluster(clustered: DataFrame) -> DataFrame:

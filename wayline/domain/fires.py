@@ -21,5 +21,5 @@ def fit_fire_areas(detections: DataFrame) -> tuple[Centers, DataFrame]:
     Returns the areas, and all detections with their ``side`` and nearest area.
     """
     split = materialize(with_side(number_copies(detections)).drop("copy"), "split")
-    areas = fit_kmeans(split.where(F.col("side") == TRAIN), AREAS, MAX_ITERATIONS, SEED)
+    areas = fit_kmeans(split.where(F.col("side") == TRAIN), AREAS, MAX_ITERATIONS, SEED).centers
     return areas, areas.assign(split)

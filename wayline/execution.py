@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -30,28 +30,26 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few partitions. Large scans are not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
 
 
-def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]], at_once: int = 8) -> list[T]:
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]], at_once: int = 12) -> list[T]:
     """Run independent Spark actions side by side, under the caller's job group, and list their results."""
     with ThreadPoolExecutor(max_workers=at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
 
-def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add or replace columns that must be computed only once per row.
+def with_fields_of(rows: DataFrame, costly_struct: Column) -> DataFrame:
+    """Add the fields of a struct as columns, making sure that it is computed only once per row.
 
-    Spark copies a column's expression into every later filter on it, which repeats parsing or a distance
-    search several times. It cannot do so through a generator, so the columns come out of a one-row one.
+    Spark copies a column's expression into every later filter on it, which would repeat parsing or a distance
+    search several times. It cannot do so through a generator, so the fields come out of a one-row one.
     """
-    kept = [name for name in rows.columns if name not in columns]
-    computed = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return rows.select(*kept, F.inline(F.array(computed)))
+    return rows.select("*", F.inline(F.array(costly_struct)))
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -23,10 +23,15 @@ class Region:
         return (lat > self.south) & (lat < self.north) & (lon > self.west) & (lon < self.east)
 
 
-def squared_distance_sql(lat: float, lon: float) -> str:
-    """SQL for a row's squared distance to a fixed place.
+def squared_distance_sql(place: tuple[str, str], other: tuple[str, str]) -> str:
+    """SQL for the squared distance between two places, each given as SQL for its latitude and longitude.
 
     Callers combine dozens of these, and one SQL text reaches the JVM much faster than as many Columns.
     """
-    north, east = f"(lat - ({lat!r}D))", f"(lon - ({lon!r}D))"
+    north, east = (f"({mine} - {theirs})" for mine, theirs in zip(place, other))
     return f"({north} * {north} + {east} * {east})"
+
+
+def place_sql(lat: float, lon: float) -> tuple[str, str]:
+    """A fixed place as SQL literals that lose no digit."""
+    return f"double('{lat!r}')", f"double('{lon!r}')"

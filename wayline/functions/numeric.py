@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from functools import reduce
 from itertools import pairwise
-from operator import and_
 from typing import Literal
 
 from pyspark.sql import Column
@@ -15,7 +12,7 @@ from pyspark.sql import functions as F
 
 def is_finite(*names: str) -> Column:
     """A filter for rows in which no named column is null, NaN or infinite. It reaches the Parquet scan."""
-    return reduce(and_, [(F.col(name) > -math.inf) & (F.col(name) < math.inf) for name in names])
+    return F.expr(" AND ".join(f"`{name}` > double('-inf') AND `{name}` < double('inf')" for name in names))
 
 
 def finite(name: str) -> Column:

@@ -15,7 +15,7 @@ from wayline.operators.graph import Graph
 from wayline.operators.ranking import top_rows, with_position
 from wayline.sources.feeds import FLIGHT_FEED
 from wayline.sources.schemas import require_columns
-from wayline.storage import materialize, write_tables
+from wayline.storage import checkpoint, write_tables
 
 BUSIEST_AIRPORTS = 3
 
@@ -32,7 +32,7 @@ def report_flight_graph(
     edges = network.as_edges(tables["records"])
     airports = spark.read.json(airport_folder)
     airports.createOrReplaceTempView("airports")
-    graph = Graph(airports, materialize(network.route_totals(edges, "crsdephour"), "routes"))
+    graph = Graph(airports, checkpoint(network.route_totals(edges, "crsdephour")))
     entries = reduce(DataFrame.union, _report_sections(graph)).where(F.col("amount").isNotNull())
     ranked = with_position(entries, [F.desc("amount"), "hour", "key1", "key2"], by=["section"])
     reports = {

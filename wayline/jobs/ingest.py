@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wayline.functions.numeric import finite
 from wayline.sources import schemas
-from wayline.sources.feeds import Feed, bad_lines, line_counts, valid_records
+from wayline.sources.feeds import Feed, bad_lines, line_counts
 from wayline.sources.files import checked_lines, scan_text
 from wayline.storage import write_tables
 
@@ -21,7 +21,7 @@ def ingest_files(spark: SparkSession, feed: Feed, input_folder: str, output_fold
     """
     with checked_lines(scan_text(spark.read, input_folder), feed) as lines:
         outputs = {
-            "records": valid_records(lines, "file_name"),
+            "records": feed.records(lines, "file_name"),
             "quarantine": bad_lines(lines),
             "line_counts": line_counts(lines),
         }

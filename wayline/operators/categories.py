@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayline.execution import local_table
@@ -12,13 +12,16 @@ from wayline.operators.joins import lookup_table
 from wayline.operators.ranking import Order, top_rows_per_group, with_position
 
 
-def category_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column (``feature``) and non-null value, as text (``category``), the number of rows ``n``."""
-    combinations = rows.groupBy(*columns).agg(F.count("*").alias("n"))
+def category_counts(rows: DataFrame, columns: Sequence[str], weight: Column | int = 1) -> DataFrame:
+    """Per column (``feature``) and non-null value, as text (``category``), the number of rows ``n``.
+
+    ``weight`` says how many rows an input row stands for.
+    """
+    combinations = rows.groupBy(*columns).agg(F.sum(F.lit(weight)).alias("n"))
     as_text = combinations.select("n", *[F.col(name).cast("string") for name in columns])
     return (
         as_text.unpivot("n", list(columns), "feature", "category")
-        .where(F.col("category").isNotNull())
+        .where("category IS NOT NULL")
         .groupBy("feature", "category")
         .agg(F.sum("n").alias("n"))
     )
@@ -32,38 +35,37 @@ def category_index(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def encode_categories(rows: DataFrame, index: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace each column by its ``idx`` in a ``category_index`` of any size; null if it is not listed."""
+    codes = lookup_table(index.selectExpr("feature AS _feature", "category AS _category", "idx AS _idx"))
     encoded = rows
     for name in columns:
-        codes = index.where(F.col("feature") == name).selectExpr("category AS _category", "idx AS _idx")
-        joined = encoded.join(lookup_table(codes), F.col(name).cast("string") == F.col("_category"), "left")
-        encoded = joined.withColumn(name, F.col("_idx")).drop("_category", "_idx")
+        joined = encoded.join(codes, F.expr(f"_feature = '{name}' AND _category = string(`{name}`)"), "left")
+        encoded = joined.withColumn(name, F.col("_idx")).drop(*codes.columns)
     return encoded
 
 
-def leading_categories(rows: DataFrame, columns: Sequence[str], k: int) -> dict[str, list[str]]:
-    """Each column's ``k`` most frequent values, as text, the most frequent first."""
-    top = top_rows_per_group(category_counts(rows, columns), ["feature"], _most_frequent_first(), k)
-    ranked = sorted(top.collect(), key=lambda row: row.pos)
-    return {name: [row.category for row in ranked if row.feature == name] for name in columns}
+def leading_categories(counts: DataFrame, k: int) -> DataFrame:
+    """Of ``category_counts``, each feature's ``k`` most frequent values, numbered from 1 in ``pos``."""
+    return top_rows_per_group(counts, ["feature"], _most_frequent_first(), k)
 
 
 def bin_overflow(rows: DataFrame, columns: Sequence[str], bin_limits: Sequence[int]) -> DataFrame:
     """Per column and bin limit, whether its values fit, and how many rows lie outside the most frequent."""
     counts = category_counts(rows, columns)
-    leading = top_rows_per_group(counts, ["feature"], _most_frequent_first(), max(bin_limits))
     totals = counts.groupBy("feature").agg(F.count("*").alias("categories"), F.sum("n").alias("total"))
+    covered = (
+        leading_categories(counts, max(bin_limits))
+        .withColumn("max_bins", F.explode(F.lit(list(bin_limits))))
+        .where("pos <= max_bins")
+        .groupBy("feature", "max_bins")
+        .agg(F.sum("n").alias("covered"))
+    )
     checks = [(name, limit) for name in columns for limit in bin_limits]
-    covered = F.sum(F.when(F.col("pos") <= F.col("max_bins"), F.col("n")).otherwise(0))
     return (
         local_table(rows.sparkSession, checks, "feature string, max_bins int")
-        .join(totals.unionByName(leading, allowMissingColumns=True), "feature", "left")
-        .fillna(0, ["categories", "total"])
-        .groupBy("feature", "max_bins")
-        .agg(
-            F.sum("categories").alias("categories"),
-            (F.sum("categories") <= F.col("max_bins")).alias("fits"),
-            (F.sum("total") - covered).alias("overflow_rows"),
-        )
+        .join(totals.join(covered, "feature"), ["feature", "max_bins"], "left")
+        .fillna(0)
+        .withColumns({"fits": F.expr("categories <= max_bins"), "overflow_rows": F.expr("total - covered")})
+        .drop("total", "covered")
     )
 
 

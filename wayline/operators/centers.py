@@ -9,19 +9,19 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeansModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.execution import local_table, with_costly_columns
-from wayline.functions.geo import squared_distance_sql
+from wayline.execution import local_table, with_fields_of
+from wayline.functions.geo import place_sql, squared_distance_sql
 from wayline.functions.numeric import is_finite
 from wayline.operators import point_math
-from wayline.storage import child, exists, write_table
+from wayline.storage import child, exists, is_complete_table, write_table
 
 # A model travels with every task that uses it, so its size is checked.
 MAX_CENTERS = 100_000
 # With more centres the generated Java method grows too large for the JIT compiler, and NumPy is faster.
-MAX_COMPILED_CENTERS = 40
+MAX_COMPILED_CENTERS = 32
 
 _COLUMNS = "cid bigint, clat double, clon double"
 _SAVED_TABLE = "centers"
@@ -65,7 +65,7 @@ class Centers:
     def load(cls, spark: SparkSession, folder: str) -> Centers:
         """The model that ``save``, or MLlib's ``KMeansModel.save``, left in ``folder``."""
         table = child(folder, _SAVED_TABLE)
-        if exists(spark, child(table, "_SUCCESS")):
+        if is_complete_table(spark, table):
             saved = spark.read.schema(f"{_COLUMNS}, version int").parquet(table).take(MAX_CENTERS + 1)
             return cls((row[:3] for row in saved), version=max((row.version for row in saved), default=1))
         if exists(spark, child(folder, "metadata")):
@@ -75,7 +75,7 @@ class Centers:
     def save(self, spark: SparkSession, folder: str, version: int | None = None) -> None:
         """Save the model in ``folder``, replacing an earlier one and by default taking the next version."""
         if version is None:
-            has_model = exists(spark, child(folder, _SAVED_TABLE, "_SUCCESS"))
+            has_model = is_complete_table(spark, child(folder, _SAVED_TABLE))
             version = Centers.load(spark, folder).version + 1 if has_model else 1
         write_table(self.table(spark).withColumn("version", F.lit(version)).coalesce(1), folder, _SAVED_TABLE)
 
@@ -83,34 +83,42 @@ class Centers:
         """The centres as a table."""
         return local_table(spark, self.rows, _COLUMNS)
 
+    def coordinates(self) -> np.ndarray:
+        """The latitudes and the longitudes as the two rows of an array."""
+        return np.array([[center.clat for center in self.rows], [center.clon for center in self.rows]])
+
     def assign(self, points: DataFrame) -> DataFrame:
         """Add ``cid``, ``clat``, ``clon`` and ``sq_dist`` of the nearest centre; ties go to the lowest cid.
 
         Rows without a finite ``lat`` and ``lon`` are left out. There is neither a join nor a shuffle, so this
         works on streams too, and crowded places cost no more than others.
         """
-        placed = points.where(is_finite("lat", "lon") & F.lit(bool(self.rows)))
-        located = with_costly_columns(placed, {"_nearest": self._nearest_row()})
-        suffixes = {"cid": "L", "clat": "D", "clon": "D"}
-        lookups = {
-            name: F.expr(f"array({', '.join(f'{value!r}{suffix}' for value in values)})[_nearest]")
-            for (name, suffix), values in zip(suffixes.items(), zip(*self.rows or [(0, 0, 0)]))
-        }
-        sq_dist = F.expr("(lat - clat) * (lat - clat) + (lon - clon) * (lon - clon)")
-        return located.withColumns(lookups).withColumn("sq_dist", sq_dist).drop("_nearest")
-
-    def _nearest_row(self) -> Column:
-        places = [(center.clat, center.clon) for center in self.rows]
-        if len(places) <= 1:
-            return F.lit(0)
-        if len(places) <= MAX_COMPILED_CENTERS:
-            distances = f"array({', '.join(squared_distance_sql(*place) for place in places)})"
-            return F.expr(f"int(array_position({distances}, array_min({distances}))) - 1")
-        centers = np.array(places)
-
-        @F.arrow_udf("int")
+        if not self.rows:
+            return Centers([(0, 0.0, 0.0)]).assign(points.where(F.lit(False)))
+        search = self._search_in_jvm if len(self) <= MAX_COMPILED_CENTERS else self._search_in_numpy
+        located = search(points.where(is_finite("lat", "lon"))).select(*points.columns, *Center._fields)
+        return located.withColumn("sq_dist", F.expr(squared_distance_sql(("lat", "lon"), ("clat", "clon"))))
+
+    def _search_in_jvm(self, points: DataFrame) -> DataFrame:
+        names = [f"_distance{number}" for number in range(len(self))]
+        distances, choices = [], []
+        for name, center in zip(names, self.rows):
+            clat, clon = place_sql(center.clat, center.clon)
+            distances.append(f"{squared_distance_sql(('_lat', '_lon'), (clat, clon))} AS {name}")
+            choices.append(f"WHEN {name} THEN struct({center.cid}L AS cid, {clat} AS clat, {clon} AS clon)")
+        measured = (
+            # Columns that are known not to be null spare the generated code a check in every operation.
+            points.selectExpr("*", "nvl(lat, 0) AS _lat", "nvl(lon, 0) AS _lon")
+            .selectExpr("*", *distances)
+            .selectExpr("*", f"least(double('inf'), {', '.join(names)}) AS _least")
+        )
+        return with_fields_of(measured, F.expr(f"CASE _least {' '.join(choices)} END"))
+
+    def _search_in_numpy(self, points: DataFrame) -> DataFrame:
+        coordinates, structs = self.coordinates(), pa.array([center._asdict() for center in self.rows])
+
+        @F.arrow_udf(_COLUMNS)
         def nearest_center(lat: pa.Array, lon: pa.Array) -> pa.Array:
-            points = np.column_stack([axis.to_numpy(zero_copy_only=False) for axis in (lat, lon)])
-            return pa.array(point_math.nearest(points, centers))
+            return structs.take(point_math.nearest(np.asarray(lat), np.asarray(lon), coordinates))
 
-        return nearest_center("lat", "lon")
+        return with_fields_of(points, nearest_center("lat", "lon"))

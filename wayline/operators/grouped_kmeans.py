@@ -1,103 +1,98 @@
 """One k-means model per group, for any number of groups of any size.
 
-The distinct points of a group are dealt by hash into blocks that fit a task. Centres are first fitted to the
-group's first block. For a small group that is all of it; for a large one it is a fair sample and gives the
-start for Lloyd's algorithm over all blocks, run as a join of blocks and centres for all groups at once.
+The distinct places of a group are dealt by hash into blocks that fit a task, and the centres stay in a table. An
+iteration of Lloyd's algorithm joins the two for all groups at once, and groups drop out as they settle.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayline.execution import cached
-from wayline.functions.numeric import is_finite
 from wayline.operators import point_math
-from wayline.operators.joins import attach
-from wayline.storage import materialize
+from wayline.operators.seeding import MIN_GAIN, distinct_places, starting_centers, with_group_totals
+from wayline.storage import checkpoint
 
-POINTS_PER_BLOCK = 16_384
-# Centres have settled once moving them would save less than this share of the cost.
-MIN_GAIN = 1e-3
+PLACES_PER_BLOCK = 32_768
 
 
 def fit_kmeans_per_group(
-    points: DataFrame, group: str, k: int, max_iterations: int, seed: int, block_size: int = POINTS_PER_BLOCK
+    points: DataFrame, group: str, k: int, max_iterations: int, seed: int, block_size: int = PLACES_PER_BLOCK
 ) -> DataFrame:
     """Per non-null group and ``cid``: the centre, and the number ``n`` and ``cost`` of its points.
 
     A group with fewer than ``k`` distinct points gets one centre for each of them.
     """
-    keyed = points.select(F.col(group).alias("key"), "lat", "lon")
-    blocks = _blocks(keyed.where(F.col("key").isNotNull() & is_finite("lat", "lon")), max(block_size, 100 * k))
-    centers = blocks.where("block = 0").select("key", _fitted_to_block(k, max_iterations, seed).alias("centers"))
-    finished = []
-    for iterations_left in range(max_iterations, -1, -1):
-        fits = materialize(_measure(blocks, centers), "fits")
-        is_moving = F.lit(iterations_left > 0) & F.col("is_large") & (F.col("gain") > MIN_GAIN * F.col("cost"))
-        finished.append(fits.where(~is_moving))
-        centers = fits.where(is_moving).selectExpr("key", "flatten(clusters.mean) AS centers")
-        if centers.isEmpty():
-            break
-    return reduce(DataFrame.union, finished).select(F.col("key").alias(group), F.inline("clusters")).drop("mean")
-
-
-def _blocks(points: DataFrame, block_size: int) -> DataFrame:
-    """One row per block; ``points`` lists the latitude, longitude and row count of each point in turn."""
-    with cached(points.groupBy("key", "lat", "lon").count()) as distinct:
-        sizes = distinct.groupBy("key").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-        dealt = attach(distinct, sizes, ["key"]).withColumn("block", F.expr("pmod(xxhash64(lat, lon), blocks)"))
-        packed = F.expr("flatten(sort_array(collect_list(array(lat, lon, count))))")
-        return materialize(dealt.groupBy("key", "block").agg(packed.alias("points")), "blocks")
+    with cached(distinct_places(points.where(F.col(group).isNotNull()), F.col(group))) as distinct:
+        places = with_group_totals(distinct).withColumn("parts", F.ceil(F.col("places") / block_size))
+        with cached(_blocks(places)) as blocks:
+            parts = blocks.groupBy("group").agg((F.max("part") + 1).alias("parts"))
+            start = starting_centers(places, [k], max_iterations, seed).join(parts, "group")
+            fits = _settle(blocks, start, max_iterations)
+    return fits.select(F.col("group").alias(group), F.inline("clusters")).drop("mean_lat", "mean_lon")
 
 
-def _fitted_to_block(k: int, max_iterations: int, seed: int) -> Column:
-    def fit(block: pa.ListScalar):
-        table = block.values.to_numpy().reshape(-1, 3)
-        points, weights = table[:, :2], table[:, 2]
-        start = point_math.spread_out_centers(points, weights, k, seed)
-        return point_math.settle_centers(points, weights, start, max_iterations, MIN_GAIN).ravel()
+def _blocks(places: DataFrame) -> DataFrame:
+    """One binary ``block`` for each ``group`` and ``part`` of it."""
 
-    @F.arrow_udf("array<double>")
-    def fit_blocks(blocks: pa.Array) -> pa.Array:
-        return pa.array([fit(block) for block in blocks], pa.list_(pa.float64()))
+    def pack(rows: pa.Table) -> pa.Table:
+        return rows.select(["group", "part"])[:1].append_column("block", [[point_math.as_block(rows).tobytes()]])
 
-    return fit_blocks("points")
+    dealt = places.selectExpr("group", "pmod(xxhash64(lat, lon), parts) AS part", "lat", "lon", "weight")
+    return dealt.groupBy("group", "part").applyInArrow(pack, dealt.schema[:2].add("block", "binary"))
 
 
-def _block_sums() -> Column:
-    def add_up(block: pa.ListScalar, centers: pa.ListScalar):
-        table = block.values.to_numpy().reshape(-1, 3)
-        return list(point_math.cluster_sums(table[:, :2], table[:, 2], centers.values.to_numpy().reshape(-1, 2)).T)
-
-    @F.arrow_udf("array<array<double>>")
-    def block_sums(blocks: pa.Array, centers: pa.Array) -> pa.Array:
-        return pa.array(list(map(add_up, blocks, centers)), pa.list_(pa.list_(pa.float64())))
-
-    return block_sums("points", "centers")
+def _settle(blocks: DataFrame, centers: DataFrame, max_iterations: int) -> DataFrame:
+    finished = []
+    for iterations in range(max_iterations + 1):
+        fits = checkpoint(_measure(blocks, centers))
+        is_moving = F.lit(iterations < max_iterations) & (F.col("gain") > MIN_GAIN * F.col("cost"))
+        finished.append(fits.where(~is_moving))
+        moving = fits.where(is_moving)
+        if moving.isEmpty():
+            break
+        centers = moving.selectExpr("group", "parts", "clusters.mean_lat AS clats", "clusters.mean_lon AS clons")
+    return reduce(DataFrame.union, finished)
 
 
 def _measure(blocks: DataFrame, centers: DataFrame) -> DataFrame:
     """Per group its ``clusters`` in order of cid, their ``cost``, and the ``gain`` of moving to their means."""
-    partial_sums = blocks.join(centers, "key").select("*", F.posexplode(_block_sums()).alias("i", "sums"))
+    # The centres are copied to each part, so the blocks stay where they are and a large group stays spread out.
+    copies = centers.withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+    partial_sums = blocks.join(copies.hint("shuffle_hash"), ["group", "part"]).select(
+        "group", "parts", "clats", "clons", F.posexplode(_block_sums()).alias("cid", "sums")
+    )
     clusters = (
-        partial_sums.selectExpr("*", "bigint(i) AS cid", "centers[2 * i] AS clat", "centers[2 * i + 1] AS clon")
-        .groupBy("key", "cid", "clat", "clon")
+        partial_sums.selectExpr("group", "parts", "bigint(cid)", "clats[cid] AS clat", "clons[cid] AS clon", "sums")
+        .groupBy("group", "parts", "cid", "clat", "clon")
         .agg(
-            F.expr("max(block) > 0 AS is_large"),
-            F.expr("sum(bigint(sums[0])) AS n"),
+            F.expr("bigint(sum(sums[0])) AS n"),
             F.expr("sum(sums[1]) AS cost"),
             F.expr("sum(sums[2]) / greatest(sum(sums[0]), 1) AS north"),
             F.expr("sum(sums[3]) / greatest(sum(sums[0]), 1) AS east"),
         )
-        .withColumn("mean", F.expr("array(clat + north, clon + east)"))
     )
-    return clusters.groupBy("key").agg(
-        F.expr("sort_array(collect_list(struct(cid, clat, clon, n, cost, mean))) AS clusters"),
-        F.expr("any(is_large) AS is_large"),
+    cluster = "struct(cid, clat, clon, n, cost, clat + north AS mean_lat, clon + east AS mean_lon)"
+    return clusters.groupBy("group", "parts").agg(
+        F.expr(f"sort_array(collect_list({cluster})) AS clusters"),
         F.expr("sum(cost) AS cost"),
         F.expr("sum(n * (north * north + east * east)) AS gain"),
     )
+
+
+def _block_sums() -> Column:
+    """For each centre, the four ``cluster_sums`` over a row's block."""
+
+    def add_up(block: pa.BinaryScalar, clats: pa.ListScalar, clons: pa.ListScalar) -> list[list[float]]:
+        return point_math.cluster_sums(point_math.unpack(block), np.array([clats.values, clons.values])).T.tolist()
+
+    @F.arrow_udf("array<array<double>>")
+    def block_sums(blocks: pa.Array, clats: pa.Array, clons: pa.Array) -> pa.Array:
+        return pa.array(list(map(add_up, blocks, clats, clons)), pa.list_(pa.list_(pa.float64())))
+
+    return block_sums("block", "clats", "clons")

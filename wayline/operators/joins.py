@@ -2,32 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayline.storage import materialize
+from wayline.storage import checkpoint
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 
-def lookup_table(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table is within both limits. Only the widths of its first rows are fetched to find out."""
+    widths = stored.selectExpr("octet_length(string(struct(*)))").limit(MAX_BROADCAST_ROWS + 1).toArrow()[0]
+    return len(widths) <= MAX_BROADCAST_ROWS and pc.sum(widths, min_count=0).as_py() <= MAX_BROADCAST_BYTES
+
+
+def lookup_table(summary: DataFrame) -> DataFrame:
     """Compute ``summary`` and return it ready to be the right side of an equi-join.
 
-    If it proves small it is broadcast, and the large side is not shuffled at all. Otherwise it is stored, so
-    that both sides of the join are plain shuffles, in which adaptive execution splits the hot keys.
+    If it proves small it is broadcast, and the large side is not shuffled at all. Otherwise both sides of the
+    join are plain shuffles, in which adaptive execution splits the hot keys.
     """
-    head = summary.limit(max_rows + 1).toArrow()
-    if head.num_rows <= max_rows and head.nbytes <= MAX_BROADCAST_BYTES:
-        return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
-    return materialize(summary, "lookup")
-
-
-def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the columns of ``summary``, which has one row for each key in ``rows``. Null is a key too."""
-    aliases = {key: f"_summary_{key}" for key in keys}
-    lookup = lookup_table(summary.withColumnsRenamed(aliases))
-    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(lookup, same_key).drop(*aliases.values())
+    stored = checkpoint(summary)
+    return F.broadcast(stored) if fits_broadcast(stored) else stored

@@ -1,112 +1,134 @@
-"""Fitting and judging k-means models of points with the columns ``lat`` and ``lon``.
+"""Fitting k-means models to points with the columns ``lat`` and ``lon``.
 
 Distances are squared and in plain degrees. Rows without a finite place are left out, and repeats count.
+
+Equal points are merged once, and the distinct places are cached in packed blocks. An iteration of Lloyd's
+algorithm is one pass over those blocks that shuffles a row per centre and task. MLlib's ``KMeans`` is not used
+because it cannot start from given centres, and because its result changes with the partitioning.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
-from wayline.execution import cached, run_together, spread, with_costly_columns
-from wayline.functions.geo import squared_distance_sql
-from wayline.functions.numeric import is_finite
+from wayline.execution import cached, local_table, run_together
+from wayline.operators import point_math
 from wayline.operators.centers import Centers
+from wayline.operators.seeding import MIN_GAIN, distinct_places, starting_centers, with_group_totals
+
+_SUMS = ("n", "cost", "north", "east")
+
+
+class Cluster(NamedTuple):
+    """A centre with the number and summed squared distance of its points, and the way from it to their mean."""
+
+    cid: int
+    clat: float
+    clon: float
+    n: int = 0
+    cost: float = 0.0
+    north: float = 0.0
+    east: float = 0.0
+
+
+@dataclass(frozen=True)
+class Fit:
+    """The clusters that all points form around the centres reached after some ``iterations``."""
+
+    clusters: list[Cluster]
+    iterations: int
+
+    @property
+    def centers(self) -> Centers:
+        """The model."""
+        return Centers(cluster[:3] for cluster in self.clusters)
+
+    @property
+    def means(self) -> Centers:
+        """The model after one more iteration. A centre without points stays where it is."""
+        return Centers((each.cid, each.clat + each.north, each.clon + each.east) for each in self.clusters)
+
+    @property
+    def cost(self) -> float:
+        """The summed squared distance of all points to their centres."""
+        return sum(cluster.cost for cluster in self.clusters)
+
+    @property
+    def gain(self) -> float:
+        """By how much moving the centres to their means would lower the cost."""
+        return sum(each.n * (each.north * each.north + each.east * each.east) for each in self.clusters)
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """One row per centre."""
+        rows = [cluster[:5] for cluster in self.clusters]
+        return local_table(spark, rows, "cid bigint, clat double, clon double, n bigint, cost double")
 
 
-def fit_kmeans(points: DataFrame, k: int, max_iterations: int, seed: int) -> Centers:
-    """Fit ``k`` centres, or one per distinct point if there are fewer, from a k-means|| start."""
+def fit_kmeans(points: DataFrame, k: int, max_iterations: int, seed: int) -> Fit:
+    """Fit ``k`` centres, or one per distinct point if there are fewer."""
     return fit_kmeans_sizes(points, [k], max_iterations, seed)[k]
 
 
-def fit_kmeans_sizes(points: DataFrame, sizes: Sequence[int], max_iterations: int, seed: int) -> dict[int, Centers]:
+def fit_kmeans_sizes(points: DataFrame, sizes: Sequence[int], max_iterations: int, seed: int) -> dict[int, Fit]:
     """Fit one model for each number of centres, side by side and from one scan of the points."""
-    with cached(_places(points)) as places:
-        distinct = len(places.distinct().take(max(sizes)))
-        fits = [partial(_fit, places, min(k, distinct), max_iterations, seed) for k in sizes]
-        return dict(zip(sizes, run_together(points.sparkSession, fits)))
-
-
-def refine_centers(
-    points: DataFrame, start: Centers, max_iterations: int, tolerance: float = 0.0
-) -> tuple[Centers, int]:
-    """Run Lloyd's algorithm from given centres, which keep their numbers, and count the iterations.
-
-    It stops after the first iteration in which no centre moves further than ``tolerance``. An iteration is one
-    pass over the cached points that shuffles a row per centre and task.
-    """
-    centers, iterations, moving = start, 0, True
-    with cached(_places(points)) as places:
-        while moving and iterations < max_iterations:
-            means = centers.assign(places).groupBy("cid").avg("lat", "lon").collect()
-            earlier = {cid: place for cid, *place in centers.rows}
-            moved = {cid: place for cid, *place in means}
-            moving = any(math.dist(place, earlier[cid]) > tolerance for cid, place in moved.items())
-            centers = Centers((cid, *place) for cid, place in (earlier | moved).items())
-            iterations += 1
-    return centers, iterations
-
-
-def cluster_statistics(points: DataFrame, centers: Centers) -> DataFrame:
-    """Every centre with the number ``n``, the ``cost`` and the mean place of the points nearest to it.
-
-    A centre without points has its own place as the mean.
-    """
-    members = centers.assign(points).groupBy("cid").agg(
-        F.count("*").alias("n"),
-        F.sum("sq_dist").alias("cost"),
-        F.avg("lat").alias("mean_lat"),
-        F.avg("lon").alias("mean_lon"),
-    )
-    return (
-        centers.table(points.sparkSession)
-        .join(members, "cid", "left")
-        .fillna(0, ["n", "cost"])
-        .withColumns({"mean_lat": F.coalesce("mean_lat", "clat"), "mean_lon": F.coalesce("mean_lon", "clon")})
-    )
-
-
-def silhouettes(points: DataFrame, centers: Centers) -> DataFrame:
-    """Per non-empty cluster its size ``n`` and mean ``silhouette``, which is null if it is the only one.
-
-    A point's mean squared distance to the points of a cluster is its squared distance to their mean plus their
-    variance. Two passes therefore give the exact value, and no pair of points is ever formed.
-    """
-    members = centers.assign(points.select("lat", "lon"))
-    variance = F.var_pop("lat") + F.var_pop("lon")
-    clusters = members.groupBy("cid").agg(F.count("*"), F.avg("lat"), F.avg("lon"), variance).collect()
-    own, others = ["double(NULL)"], ["double(NULL)"] * 2
-    for cid, n, lat, lon, scatter in clusters:
-        distance = f"({squared_distance_sql(lat, lon)} + double('{scatter!r}'))"
-        others.append(f"IF(cid = {cid}, NULL, {distance})")
-        if n > 1:
-            own.append(f"IF(cid = {cid}, {distance} * {n / (n - 1)!r}D, NULL)")
-    with_own = with_costly_columns(members, {"own": F.expr(f"coalesce({', '.join(own)})")})
-    compared = with_costly_columns(with_own, {"other": F.expr(f"least({', '.join(others)})")})
-    value = F.expr("nvl2(other, nvl(try_divide(other - own, greatest(other, own)), 0), NULL)")
-    return compared.groupBy("cid").agg(F.count("*").alias("n"), F.avg(value).alias("silhouette"))
-
-
-def _places(points: DataFrame) -> DataFrame:
-    return spread(points.select("lat", "lon").where(is_finite("lat", "lon")))
-
-
-def _fit(places: DataFrame, k: int, max_iterations: int, seed: int) -> Centers:
-    """Fit exactly ``k`` centres to places of which at least ``k`` differ."""
-    if k <= 1:
-        means = places.agg(F.avg("lat"), F.avg("lon")).take(k)
-        return Centers((0, lat, lon) for lat, lon in means)
-    vectors = places.select(array_to_vector(F.array("lat", "lon")).alias("features"))
-    # A few far-off points can win all draws of a short start, which then finds too few candidates.
-    for start_steps in (2, 8, 8 + k):
-        model = KMeans(k=k, maxIter=max_iterations, seed=seed, initSteps=start_steps).fit(vectors)
-        centers = Centers.from_mllib(model)
-        if len(centers) == k:
-            break
-    return centers
+    with cached(distinct_places(points)) as places, cached(_packed(places)) as blocks:
+        starts = dict.fromkeys(sizes, Centers([]))
+        for start in starting_centers(with_group_totals(places), list(starts), max_iterations, seed).collect():
+            starts[start.k] = Centers(zip(range(start.k), start.clats, start.clons))
+        fits = [partial(_settle, blocks, start, max_iterations) for start in starts.values()]
+        return dict(zip(starts, run_together(points.sparkSession, fits)))
+
+
+def refine_centers(points: DataFrame, start: Centers, max_iterations: int, tolerance: float = 0.0) -> Fit:
+    """Iterate from given centres, which keep their numbers, until none has moved further than ``tolerance``."""
+    with cached(_packed(distinct_places(points))) as blocks:
+        fit, has_moved = _measure(blocks, start, 0), True
+        while has_moved and fit.iterations < max_iterations:
+            has_moved = any(math.hypot(cluster.north, cluster.east) > tolerance for cluster in fit.clusters)
+            fit = _measure(blocks, fit.means, fit.iterations + 1)
+        return fit
+
+
+def _settle(blocks: DataFrame, start: Centers, max_iterations: int) -> Fit:
+    fit = _measure(blocks, start, 0)
+    while fit.gain > MIN_GAIN * fit.cost and fit.iterations < max_iterations:
+        fit = _measure(blocks, fit.means, fit.iterations + 1)
+    return fit
+
+
+def _packed(places: DataFrame) -> DataFrame:
+    """One binary ``block`` per batch of places, which later passes hand to NumPy without converting any row."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"block": [point_math.as_block(batch).tobytes()]})
+
+    return places.drop("group").mapInArrow(pack, "block binary")
+
+
+def _measure(blocks: DataFrame, centers: Centers, iterations: int) -> Fit:
+    """Give every place to its nearest centre and add up the clusters."""
+    if not centers:
+        return Fit([], iterations)
+    clusters = {center.cid: Cluster(*center) for center in centers.rows}
+    cids, coordinates = list(clusters), centers.coordinates()
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(_SUMS), len(cids)))
+        for batch in batches:
+            for block in batch["block"]:
+                sums += point_math.cluster_sums(point_math.unpack(block), coordinates)
+        yield pa.record_batch([cids, *sums], ["cid", *_SUMS])
+
+    partial_sums = blocks.mapInArrow(add_up, "cid bigint, n double, cost double, north double, east double")
+    for cid, n, cost, north, east in partial_sums.where("n > 0").groupBy("cid").sum(*_SUMS).collect():
+        clusters[cid] = clusters[cid]._replace(n=int(n), cost=cost, north=north / n, east=east / n)
+    return Fit(list(clusters.values()), iterations)

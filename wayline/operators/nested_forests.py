@@ -1,0 +1,78 @@
+"""The scores of the smaller forests that are contained in a larger one.
+
+Trees grow from the top and independently of each other, so the first trees of a forest, cut off at some depth,
+are themselves a forest of that size and depth. A row's leaves in the large forest tell where it ends in all those.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wayline.operators.forest import ForestSettings, Trees
+from wayline.storage import child, scratch_folder
+
+
+class _Node(NamedTuple):
+    """A tree node: the numbers of its children, -1 in a leaf, what it predicts, and its share of label 1."""
+
+    left: int
+    right: int
+    prediction: float
+    share: float
+
+
+def nested_scores(trees: Trees, coded: DataFrame, family: Sequence[ForestSettings]) -> DataFrame:
+    """Add ``scores``: for each setting, the mean share of label 1 over the forest cut down to that setting."""
+    forest = _read_nodes(coded.sparkSession, trees)
+    cuts = [(settings.max_depth, settings.num_trees) for settings in family]
+    leaf_shares = {depth: [_leaf_shares(tree, depth) for tree in forest] for depth in dict(cuts)}
+
+    @F.arrow_udf("array<double>")
+    def scores(leaves: pa.Array) -> pa.Array:
+        by_tree = leaves.flatten().to_numpy().astype(int).reshape(len(leaves), -1).T
+        votes = {depth: np.array(list(map(np.take, shares, by_tree))) for depth, shares in leaf_shares.items()}
+        means = np.column_stack([votes[depth][:size].mean(axis=0) for depth, size in cuts])
+        return pa.FixedSizeListArray.from_arrays(means.ravel(), len(cuts)).cast(pa.list_(pa.float64()))
+
+    with_leaves = trees.transform(coded, {trees.leafCol: "_leaves"})
+    return with_leaves.select(*coded.columns, scores(vector_to_array("_leaves")).alias("scores"))
+
+
+def _read_nodes(spark: SparkSession, trees: Trees) -> list[dict[int, _Node]]:
+    """Each tree's nodes by number, the root being 0. How many there are is bounded by the settings.
+
+    PySpark shows a tree's inner nodes only in the saved model.
+    """
+    folder = child(scratch_folder(spark, "trees"), "model")
+    trees.save(folder)
+    is_regression = isinstance(trees, RandomForestRegressionModel)
+    share = "prediction" if is_regression else "try_divide(impurityStats[1], impurityStats[0] + impurityStats[1])"
+    saved = spark.read.parquet(child(folder, "data")).select("treeID", "nodeData.*")
+    table = saved.selectExpr("treeID", "id", "leftChild", "rightChild", "prediction", f"nvl({share}, 0)").toArrow()
+    forest = [{} for _ in range(trees.getNumTrees)]
+    for tree, number, *node in zip(*table.to_pydict().values()):
+        forest[tree][number] = _Node(*node)
+    return forest
+
+
+def _leaf_shares(tree: dict[int, _Node], depth: int) -> np.ndarray:
+    """For each leaf, from left to right, the share of label 1 in the node where a tree of ``depth`` would end."""
+
+    def ends_below(number: int, levels: int) -> list[int]:
+        left, right = tree[number].left, tree[number].right
+        if left < 0:
+            return [number]
+        ends = ends_below(left, levels - 1) + ends_below(right, levels - 1)
+        # MLlib would merge two leaves that predict the same.
+        is_merged = (ends[0], ends[-1]) == (left, right) and tree[left].prediction == tree[right].prediction
+        return [number] * len(ends) if levels <= 0 or is_merged else ends
+
+    return np.array([tree[number].share for number in ends_below(0, depth)])

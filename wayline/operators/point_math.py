@@ -1,13 +1,15 @@
-"""NumPy arithmetic on one bounded block of points, for use inside Spark tasks.
+"""NumPy arithmetic on one bounded block of places, for use inside Spark tasks.
 
-Points and centres are arrays with one ``(lat, lon)`` row each.
+A block is an array with the three rows latitude, longitude and weight. Centres have the first two of them.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # These functions travel with the tasks that use them, so executors need not have the package installed.
@@ -16,51 +18,63 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _DISTANCES_IN_CACHE = 32_768
 
 
-def nearest(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """For each point the row number of the centre at the least squared distance, the first of equal ones."""
-    lats, lons = np.ascontiguousarray(centers.T)
-    found = np.empty(len(points), dtype=np.int32)
-    step = max(1, _DISTANCES_IN_CACHE // len(centers))
-    for start in range(0, len(points), step):
-        chunk = points[start : start + step]
-        north, east = chunk[:, :1] - lats, chunk[:, 1:] - lons
+def as_block(places: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The block of a table with the columns ``lat``, ``lon`` and ``weight``."""
+    return np.array([places[name].to_numpy() for name in ("lat", "lon", "weight")], dtype=float)
+
+
+def unpack(packed: pa.BinaryScalar) -> np.ndarray:
+    """The block whose ``tobytes`` a binary column holds."""
+    return np.frombuffer(packed.as_buffer()).reshape(3, -1)
+
+
+def nearest(lat: np.ndarray, lon: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """For each place the number of the centre at the least squared distance, the first of equal ones."""
+    center_lat, center_lon = np.ascontiguousarray(centers)
+    found = np.empty(len(lat), dtype=np.intp)
+    step = max(1, _DISTANCES_IN_CACHE // len(center_lat))
+    for start in range(0, len(lat), step):
+        chunk = slice(start, start + step)
+        north, east = lat[chunk, None] - center_lat, lon[chunk, None] - center_lon
         north *= north
         east *= east
         north += east
-        found[start : start + step] = north.argmin(axis=1)
+        found[chunk] = north.argmin(axis=1)
     return found
 
 
-def cluster_sums(points: np.ndarray, weights: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """Four rows with a column per centre: its points' weight, squared distance, and offsets north and east."""
-    members = nearest(points, centers)
-    north, east = (points - centers[members]).T
+def cluster_sums(block: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Four rows with a column per centre: its places' weight, squared distance, and offsets north and east."""
+    lat, lon, weight = block
+    members = nearest(lat, lon, centers)
+    north, east = lat - centers[0, members], lon - centers[1, members]
     terms = (1, north * north + east * east, north, east)
-    return np.array([np.bincount(members, weights * term, len(centers)) for term in terms])
+    return np.array([np.bincount(members, weight * term, centers.shape[1]) for term in terms])
 
 
-def spread_out_centers(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """``k`` of the distinct points, or all if fewer, drawn by k-means++ (Arthur and Vassilvitskii, 2007)."""
-    if len(points) <= k:
-        return points.copy()
-    random = np.random.default_rng(seed)
-    chosen, squared_gaps, odds = [], np.inf, weights.astype(float)
-    for _ in range(k):
-        chosen.append(random.choice(len(points), p=odds / odds.sum()))
-        squared_gaps = np.minimum(squared_gaps, np.square(points - points[chosen[-1]]).sum(axis=1))
-        odds = weights * squared_gaps.clip(1e-150, 1e150)
-        odds[chosen] = 0
-    return points[chosen]
-
-
-def settle_centers(
-    points: np.ndarray, weights: np.ndarray, centers: np.ndarray, max_iterations: int, min_gain: float
-) -> np.ndarray:
-    """Move the centres to their points' means until that would save less than ``min_gain`` of the cost."""
-    for _ in range(max_iterations):
-        sizes, costs, *offsets = cluster_sums(points, weights, centers)
-        moves = np.column_stack(offsets) / np.maximum(sizes, 1)[:, None]
-        if sizes @ np.square(moves).sum(axis=1) <= min_gain * costs.sum():
-            break
-        centers = centers + moves
+def fit_block(block: np.ndarray, k: int, iterations: int, seed: int) -> np.ndarray:
+    """``k`` centres for a block of distinct places, or the places themselves if there are no more than that."""
+    block = block[:, np.lexsort(block[:2])]
+    if block.shape[1] <= k:
+        return block[:2]
+    centers = _spread_out_centers(np.ascontiguousarray(block), k, np.random.default_rng(seed))
+    for _ in range(iterations):
+        sums = cluster_sums(block, centers)
+        centers = centers + sums[2:] / np.maximum(sums[0], 1)
     return centers
+
+
+def _spread_out_centers(block: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007): the best of a few draws that favour far-off places."""
+    lat, lon, weight = block
+    chosen, squared_gaps = [], np.full(len(lat), 1e100)
+    for _ in range(k):
+        odds = np.cumsum(weight * squared_gaps)
+        drawn = odds.searchsorted(random.random(2 + int(math.log10(k))) * odds[-1], side="right")
+        distances = np.square(lat - lat[drawn, None]) + np.square(lon - lon[drawn, None])
+        outcomes = distances.clip(1e-100, squared_gaps)
+        best = (outcomes * weight).sum(axis=1).argmin()
+        chosen.append(drawn[best])
+        squared_gaps = outcomes[best]
+        squared_gaps[drawn[best]] = 0
+    return block[:2, chosen]

@@ -1,7 +1,7 @@
 """Top-k reports, row numbers and running sums that never gather a whole group in one task.
 
-A window function sends all rows of a group to one task. Here the rows are sorted across the cluster instead,
-which cuts a large group into consecutive slices. Each slice then only needs the totals of those before it.
+A window function sends all rows of a group to one task. Here the rows are cut into ranges of the sort order
+instead, so a large group becomes many consecutive slices. Each slice only needs the totals of those before it.
 """
 
 from __future__ import annotations
@@ -11,11 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayline.operators.joins import attach
-from wayline.storage import materialize
+from wayline.storage import checkpoint
 
 Order = Sequence[Column | str]
-_SLICE, _ROW = "_slice", "_row"
 
 
 def top_rows(rows: DataFrame, order: Order, k: int) -> DataFrame:
@@ -28,43 +26,42 @@ def top_rows_per_group(rows: DataFrame, by: Sequence[str], order: Order, k: int)
 
     For ``k`` up to 1000 Spark applies the limit before the shuffle too, so a hot group stays small.
     """
-    return rows.withColumn("pos", F.row_number().over(Window.partitionBy(*by).orderBy(*order))).where(
-        F.col("pos") <= k
-    )
+    numbered = rows.withColumn("pos", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    return numbered.where(F.col("pos") <= k)
 
 
 def with_position(rows: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFrame:
     """Number all rows from 1 in ``pos``, separately for each group of ``by``. ``order`` should have no ties."""
-    sliced = _sorted_slices(rows, by, order)
-    slices = sliced.groupBy(*by, _SLICE).agg(F.count("*").alias("_size"), F.min(_ROW).alias("_first"))
-    shifts = slices.select(*by, _SLICE, (_before("_size", by) - F.col("_first") + 1).alias("_shift"))
-    return attach(sliced, shifts, [*by, _SLICE]).select(*rows.columns, (F.col(_ROW) + F.col("_shift")).alias("pos"))
+    counted = with_running_sums(rows.withColumn("rows", F.lit(1)), ["rows"], order, by)
+    return counted.select(*rows.columns, F.col("running_rows").alias("pos"))
 
 
 def with_running_sums(rows: DataFrame, counts: Sequence[str], order: Order, by: Sequence[str] = ()) -> DataFrame:
     """For each column ``x`` of ``counts`` add ``running_x``, its sum up to the row, and its group's ``total_x``."""
-    sliced = _sorted_slices(rows, by, order)
-    slices = sliced.groupBy(*by, _SLICE).agg(*[F.sum(name).alias(name) for name in counts])
-    carried = slices.select(
-        *by,
-        _SLICE,
-        *[_before(name, by).alias(f"_before_{name}") for name in counts],
-        *[F.sum(name).over(Window.partitionBy(*by)).alias(f"total_{name}") for name in counts],
-    )
-    so_far = Window.partitionBy(*by, _SLICE).orderBy(_ROW).rowsBetween(Window.unboundedPreceding, 0)
-    return attach(sliced, carried, [*by, _SLICE]).select(
+    # The ranges come from a sample, so they are fixed by a checkpoint before the slices are read twice.
+    sliced = checkpoint(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
+    keyed = sliced.withColumn("_part", F.struct(*by, "_slice"))
+    part = Window.partitionBy("_slice", *by).orderBy(*order)
+    so_far = part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return keyed.join(F.broadcast(_carried_sums(sliced, counts, by)), "_part", "left").select(
         *rows.columns,
-        *[(F.col(f"_before_{name}") + F.sum(name).over(so_far)).alias(f"running_{name}") for name in counts],
-        *[f"total_{name}" for name in counts],
+        *[(F.zeroifnull(f"_before_{name}") + F.sum(name).over(so_far)).alias(f"running_{name}") for name in counts],
+        *[F.coalesce(f"_total_{name}", F.sum(name).over(whole)).alias(f"total_{name}") for name in counts],
     )
 
 
-def _sorted_slices(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
-    """The sorted rows with slice numbers and consecutive ids; stored, since a second sort may cut elsewhere."""
-    numbers = {_SLICE: F.spark_partition_id(), _ROW: F.monotonically_increasing_id()}
-    return materialize(rows.orderBy(*by, *order).withColumns(numbers), "sorted")
-
+def _carried_sums(sliced: DataFrame, counts: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """For each part of a group that spans several slices, the sums over its earlier parts and over all of them.
 
-def _before(total: str, by: Sequence[str]) -> Column:
-    """The sum of a slice total over the group's earlier slices, of which there is at most one per partition."""
-    return F.sum(total).over(Window.partitionBy(*by).orderBy(_SLICE)) - F.col(total)
+    Only the first and the last group of a slice can reach beyond it, so there are at most two rows per slice.
+    """
+    group = Window.partitionBy(*by)
+    parts = sliced.groupBy(*by, "_slice").agg(*[F.sum(name).alias(name) for name in counts])
+    carried = parts.select(
+        F.struct(*by, "_slice").alias("_part"),
+        F.count("*").over(group).alias("_parts"),
+        *[(F.sum(name).over(group.orderBy("_slice")) - F.col(name)).alias(f"_before_{name}") for name in counts],
+        *[F.sum(name).over(group).alias(f"_total_{name}") for name in counts],
+    )
+    return carried.where("_parts > 1")

@@ -1,0 +1,67 @@
+"""What every k-means fit starts from: the distinct places, and centres that are already close to good ones.
+
+A pass over all places is the expensive step, so the start is fitted to a weighted sample of bounded size. It is
+drawn like a lightweight coreset (Bachem, Lucic and Krause, 2018), which misses neither crowded nor far-off places.
+The draw is a hash of the place, so a seed gives the same start however the input is ordered or partitioned.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wayline.functions.geo import squared_distance_sql
+from wayline.functions.numeric import is_finite, uniform_hash
+from wayline.operators import point_math
+from wayline.operators.joins import lookup_table
+
+# The sample that a start of k centres is fitted to has about SAMPLE_BASE + k * SAMPLE_PER_CENTER places.
+SAMPLE_BASE, SAMPLE_PER_CENTER = 10_000, 50
+# Centres have settled once moving them to their means would save less than this share of the cost.
+MIN_GAIN = 0.005
+
+
+def distinct_places(points: DataFrame, group: Column | None = None) -> DataFrame:
+    """Each finite ``lat`` and ``lon`` once per ``group``, with the number of its rows as ``weight``."""
+    keyed = points.where(is_finite("lat", "lon")).withColumn("group", F.lit(0) if group is None else group)
+    return keyed.groupBy("group", "lat", "lon").agg(F.count("*").alias("weight"))
+
+
+def with_group_totals(places: DataFrame) -> DataFrame:
+    """Add the group's numbers of ``places`` and ``rows``, its middle, and the ``scatter`` of places around that."""
+    totals = places.groupBy("group").agg(
+        F.count("*").alias("places"),
+        F.sum("weight").alias("rows"),
+        F.avg("lat").alias("middle_lat"),
+        F.avg("lon").alias("middle_lon"),
+        F.expr("count(*) * (var_pop(lat) + var_pop(lon))").alias("scatter"),
+    )
+    return places.join(lookup_table(totals), "group")
+
+
+def starting_centers(places: DataFrame, sizes: Sequence[int], iterations: int, seed: int) -> DataFrame:
+    """For each ``group`` of ``with_group_totals`` and each ``k`` of ``sizes``, the lists ``clats`` and ``clons``.
+
+    A group with fewer than ``k`` places gets one centre on each of them.
+    """
+    if min(sizes) < 1:
+        raise ValueError(f"a cluster model needs at least one centre, not {min(sizes)}")
+    remoteness = squared_distance_sql(("lat", "lon"), ("middle_lat", "middle_lon"))
+    # Each of the three terms adds up to 1 over a group, which bounds the size of its sample.
+    share = F.expr(f"(1 / places + weight / rows + nvl(nanvl(try_divide({remoteness}, scatter), 0), 0)) / 3")
+    sample = (
+        places.withColumn("chance", F.least(share * (SAMPLE_BASE + max(sizes) * SAMPLE_PER_CENTER), F.lit(1)))
+        .where(uniform_hash(seed, "lat", "lon") < F.col("chance"))
+        .selectExpr("group", "lat", "lon", "weight / chance AS weight")
+        .withColumn("k", F.explode(F.lit(list(sizes))))
+    )
+
+    def fit_sample(rows: pa.Table) -> pa.Table:
+        clats, clons = point_math.fit_block(point_math.as_block(rows), rows["k"][0].as_py(), iterations, seed)
+        return pa.table({"group": rows["group"][:1], "k": rows["k"][:1], "clats": [clats], "clons": [clons]})
+
+    schema = f"group {dict(places.dtypes)['group']}, k int, clats array<double>, clons array<double>"
+    return sample.groupBy("group", "k").applyInArrow(fit_sample, schema)

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from wayline.domain import network
 from wayline.functions.numeric import finite
 from wayline.jobs.flight_graph import describe_graph, report_flight_graph
-from wayline.operators import graph_algorithms
+from wayline.operators.connectivity import connected_components, shortest_paths
 from wayline.operators.graph import Graph
+from wayline.operators.pagerank import pagerank, pagerank_steps
 from wayline.operators.ranking import with_position
 from wayline.plans.replay import Replay
 from wayline.sources.tables import read_table, table_path
-from wayline.storage import materialize, scratch_folder
+from wayline.storage import checkpoint, scratch_folder
 
 
 def flight_graph_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,12 +135,12 @@ def state_pair_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 def airport_pagerank_one_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's PageRank after a single step, with a reset probability of 0.15."""
     graph = _route_graph(spark, data_dir)
-    return graph_algorithms.pagerank_steps(graph, F.col("flights"), steps=1).select("id", "city", "pagerank")
+    return pagerank_steps(graph, F.col("flights"), steps=1).select("id", "city", "pagerank")
 
 
 def airport_pagerank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's PageRank to within 0.01%, which shows the most central ones."""
-    return graph_algorithms.pagerank(_route_graph(spark, data_dir), F.col("flights"), relative_error=1e-4)
+    return pagerank(_route_graph(spark, data_dir), F.col("flights"), relative_error=1e-4)
 
 
 def airport_hops_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,12 +149,12 @@ def airport_hops_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     departures = graph.edges.selectExpr("src AS id", "flights").union(graph.vertices.selectExpr("id", "0"))
     busiest = departures.groupBy("id").agg(F.sum("flights").alias("n")).orderBy(F.desc("n"), "id").first()
     lengths = {"legs": F.lit(1), "miles": F.col("min_dist")}
-    return graph_algorithms.shortest_paths(graph, busiest.id if busiest else None, lengths)
+    return shortest_paths(graph, busiest.id if busiest else None, lengths)
 
 
 def airport_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separate networks: each airport with the least id and the size of the one it belongs to."""
-    return graph_algorithms.connected_components(_route_graph(spark, data_dir))
+    return connected_components(_route_graph(spark, data_dir))
 
 
 def _flight_graph(spark: SparkSession, data_dir: str) -> Graph:
@@ -169,4 +170,4 @@ def _route_graph(spark: SparkSession, data_dir: str) -> Graph:
 def _stored_route_graph(spark: SparkSession, data_dir: str, *totals: str) -> Graph:
     """The routes between listed airports, stored so that repeated use reads the flights only once."""
     graph = _route_graph(spark, data_dir).without_loose_edges()
-    return Graph(graph.vertices, materialize(graph.edges.select("src", "dst", *totals), "routes"))
+    return Graph(graph.vertices, checkpoint(graph.edges.select("src", "dst", *totals)))

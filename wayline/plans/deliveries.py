@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from wayline.execution import spread
 from wayline.jobs.ingest import check_flight_records, ingest_files
 from wayline.plans.replay import Replay
-from wayline.sources.feeds import FIRE_FEED, FLIGHT_FEED, PICKUP_FEED, Feed, discover_json_schema, line_counts
+from wayline.sources.feeds import FEEDS, FIRE_FEED, FLIGHT_FEED, PICKUP_FEED, Feed, line_counts
+from wayline.sources.json_lines import discover_json_schema
 from wayline.sources.messages import register_decoder
 from wayline.sources.tables import read_table, table_path
 from wayline.storage import scratch_folder
@@ -43,7 +44,7 @@ def delivery_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         lines = feed.parse(spread(read_table(spark, data_dir, f"{feed.name}_lines")))
         return line_counts(lines.withColumn("status", feed.status())).select(F.lit(feed.name).alias("feed"), "*")
 
-    return reduce(DataFrame.union, map(report, [FLIGHT_FEED, PICKUP_FEED, FIRE_FEED]))
+    return reduce(DataFrame.union, map(report, FEEDS.values()))
 
 
 def pickup_message_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ def pickup_message_parse(spark: SparkSession, data_dir: str) -> DataFrame:
         FROM (SELECT shard, msg_offset, decode_pickup(payload) AS pickup FROM {messages})
         LATERAL VIEW inline(array(pickup)) fields
         """,
-        messages=read_table(spark, data_dir, "pickup_messages"),
+        messages=spread(read_table(spark, data_dir, "pickup_messages")),
     )
 
 

@@ -57,10 +57,9 @@ def fire_cluster_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fire_kmeans_five_iterations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit and save the areas with five k-means iterations from the deployed centres."""
-    detections = fire_region_filter(spark, data_dir)
-    areas, _ = kmeans.refine_centers(detections, _deployed(spark, data_dir), fires.MAX_ITERATIONS)
-    areas.save(spark, scratch_folder(spark, "model"))
-    return kmeans.cluster_statistics(detections, areas).selectExpr("cid", "clat", "clon", "n AS detections")
+    fit = kmeans.refine_centers(fire_region_filter(spark, data_dir), _deployed(spark, data_dir), fires.MAX_ITERATIONS)
+    fit.centers.save(spark, scratch_folder(spark, "model"))
+    return fit.table(spark).selectExpr("cid", "clat", "clon", "n AS detections")
 
 
 def fire_kmeans_holdout(spark: SparkSession, data_dir: str) -> DataFrame:

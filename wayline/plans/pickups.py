@@ -12,6 +12,7 @@ from wayline.functions.numeric import is_finite
 from wayline.jobs.clustering import CLUSTERED_PICKUPS_VIEW, cluster_pickups
 from wayline.operators import kmeans
 from wayline.operators.centers import Centers
+from wayline.operators.cluster_quality import cluster_statistics, silhouettes
 from wayline.operators.grouped_kmeans import fit_kmeans_per_group
 from wayline.operators.ranking import top_rows_per_group
 from wayline.operators.summaries import approximate_distinct, frequent_values
@@ -112,25 +113,24 @@ def pickup_hot_spots_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pickup_kmeans_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each deployed centre fits its pickups, and where one k-means update would move it."""
-    clusters = kmeans.cluster_statistics(read_table(spark, data_dir, "pickups"), _deployed(spark, data_dir))
+    clusters = cluster_statistics(read_table(spark, data_dir, "pickups"), _deployed(spark, data_dir))
     return clusters.selectExpr("cid", "n AS pickups", "cost", "mean_lat AS new_clat", "mean_lon AS new_clon")
 
 
 def pickup_kmeans_refine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain and save the model, starting from the deployed centres so that cluster numbers keep their meaning."""
     pickups = read_table(spark, data_dir, "pickups")
-    centers, iterations = kmeans.refine_centers(pickups, _deployed(spark, data_dir), demand.MAX_ITERATIONS, 1e-4)
-    centers.save(spark, scratch_folder(spark, "model"))
-    clusters = kmeans.cluster_statistics(pickups, centers)
-    return clusters.selectExpr("cid", "clat", "clon", "n AS pickups", "cost", f"{iterations} AS rounds")
+    fit = kmeans.refine_centers(pickups, _deployed(spark, data_dir), demand.MAX_ITERATIONS, tolerance=1e-4)
+    fit.centers.save(spark, scratch_folder(spark, "model"))
+    return fit.table(spark).withColumnRenamed("n", "pickups").withColumn("rounds", F.lit(fit.iterations))
 
 
 def pickup_kmeans_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Models of 5, 10, 20 and 40 clusters with their costs, from which to choose the number of clusters."""
     pickups = read_table(spark, data_dir, "pickups")
-    models = kmeans.fit_kmeans_sizes(pickups, [5, 10, 20, 40], demand.MAX_ITERATIONS, demand.SEED)
-    fits = [kmeans.cluster_statistics(pickups, centers).withColumn("k", F.lit(k)) for k, centers in models.items()]
-    return reduce(DataFrame.union, fits).selectExpr("k", "cid", "clat", "clon", "n AS pickups", "cost")
+    fits = kmeans.fit_kmeans_sizes(pickups, [5, 10, 20, 40], demand.MAX_ITERATIONS, demand.SEED)
+    tables = [fit.table(spark).select(F.lit(k).alias("k"), "*") for k, fit in fits.items()]
+    return reduce(DataFrame.union, tables).withColumnRenamed("n", "pickups")
 
 
 def pickup_kmeans_per_base(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +142,7 @@ def pickup_kmeans_per_base(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pickup_cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each deployed cluster is separated from the others: its silhouette over all pickups."""
-    clusters = kmeans.silhouettes(read_table(spark, data_dir, "pickups"), _deployed(spark, data_dir))
+    clusters = silhouettes(read_table(spark, data_dir, "pickups"), _deployed(spark, data_dir))
     return clusters.withColumnRenamed("n", "pickups")
 
 

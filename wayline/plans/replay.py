@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayline.operators.centers import Centers
 from wayline.sources.files import restore_files, scan_text
-from wayline.sources.tables import read_table
+from wayline.sources.tables import read_table, table_path
 from wayline.storage import child, scratch_folder
-from wayline.streaming.inputs import Inbox
+from wayline.streaming.inputs import Inbox, ParquetFolder, Source
 from wayline.streaming.runner import Until
 
 # A replayed stream comes in about this many batches, however large the archive is.
@@ -53,9 +53,14 @@ class Replay:
         """How many of a folder's files to take at a time."""
         return max(1, math.ceil(len(scan_text(self._spark.read, folder).inputFiles()) / BATCHES))
 
-    def inbox(self, name: str) -> Inbox:
-        """An inbox in which all rows of a table are waiting, in files that let a batch use every core."""
+    def source(self, name: str) -> Source:
+        """All rows of a table as a stream of several batches.
+
+        A table of several files is read where it lies. A single file is first cut into enough for every core.
+        """
         rows = self.table(name)
+        if (stored_files := len(rows.inputFiles())) >= BATCHES:
+            return ParquetFolder(table_path(self._data_dir, name), rows.schema, math.ceil(stored_files / BATCHES))
         batch_size = max(1, math.ceil(rows.count() / BATCHES))
         cores = self._spark.sparkContext.defaultParallelism
         files = max(min(cores, batch_size // _FEWEST_ROWS_PER_FILE), math.ceil(batch_size / _MOST_ROWS_PER_FILE))

@@ -11,7 +11,7 @@ from wayline.domain import delays
 from wayline.functions.clock import epoch_seconds
 from wayline.jobs.clustering import train_pickup_model
 from wayline.operators.centers import Centers
-from wayline.operators.kmeans import cluster_statistics
+from wayline.operators.cluster_quality import cluster_statistics
 from wayline.plans.replay import STOP_AND_RESUME, Replay
 from wayline.sources.tables import table_path
 from wayline.streaming import deliveries, demand, offsets, online_centers, pickups
@@ -27,17 +27,17 @@ _PLACED = ("_id", "dt", "lat", "lon", "base", "cid", "clat", "clon")
 def pickup_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place each message with the deployed model and upsert it; the last pickup for each key."""
     replay = Replay(spark, data_dir)
-    inbox, model = replay.inbox("pickup_messages"), replay.deploy("pickup_centers")
-    pickups.upsert_pickups(spark, inbox, model, replay.output, replay.checkpoint)
+    source, model = replay.source("pickup_messages"), replay.deploy("pickup_centers")
+    pickups.upsert_pickups(spark, source, model, replay.output, replay.checkpoint)
     return pickups.pickup_table(replay.output).read(spark).select(*_PLACED)
 
 
 def pickup_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the pickup stream with messages unread and resume it; each key's last message and message count."""
     replay = Replay(spark, data_dir)
-    inbox, model = replay.inbox("pickup_messages"), replay.deploy("pickup_centers")
+    source, model = replay.source("pickup_messages"), replay.deploy("pickup_centers")
     for until in STOP_AND_RESUME:
-        pickups.upsert_pickups(spark, inbox, model, replay.output, replay.checkpoint, until)
+        pickups.upsert_pickups(spark, source, model, replay.output, replay.checkpoint, until)
     return pickups.pickup_table(replay.output).read(spark).select("_id", "dt", "shard", "msg_offset", "messages")
 
 
@@ -45,7 +45,7 @@ def pickup_train_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the model in one job and score the stream with it in another; messages and centres."""
     replay = Replay(spark, data_dir)
     train_pickup_model(spark, table_path(data_dir, "pickups"), replay.model)
-    pickups.append_pickups(spark, replay.inbox("pickup_messages"), replay.model, replay.output, replay.checkpoint)
+    pickups.append_pickups(spark, replay.source("pickup_messages"), replay.model, replay.output, replay.checkpoint)
     log = pickups.pickup_log(replay.output).read(spark)
     messages = log.selectExpr("'message' AS kind", "shard", "msg_offset", "lat", "lon", "cid", "clat", "clon")
     centers = Centers.load(spark, replay.model).table(spark).withColumn("kind", F.lit("center"))
@@ -82,18 +82,18 @@ def pickup_store_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_enriched_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every streamed pickup with its cluster, centre and key, appended once despite a restart."""
     replay = Replay(spark, data_dir)
-    inbox, model = replay.inbox("pickup_messages"), replay.deploy("pickup_centers")
+    source, model = replay.source("pickup_messages"), replay.deploy("pickup_centers")
     for until in STOP_AND_RESUME:
-        pickups.append_pickups(spark, inbox, model, replay.output, replay.checkpoint, until)
+        pickups.append_pickups(spark, source, model, replay.output, replay.checkpoint, until)
     return pickups.pickup_log(replay.output).read(spark).select("shard", "msg_offset", *_PLACED)
 
 
 def stream_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unreadable messages that the stream diverted, each with its reason."""
     replay = Replay(spark, data_dir)
-    inbox = replay.inbox("pickup_messages")
+    source = replay.source("pickup_messages")
     for until in STOP_AND_RESUME:
-        pickups.sort_messages(spark, inbox, replay.output, replay.checkpoint, until)
+        pickups.sort_messages(spark, source, replay.output, replay.checkpoint, until)
     quarantine = pickups.quarantine(replay.output).read(spark)
     return quarantine.withColumn("payload_bytes", F.length("payload")).drop("payload")
 
@@ -101,18 +101,18 @@ def stream_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of offsets that never arrived."""
     replay = Replay(spark, data_dir)
-    inbox = replay.inbox("pickup_messages")
+    source = replay.source("pickup_messages")
     for until in STOP_AND_RESUME:
-        offsets.track_offsets(spark, inbox, replay.output, replay.checkpoint, until)
+        offsets.track_offsets(spark, source, replay.output, replay.checkpoint, until)
     return offsets.offset_gaps(spark, replay.output)
 
 
 def stream_cluster_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and different pickups per cluster and clock hour, corrected as late messages arrive."""
     replay = Replay(spark, data_dir)
-    inbox, model = replay.inbox("pickup_messages"), replay.deploy("pickup_centers")
+    source, model = replay.source("pickup_messages"), replay.deploy("pickup_centers")
     for until in STOP_AND_RESUME:
-        demand.count_hourly(spark, inbox, model, replay.output, replay.checkpoint, until)
+        demand.count_hourly(spark, source, model, replay.output, replay.checkpoint, until)
     return demand.hourly_counts(replay.output).read(spark)
 
 
@@ -132,8 +132,8 @@ def stream_live_cluster_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_online_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centres after following the stream, with how far each has moved from its deployed place."""
     replay = Replay(spark, data_dir)
-    inbox, model = replay.inbox("pickup_messages"), replay.deploy("pickup_centers")
-    online_centers.follow_demand(spark, inbox, model, replay.output, replay.checkpoint)
+    source, model = replay.source("pickup_messages"), replay.deploy("pickup_centers")
+    online_centers.follow_demand(spark, source, model, replay.output, replay.checkpoint)
     deployed = replay.table("pickup_centers").selectExpr("cid", "clat AS lat", "clon AS lon")
     latest = online_centers.latest_centers(spark, replay.output).join(deployed, "cid")
     return latest.withColumn("moved", F.expr("hypot(clat - lat, clon - lon)")).drop("lat", "lon")
@@ -162,7 +162,7 @@ def stream_delay_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_route_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's flights, heavy delays, mean delay and distance, counted once despite a restart."""
     replay = Replay(spark, data_dir)
-    inbox = replay.inbox("flights")
+    source = replay.source("flights")
     for until in STOP_AND_RESUME:
-        deliveries.track_route_delays(spark, inbox, replay.output, replay.checkpoint, until)
+        deliveries.track_route_delays(spark, source, replay.output, replay.checkpoint, until)
     return deliveries.route_delays(replay.output).read(spark)

@@ -4,20 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Stream state lives off the heap, since some of it grows with the data.
-_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def build_session(app_name: str = "wayline") -> SparkSession:
-    """Get or make a session. Settings passed to ``spark-submit`` win over the defaults here."""
-    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
-    submitted = spark.sparkContext.getConf()
-    for setting, value in _DEFAULTS.items():
-        if not submitted.contains(setting):
-            spark.conf.set(setting, value)
-    return spark
+    """Get or make a session. The cluster, its size and ``spark.checkpoint.dir`` come from ``spark-submit``."""
+    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()

@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from wayline.execution import with_costly_columns
-from wayline.functions.delimited import cast_sql, csv_fields_sql
-from wayline.functions.json_lines import json_field_types, json_record
 from wayline.sources import schemas
+from wayline.sources.csv_lines import parse_csv
+from wayline.sources.json_lines import parse_json
 
 VALID, BAD, SKIPPED = "valid", "bad", "skipped"
+_PARSERS = {"csv": parse_csv, "json": parse_json}
 
 
 @dataclass(frozen=True)
@@ -29,45 +29,25 @@ class Feed:
     written_as: Mapping[str, str] = field(default_factory=dict)
 
     def parse(self, lines: DataFrame) -> DataFrame:
-        """Add ``record``: the column ``line`` as a struct of the feed's schema, null if it is not one."""
-        return self._parse_json(lines) if self.format == "json" else self._parse_csv(lines)
+        """Add ``is_record`` and, read from the column ``line``, the columns of the feed's schema."""
+        written = [StructField(self.written_as.get(each.name, each.name), each.dataType) for each in self.schema]
+        parsed = _PARSERS[self.format](lines, StructType(written))
+        return parsed.toDF(*lines.columns, "is_record", *self.schema.names)
 
     def status(self) -> Column:
         """Whether a parsed, numbered line is valid, bad, or skipped as blank or as its file's header."""
         is_header = F.lit(self.has_header) & (F.col("line_no") == 1)
-        return (
-            F.when(is_header, SKIPPED)
-            .when(F.col("record").isNotNull(), VALID)
-            .when(F.trim("line") == "", SKIPPED)
-            .otherwise(BAD)
-        )
-
-    def _parse_json(self, lines: DataFrame) -> DataFrame:
-        names = {column.name: self.written_as.get(column.name, column.name) for column in self.schema}
-        written = StructType([StructField(names[column.name], column.dataType) for column in self.schema])
-        parsed = with_costly_columns(lines, {"record": json_record(F.col("line"), written)})
-        renamed = F.struct(*[F.col("record")[source].alias(name) for name, source in names.items()])
-        return parsed.withColumn("record", F.when(F.col("record").isNotNull(), renamed))
-
-    def _parse_csv(self, lines: DataFrame) -> DataFrame:
-        types = dict(enumerate(column.dataType.simpleString() for column in self.schema))
-        texts = {i: f"nullif(_fields[{i}], '')" for i in types}
-        split = lines.selectExpr("*", f"{csv_fields_sql('line', self.schema)} AS _fields")
-        values = split.selectExpr("*", *[f"{cast_sql(texts[i], types[i])} AS _value{i}" for i in types])
-        readable = " AND ".join(f"(_value{i} IS NOT NULL OR _fields[{i}] = '')" for i in types)
-        fields = ", ".join(f"_value{i} AS `{name}`" for i, name in enumerate(self.schema.names))
-        record = F.expr(f"IF({readable}, struct({fields}), NULL)")
-        return with_costly_columns(values, {"record": record}).select(*lines.columns, "record")
+        return F.when(is_header, SKIPPED).when(F.col("is_record"), VALID).when(_is_blank(), SKIPPED).otherwise(BAD)
+
+    def records(self, lines: DataFrame, *kept: str) -> DataFrame:
+        """The fields of the lines whose ``status`` is valid, after the ``kept`` columns of the line."""
+        return lines.where(F.col("status") == VALID).select(*kept, *self.schema.names)
 
 
 FLIGHT_FEED = Feed("flight", schemas.FLIGHT, "json", written_as={"dofw": "dofW"})
 PICKUP_FEED = Feed("pickup", schemas.PICKUP, "csv")
 FIRE_FEED = Feed("fire", schemas.FIRE_DETECTION, "csv", has_header=True)
-
-
-def valid_records(lines: DataFrame, *kept: str) -> DataFrame:
-    """The fields of the valid lines as columns, after the ``kept`` columns of the line."""
-    return lines.where(F.col("status") == VALID).select(*kept, "record.*")
+FEEDS = {feed.name: feed for feed in (FLIGHT_FEED, PICKUP_FEED, FIRE_FEED)}
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
@@ -85,17 +65,5 @@ def line_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def discover_json_schema(lines: DataFrame) -> DataFrame:
-    """Every top-level name in the lines that are JSON objects, with its type and how often it is filled.
-
-    Whole and fractional numbers together make a double; any other mix of types makes a string. The result is
-    a table and not a Spark schema, so it holds any number of names, also ones that differ only in case.
-    """
-    fields = lines.select(F.inline(json_field_types(F.col("line")))).groupBy("name", "type").count()
-    types = F.array_sort(F.collect_set("type"))
-    numbers = F.array(F.lit("bigint"), F.lit("double"))
-    common_type = F.when(F.size(types) == 1, F.get(types, 0)).when(types == numbers, "double").otherwise("string")
-    return fields.groupBy(F.col("name").alias("field_name")).agg(
-        common_type.alias("inferred_type"),
-        F.sum(F.when(F.col("type").isNotNull(), F.col("count")).otherwise(0)).alias("filled"),
-    )
+def _is_blank() -> Column:
+    return F.trim("line") == ""

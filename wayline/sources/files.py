@@ -22,11 +22,14 @@ _PIECE_PATH = "/delivered=([^/]*)[.]d/from_line=(-?[0-9]+)/[^/]*$"
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The lines of all files below ``folder``, each with the path and the block of the file it came from."""
-    return (
-        reader.option("recursiveFileLookup", "true")
-        .text(folder)
-        .selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS block", "value AS line")
+    """The lines of all files below ``folder``, each with the path and the block of the file it came from.
+
+    A line ends at LF or CR LF. A stray CR stays part of its line, so it cannot shift the line numbers.
+    """
+    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS block",
+        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
     )
 
 
@@ -34,13 +37,13 @@ def scan_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFr
 def checked_lines(text: DataFrame, feed: Feed) -> Iterator[DataFrame]:
     """Parse a batch from ``scan_text`` once and offer it, for the length of the block, to several outputs.
 
-    The columns are ``file_name``, ``line_no``, ``status``, ``record``, and ``line`` where there is no record.
+    The columns are ``file_name``, ``line_no``, ``status``, ``line`` where it is no record, and the feed's fields.
     """
     parsed = feed.parse(text.withColumn("row", F.monotonically_increasing_id()))
-    with cached(parsed.withColumn("line", F.when(F.col("record").isNull(), F.col("line")))) as lines:
+    with cached(parsed.withColumn("line", F.expr("IF(is_record, NULL, line)"))) as lines:
         numbered = lines.join(lookup_table(_blocks(lines)), ["path", "block"])
         yield numbered.withColumn("line_no", F.col("row") + F.col("row_to_line")).select(
-            "file_name", "line_no", feed.status().alias("status"), "record", "line"
+            "file_name", "line_no", feed.status().alias("status"), "line", *feed.schema.names
         )
 
 
@@ -48,7 +51,7 @@ def restore_files(archive: DataFrame, folder: str, lines_per_piece: int = LINES_
     """Add the files of an archive with the columns ``file_name``, ``line_no`` and ``line`` to ``folder``."""
     piece = Window.partitionBy("file_name", F.floor((F.col("line_no") - 1) / lines_per_piece))
     (
-        archive.withColumn("from_line", F.min("line_no").over(piece))
+        archive.withColumn("from_line", F.first("line_no").over(piece.orderBy("line_no")))
         .withColumn("delivered", F.concat(_escape(F.col("file_name")), F.lit(".d")))
         .sortWithinPartitions("delivered", "from_line", "line_no")
         .select("delivered", "from_line", "line")
@@ -79,8 +82,8 @@ def _blocks(lines: DataFrame) -> DataFrame:
 
 def _escape(name: Column) -> Column:
     """Percent-encode a name with ``~`` for ``%``, which neither Spark nor a URI would encode again."""
-    return F.translate(F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A")), "%", "~")
+    return F.replace(F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A")), F.lit("%"), F.lit("~"))
 
 
 def _unescape(escaped: Column) -> Column:
-    return F.url_decode(F.translate(escaped, "~", "%"))
+    return F.url_decode(F.replace(escaped, F.lit("~"), F.lit("%")))

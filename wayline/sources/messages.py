@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.execution import with_costly_columns
-from wayline.functions.delimited import parse_sql
+from wayline.execution import with_fields_of
+from wayline.functions.written import parse_sql
 
 ARRIVAL_ORDER = ("msg_ts", "shard", "msg_offset")
 
@@ -26,11 +26,9 @@ _STEPS = {
         WHEN _read.dt IS NULL THEN 'bad_time'
         WHEN _read.lat IS NULL OR _read.lon IS NULL THEN 'bad_number'
         WHEN _read.rdt = '' THEN 'empty_key' END""",
+    "_valid": "IF(_reason IS NULL, _read, NULL)",
 }
-_DECODED = {
-    "reason": "_reason",
-    **{name: f"IF(_reason IS NULL, _read.{name}, NULL)" for name in ("dt", "lat", "lon", "base", "rdt")},
-}
+_DECODED = "struct(_reason AS reason, _valid.dt, _valid.lat, _valid.lon, _valid.base, _valid.rdt)"
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -41,12 +39,13 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     stepped = messages
     for name, sql in _STEPS.items():
         stepped = stepped.withColumn(name, F.expr(sql))
-    return with_costly_columns(stepped, {name: F.expr(sql) for name, sql in _DECODED.items()}).drop(*_STEPS)
+    return with_fields_of(stepped, F.expr(_DECODED)).drop(*_STEPS)
 
 
 def register_decoder(spark: SparkSession) -> None:
     """Offer the decoder to SQL text as ``decode_pickup(payload)``, which gives the same columns as a struct."""
-    body = "struct(" + ", ".join(f"{sql} AS {name}" for name, sql in _DECODED.items()) + ")"
+    body = _DECODED
+    # A function is a single expression, in which a lambda over a one-element array gives a step its name.
     for name, sql in reversed(_STEPS.items()):
         body = f"transform(array({sql}), {name} -> {body})[0]"
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION decode_pickup(payload BINARY) RETURN {body}")
@@ -54,9 +53,9 @@ def register_decoder(spark: SparkSession) -> None:
 
 def valid_messages(decoded: DataFrame) -> DataFrame:
     """The messages that could be read, without their payload."""
-    return decoded.where(F.col("reason").isNull()).drop("reason", "payload")
+    return decoded.where("reason IS NULL").drop("reason", "payload")
 
 
 def bad_messages(decoded: DataFrame) -> DataFrame:
     """The messages that could not be read, with the reason and the untouched payload."""
-    return decoded.where(F.col("reason").isNotNull()).select("shard", "msg_offset", "msg_ts", "reason", "payload")
+    return decoded.where("reason IS NOT NULL").select("shard", "msg_offset", "msg_ts", "reason", "payload")

@@ -1,4 +1,7 @@
-"""Files and tables that jobs write: outputs in a folder the caller names, scratch on shared storage."""
+"""Files and tables that jobs write: outputs in a folder the caller names, scratch on shared storage.
+
+Intermediate results go to the folder named by ``spark.checkpoint.dir``, so they survive the loss of executors.
+"""
 
 from __future__ import annotations
 
@@ -25,6 +28,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def is_complete_table(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has run to its end."""
+    return exists(spark, child(path, "_SUCCESS"))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the entries of ``folder``; none if it does not exist."""
     file_system, hadoop_path = _locate(spark, folder)
@@ -34,7 +42,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach and that outlives any of them."""
+    """The folder that every executor can reach and that outlives any of them.
+
+    Only a local session, which runs on one machine, falls back to that machine's temporary folder.
+    """
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
@@ -52,12 +63,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to scratch and read them back.
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now and cut their lineage. Meant for summaries and the state of iterations."""
+    spark = rows.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
+    return rows.checkpoint()
 
-    This cuts the lineage in a way that survives the loss of executors, fixes non-deterministic columns, and
-    tells Spark the true size of the table when it picks a join strategy.
-    """
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``checkpoint``, for tables as large as the input: Parquet is compressed and can be read by column."""
     return write_table(rows, scratch_folder(rows.sparkSession, purpose), "rows")
 
 
@@ -79,5 +94,6 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
 
 
 def _locate(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    """Hadoop's file system and path objects. PySpark has no interface of its own to them."""
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hadoop_path

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +12,12 @@ from wayline.execution import run_together
 from wayline.functions.numeric import finite
 from wayline.operators.centers import Centers
 from wayline.operators.forest import Forest
-from wayline.sources.feeds import FIRE_FEED, FLIGHT_FEED, Feed, bad_lines, valid_records
+from wayline.sources.feeds import FIRE_FEED, FLIGHT_FEED, Feed, bad_lines
 from wayline.sources.files import checked_lines
 from wayline.storage import child
 from wayline.streaming.inputs import Source, arriving_text
-from wayline.streaming.runner import Until, run_batches
-from wayline.streaming.tables import AppendTable, KeyedTable, ResultTable, latest_by
+from wayline.streaming.runner import Batch, Until, WriteBatch, run_batches
+from wayline.streaming.tables import AppendTable, KeyedTable, ResultTable, latest_by, totals_by
 
 FILES_PER_BATCH = 1000
 _PLACE = "file_name string, line_no bigint"
@@ -31,13 +30,9 @@ def line_quarantine(target: str) -> AppendTable:
 
 def fire_totals(target: str) -> KeyedTable:
     """Per fire area its ``detections``, their greatest radiated power, and the day of the latest."""
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        totals = {"detections": F.sum, "max_frp": F.max, "last_seen": F.max}
-        return rows.groupBy("cid").agg(*[total(name).alias(name) for name, total in totals.items()])
-
     schema = "cid bigint, detections bigint, max_frp double, last_seen timestamp_ntz"
-    return KeyedTable(child(target, "fire_totals"), schema, add_up)
+    merge = totals_by(["cid"], detections=F.sum, max_frp=F.max, last_seen=F.max)
+    return KeyedTable(child(target, "fire_totals"), schema, merge)
 
 
 def forecasts(target: str) -> KeyedTable:
@@ -69,10 +64,10 @@ def watch_fires(
     """Take in each new fire CSV file once, and add the region's detections to the totals of their areas."""
     areas = Centers.load(spark, model_folder)
 
-    def add(detections: DataFrame, batch_id: int) -> None:
+    def add(detections: DataFrame, batch: Batch) -> None:
         placed = areas.assign(detections.where(fires.PACIFIC_NORTHWEST.contains()))
         ones = placed.selectExpr("cid", "1 AS detections", "frp AS max_frp", "fire_date AS last_seen")
-        fire_totals(target).upsert(ones, batch_id)
+        fire_totals(target).upsert(ones, batch)
 
     text = arriving_text(spark, input_folder, files_per_batch)
     run_batches(text, _line_writer(FIRE_FEED, target, add), checkpoint, until)
@@ -91,11 +86,11 @@ def score_arriving_flights(
     forest = Forest.load(spark, model_folder)
     is_complete = F.col("_id").isNotNull() & forest.features.are_filled()
 
-    def score(flights: DataFrame, batch_id: int) -> None:
-        forecasts(target).upsert(forest.score(delays.with_route(flights).where(is_complete)), batch_id)
+    def score(flights: DataFrame, batch: Batch) -> None:
+        forecasts(target).upsert(forest.score(delays.with_route(flights).where(is_complete)), batch)
 
-    def set_aside(flights: DataFrame, batch_id: int) -> None:
-        incomplete_flights(target).append(delays.with_route(flights).where(~is_complete), batch_id)
+    def set_aside(flights: DataFrame, batch: Batch) -> None:
+        incomplete_flights(target).append(delays.with_route(flights).where(~is_complete), batch)
 
     text = arriving_text(spark, input_folder, files_per_batch)
     run_batches(text, _line_writer(FLIGHT_FEED, target, score, set_aside), checkpoint, until)
@@ -119,13 +114,13 @@ def track_route_delays(
     run_batches(totals, route_delays(target).update, checkpoint, until)
 
 
-def _line_writer(feed: Feed, target: str, *writes: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+def _line_writer(feed: Feed, target: str, *writes: WriteBatch) -> WriteBatch:
     """Parse a batch of text once, hand its records to each of ``writes``, and quarantine its bad lines."""
 
-    def write_batch(text: DataFrame, batch_id: int) -> None:
+    def write_batch(text: DataFrame, batch: Batch) -> None:
         with checked_lines(text, feed) as lines:
-            records = valid_records(lines, "file_name", "line_no")
-            set_aside = partial(line_quarantine(target).append, bad_lines(lines), batch_id)
-            run_together(text.sparkSession, [set_aside, *[partial(write, records, batch_id) for write in writes]])
+            records = feed.records(lines, "file_name", "line_no")
+            set_aside = partial(line_quarantine(target).append, bad_lines(lines), batch)
+            run_together(text.sparkSession, [set_aside, *[partial(write, records, batch) for write in writes]])
 
     return write_batch

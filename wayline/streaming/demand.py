@@ -10,16 +10,20 @@ from wayline.operators.centers import Centers
 from wayline.sources.messages import decode_messages, valid_messages
 from wayline.storage import child
 from wayline.streaming.inputs import Source
-from wayline.streaming.runner import Until, run_batches
-from wayline.streaming.tables import ResultTable
+from wayline.streaming.runner import LARGE_STATE, Until, run_batches
+from wayline.streaming.tables import KeyedTable, ResultTable, totals_by
 
 WINDOW_MINUTES, SLIDE_MINUTES, FRESH_MINUTES = 30, 10, 10
 
 
-def hourly_counts(target: str) -> ResultTable:
-    """Per cluster and clock hour, all ``messages`` and the different ``pickups`` among them."""
+def hourly_counts(target: str) -> KeyedTable:
+    """Per cluster and clock hour, all ``messages`` and the different ``pickups`` among them.
+
+    A batch brings the running total of the messages and the number of pickups that are new.
+    """
     schema = "cid bigint, hour_start timestamp_ntz, messages bigint, pickups bigint"
-    return ResultTable(child(target, "hourly_counts"), schema, ("cid", "hour_start"))
+    merge = totals_by(["cid", "hour_start"], messages=F.max, pickups=F.sum)
+    return KeyedTable(child(target, "hourly_counts"), schema, merge, exclusive=True)
 
 
 def count_hourly(
@@ -27,19 +31,21 @@ def count_hourly(
 ) -> None:
     """Keep pickup counts per cluster and clock hour, however late a message or its repeat arrives.
 
-    With no limit on lateness the state has an entry for every pickup. The entries are spread evenly, whatever
-    the clusters' sizes, but they call for the RocksDB state store, which ``build_session`` selects.
+    With no limit on lateness the state needs an entry for every pickup, beside one for each cluster and hour.
+    A pickup is new if all its messages came in the current batch. Unlike ``dropDuplicates``, an aggregation
+    finds that out without sending every copy of a much repeated payload to the same task.
     """
-    placed = _placed_messages(spark, source, model_folder).select("cid", "dt", "lat", "lon", "base", "rdt")
-    hour_start = F.expr("dt - make_dt_interval(0, 0, minute(dt), second(dt))").alias("hour_start")
-    every = placed.select("cid", hour_start, F.lit(False).alias("is_new"))
-    new = placed.dropDuplicates(["dt", "lat", "lon", "base", "rdt"]).select("cid", hour_start, F.lit(True))
-    counts = (
-        every.union(new)
-        .groupBy("cid", "hour_start")
-        .agg(F.count_if(~F.col("is_new")).alias("messages"), F.count_if("is_new").alias("pickups"))
+    entries = _placed_messages(spark, source, model_folder).selectExpr(
+        "cid",
+        "dt - make_dt_interval(0, 0, minute(dt), second(dt)) AS hour_start",
+        "explode(array(struct(dt, lat, lon, base, rdt), NULL)) AS pickup",
+        "current_timestamp() AS batch_start",
+    )
+    changed = entries.groupBy("cid", "hour_start", "pickup").agg(
+        F.expr("IF(pickup IS NULL, count(*), 0) AS messages"),
+        F.expr("IF(pickup IS NOT NULL AND min(batch_start) = max(batch_start), 1, 0) AS pickups"),
     )
-    run_batches(counts, hourly_counts(target).update, checkpoint, until)
+    run_batches(changed.drop("pickup"), hourly_counts(target).upsert, checkpoint, until, LARGE_STATE)
 
 
 def count_live_demand(

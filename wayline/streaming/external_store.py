@@ -15,7 +15,7 @@ from wayline.operators.centers import Centers
 from wayline.sources.messages import ARRIVAL_ORDER
 from wayline.streaming.inputs import Source
 from wayline.streaming.pickups import place_pickups, process_messages
-from wayline.streaming.runner import Until
+from wayline.streaming.runner import Batch, Until
 from wayline.streaming.tables import latest_by
 
 # The family and qualifier of the cell that holds a pickup's time.
@@ -47,7 +47,7 @@ def put_pickups(
     """
     centers = Centers.load(spark, model_folder)
 
-    def put(messages: DataFrame, _batch_id: int) -> None:
+    def put(messages: DataFrame, _batch: Batch) -> None:
         placed = place_pickups(messages, centers).select("_id", "dt", *ARRIVAL_ORDER)
         cells = latest_by(["_id"], ARRIVAL_ORDER)(placed).select(
             F.col("_id").alias("key"),

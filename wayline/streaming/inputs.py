@@ -58,9 +58,22 @@ class Topic:
         )
 
 
+@dataclass(frozen=True)
+class ParquetFolder:
+    """A folder in which Parquet files arrive. A batch takes ``files_per_batch``, or all that wait if None."""
+
+    folder: str
+    schema: StructType
+    files_per_batch: int | None = None
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """The rows of all files, in their order of arrival."""
+        return _file_reader(spark, self.files_per_batch).schema(self.schema).parquet(self.folder)
+
+
 @dataclass(frozen=True)
 class Inbox:
-    """A folder in which Parquet files of at most ``file_size`` rows arrive; pickup messages by default.
+    """A ``ParquetFolder`` whose files have at most ``file_size`` rows; pickup messages by default.
 
     A batch takes as many whole files as fit into ``batch_size`` rows, or all waiting files if that is None.
     """
@@ -80,10 +93,16 @@ class Inbox:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The rows of all files, in their order of arrival."""
-        limit = {} if self.batch_size is None else {"maxFilesPerTrigger": self.batch_size // self.file_size}
-        return spark.readStream.schema(self.schema).options(**limit).parquet(self.folder)
+        files_per_batch = None if self.batch_size is None else self.batch_size // self.file_size
+        return ParquetFolder(self.folder, self.schema, files_per_batch).stream(spark)
 
 
 def arriving_text(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The lines of the files that arrive in ``folder``, also of those moved in with an old modification time."""
-    return scan_text(spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"), folder)
+    """The lines of the files that arrive in ``folder``."""
+    return scan_text(_file_reader(spark, files_per_batch), folder)
+
+
+def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that also takes files which are moved in with an old modification time."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)

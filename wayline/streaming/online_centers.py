@@ -11,8 +11,8 @@ from wayline.operators.centers import Centers
 from wayline.storage import child
 from wayline.streaming.inputs import Source
 from wayline.streaming.pickups import process_messages
-from wayline.streaming.runner import Until
-from wayline.streaming.tables import AppendTable, latest_by
+from wayline.streaming.runner import Batch, Until
+from wayline.streaming.tables import AppendTable, latest_by, require_sole_writer
 
 
 @dataclass(frozen=True)
@@ -56,11 +56,12 @@ def follow_demand(
     deployed, history = Centers.load(spark, model_folder), center_history(target)
     start = deployed.table(spark).selectExpr("*", f"{learning.start_weight}D AS weight", "0 pickups", "0 strays")
 
-    def learn(messages: DataFrame, batch_id: int) -> None:
-        before = history.read(spark, batch_id - 1) if batch_id else start
-        history.append(_moved(before, messages, learning).withColumn("batches", F.lit(batch_id + 1)), batch_id)
-        after = Centers.from_table(history.read(spark, batch_id))
-        after.save(spark, child(target, "model"), version=deployed.version + batch_id + 1)
+    def learn(messages: DataFrame, batch: Batch) -> None:
+        require_sole_writer(spark, history.folder, batch.writer)
+        before = history.read(spark, Batch(batch.writer, batch.number - 1)) if batch.number else start
+        history.append(_moved(before, messages, learning).withColumn("batches", F.lit(batch.number + 1)), batch)
+        after = Centers.from_table(history.read(spark, batch))
+        after.save(spark, child(target, "model"), version=deployed.version + batch.number + 1)
 
     process_messages(spark, source, learn, target, checkpoint, until)
 

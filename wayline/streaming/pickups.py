@@ -6,17 +6,18 @@ Bad messages never stop a stream: they go to the quarantine in the same target f
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.execution import cached, run_together
+from wayline.execution import cached, run_together, spread
 from wayline.operators.centers import Centers
+from wayline.sources import schemas
 from wayline.sources.messages import ARRIVAL_ORDER, bad_messages, decode_messages, valid_messages
 from wayline.storage import child, write_tables
 from wayline.streaming.inputs import Source
-from wayline.streaming.runner import Until, run_batches, run_stream
+from wayline.streaming.runner import Batch, Until, WriteBatch, run_batches, run_stream
 from wayline.streaming.tables import AppendTable, KeyedTable, latest_by
 
 _ARRIVAL = "shard bigint, msg_offset bigint, msg_ts timestamp_ntz"
@@ -57,22 +58,17 @@ def place_pickups(messages: DataFrame, centers: Centers) -> DataFrame:
 def process_messages(
     spark: SparkSession,
     source: Source,
-    write: Callable[[DataFrame, int], None],
+    write: WriteBatch,
     target: str,
     checkpoint: str,
     until: Until,
 ) -> None:
     """Decode each batch once, hand its valid messages to ``write``, and quarantine the others in ``target``."""
 
-    def write_both(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as decoded:
-            run_together(
-                spark,
-                [
-                    lambda: write(valid_messages(decoded), batch_id),
-                    lambda: quarantine(target).append(bad_messages(decoded), batch_id),
-                ],
-            )
+    def write_both(rows: DataFrame, batch: Batch) -> None:
+        with cached(rows) as decoded:
+            set_aside = partial(quarantine(target).append, bad_messages(decoded).hint("rebalance"), batch)
+            run_together(spark, [partial(write, valid_messages(decoded), batch), set_aside])
 
     run_batches(decode_messages(source.stream(spark)), write_both, checkpoint, until)
 
@@ -90,8 +86,8 @@ def append_pickups(
     """Append every streamed pickup, with its cluster and key, to the pickup log."""
     centers = Centers.load(spark, model_folder)
 
-    def append(messages: DataFrame, batch_id: int) -> None:
-        pickup_log(target).append(place_pickups(messages, centers), batch_id)
+    def append(messages: DataFrame, batch: Batch) -> None:
+        pickup_log(target).append(place_pickups(messages, centers), batch)
 
     process_messages(spark, source, append, target, checkpoint, until)
 
@@ -102,9 +98,9 @@ def upsert_pickups(
     """Upsert every streamed pickup into the keyed pickup table."""
     centers = Centers.load(spark, model_folder)
 
-    def upsert(messages: DataFrame, batch_id: int) -> None:
+    def upsert(messages: DataFrame, batch: Batch) -> None:
         placed = place_pickups(messages, centers)
-        pickup_table(target).upsert(placed.selectExpr("*", "1 AS messages", "false AS backfilled"), batch_id)
+        pickup_table(target).upsert(placed.selectExpr("*", "1 AS messages", "false AS backfilled"), batch)
 
     process_messages(spark, source, upsert, target, checkpoint, until)
 
@@ -121,18 +117,24 @@ def print_pickups(
 def load_messages(
     messages: DataFrame, centers: Centers, target: str, report_folder: str, is_archive: bool
 ) -> dict[str, DataFrame]:
-    """Merge a table of messages into the keyed pickup table, leaving every row that is at least as new alone.
+    """Merge a table of messages into the keyed pickup table, in which a row yields only to a later arrival.
 
-    Loading the same messages again therefore changes nothing. The ``bad_messages`` and the ``message_counts``
-    by reason are written to ``report_folder`` and returned. Only one load may run at a time.
+    An archive of older messages therefore only adds missing keys, and loading it again changes nothing. The
+    ``bad_messages`` and the ``message_counts`` by reason are written to ``report_folder`` and returned. The
+    stream may run meanwhile, but only one load at a time.
     """
     spark, table = messages.sparkSession, pickup_table(target)
-    with cached(decode_messages(messages)) as decoded:
+    with cached(decode_messages(spread(messages))) as decoded:
         placed = place_pickups(valid_messages(decoded), centers)
-        latest = table.merge(placed.withColumns({"messages": F.lit(0), "backfilled": F.lit(is_archive)}))
-        arrival = F.struct(*ARRIVAL_ORDER)
-        stored = table.read(spark).select(F.col("_id").alias("stored_id"), arrival.alias("stored_arrival"))
-        is_outdated = (F.col("_id") == F.col("stored_id")) & (arrival <= F.col("stored_arrival"))
-        table.upsert(latest.join(stored, is_outdated, "left_anti"), table.next_batch_id(spark, "load"), "load")
+        rows = placed.withColumns({"messages": F.lit(0), "backfilled": F.lit(is_archive)})
+        table.upsert(rows, table.next_batch(spark, "load"))
         reports = {"bad_messages": bad_messages(decoded), "message_counts": decoded.groupBy("reason").count()}
         return write_tables(reports, report_folder)
+
+
+def backfill_pickups(
+    spark: SparkSession, message_table: str, model_folder: str, target: str, report_folder: str
+) -> dict[str, DataFrame]:
+    """Merge a Parquet archive of messages into the keyed pickup table without overwriting newer rows."""
+    messages = schemas.conform(spark.read.parquet(message_table), schemas.MESSAGE, "messages")
+    return load_messages(messages, Centers.load(spark, model_folder), target, report_folder, is_archive=True)

@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future
+from contextlib import contextmanager
 from enum import Enum
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+# For a stream whose state grows with the data: keep it off the heap, and checkpoint only its changes.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+# Changed rows are handed on at once, so a batch without input would have nothing to write.
+_NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 _POLL_SECONDS = 0.02
 
 
@@ -19,6 +32,18 @@ class Until(Enum):
     STOPPED = "stopped"
 
 
+class Batch(NamedTuple):
+    """What tells a repeated batch from a new one: who wrote it, and its number among that writer's, from 0.
+
+    A stream writes under the id in its checkpoint, so one with a new checkpoint is a new writer.
+    """
+
+    writer: str
+    number: int
+
+
+WriteBatch = Callable[[DataFrame, Batch], None]
+
 _TRIGGERS = {
     Until.DRAINED: {"availableNow": True},
     # The first batch starts at once, and the stream is stopped while it waits for the second.
@@ -29,7 +54,31 @@ _TRIGGERS = {
 
 def run_stream(writer: DataStreamWriter, checkpoint: str, until: Until) -> None:
     """Run a stream to its end. If a batch fails, the error is raised and the next run repeats that batch."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(**_TRIGGERS[until]).start()
+    _await(_start(writer, checkpoint, until), until)
+
+
+def run_batches(
+    rows: DataFrame, write: WriteBatch, checkpoint: str, until: Until, settings: Mapping[str, str] | None = None
+) -> None:
+    """Like ``run_stream``, handing each batch of new or changed rows to ``write``, which must be safe to repeat.
+
+    ``settings`` apply to this stream wherever the session has none of its own.
+    """
+    stream_id = Future()
+    writer = rows.writeStream.outputMode("update").foreachBatch(
+        lambda changed, number: write(changed, Batch(stream_id.result(), number))
+    )
+    with _defaults(rows.sparkSession, {**_NO_EMPTY_BATCHES, **(settings or {})}):
+        query = _start(writer, checkpoint, until)
+        stream_id.set_result(query.id)
+    _await(query, until)
+
+
+def _start(writer: DataStreamWriter, checkpoint: str, until: Until) -> StreamingQuery:
+    return writer.option("checkpointLocation", checkpoint).trigger(**_TRIGGERS[until]).start()
+
+
+def _await(query: StreamingQuery, until: Until) -> None:
     try:
         if until is Until.FIRST_BATCH:
             while not query.awaitTermination(_POLL_SECONDS) and query.lastProgress is None:
@@ -40,6 +89,14 @@ def run_stream(writer: DataStreamWriter, checkpoint: str, until: Until) -> None:
         query.stop()
 
 
-def run_batches(rows: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, until: Until) -> None:
-    """Hand each batch of new or changed rows, and its number, to ``write``, which must be safe to repeat."""
-    run_stream(rows.writeStream.outputMode("update").foreachBatch(write), checkpoint, until)
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in unset settings for the length of the block. A stream keeps those it was started with."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

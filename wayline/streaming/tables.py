@@ -2,32 +2,36 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wayline.execution import local_table
-from wayline.storage import child, exists, list_names, write_table
+from wayline.storage import child, exists, is_complete_table, list_names
+from wayline.streaming.runner import Batch
 
+# Reduces any rows to one per key. Merging results of merges must give the same as merging all rows at once.
 Merge = Callable[[DataFrame], DataFrame]
+Aggregate = Callable[[str], Column]
 
 
-def latest_by(key: Sequence[str], version: Sequence[str], **totals: Callable[[str], Column]) -> Merge:
-    """The merge that keeps each key's row with the greatest ``version``.
+def totals_by(key: Sequence[str], **totals: Aggregate) -> Merge:
+    """The merge that aggregates each named column over all of a key's rows."""
+    return lambda rows: rows.groupBy(*key).agg(*[total(name).alias(name) for name, total in totals.items()])
 
-    Columns named in ``totals`` are instead aggregated over all the key's rows. Being an aggregation and not a
-    window, it shrinks a hot key to one row per task before the shuffle.
+
+def latest_by(key: Sequence[str], version: Sequence[str], **totals: Aggregate) -> Merge:
+    """The merge that keeps each key's row with the greatest ``version``, but for the columns named in ``totals``.
+
+    Being an aggregation and not a window, it shrinks a hot key to one row per task before the shuffle.
     """
 
     def merge(rows: DataFrame) -> DataFrame:
         rest = [name for name in rows.columns if name not in (*key, *version, *totals)]
-        latest = F.max(F.struct(*version, *rest)).alias("latest")
-        merged = rows.groupBy(*key).agg(latest, *[total(name).alias(name) for name, total in totals.items()])
+        merged = totals_by(key, latest=F.max, **totals)(rows.withColumn("latest", F.struct(*version, *rest)))
         return merged.select(*key, "latest.*", *totals)
 
     return merge
@@ -40,31 +44,17 @@ class AppendTable:
     folder: str
     schema: str
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
+    def append(self, rows: DataFrame, batch: Batch) -> None:
         """Add a batch."""
-        write_table(rows.to(StructType.fromDDL(self.schema)), self.folder, f"batch={batch_id}")
+        rows.to(StructType.fromDDL(self.schema)).write.mode("overwrite").parquet(self._partition(batch))
 
-    def read(self, spark: SparkSession, batch_id: int | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, batch: Batch | None = None) -> DataFrame:
         """All rows so far, or those of one batch."""
-        path = self.folder if batch_id is None else child(self.folder, f"batch={batch_id}")
-        if not exists(spark, path):
-            return local_table(spark, [], self.schema)
-        return spark.read.schema(self.schema).parquet(path).drop("batch")
-
-
-class _Part(NamedTuple):
-    """The merged batches ``first`` to ``last`` of one writer."""
-
-    writer: str
-    first: int
-    last: int
+        path = self.folder if batch is None else self._partition(batch)
+        return _scan(spark, [path] if exists(spark, path) else [], self.schema).drop("writer", "batch")
 
-    @property
-    def name(self) -> str:
-        return f"{self.writer}-{self.first:09}-{self.last:09}"
-
-    def replaces(self, other: _Part) -> bool:
-        return self != other and self.writer == other.writer and self.first <= other.first <= other.last <= self.last
+    def _partition(self, batch: Batch) -> str:
+        return child(self.folder, f"writer={batch.writer}", f"batch={batch.number}")
 
 
 @dataclass(frozen=True)
@@ -72,76 +62,78 @@ class KeyedTable:
     """A table with one row per key, into which batches are upserted.
 
     Rewriting the table for each batch would cost its whole size every time. Each batch is instead stored as a
-    part of its own, and ``merge``, which reduces any rows to one per key, combines the parts on reading. Every
-    ``fan_in`` parts are also merged into a larger one, so readers open few parts and rows are rarely rewritten.
-    A part counts only once it is complete, so readers never see half a batch.
+    part of its own, and ``merge`` combines the parts on reading. So that readers open few parts, each full run of
+    batches whose length is one of ``part_sizes`` is also merged into a single part. A part counts only once it is
+    complete, so readers never see half a batch.
+
+    A table that mirrors a stream's state is ``exclusive``: a stream with another checkpoint may not write to it.
     """
 
     folder: str
     schema: str
     merge: Merge
-    fan_in: int = 16
-
-    def upsert(self, rows: DataFrame, batch_id: int, writer: str = "stream") -> None:
-        """Apply a batch, unless it has been applied already. Each writer numbers its batches from 0."""
-        spark, part = rows.sparkSession, _Part(writer, batch_id, batch_id)
-        if self._is_complete(spark, _Part(writer, batch_id + 1, batch_id + 1)):
-            raise ValueError(f"{self.folder} is past batch {batch_id}, so it belongs to another checkpoint")
-        if self._is_complete(spark, part):
+    exclusive: bool = False
+    part_sizes: tuple[int, ...] = (1, 32, 32**2, 32**3, 32**4)
+
+    def upsert(self, rows: DataFrame, batch: Batch) -> None:
+        """Apply a batch, unless it has been applied already."""
+        spark, end = rows.sparkSession, batch.number + 1
+        if self.exclusive:
+            require_sole_writer(spark, self.folder, batch.writer)
+        if not self._add_part(rows, batch.writer, range(batch.number, end)):
             # A stateful stream saves its state only when the batch is evaluated.
             rows.write.format("noop").mode("append").save()
-        else:
-            self._write(rows, part)
-        self._compact(spark, writer, batch_id)
+        for size in self.part_sizes[1:]:
+            if end % size == 0:
+                paths = [self._path(batch.writer, part) for part in self._parts(spark, batch.writer, end - size)]
+                self._add_part(_scan(spark, paths, self.schema), batch.writer, range(end - size, end))
 
-    def next_batch_id(self, spark: SparkSession, writer: str) -> int:
-        """The number for the next batch of a writer that keeps no checkpoint."""
-        return max((part.last + 1 for part in self._live_parts(spark) if part.writer == writer), default=0)
+    def next_batch(self, spark: SparkSession, writer: str) -> Batch:
+        """The next batch of a writer that keeps no checkpoint."""
+        return Batch(writer, sum(map(len, self._parts(spark, writer))))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as it is now."""
-        return self._merged(self._scan(spark, self._live_parts(spark)))
+        writers = _writers(spark, self.folder)
+        paths = [self._path(writer, part) for writer in writers for part in self._parts(spark, writer)]
+        return self._merged(_scan(spark, paths, self.schema))
 
     def superseded(self, spark: SparkSession) -> list[str]:
         """The paths of the parts that larger ones have replaced. A retention job may delete them."""
-        live = self._live_parts(spark)
-        old = [part for part in self._parts(spark) if any(larger.replaces(part) for larger in live)]
-        return [child(self.folder, part.name) for part in old]
-
-    def _compact(self, spark: SparkSession, writer: str, batch_id: int) -> None:
-        size = 1
-        while (batch_id + 1) % (size * self.fan_in) == 0:
-            size *= self.fan_in
-        larger = _Part(writer, batch_id + 1 - size, batch_id)
-        if size > 1 and not self._is_complete(spark, larger):
-            self._write(self._scan(spark, list(filter(larger.replaces, self._live_parts(spark)))), larger)
+        paths = []
+        for writer in _writers(spark, self.folder):
+            current = self._parts(spark, writer)
+            for name in list_names(spark, child(self.folder, f"writer={writer}")):
+                part = range(*map(int, name.split("-")))
+                if any(part.start in larger and len(part) < len(larger) for larger in current):
+                    paths.append(self._path(writer, part))
+        return paths
+
+    def _add_part(self, rows: DataFrame, writer: str, batches: range) -> bool:
+        path = self._path(writer, batches)
+        is_new = not is_complete_table(rows.sparkSession, path)
+        if is_new:
+            self._merged(rows).write.mode("overwrite").parquet(path)
+        return is_new
+
+    def _parts(self, spark: SparkSession, writer: str, first: int = 0) -> list[range]:
+        """The fewest complete parts that hold the writer's batches from ``first`` on."""
+        parts = []
+        while True:
+            largest_first = (range(first, first + size) for size in reversed(self.part_sizes) if first % size == 0)
+            part = next((part for part in largest_first if is_complete_table(spark, self._path(writer, part))), None)
+            if part is None:
+                return parts
+            parts.append(part)
+            first = part.stop
+
+    def _path(self, writer: str, batches: range) -> str:
+        return child(self.folder, f"writer={writer}", f"{batches.start:09}-{batches.stop:09}")
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         columns = StructType.fromDDL(self.schema)
         return self.merge(rows.to(columns)).to(columns)
 
-    def _write(self, rows: DataFrame, part: _Part) -> None:
-        write_table(self._merged(rows), self.folder, part.name)
-
-    def _scan(self, spark: SparkSession, parts: Sequence[_Part]) -> DataFrame:
-        if not parts:
-            return local_table(spark, [], self.schema)
-        return spark.read.schema(self.schema).parquet(*[child(self.folder, part.name) for part in parts])
-
-    def _parts(self, spark: SparkSession) -> list[_Part]:
-        names = [re.fullmatch(r"(\w+)-(\d+)-(\d+)", name) for name in list_names(spark, self.folder)]
-        return [_Part(name[1], int(name[2]), int(name[3])) for name in names if name]
-
-    def _live_parts(self, spark: SparkSession) -> list[_Part]:
-        live = []
-        for part in sorted(self._parts(spark), key=lambda part: part.first - part.last):
-            if not any(larger.replaces(part) for larger in live) and self._is_complete(spark, part):
-                live.append(part)
-        return live
-
-    def _is_complete(self, spark: SparkSession, part: _Part) -> bool:
-        return exists(spark, child(self.folder, part.name, "_SUCCESS"))
-
 
 @dataclass(frozen=True)
 class ResultTable:
@@ -151,13 +143,29 @@ class ResultTable:
     schema: str
     key: tuple[str, ...]
 
-    def update(self, changed: DataFrame, batch_id: int) -> None:
+    def update(self, changed: DataFrame, batch: Batch) -> None:
         """Upsert the groups that a batch changed."""
-        self._table().upsert(changed.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        self.versions.upsert(changed.withColumn("batch", F.lit(batch.number)), batch)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every group as it was last emitted."""
-        return self._table().read(spark).drop("batch_id")
+        return self.versions.read(spark).drop("batch")
+
+    @property
+    def versions(self) -> KeyedTable:
+        """The stored groups with the number of the batch that emitted them."""
+        return KeyedTable(self.folder, f"{self.schema}, batch bigint", latest_by(self.key, ["batch"]), exclusive=True)
+
+
+def require_sole_writer(spark: SparkSession, folder: str, writer: str) -> None:
+    """Raise ``ValueError`` if anyone else has written to the table in ``folder``."""
+    if set(_writers(spark, folder)) - {writer}:
+        raise ValueError(f"{folder} belongs to a stream with another checkpoint")
+
+
+def _writers(spark: SparkSession, folder: str) -> list[str]:
+    return [name.removeprefix("writer=") for name in list_names(spark, folder) if name.startswith("writer=")]
+
 
-    def _table(self) -> KeyedTable:
-        return KeyedTable(self.folder, f"{self.schema}, batch_id bigint", latest_by(self.key, ["batch_id"]))
+def _scan(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(*paths) if paths else local_table(spark, [], schema)
