@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayline.operators.centers import MAX_CENTERS, Centers
 from wayline.operators.kmeans import fit_kmeans
-from wayline.operators.ranking import top_rows
+from wayline.operators.ranking import top_rows, top_rows_per_group
+from wayline.operators.summaries import approximate_distinct
 
-CLUSTERS, MAX_ITERATIONS, SEED = 20, 20, 1
+# How the pickup model is fitted. Refining it ends once no centre moves further than TOLERANCE degrees.
+CLUSTERS, MAX_ITERATIONS, SEED, TOLERANCE = 20, 20, 1, 1e-4
 # The clusters and the hours that the rush-hour report covers unless told otherwise.
 RUSH_CLUSTERS = (0, 1, 4, 9, 10, 11, 15, 16)
 MORNING_HOURS, EVENING_HOURS = (6, 7, 8, 9), (16, 17, 18, 19)
@@ -58,3 +60,27 @@ def rush_hours(
     """The number of the view's pickups in each of the chosen clusters and rush hours."""
     lists = {"clusters": list(clusters), "morning": list(morning), "evening": list(evening)}
     return spark.sql(_RUSH_HOURS, args={"view": view, **lists})
+
+
+def leading_bases(clustered: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` dispatch bases with the most pickups in each cluster, and their ``share`` of all its pickups."""
+    counts = clustered.groupBy("cid", "base").agg(F.count("*").alias("pickups"))
+    # Each cluster's total travels along as one more row, so that the pickups are read only once.
+    with_totals = counts.groupingSets([["cid", "base"], ["cid"]], "cid", "base").agg(
+        F.sum("pickups").alias("pickups"), (F.grouping("base") == 1).alias("is_total")
+    )
+    listed = with_totals.where("is_total OR base IS NOT NULL")
+    leading = top_rows_per_group(listed, ["cid", "is_total"], [F.desc("pickups"), "base"], k)
+    shared = leading.withColumn("share", F.col("pickups") / F.max("pickups").over(Window.partitionBy("cid")))
+    return shared.where(~F.col("is_total")).select("cid", "pos", "base", "pickups", "share")
+
+
+def monthly_spots(clustered: DataFrame) -> DataFrame:
+    """Per cluster and ``span``, a month or 'all', the pickups and an estimate of their different ``spots``."""
+    timed = clustered.where(F.col("dt").isNotNull()).withColumn("month", F.trunc("dt", "month"))
+    return approximate_distinct(timed, ["cid"], "month", ["lat", "lon"]).selectExpr(
+        "cid",
+        "IF(overall, 'all', format_string('%04d-%02d', year(month), month(month))) AS span",
+        "n AS pickups",
+        "distinct AS spots",
+    )

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayline.functions.geo import Region
+from wayline.functions.numeric import finite
 from wayline.operators.centers import Centers
 from wayline.operators.kmeans import fit_kmeans
 from wayline.operators.sampling import TRAIN, number_copies, with_side
 from wayline.storage import materialize
 
+# The watched region, and how the model of its fire areas is fitted.
 PACIFIC_NORTHWEST = Region(south=42, north=50, west=-124, east=-110)
 AREAS, MAX_ITERATIONS, SEED = 400, 5, 1
 
@@ -23,3 +25,20 @@ def fit_fire_areas(detections: DataFrame) -> tuple[Centers, DataFrame]:
     split = materialize(with_side(number_copies(detections)).drop("copy"), "split")
     areas = fit_kmeans(split.where(F.col("side") == TRAIN), AREAS, MAX_ITERATIONS, SEED).centers
     return areas, areas.assign(split)
+
+
+def seasons(detections: DataFrame, areas: Centers) -> DataFrame:
+    """Per area and year its detections, different fires, active days and radiated power, ranked within the year."""
+    fire_days = (
+        areas.assign(detections.where(F.col("fire_date").isNotNull()))
+        .groupBy("cid", F.to_date("fire_date").alias("day"), finite("firenum").alias("fire"))
+        .agg(F.count("*").alias("detections"), F.sum(finite("frp")).alias("frp"))
+    )
+    totals = fire_days.groupBy("cid", F.year("day").alias("season")).agg(
+        F.sum("detections").alias("detections"),
+        F.count_distinct("fire").alias("fires"),
+        F.count_distinct("day").alias("active_days"),
+        F.sum("frp").alias("total_frp"),
+    )
+    among_areas = Window.partitionBy("season").orderBy(F.desc("detections"), "cid")
+    return totals.withColumn("pos", F.row_number().over(among_areas))

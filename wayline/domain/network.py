@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wayline.functions.numeric import finite, is_finite
 from wayline.operators.graph import Graph
-from wayline.operators.ranking import top_rows
+from wayline.operators.ranking import top_rows, with_position
 
 EDGE_NAMES = {"_id": "id", "origin": "src", "dest": "dst", "depdelay": "delay"}
 EDGE_COLUMNS = ("id", "src", "dst", "dist", "delay")
@@ -66,3 +66,91 @@ def departure_delays(route_graph: Graph) -> DataFrame:
     return route_graph.aggregate_messages(
         F.sum("msg.delays").alias("messages"), mean_delay("msg.").alias("avgdelay"), to_src=delays
     )
+
+
+def routes_by_delay(routes: DataFrame) -> DataFrame:
+    """Route totals as ``flights`` and ``avg_delay``, ranked from the most delayed."""
+    means = routes.select("src", "dst", "flights", F.try_divide("delay_sum", "delays").alias("avg_delay"))
+    return with_position(means, [F.desc_nulls_last("avg_delay"), "src", "dst"])
+
+
+def hours_by_delay(edges: DataFrame) -> DataFrame:
+    """The scheduled departure hours with their ``flights`` and ``avg_delay``, ranked from the most delayed."""
+    hours = edges.groupBy("crsdephour").agg(F.count("*").alias("flights"), F.avg(finite("delay")).alias("avg_delay"))
+    return with_position(hours, [F.desc_nulls_last("avg_delay"), F.asc_nulls_last("crsdephour")])
+
+
+def ranked_degrees(route_graph: Graph) -> DataFrame:
+    """Arriving, leaving and all flights per airport code, with its rank by each. One sort gives all three ranks."""
+    positions = {"in_degree": "in_pos", "out_degree": "out_pos", "degree": "degree_pos"}
+    degrees = route_graph.degrees(F.col("flights")).unpivot("id", list(positions), "kind", "n")
+    ranked = with_position(degrees, [F.desc("n"), "id"], by=["kind"])
+    return ranked.groupBy("id").agg(
+        *[F.max(F.when(F.col("kind") == kind, F.col("n"))).alias(kind) for kind in positions],
+        *[F.max(F.when(F.col("kind") == kind, F.col("pos"))).alias(name) for kind, name in positions.items()],
+    )
+
+
+def neighbor_delays(route_graph: Graph) -> DataFrame:
+    """Per airport its ``own_delay``, and the mean of that over the origins and the destinations of its flights.
+
+    Each flight carries one message, so busy routes weigh more in ``upstream_delay`` and ``downstream_delay``.
+    """
+    own = departure_delays(route_graph).selectExpr("id", "avgdelay AS own_delay")
+    rated = Graph(route_graph.vertices.select("id").join(own, "id", "left"), route_graph.edges)
+
+    def sent_by(end: str) -> Column:
+        delay = F.col(f"{end}.own_delay")
+        return F.when(delay.isNotNull(), F.struct(F.lit(end).alias("sender"), "edge.flights", delay.alias("delay")))
+
+    def mean_from(end: str) -> Column:
+        flights = F.when(F.col("msg.sender") == end, F.col("msg.flights"))
+        return F.sum(flights * F.col("msg.delay")) / F.sum(flights)
+
+    means = mean_from("src").alias("upstream_delay"), mean_from("dst").alias("downstream_delay")
+    received = rated.aggregate_messages(*means, to_dst=sent_by("src"), to_src=sent_by("dst"))
+    return rated.vertices.join(received, "id", "left")
+
+
+def state_traffic(route_graph: Graph) -> DataFrame:
+    """Flights, routes, mean delay and longest distance from each state to each other."""
+    states = F.col("src.state").alias("src_state"), F.col("dst.state").alias("dst_state")
+    return route_graph.triplets().groupBy(*states).agg(
+        F.sum("edge.flights").alias("flights"),
+        F.count("*").alias("routes"),
+        mean_delay("edge.").alias("avg_delay"),
+        F.max("edge.max_dist").alias("max_dist"),
+    )
+
+
+def busiest_origin(route_graph: Graph) -> str | None:
+    """The airport with the most departures, the least id among equals; None if there are no airports."""
+    departures = route_graph.edges.selectExpr("src AS id", "flights").union(route_graph.vertices.selectExpr("id", "0"))
+    busiest = departures.groupBy("id").agg(F.sum("flights").alias("n")).orderBy(F.desc("n"), "id").first()
+    return busiest.id if busiest else None
+
+
+def integrity_findings(graph: Graph) -> DataFrame:
+    """Each ``problem`` of a graph of flights with its ``subject`` and the number of ``edges`` concerned.
+
+    The problems are missing or unlisted ends, self-loops, repeated flight ids and airports without flights.
+    """
+    routes = graph.edges.groupBy("src", "dst").agg(F.count("*").alias("n"))
+    ends = routes.selectExpr(
+        "stack(2, src, n, 0L, IF(src = dst, n, 0), dst, 0L, n, 0L) AS (code, leaving, arriving, loops)"
+    )
+    mentions = ends.unionByName(graph.vertices.selectExpr("id AS code", "1 AS listed"), allowMissingColumns=True)
+    totals = [F.expr(f"nvl(sum({name}), 0) AS {name}") for name in ("leaving", "arriving", "loops", "listed")]
+    code_findings = mentions.groupBy("code").agg(*totals).selectExpr(
+        """stack(6,
+            'null_end',        'origin', leaving,  code IS NULL AND leaving > 0,
+            'null_end',        'dest',   arriving, code IS NULL AND arriving > 0,
+            'unlisted_origin', code,     leaving,  code IS NOT NULL AND listed = 0 AND leaving > 0,
+            'unlisted_dest',   code,     arriving, code IS NOT NULL AND listed = 0 AND arriving > 0,
+            'self_loop',       code,     loops,    loops > 0,
+            'isolated',        code,     0L,       leaving + arriving = 0
+        ) AS (problem, subject, edges, occurs)"""
+    )
+    ids = graph.edges.where(F.col("id").isNotNull()).groupBy("id").count()
+    id_findings = ids.selectExpr("'repeated_id'", "id", "count", "count > 1")
+    return code_findings.union(id_findings).where("occurs").drop("occurs")

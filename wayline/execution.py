@@ -30,10 +30,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few partitions. Large scans are not shuffled."""
+def spread(scan: DataFrame, *by: str) -> DataFrame:
+    """Give every core an equal share of a scan that has too few partitions. Large scans are not shuffled.
+
+    ``by`` names columns that tell the rows apart, which spares Spark the sort before dealing rows in turn.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, *by) if scan.rdd.getNumPartitions() <= cores else scan
 
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]], at_once: int = 12) -> list[T]:

@@ -11,6 +11,8 @@ from wayline.domain import demand, fires
 from wayline.execution import local_table
 from wayline.functions.geo import Region
 from wayline.jobs.ingest import ingest_files
+from wayline.operators.centers import Centers
+from wayline.operators.kmeans import refine_centers
 from wayline.sources.feeds import FIRE_FEED, PICKUP_FEED
 from wayline.storage import write_table, write_tables
 
@@ -80,3 +82,29 @@ def cluster_fires(
         "lookups": areas.assign(local_table(spark, lookups, "lat double, lon double")),
     }
     return tables | write_tables(reports, report_folder)
+
+
+def deploy_centers(spark: SparkSession, center_table: str, model_folder: str) -> dict[str, DataFrame]:
+    """Save a Parquet table of ``cid``, ``clat`` and ``clon`` as a cluster model, replacing an earlier one."""
+    centers = Centers.from_table(spark.read.parquet(center_table))
+    centers.save(spark, model_folder)
+    return {"cluster_centers": centers.table(spark)}
+
+
+def refine_model(
+    spark: SparkSession,
+    point_table: str,
+    model_folder: str,
+    max_iterations: int = demand.MAX_ITERATIONS,
+    tolerance: float = demand.TOLERANCE,
+) -> dict[str, DataFrame]:
+    """Retrain a saved model on a Parquet table of points and save it again; its clusters keep their numbers."""
+    fit = refine_centers(spark.read.parquet(point_table), Centers.load(spark, model_folder), max_iterations, tolerance)
+    fit.centers.save(spark, model_folder)
+    return {"clusters": fit.table(spark)}
+
+
+def assign_points(spark: SparkSession, point_table: str, model_folder: str, output_folder: str) -> dict[str, DataFrame]:
+    """Look up the nearest saved centre for every point of a Parquet table; writes and returns them as ``assigned``."""
+    assigned = Centers.load(spark, model_folder).assign(spark.read.parquet(point_table))
+    return write_tables({"assigned": assigned}, output_folder)

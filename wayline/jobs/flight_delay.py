@@ -64,8 +64,8 @@ def balance_classes(spark: SparkSession, flight_table: str, output_folder: str)
     classed = delays.with_delay_classes(spark.read.parquet(flight_table)).drop("label")
     flights = classed.where(F.col("delayed").isNotNull())
     is_drawn = in_stratified_sample(flights, "delayed", delays.SAMPLE_FRACTIONS, delays.SAMPLE_SEED)
-    outputs = {"sample": flights.where(is_drawn), "class_counts": _class_counts(flights.withColumn("is_drawn", is_drawn))}
-    return write_tables(outputs, output_folder)
+    class_counts = _class_counts(flights.withColumn("is_drawn", is_drawn))
+    return write_tables({"sample": flights.where(is_drawn), "class_counts": class_counts}, output_folder)
 
 
 def build_feature_vectors(spark: SparkSession, flight_table: str, output_folder: str) -> dict[str, DataFrame]:
@@ -95,7 +95,8 @@ def _sample_and_split(flights: DataFrame) -> DataFrame:
 
 
 def _flight_counts(flights: DataFrame) -> DataFrame:
-    return flights.agg(F.count_if(delays.is_usable()).alias("complete"), F.count_if(~delays.is_usable()).alias("left_out"))
+    is_complete = delays.is_usable()
+    return flights.agg(F.count_if(is_complete).alias("complete"), F.count_if(~is_complete).alias("left_out"))
 
 
 def _class_counts(flights: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from wayline.sources import schemas
 from wayline.sources.feeds import Feed, bad_lines, line_counts
 from wayline.sources.files import checked_lines, scan_text
 from wayline.storage import write_tables
+from wayline.streaming.inputs import DEFAULT_BATCH_SIZE, Inbox
 
 MANDATORY_MEASURES = ("crsdeptime", "depdelay", "crsarrtime", "arrdelay", "crselapsedtime", "dist")
 
@@ -41,3 +42,11 @@ def check_flight_records(spark: SparkSession, flight_table: str, output_folder:
         "failing": flights.where(failures != "").withColumn("failed_columns", failures),
     }
     return write_tables(outputs, output_folder)
+
+
+def deliver_messages(
+    spark: SparkSession, message_table: str, inbox_folder: str, file_size: int = DEFAULT_BATCH_SIZE
+) -> None:
+    """Hand a Parquet table of messages to the folder that a stream job watches, in files that fit its batches."""
+    messages = schemas.conform(spark.read.parquet(message_table), schemas.MESSAGE, "messages")
+    Inbox(inbox_folder, batch_size=None, file_size=file_size).deliver(messages)

@@ -48,6 +48,11 @@ def leading_categories(counts: DataFrame, k: int) -> DataFrame:
     return top_rows_per_group(counts, ["feature"], _most_frequent_first(), k)
 
 
+def unseen_categories(rows: DataFrame, known: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``category_counts`` of those values of ``rows`` that no row of ``known`` has."""
+    return category_counts(rows, columns).join(category_counts(known, columns), ["feature", "category"], "left_anti")
+
+
 def bin_overflow(rows: DataFrame, columns: Sequence[str], bin_limits: Sequence[int]) -> DataFrame:
     """Per column and bin limit, whether its values fit, and how many rows lie outside the most frequent."""
     counts = category_counts(rows, columns)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wayline.operators.centers import Centers
+from wayline.operators.ranking import top_rows_per_group
 
 
 def cluster_statistics(points: DataFrame, centers: Centers) -> DataFrame:
@@ -30,6 +31,28 @@ def cluster_statistics(points: DataFrame, centers: Centers) -> DataFrame:
     )
 
 
+def remote_points(points: DataFrame, centers: Centers, k: int) -> DataFrame:
+    """Each cluster's ``k`` distinct points with the greatest ``sq_dist``, and the number ``n`` of rows on them."""
+    members = centers.assign(points.select("lat", "lon"))
+    places = members.groupBy("cid", "lat", "lon", "sq_dist").agg(F.count("*").alias("n"))
+    remote = top_rows_per_group(places, ["cid"], [F.desc("sq_dist"), "lat", "lon"], k)
+    return remote.select("cid", "pos", "lat", "lon", "sq_dist", "n")
+
+
+def drift(old: DataFrame, new: DataFrame, centers: Centers) -> DataFrame:
+    """Every centre with the number, the share and the mean squared distance of its old and of its new points."""
+    ages = {"old": old, "new": new}
+    aged = [points.select("lat", "lon", F.lit(age).alias("age")) for age, points in ages.items()]
+    members = centers.assign(DataFrame.union(*aged))
+    # The centres join in as rows without an age, so that empty clusters are listed too.
+    clusters = members.unionByName(centers.table(old.sparkSession), allowMissingColumns=True).groupBy("cid").agg(
+        *[F.count_if(F.col("age") == age).alias(f"{age}_n") for age in ages],
+        *[F.avg(F.when(F.col("age") == age, F.col("sq_dist"))).alias(f"{age}_sq_dist") for age in ages],
+    )
+    shares = [F.expr(f"try_divide({age}_n, sum({age}_n) OVER ()) AS {age}_share") for age in ages]
+    return clusters.select("cid", "old_n", "new_n", *shares, "old_sq_dist", "new_sq_dist")
+
+
 def silhouettes(points: DataFrame, centers: Centers) -> DataFrame:
     """Per non-empty cluster its size ``n`` and mean ``silhouette``, which is null if it is the only one.
 

@@ -48,16 +48,17 @@ def _blocks(places: DataFrame) -> DataFrame:
 
 
 def _settle(blocks: DataFrame, centers: DataFrame, max_iterations: int) -> DataFrame:
-    finished = []
-    for iterations in range(max_iterations + 1):
-        fits = checkpoint(_measure(blocks, centers))
-        is_moving = F.lit(iterations < max_iterations) & (F.col("gain") > MIN_GAIN * F.col("cost"))
-        finished.append(fits.where(~is_moving))
-        moving = fits.where(is_moving)
+    """Move each group's centres to the means of all their points, again and again until that no longer pays."""
+    settled, moving = [], _measure(blocks, centers)
+    has_settled = F.col("gain") <= MIN_GAIN * F.col("cost")
+    for _ in range(max_iterations):
+        means = moving.selectExpr("group", "parts", "clusters.mean_lat AS clats", "clusters.mean_lon AS clons")
+        fits = checkpoint(_measure(blocks, means))
+        settled.append(fits.where(has_settled))
+        moving = fits.where(~has_settled)
         if moving.isEmpty():
             break
-        centers = moving.selectExpr("group", "parts", "clusters.mean_lat AS clats", "clusters.mean_lon AS clons")
-    return reduce(DataFrame.union, finished)
+    return reduce(DataFrame.union, [*settled, moving])
 
 
 def _measure(blocks: DataFrame, centers: DataFrame) -> DataFrame:

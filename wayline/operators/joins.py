@@ -1,4 +1,4 @@
-"""Joining a large table, which may have hot keys, to a summary whose size is not known in advance."""
+"""Joining a large table, which may have hot keys, to a table whose size is not known in advance."""
 
 from __future__ import annotations
 
@@ -6,10 +6,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayline.operators.summaries import may_be_frequent
 from wayline.storage import checkpoint
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
+MAX_LANES = 2_000
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
@@ -26,3 +28,17 @@ def lookup_table(summary: DataFrame) -> DataFrame:
     """
     stored = checkpoint(summary)
     return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
+def salted_join(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
+    """The inner join of two large tables, in which ``partners`` has each key once and ``rows`` may have hot keys.
+
+    The rows of a key that would outweigh a task's share are dealt into lanes, and its partner is copied to each
+    lane. All other keys stay in one lane, so ``partners`` hardly grows.
+    """
+    lanes = min(2 * rows.sparkSession.sparkContext.defaultParallelism, MAX_LANES)
+    lanes_of_key = F.when(may_be_frequent(rows, [key], 1 / lanes), lanes).otherwise(1)
+    # The partition is part of the hash so that exact copies of a row are spread too.
+    dealt = rows.withColumn("_lane", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), lanes_of_key))
+    copied = partners.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes_of_key - 1)))
+    return dealt.join(copied, [key, "_lane"]).drop("_lane")

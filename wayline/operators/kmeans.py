@@ -98,9 +98,12 @@ def refine_centers(points: DataFrame, start: Centers, max_iterations: int, toler
 
 
 def _settle(blocks: DataFrame, start: Centers, max_iterations: int) -> Fit:
+    """Move the centres to the means of all their points, again and again until that no longer pays."""
     fit = _measure(blocks, start, 0)
-    while fit.gain > MIN_GAIN * fit.cost and fit.iterations < max_iterations:
-        fit = _measure(blocks, fit.means, fit.iterations + 1)
+    for iterations in range(1, max_iterations + 1):
+        fit = _measure(blocks, fit.means, iterations)
+        if fit.gain <= MIN_GAIN * fit.cost:
+            break
     return fit
 
 

@@ -40,14 +40,19 @@ def with_running_sums(rows: DataFrame, counts: Sequence[str], order: Order, by:
     """For each column ``x`` of ``counts`` add ``running_x``, its sum up to the row, and its group's ``total_x``."""
     # The ranges come from a sample, so they are fixed by a checkpoint before the slices are read twice.
     sliced = checkpoint(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
-    keyed = sliced.withColumn("_part", F.struct(*by, "_slice"))
     part = Window.partitionBy("_slice", *by).orderBy(*order)
     so_far = part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    running = {f"running_{name}": F.sum(name).over(so_far) for name in counts}
+    totals = {f"total_{name}": F.sum(name).over(whole) for name in counts}
+    if sliced.rdd.getNumPartitions() == 1:
+        # Spark has measured the rows and found them few enough for one slice, so there is nothing to carry.
+        return sliced.coalesce(1).withColumns(running | totals).drop("_slice")
+    keyed = sliced.withColumn("_part", F.struct(*by, "_slice"))
     return keyed.join(F.broadcast(_carried_sums(sliced, counts, by)), "_part", "left").select(
         *rows.columns,
-        *[(F.zeroifnull(f"_before_{name}") + F.sum(name).over(so_far)).alias(f"running_{name}") for name in counts],
-        *[F.coalesce(f"_total_{name}", F.sum(name).over(whole)).alias(f"total_{name}") for name in counts],
+        *[(F.zeroifnull(f"_{name}") + in_slice).alias(name) for name, in_slice in running.items()],
+        *[F.coalesce(f"_{name}", in_slice).alias(name) for name, in_slice in totals.items()],
     )
 
 
@@ -61,7 +66,7 @@ def _carried_sums(sliced: DataFrame, counts: Sequence[str], by: Sequence[str]) -
     carried = parts.select(
         F.struct(*by, "_slice").alias("_part"),
         F.count("*").over(group).alias("_parts"),
-        *[(F.sum(name).over(group.orderBy("_slice")) - F.col(name)).alias(f"_before_{name}") for name in counts],
+        *[(F.sum(name).over(group.orderBy("_slice")) - F.col(name)).alias(f"_running_{name}") for name in counts],
         *[F.sum(name).over(group).alias(f"_total_{name}") for name in counts],
     )
     return carried.where("_parts > 1")

@@ -59,16 +59,23 @@ def approximate_distinct(rows: DataFrame, by: Sequence[str], period: str, column
     )
 
 
+def may_be_frequent(rows: DataFrame, columns: Sequence[str], min_share: float) -> Column:
+    """A filter that lets through every value of ``columns`` that holds more than ``min_share`` of the rows.
+
+    It comes from one pass with a sketch, and lets through at most ``1 / min_share`` values in all.
+    """
+    hash_sql = f"xxhash64({', '.join(f'`{name}`' for name in columns)})"
+    candidates = rows.selectExpr(f"{hash_sql} AS hash").freqItems(["hash"], support=min_share).first()[0]
+    return F.expr(f"{hash_sql} IN ({', '.join(f'{value}L' for value in candidates)})" if candidates else "false")
+
+
 def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
     """The values of ``columns`` that hold at least ``min_share`` of the rows, with their exact count ``n``.
 
-    A first pass finds at most ``2 / min_share`` candidates with a sketch that misses no frequent value. The
-    second counts only those, so neither pass shuffles the distinct values.
+    A first pass finds the few candidates and the second counts only those, so neither shuffles the distinct values.
     """
-    hashed = rows.select(*columns, F.xxhash64(*columns).alias("_hash"))
-    candidates = hashed.freqItems(["_hash"], support=min_share / 2).first()[0]
-    is_candidate = F.expr(f"_hash IN ({', '.join(f'{value}L' for value in candidates) or 'NULL'})")
-    counts = hashed.groupBy(F.when(is_candidate, F.struct(*columns)).alias("value")).agg(F.count("*").alias("n"))
+    candidate = F.when(may_be_frequent(rows, columns, min_share / 2), F.struct(*columns))
+    counts = rows.groupBy(candidate.alias("value")).agg(F.count("*").alias("n"))
     return (
         counts.withColumn("total", F.sum("n").over(Window.partitionBy()))
         .where(F.col("value").isNotNull() & (F.col("n") >= min_share * F.col("total")))

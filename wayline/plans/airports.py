@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.domain import network
-from wayline.functions.numeric import finite
 from wayline.jobs.flight_graph import describe_graph, report_flight_graph
 from wayline.operators.connectivity import connected_components, shortest_paths
 from wayline.operators.graph import Graph
@@ -33,27 +32,7 @@ def graph_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is wrong with the graph: missing or unlisted ends, self-loops, repeated ids and isolated airports."""
-    flights = read_table(spark, data_dir, "flights")
-    airports = read_table(spark, data_dir, "airports").selectExpr("id AS code", "1 AS listed")
-    routes = flights.groupBy("origin", "dest").agg(F.count("*").alias("n"))
-    ends = routes.selectExpr(
-        "stack(2, origin, n, 0L, IF(origin = dest, n, 0), dest, 0L, n, 0L) AS (code, leaving, arriving, loops)"
-    )
-    totals = [F.expr(f"nvl(sum({name}), 0) AS {name}") for name in ("leaving", "arriving", "loops", "listed")]
-    codes = ends.unionByName(airports, allowMissingColumns=True).groupBy("code").agg(*totals)
-    findings = codes.selectExpr(
-        """stack(6,
-            'null_end',        'origin', leaving,  code IS NULL AND leaving > 0,
-            'null_end',        'dest',   arriving, code IS NULL AND arriving > 0,
-            'unlisted_origin', code,     leaving,  code IS NOT NULL AND listed = 0 AND leaving > 0,
-            'unlisted_dest',   code,     arriving, code IS NOT NULL AND listed = 0 AND arriving > 0,
-            'self_loop',       code,     loops,    loops > 0,
-            'isolated',        code,     0L,       leaving + arriving = 0
-        ) AS (problem, subject, edges, occurs)"""
-    )
-    ids = flights.where(F.col("_id").isNotNull()).groupBy("_id").count()
-    repeats = ids.selectExpr("'repeated_id'", "_id", "count", "count > 1")
-    return findings.union(repeats).where("occurs").drop("occurs")
+    return network.integrity_findings(_flight_graph(spark, data_dir))
 
 
 def long_flight_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,27 +56,18 @@ def longest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_avg_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """All routes, ranked by mean departure delay."""
-    routes = _route_graph(spark, data_dir).edges.selectExpr("src", "dst", "flights", "delay_sum / delays AS avg_delay")
-    return with_position(routes, [F.desc_nulls_last("avg_delay"), "src", "dst"])
+    return network.routes_by_delay(_route_graph(spark, data_dir).edges)
 
 
 def hourly_avg_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduled departure hours, ranked by mean delay."""
-    flights = read_table(spark, data_dir, "flights")
-    hours = flights.groupBy("crsdephour").agg(F.count("*").alias("flights"), F.avg(finite("depdelay")).alias("avg_delay"))
-    ranked = with_position(hours, [F.desc_nulls_last("avg_delay"), F.asc_nulls_last("crsdephour")])
-    return ranked.withColumn("pos", F.col("pos").cast("int"))
+    hours = network.hours_by_delay(network.as_edges(read_table(spark, data_dir, "flights")))
+    return hours.withColumn("pos", F.col("pos").cast("int"))
 
 
 def airport_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving, leaving and all flights per airport code, with its rank by each."""
-    positions = {"in_degree": "in_pos", "out_degree": "out_pos", "degree": "degree_pos"}
-    degrees = _route_graph(spark, data_dir).degrees(F.col("flights"))
-    ranked = with_position(degrees.unpivot("id", list(positions), "kind", "n"), [F.desc("n"), "id"], by=["kind"])
-    return ranked.groupBy("id").agg(
-        *[F.max(F.when(F.col("kind") == kind, F.col("n"))).alias(kind) for kind in positions],
-        *[F.max(F.when(F.col("kind") == kind, F.col("pos"))).alias(name) for kind, name in positions.items()],
-    )
+    return network.ranked_degrees(_route_graph(spark, data_dir))
 
 
 def airport_avg_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,29 +77,12 @@ def airport_avg_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbor_delay_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's own mean delay, and that of the airports its flights come from and go to."""
-    graph = _stored_route_graph(spark, data_dir, "flights", "delays", "delay_sum")
-    own = network.departure_delays(graph).selectExpr("id", "avgdelay AS own_delay")
-    rated = Graph(graph.vertices.select("id").join(own, "id", "left"), graph.edges)
-    from_src, from_dst = (
-        F.expr(f"nvl2({end}.own_delay, struct(edge.flights AS n, {end}.own_delay AS delay, '{end}' AS sender), NULL)")
-        for end in ("src", "dst")
-    )
-    means = [
-        F.expr(f"sum(IF(msg.sender = '{end}', msg.n * msg.delay, NULL)) / sum(IF(msg.sender = '{end}', msg.n, NULL))").alias(name)
-        for end, name in (("src", "upstream_delay"), ("dst", "downstream_delay"))
-    ]
-    return rated.vertices.join(rated.aggregate_messages(*means, to_dst=from_src, to_src=from_dst), "id", "left")
+    return network.neighbor_delays(_stored_route_graph(spark, data_dir, "flights", "delays", "delay_sum"))
 
 
 def state_pair_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights, routes, mean delay and longest distance from each state to each other."""
-    triplets = _route_graph(spark, data_dir).triplets()
-    return triplets.groupBy(F.col("src.state").alias("src_state"), F.col("dst.state").alias("dst_state")).agg(
-        F.sum("edge.flights").alias("flights"),
-        F.count("*").alias("routes"),
-        network.mean_delay("edge.").alias("avg_delay"),
-        F.max("edge.max_dist").alias("max_dist"),
-    )
+    return network.state_traffic(_route_graph(spark, data_dir))
 
 
 def airport_pagerank_one_step(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,10 +99,7 @@ def airport_pagerank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
 def airport_hops_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest legs and the fewest miles from the airport with the most departures to every other."""
     graph = _stored_route_graph(spark, data_dir, "flights", "min_dist")
-    departures = graph.edges.selectExpr("src AS id", "flights").union(graph.vertices.selectExpr("id", "0"))
-    busiest = departures.groupBy("id").agg(F.sum("flights").alias("n")).orderBy(F.desc("n"), "id").first()
-    lengths = {"legs": F.lit(1), "miles": F.col("min_dist")}
-    return shortest_paths(graph, busiest.id if busiest else None, lengths)
+    return shortest_paths(graph, network.busiest_origin(graph), {"legs": F.lit(1), "miles": F.col("min_dist")})
 
 
 def airport_components(spark: SparkSession, data_dir: str) -> DataFrame:

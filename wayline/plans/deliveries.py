@@ -7,12 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayline.domain import delays
 from wayline.execution import spread
 from wayline.jobs.ingest import check_flight_records, ingest_files
+from wayline.operators.categories import unseen_categories
 from wayline.plans.replay import Replay
 from wayline.sources.feeds import FEEDS, FIRE_FEED, FLIGHT_FEED, PICKUP_FEED, Feed, line_counts
 from wayline.sources.json_lines import discover_json_schema
-from wayline.sources.messages import register_decoder
+from wayline.sources.messages import decode_messages, register_decoder
 from wayline.sources.tables import read_table, table_path
 from wayline.storage import scratch_folder
 
@@ -34,30 +36,33 @@ def pickup_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_json_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that the flight files really hold, which reveals new, misspelt and mistyped ones."""
-    return discover_json_schema(spread(read_table(spark, data_dir, "flight_lines").select("line")))
+    return discover_json_schema(_lines(spark, data_dir, FLIGHT_FEED))
+
+
+def flight_unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The carriers, airports and routes of delivered flights that the delay forest has had no chance to learn."""
+    delivered = delays.with_route(FLIGHT_FEED.records(_checked_lines(spark, data_dir, FLIGHT_FEED)))
+    learnt = delays.usable_flights(read_table(spark, data_dir, "flights"))
+    return unseen_categories(delivered, learnt, delays.SCHEDULE_FEATURES.categories).withColumnRenamed("n", "flights")
 
 
 def delivery_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every delivered file of the three feeds, how many lines were skipped, valid and bad."""
 
     def report(feed: Feed) -> DataFrame:
-        lines = feed.parse(spread(read_table(spark, data_dir, f"{feed.name}_lines")))
-        return line_counts(lines.withColumn("status", feed.status())).select(F.lit(feed.name).alias("feed"), "*")
+        return line_counts(_checked_lines(spark, data_dir, feed)).select(F.lit(feed.name).alias("feed"), "*")
 
     return reduce(DataFrame.union, map(report, FEEDS.values()))
 
 
 def pickup_message_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every archived pickup message with its decoded fields, or marked as unreadable."""
+    """Every archived pickup message with its decoded fields, or marked as unreadable.
+
+    SQL text in the same session can then call the decoder too, as ``decode_pickup(payload)``.
+    """
     register_decoder(spark)
-    return spark.sql(
-        """
-        SELECT shard, msg_offset, reason IS NULL AS is_valid, dt, lat, lon, base, rdt
-        FROM (SELECT shard, msg_offset, decode_pickup(payload) AS pickup FROM {messages})
-        LATERAL VIEW inline(array(pickup)) fields
-        """,
-        messages=spread(read_table(spark, data_dir, "pickup_messages")),
-    )
+    decoded = decode_messages(read_table(spark, data_dir, "pickup_messages"))
+    return decoded.selectExpr("shard", "msg_offset", "reason IS NULL AS is_valid", "dt", "lat", "lon", "base", "rdt")
 
 
 def flight_record_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +74,11 @@ def flight_record_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def _ingest(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     replay = Replay(spark, data_dir)
     return ingest_files(spark, feed, replay.files(f"{feed.name}_lines"), replay.output)["records"]
+
+
+def _lines(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    return spread(read_table(spark, data_dir, f"{feed.name}_lines"), "file_name", "line_no")
+
+
+def _checked_lines(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    return feed.parse(_lines(spark, data_dir, feed)).withColumn("status", feed.status())

@@ -21,6 +21,11 @@ FLIGHT_JSON_SCHEMA_DISCOVERY = f"""
     GROUP BY key
 """
 
+FLIGHT_UNSEEN_CATEGORIES = f"""
+    SELECT feature, category, flights FROM {shared.category_index(shared.VALID_FLIGHT_LINES)}
+    ANTI JOIN {shared.category_index(shared.USABLE_FLIGHTS)} USING (feature, category)
+"""
+
 DELIVERY_QUALITY_REPORT = f"""
     SELECT feed, file_name, count(*) AS total_lines,
         count(*) FILTER (status = 'skipped') AS skipped_lines,

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.domain import fires
-from wayline.functions.numeric import finite
 from wayline.jobs.clustering import cluster_fires
 from wayline.operators import kmeans
 from wayline.operators.centers import Centers
@@ -38,21 +37,7 @@ def fire_nearest_center(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fire_cluster_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's detections, fires, active days and radiated power per year, to decide where crews go."""
-    dated = fire_region_filter(spark, data_dir).where(F.col("fire_date").isNotNull())
-    fire_days = (
-        _deployed(spark, data_dir)
-        .assign(dated)
-        .groupBy("cid", F.to_date("fire_date").alias("day"), finite("firenum").alias("fire"))
-        .agg(F.count("*").alias("detections"), F.sum(finite("frp")).alias("frp"))
-    )
-    seasons = fire_days.groupBy("cid", F.year("day").alias("season")).agg(
-        F.sum("detections").alias("detections"),
-        F.count_distinct("fire").alias("fires"),
-        F.count_distinct("day").alias("active_days"),
-        F.sum("frp").alias("total_frp"),
-    )
-    among_areas = Window.partitionBy("season").orderBy(F.desc("detections"), "cid")
-    return seasons.withColumn("pos", F.row_number().over(among_areas))
+    return fires.seasons(fire_region_filter(spark, data_dir), _deployed(spark, data_dir))
 
 
 def fire_kmeans_five_iterations(spark: SparkSession, data_dir: str) -> DataFrame:

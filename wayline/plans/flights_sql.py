@@ -1,19 +1,6 @@
 """The results of the flight plans, stated in DuckDB SQL."""
 
-from wayline.plans.shared_sql import finite
-
-
-def _category_index(flights: str) -> str:
-    return f"""(
-        SELECT feature, category, count(*) AS flights,
-            row_number() OVER (PARTITION BY feature ORDER BY count(*) DESC, category) - 1 AS idx
-        FROM (
-            SELECT unnest(['carrier', 'origin', 'dest', 'dofw', 'orig_dest']) AS feature,
-                unnest([carrier, origin, dest, dofw::VARCHAR, origin || '_' || dest]) AS category
-            FROM {flights})
-        WHERE category IS NOT NULL
-        GROUP BY feature, category)"""
-
+from wayline.plans.shared_sql import USABLE_FLIGHTS, category_index, finite
 
 TOP_DELAYED_ROUTES = """
     SELECT (row_number() OVER (ORDER BY delayed_flights DESC, orig_dest NULLS LAST))::INTEGER AS pos, *
@@ -39,14 +26,10 @@ DELAY_CLASS_COUNTS = f"""
     GROUP BY delayed, label
 """
 
-FLIGHT_CATEGORY_INDEX = f"SELECT * FROM {_category_index('flights')}"
+FLIGHT_CATEGORY_INDEX = f"SELECT * FROM {category_index('flights')}"
 
 FLIGHT_FEATURE_VECTORS = f"""
-    WITH used AS (
-        SELECT * FROM flights
-        WHERE carrier || origin || dest || dofw || crsdephour IS NOT NULL AND isfinite(depdelay)
-            AND isfinite(crsdeptime) AND isfinite(crsarrtime) AND isfinite(crselapsedtime) AND isfinite(dist)
-    ), codes AS {_category_index("used")}
+    WITH used AS {USABLE_FLIGHTS}, codes AS {category_index("used")}
     SELECT _id, (depdelay >= 40)::INTEGER AS label,
         [c.idx, d.idx, o.idx, w.idx, r.idx, crsdephour, crsdeptime, crsarrtime, crselapsedtime, dist] AS features
     FROM used
@@ -63,6 +46,6 @@ FOREST_GRID_CHECK = f"""
     FROM (
         SELECT feature, unnest([100, 200]) AS max_bins
         FROM (SELECT unnest(['carrier', 'origin', 'dest', 'dofw', 'orig_dest']) AS feature))
-    LEFT JOIN {_category_index("flights")} USING (feature)
+    LEFT JOIN {category_index("flights")} USING (feature)
     GROUP BY feature, max_bins
 """

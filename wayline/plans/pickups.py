@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.domain import demand
@@ -12,7 +12,7 @@ from wayline.functions.numeric import is_finite
 from wayline.jobs.clustering import CLUSTERED_PICKUPS_VIEW, cluster_pickups
 from wayline.operators import kmeans
 from wayline.operators.centers import Centers
-from wayline.operators.cluster_quality import cluster_statistics, silhouettes
+from wayline.operators.cluster_quality import cluster_statistics, drift, remote_points, silhouettes
 from wayline.operators.grouped_kmeans import fit_kmeans_per_group
 from wayline.operators.ranking import top_rows_per_group
 from wayline.operators.summaries import approximate_distinct, frequent_values
@@ -57,52 +57,24 @@ def rush_hour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_leading_bases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three dispatch bases with the most pickups in each cluster, and their share of all its pickups."""
-    counts = _clustered(spark, data_dir).groupBy("cid", "base").agg(F.count("*").alias("pickups"))
-    with_totals = counts.groupingSets([["cid", "base"], ["cid"]], "cid", "base").agg(
-        F.sum("pickups").alias("pickups"), (F.grouping("base") == 1).alias("is_total")
-    )
-    listed = with_totals.where("is_total OR base IS NOT NULL")
-    leading = top_rows_per_group(listed, ["cid", "is_total"], [F.desc("pickups"), "base"], 3)
-    shared = leading.withColumn("share", F.col("pickups") / F.max("pickups").over(Window.partitionBy("cid")))
-    return shared.where(~F.col("is_total")).select("cid", "pos", "base", "pickups", "share")
+    return demand.leading_bases(_clustered(spark, data_dir))
 
 
 def pickup_remote_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster's ten most remote points: the bad positions that drag its centre."""
-    clustered = _clustered(spark, data_dir).select("cid", "lat", "lon", "sq_dist")
-    points = clustered.groupBy("cid", "lat", "lon", "sq_dist").agg(F.count("*").alias("pickups"))
-    remote = top_rows_per_group(points, ["cid"], [F.desc("sq_dist"), "lat", "lon"], 10)
-    return remote.select("cid", "pos", "lat", "lon", "sq_dist", "pickups")
+    remote = remote_points(read_table(spark, data_dir, "pickups"), _deployed(spark, data_dir), k=10)
+    return remote.withColumnRenamed("n", "pickups")
 
 
 def cluster_demand_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster's share and fit among past pickups and among recent messages, to tell when to retrain."""
-    centers = _deployed(spark, data_dir)
-    old = read_table(spark, data_dir, "pickups").selectExpr("lat", "lon", "'old' AS age")
-    messages = valid_messages(decode_messages(read_table(spark, data_dir, "pickup_messages")))
-    points = centers.assign(old.union(messages.selectExpr("lat", "lon", "'new'")))
-    ages = ("old", "new")
-    clusters = (
-        points.unionByName(centers.table(spark), allowMissingColumns=True)
-        .groupBy("cid")
-        .agg(
-            *[F.count_if(F.col("age") == age).alias(f"{age}_n") for age in ages],
-            *[F.avg(F.when(F.col("age") == age, F.col("sq_dist"))).alias(f"{age}_sq_dist") for age in ages],
-        )
-    )
-    shares = [F.expr(f"try_divide({age}_n, sum({age}_n) OVER ()) AS {age}_share") for age in ages]
-    return clusters.select("cid", "old_n", "new_n", *shares, "old_sq_dist", "new_sq_dist")
+    recent = valid_messages(decode_messages(read_table(spark, data_dir, "pickup_messages")))
+    return drift(read_table(spark, data_dir, "pickups"), recent, _deployed(spark, data_dir))
 
 
 def pickup_distinct_spots_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different pickup points each cluster has, in each month and over all months."""
-    timed = _clustered(spark, data_dir).where(F.col("dt").isNotNull()).withColumn("month", F.trunc("dt", "month"))
-    return approximate_distinct(timed, ["cid"], "month", ["lat", "lon"]).selectExpr(
-        "cid",
-        "IF(overall, 'all', format_string('%04d-%02d', year(month), month(month))) AS span",
-        "n AS pickups",
-        "distinct AS spots",
-    )
+    return demand.monthly_spots(_clustered(spark, data_dir))
 
 
 def pickup_hot_spots_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +92,7 @@ def pickup_kmeans_step(spark: SparkSession, data_dir: str) -> DataFrame:
 def pickup_kmeans_refine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain and save the model, starting from the deployed centres so that cluster numbers keep their meaning."""
     pickups = read_table(spark, data_dir, "pickups")
-    fit = kmeans.refine_centers(pickups, _deployed(spark, data_dir), demand.MAX_ITERATIONS, tolerance=1e-4)
+    fit = kmeans.refine_centers(pickups, _deployed(spark, data_dir), demand.MAX_ITERATIONS, demand.TOLERANCE)
     fit.centers.save(spark, scratch_folder(spark, "model"))
     return fit.table(spark).withColumnRenamed("n", "pickups").withColumn("rounds", F.lit(fit.iterations))
 

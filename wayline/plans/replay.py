@@ -16,11 +16,10 @@ from wayline.storage import child, scratch_folder
 from wayline.streaming.inputs import Inbox, ParquetFolder, Source
 from wayline.streaming.runner import Until
 
-# A replayed stream comes in about this many batches, however large the archive is.
-BATCHES = 2
 # The two runs of a stream that is stopped after its first batch and then resumed.
 STOP_AND_RESUME = (Until.FIRST_BATCH, Until.DRAINED)
 _FEWEST_ROWS_PER_FILE, _MOST_ROWS_PER_FILE = 10_000, 2_000_000
+_MOST_FILES_PER_CORE = 64
 
 
 class Replay:
@@ -28,6 +27,7 @@ class Replay:
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self._spark, self._data_dir = spark, data_dir
+        self._cores = spark.sparkContext.defaultParallelism
         self._root = scratch_folder(spark, "replay")
         self.model, self.output, self.checkpoint = map(self.folder, ["model", "output", "checkpoint"])
 
@@ -50,24 +50,23 @@ class Replay:
         return self.folder(lines)
 
     def files_per_batch(self, folder: str) -> int:
-        """How many of a folder's files to take at a time."""
-        return max(1, math.ceil(len(scan_text(self._spark.read, folder).inputFiles()) / BATCHES))
+        """How many of a folder's files to take at a time: half, unless that is too much for one batch."""
+        files = len(scan_text(self._spark.read, folder).inputFiles())
+        return max(1, min(math.ceil(files / 2), _MOST_FILES_PER_CORE * self._cores))
 
     def source(self, name: str) -> Source:
-        """All rows of a table as a stream of several batches.
+        """All rows of a table as a stream of at least two batches.
 
         A table of several files is read where it lies. A single file is first cut into enough for every core.
         """
-        rows = self.table(name)
-        if (stored_files := len(rows.inputFiles())) >= BATCHES:
-            return ParquetFolder(table_path(self._data_dir, name), rows.schema, math.ceil(stored_files / BATCHES))
-        batch_size = max(1, math.ceil(rows.count() / BATCHES))
-        cores = self._spark.sparkContext.defaultParallelism
-        files = max(min(cores, batch_size // _FEWEST_ROWS_PER_FILE), math.ceil(batch_size / _MOST_ROWS_PER_FILE))
-        file_size = math.ceil(batch_size / files)
-        inbox = Inbox(self.folder(name), files * file_size, file_size, rows.schema)
-        inbox.deliver(rows)
-        return inbox
+        rows, stored, folder = self.table(name), table_path(self._data_dir, name), self.folder(name)
+        if len(rows.inputFiles()) > 1:
+            return ParquetFolder(stored, rows.schema, self.files_per_batch(stored))
+        half = max(1, math.ceil(rows.count() / 2))
+        tasks = max(1, min(self._cores, half // _FEWEST_ROWS_PER_FILE))
+        file_size = min(math.ceil(half / tasks), _MOST_ROWS_PER_FILE)
+        Inbox(folder, None, file_size, rows.schema).deliver(rows)
+        return Inbox(folder, self.files_per_batch(folder) * file_size, file_size, rows.schema)
 
     def empty_inbox(self) -> Inbox:
         """An inbox for messages whose batches each take all that has been delivered since the last."""

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from wayline.domain.delays import with_delay_classes
-from wayline.functions.numeric import is_finite
+from wayline.domain.forecasts import labelled_forecasts, models_by_carrier
 from wayline.operators import evaluation
 from wayline.sources.tables import read_table
-from wayline.storage import materialize
 
 
 def delay_confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,16 +31,20 @@ def delay_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.roc_curve(_forecasts(spark, data_dir), ["model"])
 
 
+def delay_alert_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each classifier, the alert threshold that best separates late flights from the others."""
+    return evaluation.best_thresholds(_forecasts(spark, data_dir), ["model"])
+
+
+def delay_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per classifier and tenth of the score range, the forecast chance beside the share that really was late."""
+    return evaluation.calibration(_forecasts(spark, data_dir), ["model"], bands=10)
+
+
 def best_model_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ROC area of each classifier on each carrier's flights, and which one is the carrier's best."""
-    flights = read_table(spark, data_dir, "flights").where(F.col("carrier").isNotNull())
-    carriers = flights.groupBy("_id").agg(F.min("carrier").alias("carrier"))
-    forecasts = _forecasts(spark, data_dir).join(materialize(carriers, "carriers"), "_id")
-    areas = evaluation.roc_area(forecasts, ["carrier", "model"])
-    place = F.row_number().over(Window.partitionBy("carrier").orderBy(F.desc_nulls_last("auc"), "model"))
-    is_best = (place == 1) & F.col("auc").isNotNull()
-    return areas.select("carrier", "model", F.expr("ones + zeros AS n"), "auc", is_best.alias("is_best"))
+    return models_by_carrier(_forecasts(spark, data_dir), read_table(spark, data_dir, "flights"))
 
 
 def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_delay_classes(read_table(spark, data_dir, "delay_scores").where(is_finite("score", "depdelay")))
+    return labelled_forecasts(read_table(spark, data_dir, "delay_scores"))

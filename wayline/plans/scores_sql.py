@@ -42,6 +42,17 @@ DELAY_ROC_CURVE = f"""
     WINDOW at_or_above AS (PARTITION BY model ORDER BY score DESC)
 """
 
+DELAY_ALERT_THRESHOLDS = f"""
+    SELECT * FROM ({DELAY_ROC_CURVE}) WHERE tpr - fpr IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY model ORDER BY tpr - fpr DESC, threshold DESC) = 1
+"""
+
+DELAY_SCORE_CALIBRATION = f"""
+    SELECT model, len([step FOR step IN range(1, 10) IF score >= step / 10])::INTEGER AS band, count(*) AS n,
+        avg(score) AS mean_score, avg(is_late::INTEGER) AS observed
+    FROM {_FORECASTS} GROUP BY ALL
+"""
+
 _WITH_CARRIER = f"""(
     SELECT * FROM {_FORECASTS} JOIN (SELECT _id, min(carrier) AS carrier FROM flights GROUP BY _id) USING (_id)
     WHERE carrier IS NOT NULL)"""

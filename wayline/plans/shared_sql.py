@@ -50,7 +50,8 @@ def _csv_lines(table: str, is_header: str, **kinds: str) -> str:
 def _flight_lines(**kinds: str) -> str:
     texts = {name: f"nullif(fields['{name}']::VARCHAR, 'null')" for name in kinds}
     values = {
-        name: f"fields['{name}'] ->> '$'" if kind == "text" else _value(texts[name], kind) for name, kind in kinds.items()
+        name: f"fields['{name}'] ->> '$'" if kind == "text" else _value(texts[name], kind)
+        for name, kind in kinds.items()
     }
     readable = " AND ".join(f"({texts[name]} IS NULL OR {name} IS NOT NULL)" for name in kinds)
     return f"""(
@@ -126,6 +127,10 @@ PLACED_MESSAGES = f"(SELECT *, cid || '_' || rdt AS _id FROM {nearest(VALID_MESS
 IS_LATEST = "row_number() OVER (PARTITION BY _id ORDER BY msg_ts DESC, shard DESC, msg_offset DESC) = 1"
 LATEST_MESSAGES = f"(SELECT *, count(*) OVER (PARTITION BY _id) AS messages FROM {PLACED_MESSAGES} QUALIFY {IS_LATEST})"
 
+USABLE_FLIGHTS = """(
+    SELECT * FROM flights
+    WHERE carrier || origin || dest || dofw || crsdephour IS NOT NULL AND isfinite(depdelay)
+        AND isfinite(crsdeptime) AND isfinite(crsarrtime) AND isfinite(crselapsedtime) AND isfinite(dist))"""
 IN_REGION = "lat > 42 AND lat < 50 AND lon > -124 AND lon < -110"
 
 
@@ -136,3 +141,16 @@ def moved_centers(points: str, centers: str) -> str:
         FROM {centers} LEFT JOIN (
             SELECT cid, avg(lat) AS mean_lat, avg(lon) AS mean_lon FROM {nearest(points, centers)} GROUP BY cid
         ) USING (cid))"""
+
+
+def category_index(flights: str) -> str:
+    """Each value of the five categorical features with its number of ``flights`` and its ``idx`` by frequency."""
+    return f"""(
+        SELECT feature, category, count(*) AS flights,
+            row_number() OVER (PARTITION BY feature ORDER BY count(*) DESC, category) - 1 AS idx
+        FROM (
+            SELECT unnest(['carrier', 'origin', 'dest', 'dofw', 'orig_dest']) AS feature,
+                unnest([carrier, origin, dest, dofw::VARCHAR, origin || '_' || dest]) AS category
+            FROM {flights})
+        WHERE category IS NOT NULL
+        GROUP BY feature, category)"""

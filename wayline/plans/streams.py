@@ -7,9 +7,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.domain import delays
 from wayline.functions.clock import epoch_seconds
 from wayline.jobs.clustering import train_pickup_model
+from wayline.jobs.delay_model import train_delay_forest
 from wayline.operators.centers import Centers
 from wayline.operators.cluster_quality import cluster_statistics
 from wayline.plans.replay import STOP_AND_RESUME, Replay
@@ -152,10 +152,10 @@ def stream_fire_file_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_delay_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the delay forest, then score arriving flights with it; each flight's latest forecast."""
     replay = Replay(spark, data_dir)
-    delays.fit_delay_forest(delays.usable_flights(replay.table("flights"))).save(replay.model)
-    folder = replay.files("flight_lines")
+    folder, model = replay.files("flight_lines"), replay.model
+    train_delay_forest(spark, table_path(data_dir, "flights"), model)
     files = replay.files_per_batch(folder)
-    deliveries.score_arriving_flights(spark, folder, replay.model, replay.output, replay.checkpoint, Until.DRAINED, files)
+    deliveries.score_arriving_flights(spark, folder, model, replay.output, replay.checkpoint, Until.DRAINED, files)
     return deliveries.forecasts(replay.output).read(spark).drop("file_name", "line_no")
 
 

@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from wayline.execution import cached
+from wayline.execution import cached, spread
 from wayline.operators.joins import lookup_table
 from wayline.sources.feeds import Feed
 
-LINES_PER_PIECE = 500_000
+LINES_PER_PIECE = 250_000
 _PIECE_PATH = "/delivered=([^/]*)[.]d/from_line=(-?[0-9]+)/[^/]*$"
 
 
@@ -39,7 +39,7 @@ def checked_lines(text: DataFrame, feed: Feed) -> Iterator[DataFrame]:
 
     The columns are ``file_name``, ``line_no``, ``status``, ``line`` where it is no record, and the feed's fields.
     """
-    parsed = feed.parse(text.withColumn("row", F.monotonically_increasing_id()))
+    parsed = feed.parse(spread(text.withColumn("row", F.monotonically_increasing_id()), "row"))
     with cached(parsed.withColumn("line", F.expr("IF(is_record, NULL, line)"))) as lines:
         numbered = lines.join(lookup_table(_blocks(lines)), ["path", "block"])
         yield numbered.withColumn("line_no", F.col("row") + F.col("row_to_line")).select(

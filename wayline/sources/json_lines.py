@@ -66,7 +66,8 @@ def discover_json_schema(lines: DataFrame) -> DataFrame:
         F.expr(f"transform(map_values(fields), value -> {_TYPE_OF_MARKED_VALUE})").alias("types"),
     ).count()
     fields = (
-        layouts.select("*", F.posexplode("names").alias("place", "name"))
+        # An inner explode would make Spark parse every line a second time, just to filter on the names.
+        layouts.select("*", F.posexplode_outer("names").alias("place", "name"))
         .where("NOT array_contains(slice(names, place + 2, size(names)), name)")
         .selectExpr(f"{_unmarked('name')} AS field_name", "types[place] AS type", "count")
     )

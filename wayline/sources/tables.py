@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wayline.sources import schemas
-from wayline.storage import child
+from wayline.storage import child, exists
 
 TABLES = {
     "flights": schemas.FLIGHT,
@@ -30,3 +30,10 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema, which spares Spark the job that would infer it."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def register_views(spark: SparkSession, data_dir: str) -> None:
+    """Offer each table that the folder has to SQL text, under its name."""
+    for name in TABLES:
+        if exists(spark, table_path(data_dir, name)):
+            read_table(spark, data_dir, name).createOrReplaceTempView(name)

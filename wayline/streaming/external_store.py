@@ -23,15 +23,43 @@ TIME_CELL = "cf:dt"
 
 
 class Store(Protocol):
-    """A connection to a store that keeps, for each key and cell, the value with the greatest timestamp."""
+    """A connection to a store that keeps, for each key and cell, the value that arrived last at the broker."""
 
     def put(self, cells: list[dict]) -> None:
-        """Write cells, each with a ``key``, ``cell``, ``value`` and ``timestamp`` in milliseconds."""
+        """Write cells, each with a ``key``, ``cell`` and ``value``.
+
+        ``arrival_micros`` says which value is the later one; ``shard`` and ``msg_offset`` settle a tie.
+        """
 
     def close(self) -> None:
         """Finish all writes and release the connection."""
 
 
+class HBaseStore:
+    """An HBase table behind its Thrift gateway. The executors need the package ``happybase``.
+
+    HBase orders the versions of a cell by milliseconds alone; within one millisecond the last write stays.
+    """
+
+    def __init__(self, host: str, table: str) -> None:
+        try:
+            import happybase
+        except ImportError as error:
+            raise ImportError("writing to HBase needs happybase: install wayline[hbase]") from error
+        self._connection = happybase.Connection(host)
+        self._table = self._connection.table(table)
+
+    def put(self, cells: list[dict]) -> None:
+        """Write each cell as the version of its message's arrival time."""
+        for cell in cells:
+            values = {cell["cell"].encode(): cell["value"].encode()}
+            self._table.put(cell["key"].encode(), values, timestamp=cell["arrival_micros"] // 1000)
+
+    def close(self) -> None:
+        """Release the connection."""
+        self._connection.close()
+
+
 def put_pickups(
     spark: SparkSession,
     source: Source,
@@ -53,7 +81,9 @@ def put_pickups(
             F.col("_id").alias("key"),
             F.lit(TIME_CELL).alias("cell"),
             F.col("dt").cast("string").alias("value"),
-            F.unix_millis(as_instant(F.col("msg_ts"))).alias("timestamp"),
+            F.unix_micros(as_instant(F.col("msg_ts"))).alias("arrival_micros"),
+            "shard",
+            "msg_offset",
         )
         put_cells(cells, connect)
 

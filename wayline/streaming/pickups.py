@@ -66,7 +66,7 @@ def process_messages(
     """Decode each batch once, hand its valid messages to ``write``, and quarantine the others in ``target``."""
 
     def write_both(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows) as decoded:
+        with cached(rows.withColumn("payload", F.expr("nvl2(reason, payload, NULL)"))) as decoded:
             set_aside = partial(quarantine(target).append, bad_messages(decoded).hint("rebalance"), batch)
             run_together(spark, [partial(write, valid_messages(decoded), batch), set_aside])
 
@@ -124,7 +124,7 @@ def load_messages(
     stream may run meanwhile, but only one load at a time.
     """
     spark, table = messages.sparkSession, pickup_table(target)
-    with cached(decode_messages(spread(messages))) as decoded:
+    with cached(decode_messages(spread(messages, "msg_offset"))) as decoded:
         placed = place_pickups(valid_messages(decoded), centers)
         rows = placed.withColumns({"messages": F.lit(0), "backfilled": F.lit(is_archive)})
         table.upsert(rows, table.next_batch(spark, "load"))
