@@ -14,8 +14,7 @@ from wayline.operators import kmeans
 from wayline.operators.centers import Centers
 from wayline.operators.cluster_quality import cluster_statistics, drift, remote_points, silhouettes
 from wayline.operators.grouped_kmeans import fit_kmeans_per_group
-from wayline.operators.ranking import top_rows_per_group
-from wayline.operators.summaries import approximate_distinct, frequent_values
+from wayline.operators.summaries import frequent_values
 from wayline.plans.replay import Replay
 from wayline.sources.messages import decode_messages, valid_messages
 from wayline.sources.tables import read_table

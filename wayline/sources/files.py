@@ -1,7 +1,7 @@
 """Folders of delivered text files: reading them line by line, and restoring them from an archive table.
 
-A delivered file is either a plain file or, once restored, a folder ``delivered=<name>.d`` of pieces
-``from_line=<n>``, so that no task has to write a large file alone.
+A delivered file is either a plain file or, once restored, a folder ``delivered0=<name>.d`` of pieces
+``from_line=<n>``, so that no task has to write a large file alone. A long name goes on in ``delivered1`` and so on.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from wayline.operators.joins import lookup_table
 from wayline.sources.feeds import Feed
 
 LINES_PER_PIECE = 250_000
-_PIECE_PATH = "/delivered=([^/]*)[.]d/from_line=(-?[0-9]+)/[^/]*$"
+_CHARACTERS_PER_LEVEL = 240
+_NAME_LEVEL, _PIECE = "/delivered[0-9]+=([^/]*)[.]d", "[.]d/from_line=(-?[0-9]+)/[^/]*$"
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -49,14 +50,20 @@ def checked_lines(text: DataFrame, feed: Feed) -> Iterator[DataFrame]:
 
 def restore_files(archive: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
     """Add the files of an archive with the columns ``file_name``, ``line_no`` and ``line`` to ``folder``."""
+    longest_escaped = 3 * (archive.agg(F.max(F.octet_length("file_name"))).first()[0] or 1)
+    levels = {
+        f"delivered{level}": F.concat(F.substring("escaped", start + 1, _CHARACTERS_PER_LEVEL), F.lit(".d"))
+        for level, start in enumerate(range(0, longest_escaped, _CHARACTERS_PER_LEVEL))
+    }
     piece = Window.partitionBy("file_name", F.floor((F.col("line_no") - 1) / lines_per_piece))
     (
         archive.withColumn("from_line", F.first("line_no").over(piece.orderBy("line_no")))
-        .withColumn("delivered", F.concat(_escape(F.col("file_name")), F.lit(".d")))
-        .sortWithinPartitions("delivered", "from_line", "line_no")
-        .select("delivered", "from_line", "line")
+        .withColumn("escaped", _escape(F.col("file_name")))
+        .withColumns(levels)
+        .sortWithinPartitions(*levels, "from_line", "line_no")
+        .select(*levels, "from_line", "line")
         .write.mode("append")
-        .partitionBy("delivered", "from_line")
+        .partitionBy(*levels, "from_line")
         .text(folder)
     )
 
@@ -68,9 +75,9 @@ def _blocks(lines: DataFrame) -> DataFrame:
     """
     blocks = lines.groupBy("path", "block").agg(F.min("row").alias("first_row"), F.count("*").alias("lines"))
     lines_before = F.sum("lines").over(Window.partitionBy("path").orderBy("block")) - F.col("lines")
-    is_piece = F.col("path").rlike(_PIECE_PATH)
-    first_line = F.when(is_piece, F.regexp_extract("path", _PIECE_PATH, 2).cast("long")).otherwise(1)
-    restored_name = _unescape(F.regexp_extract("path", _PIECE_PATH, 1))
+    is_piece = F.col("path").rlike(_PIECE)
+    first_line = F.when(is_piece, F.regexp_extract("path", _PIECE, 1).cast("long")).otherwise(1)
+    restored_name = _unescape(F.array_join(F.regexp_extract_all("path", F.lit(_NAME_LEVEL), 1), ""))
     plain_name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
     return blocks.select(
         "path",

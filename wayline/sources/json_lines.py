@@ -65,12 +65,9 @@ def discover_json_schema(lines: DataFrame) -> DataFrame:
         F.map_keys("fields").alias("names"),
         F.expr(f"transform(map_values(fields), value -> {_TYPE_OF_MARKED_VALUE})").alias("types"),
     ).count()
-    fields = (
-        # An inner explode would make Spark parse every line a second time, just to filter on the names.
-        layouts.select("*", F.posexplode_outer("names").alias("place", "name"))
-        .where("NOT array_contains(slice(names, place + 2, size(names)), name)")
-        .selectExpr(f"{_unmarked('name')} AS field_name", "types[place] AS type", "count")
-    )
+    is_last = "(field, place) -> NOT array_contains(slice(names, place + 2, size(names)), field.names)"
+    last_of_each_name = F.expr(f"inline(filter(arrays_zip(names, types), {is_last})) AS (name, type)")
+    fields = layouts.select("count", last_of_each_name).withColumn("field_name", F.expr(_unmarked("name")))
     types = F.array_sort(F.collect_set("type"))
     are_numbers = types == F.lit(["bigint", "double"])
     common_type = F.when(F.size(types) == 1, F.get(types, 0)).when(are_numbers, "double").otherwise("string")
