@@ -16,7 +16,7 @@ from tests.odd_tables import TABLES
 from tests.support import assert_same_rows, records
 from wayline.execution import local_table
 from wayline.functions.numeric import is_finite
-from wayline.operators import seeding
+from wayline.operators import point_math, seeding
 from wayline.operators.centers import MAX_CENTERS, MAX_COMPILED_CENTERS, Centers
 from wayline.operators.cluster_quality import silhouettes
 from wayline.operators.grouped_kmeans import fit_kmeans_per_group
@@ -49,6 +49,14 @@ def test_the_nearest_centre_is_the_lowest_of_equally_near_ones(spark, k):
     assert_same_rows(found, [(point, brute_force.nearest(point, centers)) for point in points])
 
 
+@pytest.mark.parametrize("decimals", [0, 1, 4])
+def test_ruling_out_centres_by_tile_changes_no_answer(decimals):
+    random = np.random.default_rng(decimals)
+    (lat, lon), centers = (random.standard_cauchy((2, count)).round(decimals) for count in (9000, 500))
+    distances = np.square(lat[:, None] - centers[0]) + np.square(lon[:, None] - centers[1])
+    assert np.array_equal(point_math.nearest(lat, lon, centers), distances.argmin(axis=1))
+
+
 @pytest.mark.parametrize(
     ("centers", "complaint"),
     [

@@ -131,6 +131,11 @@ def test_restored_files_read_back_under_any_name(spark, tmp_path):
     assert_same_rows(read_folder(spark, tmp_path), valid + [(name, 1, "skipped", None) for name in names])
 
 
+def test_restoring_keeps_a_trailing_cr_and_invents_no_header(spark, tmp_path):
+    restore_files(local_table(spark, [("a", 2, "2"), ("a", 3, "3\r")], schemas.LINE.toDDL()), str(tmp_path))
+    assert_same_rows(read_folder(spark, tmp_path), [("a", 2, "valid", 2), ("a", 3, "bad", None)])
+
+
 def test_a_bad_message_gets_the_first_reason_that_applies(spark):
     time = b"2025-08-01 10:00:00"
     expected = {

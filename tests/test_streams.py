@@ -66,6 +66,12 @@ def test_a_batch_repeated_after_a_crash_counts_once(spark, odd_dir, run, job, ta
     assert_agrees(STREAM_TABLES[table](spark, run.target), odd_dir, statement)
 
 
+def test_an_archive_of_several_files_is_streamed_where_it_lies(spark, odd_dir, tmp_path):
+    for name in ("pickup_messages", "pickup_centers"):
+        read_table(spark, odd_dir, name).repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert_agrees(streams.pickup_stream_restart(spark, str(tmp_path)), odd_dir, streams_sql.PICKUP_STREAM_RESTART)
+
+
 def test_a_stream_survives_failing_tasks(spark, odd_dir, run):
     @F.udf("boolean")
     def fails_at_first(_offset):

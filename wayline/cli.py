@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 from urllib.parse import urlsplit
@@ -100,6 +101,8 @@ COMMANDS: dict[str, Callable] = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and show the first rows of each table it returns."""
     values = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(name)s: %(message)s")
+    logging.getLogger("wayline").setLevel(logging.INFO)
     name, shown_rows = values.pop("command"), values.pop("show")
     job = COMMANDS[name]
     if "source" in values:

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayline.functions.numeric import bucketize, finite, is_finite
+from wayline.operators.categories import encode_categories
 from wayline.operators.forest import Features, Forest, ForestSettings
 from wayline.operators.ranking import top_rows
+from wayline.operators.sampling import in_stratified_sample
 from wayline.operators.summaries import numeric_summary
 from wayline.operators.tuning import settings_grid
 
@@ -55,6 +57,35 @@ def usable_flights(flights: DataFrame) -> DataFrame:
     return with_delay_classes(with_route(flights).where(is_usable()))
 
 
+def completeness(flights: DataFrame) -> DataFrame:
+    """One row with the numbers of flights that are ``complete`` enough to learn from, and that are ``left_out``."""
+    counts = F.count_if(is_usable()).alias("complete"), F.count_if(~is_usable()).alias("left_out")
+    return with_route(flights).agg(*counts)
+
+
+def with_sample_draw(classed: DataFrame) -> DataFrame:
+    """Add ``is_drawn`` to flights that have their delay classes: true for all delayed ones and 13% of the others."""
+    return classed.withColumn("is_drawn", in_stratified_sample(classed, "delayed", SAMPLE_FRACTIONS, SAMPLE_SEED))
+
+
+def class_counts(drawn: DataFrame) -> DataFrame:
+    """The numbers of delayed and undelayed flights ``before`` and ``after`` the draw of ``with_sample_draw``."""
+    classes = drawn.where(F.col("delayed").isNotNull()).groupBy("delayed")
+    return classes.agg(F.count("*").alias("before"), F.count_if("is_drawn").alias("after"))
+
+
+def balanced_sample(flights: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The drawn flights with their class ``delayed``, the same ones in every run, and the ``class_counts``."""
+    drawn = with_sample_draw(with_delay_classes(flights).drop("label"))
+    return drawn.where("is_drawn").drop("is_drawn"), class_counts(drawn)
+
+
+def feature_vectors(usable: DataFrame, index: DataFrame) -> DataFrame:
+    """Each flight's ``_id``, ``label`` and ten ``features``, its categories numbered by a ``category_index``."""
+    encoded = encode_categories(usable, index, SCHEDULE_FEATURES.categories)
+    return encoded.select("_id", "label", F.array(*SCHEDULE_FEATURES.names).cast("array<double>").alias("features"))
+
+
 def fit_delay_forest(usable: DataFrame, settings: ForestSettings = ForestSettings()) -> Forest:
     """Fit a forest that forecasts late departures from the schedule alone."""
     return Forest.fit(usable, SCHEDULE_FEATURES, settings, FOREST_SEED)

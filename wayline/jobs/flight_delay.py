@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from wayline.domain import delays
 from wayline.jobs.ingest import ingest_files
-from wayline.operators.categories import category_index, encode_categories
+from wayline.operators.categories import category_index
 from wayline.operators.evaluation import confusion_metrics, roc_area
 from wayline.operators.forest import ForestSettings
-from wayline.operators.sampling import TEST, TRAIN, in_stratified_sample, number_copies, with_side
+from wayline.operators.sampling import TEST, TRAIN, number_copies, with_side
 from wayline.operators.tuning import cross_validate
 from wayline.sources.feeds import FLIGHT_FEED
-from wayline.storage import child, materialize, write_tables
+from wayline.storage import child, materialize, write_table, write_tables
 
 UNSAMPLED = "unsampled"
 
@@ -43,15 +43,15 @@ def train_delay_classifier(
     untested = split.where(F.col("side") != TEST)
     reports = {
         "incomplete_flights": records.where(~delays.is_usable()),
-        "flight_counts": _flight_counts(records),
+        "flight_counts": delays.completeness(records),
         "top_delayed_routes": delays.most_delayed_routes(flights),
         "summary": delays.measure_summary(flights),
-        "class_counts": _class_counts(split.withColumn("is_drawn", F.col("side") != UNSAMPLED)),
+        "class_counts": delays.class_counts(split),
         "grid_search": search.table(spark),
         "feature_importances": forest.importances(spark),
         "test_roc_area": roc_area(tested),
         "test_confusion": confusion_metrics(tested, positive=0),
-        "predictions": tested.unionByName(untested, allowMissingColumns=True),
+        "predictions": tested.unionByName(untested, allowMissingColumns=True).drop("is_drawn"),
     }
     return tables | write_tables(reports, output_folder)
 
@@ -61,11 +61,8 @@ def balance_classes(spark: SparkSession, flight_table: str, output_folder: str)
 
     Writes and returns the ``sample`` and the ``class_counts`` before and after sampling.
     """
-    classed = delays.with_delay_classes(spark.read.parquet(flight_table)).drop("label")
-    flights = classed.where(F.col("delayed").isNotNull())
-    is_drawn = in_stratified_sample(flights, "delayed", delays.SAMPLE_FRACTIONS, delays.SAMPLE_SEED)
-    class_counts = _class_counts(flights.withColumn("is_drawn", is_drawn))
-    return write_tables({"sample": flights.where(is_drawn), "class_counts": class_counts}, output_folder)
+    sample, class_counts = delays.balanced_sample(spark.read.parquet(flight_table))
+    return write_tables({"sample": sample, "class_counts": class_counts}, output_folder)
 
 
 def build_feature_vectors(spark: SparkSession, flight_table: str, output_folder: str) -> dict[str, DataFrame]:
@@ -75,29 +72,14 @@ def build_feature_vectors(spark: SparkSession, flight_table: str, output_folder:
     and left-out flights.
     """
     flights = spark.read.parquet(flight_table)
-    usable, features = delays.usable_flights(flights), delays.SCHEDULE_FEATURES
-    reports = {
-        "category_index": category_index(usable, features.categories),
-        "flight_counts": _flight_counts(delays.with_route(flights)),
-    }
-    tables = write_tables(reports, output_folder)
-    encoded = encode_categories(usable, tables["category_index"], features.categories)
-    vectors = encoded.select("_id", "label", F.array(*features.names).cast("array<double>").alias("features"))
-    return tables | write_tables({"vectors": vectors}, output_folder)
+    usable = delays.usable_flights(flights)
+    index = write_table(category_index(usable, delays.SCHEDULE_FEATURES.categories), output_folder, "category_index")
+    outputs = {"vectors": delays.feature_vectors(usable, index), "flight_counts": delays.completeness(flights)}
+    return {"category_index": index} | write_tables(outputs, output_folder)
 
 
 def _sample_and_split(flights: DataFrame) -> DataFrame:
     """Add ``side``: 'train' or 'test' for the flights of the balanced sample, 'unsampled' for the others."""
-    numbered = number_copies(flights)
-    is_drawn = in_stratified_sample(numbered, "delayed", delays.SAMPLE_FRACTIONS, delays.SAMPLE_SEED)
-    split = with_side(numbered).withColumn("side", F.when(is_drawn, F.col("side")).otherwise(UNSAMPLED))
+    drawn = with_side(delays.with_sample_draw(number_copies(flights)))
+    split = drawn.withColumn("side", F.when(F.col("is_drawn"), F.col("side")).otherwise(UNSAMPLED))
     return materialize(split.drop("copy"), "split")
-
-
-def _flight_counts(flights: DataFrame) -> DataFrame:
-    is_complete = delays.is_usable()
-    return flights.agg(F.count_if(is_complete).alias("complete"), F.count_if(~is_complete).alias("left_out"))
-
-
-def _class_counts(flights: DataFrame) -> DataFrame:
-    return flights.groupBy("delayed").agg(F.count("*").alias("before"), F.count_if("is_drawn").alias("after"))

@@ -28,12 +28,10 @@ def fit_kmeans_per_group(
 
     A group with fewer than ``k`` distinct points gets one centre for each of them.
     """
-    with cached(distinct_places(points.where(F.col(group).isNotNull()), F.col(group))) as distinct:
-        places = with_group_totals(distinct).withColumn("parts", F.ceil(F.col("places") / block_size))
-        with cached(_blocks(places)) as blocks:
-            parts = blocks.groupBy("group").agg((F.max("part") + 1).alias("parts"))
-            start = starting_centers(places, [k], max_iterations, seed).join(parts, "group")
-            fits = _settle(blocks, start, max_iterations)
+    places = with_group_totals(distinct_places(points.where(F.col(group).isNotNull()), F.col(group)))
+    with cached(_blocks(places.withColumn("parts", F.ceil(F.col("places") / block_size)))) as blocks:
+        parts = blocks.groupBy("group").agg((F.max("part") + 1).alias("parts"))
+        fits = _settle(blocks, starting_centers(places, [k], max_iterations, seed).join(parts, "group"), max_iterations)
     return fits.select(F.col("group").alias(group), F.inline("clusters")).drop("mean_lat", "mean_lon")
 
 

@@ -79,10 +79,10 @@ def fit_kmeans(points: DataFrame, k: int, max_iterations: int, seed: int) -> Fit
 
 def fit_kmeans_sizes(points: DataFrame, sizes: Sequence[int], max_iterations: int, seed: int) -> dict[int, Fit]:
     """Fit one model for each number of centres, side by side and from one scan of the points."""
-    with cached(distinct_places(points)) as places, cached(_packed(places)) as blocks:
-        starts = dict.fromkeys(sizes, Centers([]))
-        for start in starting_centers(with_group_totals(places), list(starts), max_iterations, seed).collect():
-            starts[start.k] = Centers(zip(range(start.k), start.clats, start.clons))
+    places, starts = distinct_places(points), dict.fromkeys(sizes, Centers([]))
+    for start in starting_centers(with_group_totals(places), list(starts), max_iterations, seed).collect():
+        starts[start.k] = Centers(zip(range(start.k), start.clats, start.clons))
+    with cached(_packed(places)) as blocks:
         fits = [partial(_settle, blocks, start, max_iterations) for start in starts.values()]
         return dict(zip(starts, run_together(points.sparkSession, fits)))
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,8 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _DISTANCES_IN_CACHE = 32_768
+# With more centres than this, ruling most of them out for a whole tile of places repays the sorting.
+_FEW_CENTERS, _PLACES_PER_TILE = 64, 400
 
 
 def as_block(places: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -30,16 +33,13 @@ def unpack(packed: pa.BinaryScalar) -> np.ndarray:
 
 def nearest(lat: np.ndarray, lon: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """For each place the number of the centre at the least squared distance, the first of equal ones."""
-    center_lat, center_lon = np.ascontiguousarray(centers)
+    if centers.shape[1] <= _FEW_CENTERS or len(lat) <= _PLACES_PER_TILE:
+        return _nearest_of_all(lat, lon, centers)
     found = np.empty(len(lat), dtype=np.intp)
-    step = max(1, _DISTANCES_IN_CACHE // len(center_lat))
-    for start in range(0, len(lat), step):
-        chunk = slice(start, start + step)
-        north, east = lat[chunk, None] - center_lat, lon[chunk, None] - center_lon
-        north *= north
-        east *= east
-        north += east
-        found[chunk] = north.argmin(axis=1)
+    for tile in _tiles(lat, lon):
+        places = np.array([lat[tile], lon[tile]])
+        candidates = _within_reach(places, centers)
+        found[tile] = candidates[_nearest_of_all(*places, centers[:, candidates])]
     return found
 
 
@@ -64,6 +64,38 @@ def fit_block(block: np.ndarray, k: int, iterations: int, seed: int) -> np.ndarr
     return centers
 
 
+def _nearest_of_all(lat: np.ndarray, lon: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    center_lat, center_lon = np.ascontiguousarray(centers)
+    found = np.empty(len(lat), dtype=np.intp)
+    step = max(1, _DISTANCES_IN_CACHE // len(center_lat))
+    for start in range(0, len(lat), step):
+        chunk = slice(start, start + step)
+        north, east = lat[chunk, None] - center_lat, lon[chunk, None] - center_lon
+        north *= north
+        east *= east
+        north += east
+        found[chunk] = north.argmin(axis=1)
+    return found
+
+
+def _tiles(lat: np.ndarray, lon: np.ndarray) -> Iterator[np.ndarray]:
+    """The numbers of the places in equal groups of neighbours: strips by latitude, each cut by longitude."""
+    cuts = math.ceil(math.sqrt(len(lat) / _PLACES_PER_TILE))
+    for strip in np.array_split(lat.argsort(), cuts):
+        yield from np.array_split(strip[lon[strip].argsort()], cuts)
+
+
+def _within_reach(places: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """The numbers of the centres that may be nearest to one of the places.
+
+    A centre is ruled out only if all of the places' bounding box is further from it than from one other centre.
+    """
+    low, high = places.min(axis=1, keepdims=True) - centers, places.max(axis=1, keepdims=True) - centers
+    least = np.square(np.maximum(np.maximum(low, -high), 0)).sum(axis=0)
+    greatest = np.square(np.maximum(-low, high)).sum(axis=0)
+    return np.flatnonzero(least <= greatest.min())
+
+
 def _spread_out_centers(block: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007): the best of a few draws that favour far-off places."""
     lat, lon, weight = block

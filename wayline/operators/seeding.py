@@ -17,6 +17,7 @@ from wayline.functions.geo import squared_distance_sql
 from wayline.functions.numeric import is_finite, uniform_hash
 from wayline.operators import point_math
 from wayline.operators.joins import lookup_table
+from wayline.storage import materialize
 
 # The sample that a start of k centres is fitted to has about SAMPLE_BASE + k * SAMPLE_PER_CENTER places.
 SAMPLE_BASE, SAMPLE_PER_CENTER = 10_000, 50
@@ -25,9 +26,12 @@ MIN_GAIN = 0.005
 
 
 def distinct_places(points: DataFrame, group: Column | None = None) -> DataFrame:
-    """Each finite ``lat`` and ``lon`` once per ``group``, with the number of its rows as ``weight``."""
+    """Each finite ``lat`` and ``lon`` once per ``group``, with the number of its rows as ``weight``.
+
+    The places are stored, so the points are read only once whatever becomes of the executors.
+    """
     keyed = points.where(is_finite("lat", "lon")).withColumn("group", F.lit(0) if group is None else group)
-    return keyed.groupBy("group", "lat", "lon").agg(F.count("*").alias("weight"))
+    return materialize(keyed.groupBy("group", "lat", "lon").agg(F.count("*").alias("weight")), "places")
 
 
 def with_group_totals(places: DataFrame) -> DataFrame:

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayline.domain import delays
-from wayline.jobs.flight_delay import balance_classes, build_feature_vectors
 from wayline.operators.categories import bin_overflow, category_index
 from wayline.operators.sampling import with_side
 from wayline.operators.summaries import approximate_percentiles
-from wayline.sources.tables import read_table, table_path
-from wayline.storage import scratch_folder
+from wayline.sources.tables import read_table
+
+logger = logging.getLogger(__name__)
 
 
 def top_delayed_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +41,11 @@ def delay_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_delay_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delayed flight and a reproducible 13% of the others."""
-    return balance_classes(spark, table_path(data_dir, "flights"), scratch_folder(spark, "sample"))["sample"]
+    """Every delayed flight and a reproducible 13% of the others. The size of each class is logged."""
+    sample, class_counts = delays.balanced_sample(read_table(spark, data_dir, "flights"))
+    for delayed, before, after in sorted(class_counts.collect()):
+        logger.info("delayed = %d: %d flights before sampling, %d after", delayed, before, after)
+    return sample
 
 
 def flight_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +60,11 @@ def flight_category_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flight_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The label and the ten numbers that describe each complete flight to a classifier."""
-    return build_feature_vectors(spark, table_path(data_dir, "flights"), scratch_folder(spark, "vectors"))["vectors"]
+    """The label and the ten numbers that describe each complete flight. How many are left out is logged."""
+    flights = read_table(spark, data_dir, "flights")
+    logger.info("%d flights are complete and %d are left out", *delays.completeness(flights).first())
+    usable = delays.usable_flights(flights)
+    return delays.feature_vectors(usable, category_index(usable, delays.SCHEDULE_FEATURES.categories))
 
 
 def forest_grid_check(spark: SparkSession, data_dir: str) -> DataFrame:

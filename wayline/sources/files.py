@@ -64,7 +64,8 @@ def restore_files(archive: DataFrame, folder: str, lines_per_piece: int = LINES_
         .select(*levels, "from_line", "line")
         .write.mode("append")
         .partitionBy(*levels, "from_line")
-        .text(folder)
+        # Reading takes one CR off the end of each line, which must not be one that belongs to its text.
+        .text(folder, lineSep="\r\n")
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -15,6 +16,7 @@ from wayline.sources import schemas
 from wayline.sources.files import scan_text
 
 DEFAULT_BATCH_SIZE = 1000
+_MESSAGES_PER_TASK = 250_000
 
 
 class Source(Protocol):
@@ -36,13 +38,14 @@ class Topic:
     batch_size: int = DEFAULT_BATCH_SIZE
 
     def options(self) -> dict[str, str]:
-        """The settings of the Kafka source."""
+        """The settings of the Kafka source. In a large batch, several tasks share a busy shard."""
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "latest",
             "failOnDataLoss": "false",
             "maxOffsetsPerTrigger": str(self.batch_size),
+            "minPartitions": str(math.ceil(self.batch_size / _MESSAGES_PER_TASK)),
         }
 
     def records(self, spark: SparkSession) -> DataFrame:

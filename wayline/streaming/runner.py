@@ -19,8 +19,6 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# Changed rows are handed on at once, so a batch without input would have nothing to write.
-_NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 _POLL_SECONDS = 0.02
 
 
@@ -68,7 +66,13 @@ def run_batches(
     writer = rows.writeStream.outputMode("update").foreachBatch(
         lambda changed, number: write(changed, Batch(stream_id.result(), number))
     )
-    with _defaults(rows.sparkSession, {**_NO_EMPTY_BATCHES, **(settings or {})}):
+    usual = {
+        # Changed rows are handed on at once, so a batch without input would have nothing to write.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        # Spark cannot adapt the number of state stores to the data, and each costs a commit in every batch.
+        "spark.sql.shuffle.partitions": str(max(8, rows.sparkSession.sparkContext.defaultParallelism)),
+    }
+    with _defaults(rows.sparkSession, {**usual, **(settings or {})}):
         query = _start(writer, checkpoint, until)
         stream_id.set_result(query.id)
     _await(query, until)
