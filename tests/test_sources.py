@@ -30,7 +30,7 @@ def read_lines(spark, parse, lines, schema: str) -> dict:
 
 
 def read_folder(spark, folder) -> list:
-    with checked_lines(scan_text(spark.read, str(folder)), NUMBERS) as lines:
+    with checked_lines(scan_text(spark.read, str(folder)), str(folder), NUMBERS) as lines:
         return lines.select("file_name", "line_no", "status", F.expr("IF(status = 'valid', area, NULL)")).collect()
 
 
@@ -118,8 +118,10 @@ def test_plain_files_with_odd_names_line_ends_and_compression(spark, tmp_path):
     content = b"area\r\n2\r\n \r\n4\r4\n5"
     (tmp_path / "a b+c%20.csv").write_bytes(content)
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(content))
+    (tmp_path / "day=2").mkdir()
+    (tmp_path / "day=2" / "a b+c%20.csv").write_bytes(content)
     lines = [(1, "skipped", None), (2, "valid", 2), (3, "skipped", None), (4, "bad", None), (5, "valid", 5)]
-    expected = [(name, *line) for name in ("a b+c%20.csv", "packed.csv.gz") for line in lines]
+    expected = [(name, *line) for name in ("a b+c%20.csv", "day=2/a b+c%20.csv", "packed.csv.gz") for line in lines]
     assert_same_rows(read_folder(spark, tmp_path), expected)
 
 

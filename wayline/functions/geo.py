@@ -34,4 +34,4 @@ def squared_distance_sql(place: tuple[str, str], other: tuple[str, str]) -> str:
 
 def place_sql(lat: float, lon: float) -> tuple[str, str]:
     """A fixed place as SQL literals that lose no digit."""
-    return f"double('{lat!r}')", f"double('{lon!r}')"
+    return f"{lat!r}D", f"{lon!r}D"

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayline.execution import session_defaults
 from wayline.functions.numeric import finite
 from wayline.sources import schemas
 from wayline.sources.feeds import Feed, bad_lines, line_counts
-from wayline.sources.files import checked_lines, scan_text
+from wayline.sources.files import EVEN_TEXT_TASKS, checked_lines, scan_text
 from wayline.storage import write_tables
 from wayline.streaming.inputs import DEFAULT_BATCH_SIZE, Inbox
 
@@ -20,7 +21,8 @@ def ingest_files(spark: SparkSession, feed: Feed, input_folder: str, output_fold
 
     Writes and returns ``records``, ``quarantine`` and, per file, ``line_counts``. A rerun replaces them.
     """
-    with checked_lines(scan_text(spark.read, input_folder), feed) as lines:
+    text = scan_text(spark.read, input_folder)
+    with session_defaults(spark, EVEN_TEXT_TASKS), checked_lines(text, input_folder, feed) as lines:
         outputs = {
             "records": feed.records(lines, "file_name"),
             "quarantine": bad_lines(lines),

@@ -13,10 +13,14 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from wayline.execution import cached, spread
+from wayline.execution import cached
 from wayline.operators.joins import lookup_table
 from wayline.sources.feeds import Feed
+from wayline.storage import absolute_path, child
 
+# Spark takes opening a file to cost as much as reading 4 MB. Parsing is far slower than reading, so that would
+# leave tasks with small files idle while one task has all the large ones.
+EVEN_TEXT_TASKS = {"spark.sql.files.openCostInBytes": "128k"}
 LINES_PER_PIECE = 250_000
 _CHARACTERS_PER_LEVEL = 240
 _NAME_LEVEL, _PIECE = "/delivered[0-9]+=([^/]*)[.]d", "[.]d/from_line=(-?[0-9]+)/[^/]*$"
@@ -35,14 +39,15 @@ def scan_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFr
 
 
 @contextmanager
-def checked_lines(text: DataFrame, feed: Feed) -> Iterator[DataFrame]:
+def checked_lines(text: DataFrame, folder: str, feed: Feed) -> Iterator[DataFrame]:
     """Parse a batch from ``scan_text`` once and offer it, for the length of the block, to several outputs.
 
     The columns are ``file_name``, ``line_no``, ``status``, ``line`` where it is no record, and the feed's fields.
+    A file is named by its path below the scanned ``folder``.
     """
-    parsed = feed.parse(spread(text.withColumn("row", F.monotonically_increasing_id()), "row"))
+    parsed = feed.parse(text.withColumn("row", F.monotonically_increasing_id()))
     with cached(parsed.withColumn("line", F.expr("IF(is_record, NULL, line)"))) as lines:
-        numbered = lines.join(lookup_table(_blocks(lines)), ["path", "block"])
+        numbered = lines.join(lookup_table(_blocks(lines, folder)), ["path", "block"])
         yield numbered.withColumn("line_no", F.col("row") + F.col("row_to_line")).select(
             "file_name", "line_no", feed.status().alias("status"), "line", *feed.schema.names
         )
@@ -69,7 +74,7 @@ def restore_files(archive: DataFrame, folder: str, lines_per_piece: int = LINES_
     )
 
 
-def _blocks(lines: DataFrame) -> DataFrame:
+def _blocks(lines: DataFrame, folder: str) -> DataFrame:
     """Per block, the file's name and the difference between row ids and line numbers.
 
     One task reads a block from start to end, so its rows have consecutive ids and need no sorting.
@@ -79,7 +84,7 @@ def _blocks(lines: DataFrame) -> DataFrame:
     is_piece = F.col("path").rlike(_PIECE)
     first_line = F.when(is_piece, F.regexp_extract("path", _PIECE, 1).cast("long")).otherwise(1)
     restored_name = _unescape(F.array_join(F.regexp_extract_all("path", F.lit(_NAME_LEVEL), 1), ""))
-    plain_name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
+    plain_name = _path_below(absolute_path(lines.sparkSession, folder))
     return blocks.select(
         "path",
         "block",
@@ -88,6 +93,13 @@ def _blocks(lines: DataFrame) -> DataFrame:
     )
 
 
+def _path_below(folder: str) -> Column:
+    """What follows ``folder`` in the URI ``path``; just the file's name if ``folder`` is a pattern or the file."""
+    path, prefix = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))), child(folder, "")
+    start = F.instr(path, prefix)
+    return F.when(start > 0, F.substr(path, start + len(prefix))).otherwise(F.substring_index(path, "/", -1))
+
+
 def _escape(name: Column) -> Column:
     """Percent-encode a name with ``~`` for ``%``, which neither Spark nor a URI would encode again."""
     return F.replace(F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A")), F.lit("%"), F.lit("~"))

@@ -28,6 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """The path from the root of its file system, without scheme and host."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().getPath()
+
+
 def is_complete_table(spark: SparkSession, path: str) -> bool:
     """Whether a write to ``path`` has run to its end."""
     return exists(spark, child(path, "_SUCCESS"))

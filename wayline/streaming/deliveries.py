@@ -13,7 +13,7 @@ from wayline.functions.numeric import finite
 from wayline.operators.centers import Centers
 from wayline.operators.forest import Forest
 from wayline.sources.feeds import FIRE_FEED, FLIGHT_FEED, Feed, bad_lines
-from wayline.sources.files import checked_lines
+from wayline.sources.files import EVEN_TEXT_TASKS, checked_lines
 from wayline.storage import child
 from wayline.streaming.inputs import Source, arriving_text
 from wayline.streaming.runner import Batch, Until, WriteBatch, run_batches
@@ -69,8 +69,8 @@ def watch_fires(
         ones = placed.selectExpr("cid", "1 AS detections", "frp AS max_frp", "fire_date AS last_seen")
         fire_totals(target).upsert(ones, batch)
 
-    text = arriving_text(spark, input_folder, files_per_batch)
-    run_batches(text, _line_writer(FIRE_FEED, target, add), checkpoint, until)
+    write = _line_writer(FIRE_FEED, input_folder, target, add)
+    run_batches(arriving_text(spark, input_folder, files_per_batch), write, checkpoint, until, EVEN_TEXT_TASKS)
 
 
 def score_arriving_flights(
@@ -92,8 +92,8 @@ def score_arriving_flights(
     def set_aside(flights: DataFrame, batch: Batch) -> None:
         incomplete_flights(target).append(delays.with_route(flights).where(~is_complete), batch)
 
-    text = arriving_text(spark, input_folder, files_per_batch)
-    run_batches(text, _line_writer(FLIGHT_FEED, target, score, set_aside), checkpoint, until)
+    write = _line_writer(FLIGHT_FEED, input_folder, target, score, set_aside)
+    run_batches(arriving_text(spark, input_folder, files_per_batch), write, checkpoint, until, EVEN_TEXT_TASKS)
 
 
 def track_route_delays(
@@ -114,11 +114,11 @@ def track_route_delays(
     run_batches(totals, route_delays(target).update, checkpoint, until)
 
 
-def _line_writer(feed: Feed, target: str, *writes: WriteBatch) -> WriteBatch:
+def _line_writer(feed: Feed, input_folder: str, target: str, *writes: WriteBatch) -> WriteBatch:
     """Parse a batch of text once, hand its records to each of ``writes``, and quarantine its bad lines."""
 
     def write_batch(text: DataFrame, batch: Batch) -> None:
-        with checked_lines(text, feed) as lines:
+        with checked_lines(text, input_folder, feed) as lines:
             records = feed.records(lines, "file_name", "line_no")
             set_aside = partial(line_quarantine(target).append, bad_lines(lines), batch)
             run_together(text.sparkSession, [set_aside, *[partial(write, records, batch) for write in writes]])

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import Future
-from contextlib import contextmanager
 from enum import Enum
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wayline.execution import session_defaults
+
 # For a stream whose state grows with the data: keep it off the heap, and checkpoint only its changes.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -60,7 +61,7 @@ def run_batches(
 ) -> None:
     """Like ``run_stream``, handing each batch of new or changed rows to ``write``, which must be safe to repeat.
 
-    ``settings`` apply to this stream wherever the session has none of its own.
+    ``settings`` apply while the stream runs, wherever the session has none of its own.
     """
     stream_id = Future()
     writer = rows.writeStream.outputMode("update").foreachBatch(
@@ -72,10 +73,10 @@ def run_batches(
         # Spark cannot adapt the number of state stores to the data, and each costs a commit in every batch.
         "spark.sql.shuffle.partitions": str(max(8, rows.sparkSession.sparkContext.defaultParallelism)),
     }
-    with _defaults(rows.sparkSession, {**usual, **(settings or {})}):
+    with session_defaults(rows.sparkSession, {**usual, **(settings or {})}):
         query = _start(writer, checkpoint, until)
         stream_id.set_result(query.id)
-    _await(query, until)
+        _await(query, until)
 
 
 def _start(writer: DataStreamWriter, checkpoint: str, until: Until) -> StreamingQuery:
@@ -91,16 +92,3 @@ def _await(query: StreamingQuery, until: Until) -> None:
             query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings for the length of the block. A stream keeps those it was started with."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
