@@ -6,6 +6,7 @@ import json
 import sys
 from datetime import timedelta
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import MagicMock
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.odd_tables import TABLES
-from tests.support import assert_same_rows, records, run_sql, write_files
+from tests.support import assert_same_rows, records, run_sql, write_data_folder, write_files
 from wayline.cli import STREAM_TABLES
 from wayline.operators.centers import Centers
 from wayline.plans import shared_sql, streams, streams_sql
@@ -106,6 +107,13 @@ def test_an_offset_that_comes_in_a_later_batch_is_not_missing(spark, odd_dir, ru
     assert_agrees(offsets.offset_gaps(spark, run.target), odd_dir, streams_sql.STREAM_OFFSET_GAPS)
 
 
+def test_gaps_at_the_ends_of_words_and_blocks(spark, tmp_path):
+    seen = [-65, -1, 0, 1, 62, 63, 64, 66, 127, 129, 2**20 - 1, 2**20, 2**40]
+    rows = [{"shard": 0, "msg_offset": offset} for offset in seen * 2] + [{"shard": 1, "msg_offset": 5}]
+    found = streams.stream_offset_gaps(spark, write_data_folder(tmp_path, {"pickup_messages": rows}))
+    assert_same_rows(found, [(0, low + 1, high - 1, high - low - 1) for low, high in pairwise(seen) if high > low + 1])
+
+
 def test_route_totals_count_no_flight_twice(spark, odd_dir, tmp_path):
     inbox, target = Inbox(f"{tmp_path}/inbox", 800, 800, schemas.FLIGHT), f"{tmp_path}/target"
     inbox.deliver(read_table(spark, odd_dir, "flights"))

@@ -68,6 +68,7 @@ class Replay:
         Inbox(folder, None, file_size, rows.schema).deliver(rows)
         return Inbox(folder, self.files_per_batch(folder) * file_size, file_size, rows.schema)
 
-    def empty_inbox(self) -> Inbox:
-        """An inbox for messages whose batches each take all that has been delivered since the last."""
-        return Inbox(self.folder("inbox"), batch_size=None, file_size=_MOST_ROWS_PER_FILE)
+    def empty_inbox(self, keep_deliveries_whole: bool = False) -> Inbox:
+        """An inbox for messages. Its batches are bounded, unless each must take all that was delivered."""
+        bound = _MOST_FILES_PER_CORE * self._cores * _MOST_ROWS_PER_FILE
+        return Inbox(self.folder("inbox"), None if keep_deliveries_whole else bound, _MOST_ROWS_PER_FILE)

@@ -119,8 +119,8 @@ def stream_cluster_hourly_counts(spark: SparkSession, data_dir: str) -> DataFram
 def stream_live_cluster_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fresh pickups per cluster in sliding half-hour windows, from messages delivered in order of arrival."""
     replay = Replay(spark, data_dir)
-    inbox, model, messages = replay.empty_inbox(), replay.deploy("pickup_centers"), replay.table("pickup_messages")
-    arrival = epoch_seconds(F.col("msg_ts"))
+    inbox, model = replay.empty_inbox(keep_deliveries_whole=True), replay.deploy("pickup_centers")
+    messages, arrival = replay.table("pickup_messages"), epoch_seconds(F.col("msg_ts"))
     halfway = messages.agg(F.avg(arrival)).first()[0] or 0
     for part in (arrival < halfway, arrival >= halfway):
         inbox.deliver(messages.where(part))

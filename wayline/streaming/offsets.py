@@ -6,13 +6,13 @@ borders of fixed blocks of offsets, which lets many tasks share one busy shard.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayline.operators.ranking import with_position
 from wayline.storage import child
 from wayline.streaming.inputs import Source
-from wayline.streaming.runner import Until, run_batches
+from wayline.streaming.runner import Batch, Until, run_batches
 from wayline.streaming.tables import KeyedTable
 
 _BLOCK_BITS = 20
@@ -22,8 +22,11 @@ def track_offsets(
     spark: SparkSession, source: Source, target: str, checkpoint: str, until: Until = Until.DRAINED
 ) -> None:
     """Record the offset of every message, whatever its payload and in whatever order it comes."""
-    offsets = source.stream(spark).selectExpr("shard", "msg_offset AS first_seen", "msg_offset AS last_seen")
-    run_batches(offsets, _seen_runs(target).upsert, checkpoint, until)
+
+    def record(messages: DataFrame, batch: Batch) -> None:
+        _seen_runs(target).upsert(_short_runs(messages), batch)
+
+    run_batches(source.stream(spark).select("shard", "msg_offset"), record, checkpoint, until)
 
 
 def offset_gaps(spark: SparkSession, target: str) -> DataFrame:
@@ -39,6 +42,19 @@ def _seen_runs(target: str) -> KeyedTable:
     return KeyedTable(child(target, "seen_offsets"), "shard bigint, first_seen bigint, last_seen bigint", _join_runs)
 
 
+def _short_runs(messages: DataFrame) -> DataFrame:
+    """The runs within each 64 offsets. Those are gathered as the bits of one number before anything is shuffled."""
+    words = messages.groupBy("shard", F.expr("msg_offset & -64").alias("start")).agg(
+        F.expr("bit_or(1L << int(msg_offset & 63))").alias("seen")
+    )
+
+    def offsets_without(neighbor: str) -> Column:
+        return F.expr(f"filter(sequence(start, start + 63), (_, bit) -> bit_get(seen & ~({neighbor}), bit) = 1)")
+
+    ends = offsets_without("seen << 1").alias("first_seen"), offsets_without("seen >>> 1").alias("last_seen")
+    return words.select("shard", F.inline(F.arrays_zip(*ends)))
+
+
 def _join_runs(runs: DataFrame) -> DataFrame:
     """Join the runs of a block that touch or overlap."""
     in_order = Window.partitionBy("shard", "block").orderBy("first_seen")
