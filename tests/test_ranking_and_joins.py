@@ -52,12 +52,11 @@ def test_a_salted_join_spreads_the_copies_of_a_hot_key(spark, configure, many_pa
     assert len({task for key, task in joined.select("key", F.spark_partition_id()).collect() if key == 7}) > 1
 
 
-@pytest.mark.parametrize("limit", ["MAX_BROADCAST_ROWS", "MAX_BROADCAST_BYTES"])
-def test_a_lookup_table_is_broadcast_only_within_the_limits(rows, configure, monkeypatch, limit):
+def test_a_lookup_table_is_broadcast_only_within_the_limit(rows, configure, monkeypatch):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     index = category_index(rows, ["group"])
     small = encode_categories(rows, index, ["group"])
-    monkeypatch.setattr(joins, limit, 20)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 20)
     large = encode_categories(rows, index, ["group"])
     assert "Broadcast" in plan_text(small)
     assert "Broadcast" not in plan_text(large)

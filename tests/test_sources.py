@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tests.odd_tables import SKIPPED_TIME
 from tests.support import assert_same_rows
 from wayline.execution import local_table
-from wayline.sources import schemas
+from wayline.sources import files, schemas
 from wayline.sources.csv_lines import parse_csv
 from wayline.sources.feeds import Feed
 from wayline.sources.files import checked_lines, restore_files, scan_text
@@ -107,7 +107,10 @@ def test_discovered_types(spark):
     assert_same_rows(discover_json_schema(local_table(spark, zip(lines), "line string")), expected)
 
 
-def test_lines_keep_their_numbers_when_many_tasks_share_a_file(spark, tmp_path, configure):
+@pytest.mark.parametrize("broadcast_limit", [files.MAX_BLOCK_LIST_BYTES, 1])
+def test_lines_keep_their_numbers_when_tasks_share_a_file(spark, tmp_path, configure, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(files, "MAX_BLOCK_LIST_BYTES", broadcast_limit)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.files.maxPartitionBytes", 200)
     (tmp_path / "long.csv").write_text("".join(f"{number}\n" for number in range(1, 501)))
     valid = [("long.csv", number, "valid", number) for number in range(2, 501)]

@@ -2,32 +2,33 @@
 
 from __future__ import annotations
 
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayline.operators.summaries import may_be_frequent
 from wayline.storage import checkpoint
 
-MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_LANES = 2_000
+# What a row takes in a hash table, beyond the text of its values.
+_BYTES_PER_ROW, _BYTES_PER_VALUE = 48, 8
 
 
-def fits_broadcast(stored: DataFrame) -> bool:
-    """Whether a stored table is within both limits. Only the widths of its first rows are fetched to find out."""
-    widths = stored.selectExpr("octet_length(string(struct(*)))").limit(MAX_BROADCAST_ROWS + 1).toArrow()[0]
-    return len(widths) <= MAX_BROADCAST_ROWS and pc.sum(widths, min_count=0).as_py() <= MAX_BROADCAST_BYTES
+def fits_broadcast(stored: DataFrame, max_bytes: int | None = None) -> bool:
+    """Whether a stored table, measured on the executors, is within ``max_bytes`` or else the usual limit."""
+    overhead = _BYTES_PER_ROW + _BYTES_PER_VALUE * len(stored.columns)
+    size = stored.selectExpr(f"nvl(sum(octet_length(string(struct(*))) + {overhead}), 0)").first()[0]
+    return size <= (max_bytes or MAX_BROADCAST_BYTES)
 
 
-def lookup_table(summary: DataFrame) -> DataFrame:
+def lookup_table(summary: DataFrame, max_bytes: int | None = None) -> DataFrame:
     """Compute ``summary`` and return it ready to be the right side of an equi-join.
 
     If it proves small it is broadcast, and the large side is not shuffled at all. Otherwise both sides of the
     join are plain shuffles, in which adaptive execution splits the hot keys.
     """
     stored = checkpoint(summary)
-    return F.broadcast(stored) if fits_broadcast(stored) else stored
+    return F.broadcast(stored) if fits_broadcast(stored, max_bytes) else stored
 
 
 def salted_join(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:

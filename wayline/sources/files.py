@@ -21,6 +21,8 @@ from wayline.storage import absolute_path, child
 # Spark takes opening a file to cost as much as reading 4 MB. Parsing is far slower than reading, so that would
 # leave tasks with small files idle while one task has all the large ones.
 EVEN_TEXT_TASKS = {"spark.sql.files.openCostInBytes": "128k"}
+# Broadcasting the list of blocks spares a shuffle of every line, so it may be large: this holds a million blocks.
+MAX_BLOCK_LIST_BYTES = 384 * 2**20
 LINES_PER_PIECE = 250_000
 _CHARACTERS_PER_LEVEL = 240
 _NAME_LEVEL, _PIECE = "/delivered[0-9]+=([^/]*)[.]d", "[.]d/from_line=(-?[0-9]+)/[^/]*$"
@@ -47,7 +49,7 @@ def checked_lines(text: DataFrame, folder: str, feed: Feed) -> Iterator[DataFram
     """
     parsed = feed.parse(text.withColumn("row", F.monotonically_increasing_id()))
     with cached(parsed.withColumn("line", F.expr("IF(is_record, NULL, line)"))) as lines:
-        numbered = lines.join(lookup_table(_blocks(lines, folder)), ["path", "block"])
+        numbered = lines.join(lookup_table(_blocks(lines, folder), MAX_BLOCK_LIST_BYTES), ["path", "block"])
         yield numbered.withColumn("line_no", F.col("row") + F.col("row_to_line")).select(
             "file_name", "line_no", feed.status().alias("status"), "line", *feed.schema.names
         )
