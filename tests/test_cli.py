@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from tests.odd_tables import TABLES
@@ -10,6 +12,7 @@ from wayline.cli import COMMANDS, build_parser, main
 from wayline.functions.geo import Region
 from wayline.operators.centers import Centers
 from wayline.plans import flights_sql, pickups_sql, streams_sql
+from wayline.plans.catalog import PLANS
 
 
 def wayline(command: str) -> None:
@@ -23,6 +26,12 @@ def test_every_command_explains_itself(command, capsys):
     assert capsys.readouterr().out.startswith("usage: wayline")
 
 
+def test_the_documentation_names_every_command_and_plan():
+    root = Path(__file__).parents[1]
+    for document, names in (("README.md", COMMANDS), ("docs/plans.md", PLANS)):
+        assert [name for name in names if f"`{name}`" not in (root / document).read_text()] == []
+
+
 def test_options_are_read_into_the_types_of_the_job():
     parsed = build_parser().parse_args("cluster-fires in model out --lookups 42.3,-112.2 --region 1,2,-4,-3".split())
     assert (parsed.lookups, parsed.region) == ([(42.3, -112.2)], Region(1, 2, -4, -3))

@@ -128,10 +128,11 @@ def test_plain_files_with_odd_names_line_ends_and_compression(spark, tmp_path):
     assert_same_rows(read_folder(spark, tmp_path), expected)
 
 
-def test_restored_files_read_back_under_any_name(spark, tmp_path):
+def test_restored_files_read_back_under_any_name(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "MOST_LINES_PER_PIECE", 3)
     names = ["a.csv", "", "_hidden", ".dot", "in/folder", "ä *?[x]{y}=%2F~+:", "x.gz", "x._COPYING_", "é" * 300]
     archive = [(name, number, str(number)) for name in names for number in range(7, 0, -1)]
-    restore_files(local_table(spark, archive, schemas.LINE.toDDL()), str(tmp_path), lines_per_piece=3)
+    restore_files(local_table(spark, archive, schemas.LINE.toDDL()), str(tmp_path))
     valid = [(name, number, "valid", number) for name, number, _ in archive if number > 1]
     assert_same_rows(read_folder(spark, tmp_path), valid + [(name, 1, "skipped", None) for name in names])
 

@@ -23,7 +23,7 @@ from wayline.storage import absolute_path, child
 EVEN_TEXT_TASKS = {"spark.sql.files.openCostInBytes": "128k"}
 # Broadcasting the list of blocks spares a shuffle of every line, so it may be large: this holds a million blocks.
 MAX_BLOCK_LIST_BYTES = 384 * 2**20
-LINES_PER_PIECE = 250_000
+FEWEST_LINES_PER_PIECE, MOST_LINES_PER_PIECE = 50_000, 10_000_000
 _CHARACTERS_PER_LEVEL = 240
 _NAME_LEVEL, _PIECE = "/delivered[0-9]+=([^/]*)[.]d", "[.]d/from_line=(-?[0-9]+)/[^/]*$"
 
@@ -55,9 +55,14 @@ def checked_lines(text: DataFrame, folder: str, feed: Feed) -> Iterator[DataFram
         )
 
 
-def restore_files(archive: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
-    """Add the files of an archive with the columns ``file_name``, ``line_no`` and ``line`` to ``folder``."""
-    longest_escaped = 3 * (archive.agg(F.max(F.octet_length("file_name"))).first()[0] or 1)
+def restore_files(archive: DataFrame, folder: str) -> None:
+    """Add the files of an archive with the columns ``file_name``, ``line_no`` and ``line`` to ``folder``.
+
+    A piece holds about a quarter of one core's share of all lines.
+    """
+    lines, longest_escaped = archive.selectExpr("count(*)", "greatest(3 * max(octet_length(file_name)), 1)").first()
+    quarter_share = lines // (4 * archive.sparkSession.sparkContext.defaultParallelism)
+    lines_per_piece = min(max(quarter_share, FEWEST_LINES_PER_PIECE), MOST_LINES_PER_PIECE)
     levels = {
         f"delivered{level}": F.concat(F.substring("escaped", start + 1, _CHARACTERS_PER_LEVEL), F.lit(".d"))
         for level, start in enumerate(range(0, longest_escaped, _CHARACTERS_PER_LEVEL))
