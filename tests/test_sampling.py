@@ -11,7 +11,7 @@ from tests.brute_force import grouped, is_finite, is_likely
 from tests.odd_tables import TABLES
 from tests.support import assert_same_rows, records, write_data_folder
 from wayline.execution import local_table
-from wayline.operators.sampling import number_copies, stratified_sample, with_fold, with_side
+from wayline.operators.sampling import fair_draw, number_copies, stratum_chance, with_draw, with_fold, with_side
 from wayline.plans.flights import flight_train_test_split, stratified_delay_sample
 
 FLIGHTS = TABLES["flights"]
@@ -42,11 +42,27 @@ def test_draws_do_not_depend_on_the_order_or_division_of_the_rows(spark, odd_dir
     assert_same_rows(plan(spark, str(tmp_path)), plan(spark, odd_dir))
 
 
+def test_a_third_of_the_flights_may_be_copies_of_one(spark, tmp_path):
+    flights = FLIGHTS + [FLIGHTS[0] | {"_id": "copied", "depdelay": 0.0}] * (len(FLIGHTS) // 2)
+    data_dir = write_data_folder(tmp_path, {"flights": flights})
+    split, sample = flight_train_test_split(spark, data_dir), stratified_delay_sample(spark, data_dir)
+    assert_same_rows(split.drop("side"), flights)
+    assert is_likely(split.where("_id = 'copied' AND side = 'train'").count(), len(FLIGHTS) // 2, 0.7)
+    assert is_likely(sample.where("_id = 'copied'").count(), len(FLIGHTS) // 2, 0.13)
+
+
+def test_copies_that_tip_only_a_small_group_are_noticed(spark):
+    rows = spark.range(20_000).selectExpr("greatest(id, 199) AS value", "IF(id < 200, NULL, 'large') AS group")
+    counts = fair_draw(rows, F.lit(0.5), seed=1, groups=["group"]).counts.collect()
+    assert len(counts) == 2 and all(is_likely(group.after, group.before, 0.5) for group in counts)
+
+
 def test_strata_without_a_fraction_are_never_drawn(spark):
     rows = local_table(spark, zip(["a", "b", None]), "stratum string")
-    assert stratified_sample(rows, "stratum", {"a": 1.0}, seed=1).collect() == [("a",)]
+    drawn = with_draw(rows, stratum_chance("stratum", {"a": 1.0}), seed=1)
+    assert drawn.collect() == [("a", True), ("b", False), (None, False)]
     with pytest.raises(ValueError, match="between 0 and 1"):
-        stratified_sample(rows, "stratum", {"a": 1.5}, seed=1)
+        stratum_chance("stratum", {"a": 1.5})
 
 
 def test_numbered_copies_get_draws_of_their_own(spark):

@@ -28,3 +28,10 @@ def test_a_checkpoint_no_longer_depends_on_its_source(spark, tmp_path):
     kept = storage.checkpoint(storage.write_table(spark.range(5), str(tmp_path), "numbers"))
     storage.write_table(spark.range(2), str(tmp_path), "numbers")
     assert kept.count() == 5
+
+
+def test_tables_are_marked_complete_even_where_marks_are_switched_off(spark, configure, tmp_path):
+    configure("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    spark.range(1).write.parquet(f"{tmp_path}/plain")
+    storage.replace_table(spark.range(1), f"{tmp_path}/marked")
+    assert [storage.is_complete_table(spark, f"{tmp_path}/{name}") for name in ("plain", "marked")] == [False, True]

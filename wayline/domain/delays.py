@@ -11,7 +11,7 @@ from wayline.functions.numeric import bucketize, finite, is_finite
 from wayline.operators.categories import encode_categories
 from wayline.operators.forest import Features, Forest, ForestSettings
 from wayline.operators.ranking import top_rows
-from wayline.operators.sampling import in_stratified_sample
+from wayline.operators.sampling import SPLIT_SEED, TEST, TRAIN, TRAIN_SHARE, fair_draw, stratum_chance
 from wayline.operators.summaries import numeric_summary
 from wayline.operators.tuning import settings_grid
 
@@ -63,21 +63,23 @@ def completeness(flights: DataFrame) -> DataFrame:
     return with_route(flights).agg(*counts)
 
 
-def with_sample_draw(classed: DataFrame) -> DataFrame:
-    """Add ``is_drawn`` to flights that have their delay classes: true for all delayed ones and 13% of the others."""
-    return classed.withColumn("is_drawn", in_stratified_sample(classed, "delayed", SAMPLE_FRACTIONS, SAMPLE_SEED))
+def sample_chance() -> Column:
+    """The chance that a flight enters the balanced sample: 1 if it is ``delayed``, 0.13 if it is not."""
+    return stratum_chance("delayed", SAMPLE_FRACTIONS)
 
 
-def class_counts(drawn: DataFrame) -> DataFrame:
-    """The numbers of delayed and undelayed flights ``before`` and ``after`` the draw of ``with_sample_draw``."""
-    classes = drawn.where(F.col("delayed").isNotNull()).groupBy("delayed")
-    return classes.agg(F.count("*").alias("before"), F.count_if("is_drawn").alias("after"))
+def balanced_sample(flights: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A reproducible sample with the class ``delayed``, and each class's size ``before`` and ``after`` sampling."""
+    classed = with_delay_classes(flights.where(is_finite("depdelay"))).drop("label")
+    draw = fair_draw(classed, sample_chance(), SAMPLE_SEED, groups=["delayed", "carrier"])
+    sizes = draw.counts.groupBy("delayed").agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
+    return draw.rows.where("is_drawn").drop("is_drawn"), sizes
 
 
-def balanced_sample(flights: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The drawn flights with their class ``delayed``, the same ones in every run, and the ``class_counts``."""
-    drawn = with_sample_draw(with_delay_classes(flights).drop("label"))
-    return drawn.where("is_drawn").drop("is_drawn"), class_counts(drawn)
+def split_flights(flights: DataFrame) -> DataFrame:
+    """Add a reproducible ``side``, 'train' or 'test', in which every carrier has its 70% and 30%."""
+    draw = fair_draw(flights, F.lit(TRAIN_SHARE), SPLIT_SEED, groups=["carrier", F.isnull("_id").alias("lacks_id")])
+    return draw.rows.withColumn("side", F.when(F.col("is_drawn"), TRAIN).otherwise(TEST)).drop("is_drawn")
 
 
 def feature_vectors(usable: DataFrame, index: DataFrame) -> DataFrame:

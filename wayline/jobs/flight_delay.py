@@ -12,7 +12,7 @@ from wayline.jobs.ingest import ingest_files
 from wayline.operators.categories import category_index
 from wayline.operators.evaluation import confusion_metrics, roc_area
 from wayline.operators.forest import ForestSettings
-from wayline.operators.sampling import TEST, TRAIN, number_copies, with_side
+from wayline.operators.sampling import TEST, TRAIN, number_copies, with_draw, with_side
 from wayline.operators.tuning import cross_validate
 from wayline.sources.feeds import FLIGHT_FEED
 from wayline.storage import child, materialize, write_table, write_tables
@@ -46,7 +46,7 @@ def train_delay_classifier(
         "flight_counts": delays.completeness(records),
         "top_delayed_routes": delays.most_delayed_routes(flights),
         "summary": delays.measure_summary(flights),
-        "class_counts": delays.class_counts(split),
+        "class_counts": _class_counts(split),
         "grid_search": search.table(spark),
         "feature_importances": forest.importances(spark),
         "test_roc_area": roc_area(tested),
@@ -80,6 +80,10 @@ def build_feature_vectors(spark: SparkSession, flight_table: str, output_folder:
 
 def _sample_and_split(flights: DataFrame) -> DataFrame:
     """Add ``side``: 'train' or 'test' for the flights of the balanced sample, 'unsampled' for the others."""
-    drawn = with_side(delays.with_sample_draw(number_copies(flights)))
+    drawn = with_side(with_draw(number_copies(flights), delays.sample_chance(), delays.SAMPLE_SEED))
     split = drawn.withColumn("side", F.when(F.col("is_drawn"), F.col("side")).otherwise(UNSAMPLED))
     return materialize(split.drop("copy"), "split")
+
+
+def _class_counts(split: DataFrame) -> DataFrame:
+    return split.groupBy("delayed").agg(F.count("*").alias("before"), F.count_if("is_drawn").alias("after"))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from wayline.domain import delays
 from wayline.operators.categories import bin_overflow, category_index
-from wayline.operators.sampling import with_side
 from wayline.operators.summaries import approximate_percentiles
 from wayline.sources.tables import read_table
 
@@ -49,8 +48,8 @@ def stratified_delay_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flight_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All flights with a reproducible ``side``, 70% 'train' and 30% 'test'. Copies of a row share a side."""
-    return with_side(read_table(spark, data_dir, "flights"))
+    """All flights with a reproducible ``side``, 70% 'train' and 30% 'test'."""
+    return delays.split_flights(read_table(spark, data_dir, "flights"))
 
 
 def flight_category_index(spark: SparkSession, data_dir: str) -> DataFrame:

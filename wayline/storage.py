@@ -82,13 +82,18 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession, purpose), "rows")
 
 
+def replace_table(rows: DataFrame, path: str) -> None:
+    """Write a Parquet table with the mark that ``is_complete_table`` looks for, even if the cluster writes none."""
+    rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+
+
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Store ``rows`` as the Parquet table ``folder/name`` and return the stored table.
 
     An earlier table of that name is replaced; nothing else in ``folder`` is touched.
     """
     path = child(folder, name)
-    rows.write.mode("overwrite").parquet(path)
+    replace_table(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

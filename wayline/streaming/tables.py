@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wayline.execution import local_table
-from wayline.storage import child, exists, is_complete_table, list_names
+from wayline.storage import child, exists, is_complete_table, list_names, replace_table
 from wayline.streaming.runner import Batch
 
 # Reduces any rows to one per key. Merging results of merges must give the same as merging all rows at once.
@@ -46,7 +46,7 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
         """Add a batch."""
-        rows.to(StructType.fromDDL(self.schema)).write.mode("overwrite").parquet(self._partition(batch))
+        replace_table(rows.to(StructType.fromDDL(self.schema)), self._partition(batch))
 
     def read(self, spark: SparkSession, batch: Batch | None = None) -> DataFrame:
         """All rows so far, or those of one batch."""
@@ -115,7 +115,7 @@ class KeyedTable:
         path = self._path(writer, batches)
         is_new = not is_complete_table(rows.sparkSession, path)
         if is_new:
-            self._merged(rows).write.mode("overwrite").parquet(path)
+            replace_table(self._merged(rows), path)
         return is_new
 
     def _has_part_before(self, spark: SparkSession, batch: Batch) -> bool:
