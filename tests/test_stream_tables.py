@@ -40,6 +40,14 @@ def test_repeated_batches_count_once_and_readers_open_few_parts(spark, table):
     assert len(in_use) == 3 and len(superseded) == 8 and in_use.isdisjoint(superseded)
 
 
+def test_the_table_carries_on_without_its_superseded_parts(spark, table):
+    for number in (0, 1, 2, 3, 3, 4):
+        table.upsert(rows(spark, ("a", number, "x")), Batch("w", number))
+        for path in table.superseded(spark):
+            Path(path, "_SUCCESS").unlink(missing_ok=True)
+    assert_same_rows(table.read(spark), [("a", 4, "x", 5)])
+
+
 def test_a_half_written_batch_is_invisible_and_is_written_again(spark, table, tmp_path):
     table.upsert(rows(spark, ("a", 1, "half")), Batch("w", 0))
     next(tmp_path.rglob("_SUCCESS")).unlink()

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import sys
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from functools import partial
 from itertools import pairwise
@@ -73,6 +75,26 @@ def test_an_archive_of_several_files_is_streamed_where_it_lies(spark, odd_dir, t
     assert_agrees(streams.pickup_stream_restart(spark, str(tmp_path)), odd_dir, streams_sql.PICKUP_STREAM_RESTART)
 
 
+def test_a_stream_takes_in_later_deliveries_until_it_is_stopped(spark, odd_dir, run):
+    inbox = Inbox(run.source.folder)
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(pickups.append_pickups, spark, inbox, run.model, run.target, run.checkpoint, Until.STOPPED)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            first_delivery = pickups.pickup_log(run.target).read(spark).count()
+            inbox.deliver(read_table(spark, odd_dir, "pickup_messages"))
+            # The first wait may end on a look at the folder that began just before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        job.result()
+    assert pickups.pickup_log(run.target).read(spark).count() == 2 * first_delivery > 0
+
+
 def test_a_stream_survives_failing_tasks(spark, odd_dir, run):
     @F.udf("boolean")
     def fails_at_first(_offset):

@@ -40,5 +40,6 @@ def seasons(detections: DataFrame, areas: Centers) -> DataFrame:
         F.count_distinct("day").alias("active_days"),
         F.sum("frp").alias("total_frp"),
     )
+    # A year has at most one row per area.
     among_areas = Window.partitionBy("season").orderBy(F.desc("detections"), "cid")
     return totals.withColumn("pos", F.row_number().over(among_areas))

@@ -49,6 +49,7 @@ def drift(old: DataFrame, new: DataFrame, centers: Centers) -> DataFrame:
         *[F.count_if(F.col("age") == age).alias(f"{age}_n") for age in ages],
         *[F.avg(F.when(F.col("age") == age, F.col("sq_dist"))).alias(f"{age}_sq_dist") for age in ages],
     )
+    # The window sees one row per centre.
     shares = [F.expr(f"try_divide({age}_n, sum({age}_n) OVER ()) AS {age}_share") for age in ages]
     return clusters.select("cid", "old_n", "new_n", *shares, "old_sq_dist", "new_sq_dist")
 

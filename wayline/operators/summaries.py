@@ -76,6 +76,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -
     """
     candidate = F.when(may_be_frequent(rows, columns, min_share / 2), F.struct(*columns))
     counts = rows.groupBy(candidate.alias("value")).agg(F.count("*").alias("n"))
+    # The window sees one row per candidate and one for all other values.
     return (
         counts.withColumn("total", F.sum("n").over(Window.partitionBy()))
         .where(F.col("value").isNotNull() & (F.col("n") >= min_share * F.col("total")))

@@ -29,6 +29,7 @@ def delay_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the flights divide at 15 and at 40 minutes of delay, which shows how unbalanced the classes are."""
     flights = delays.with_delay_classes(read_table(spark, data_dir, "flights"))
     classes = flights.groupBy("delayed", "label").agg(F.count("*").alias("flights"))
+    # The window sees at most four rows.
     return classes.withColumn("share", F.col("flights") / F.sum("flights").over(Window.partitionBy()))
 
 

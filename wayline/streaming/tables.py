@@ -80,7 +80,7 @@ class KeyedTable:
         spark, end = rows.sparkSession, batch.number + 1
         if self.exclusive:
             require_sole_writer(spark, self.folder, batch.writer)
-        if batch.number > 0 and not self._has_part_before(spark, batch):
+        if batch.number > 0 and not self._holds(spark, batch.writer, batch.number - 1):
             raise ValueError(f"{self.folder} lacks batches that the stream's checkpoint has already handed over")
         if not self._add_part(rows, batch.writer, range(batch.number, end)):
             # A stateful stream saves its state only when the batch is evaluated.
@@ -118,9 +118,9 @@ class KeyedTable:
             replace_table(self._merged(rows), path)
         return is_new
 
-    def _has_part_before(self, spark: SparkSession, batch: Batch) -> bool:
-        parts = (range(batch.number - size, batch.number) for size in self.part_sizes if batch.number % size == 0)
-        return any(is_complete_table(spark, self._path(batch.writer, part)) for part in parts)
+    def _holds(self, spark: SparkSession, writer: str, number: int) -> bool:
+        parts = (range(number - number % size, number - number % size + size) for size in self.part_sizes)
+        return any(is_complete_table(spark, self._path(writer, part)) for part in parts)
 
     def _parts(self, spark: SparkSession, writer: str, first: int = 0) -> list[range]:
         """The fewest complete parts that hold the writer's batches from ``first`` on."""
