@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import threading
+import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import StorageLevel, inheritable_thread_target
+from pyspark import SparkFiles, StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -16,6 +20,25 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+_shipping = threading.Lock()
+_applications_with_library: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Hand this package to Spark, once per application, so that tasks can import it where it is not installed."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _shipping:
+        # A package that is no folder came in an archive, which Spark has already.
+        if context.applicationId in _applications_with_library or not package.is_dir():
+            return
+        folder = Path(SparkFiles.getRootDirectory(), uuid.uuid4().hex)
+        folder.mkdir()
+        with zipfile.ZipFile(folder / f"{package.name}-{folder.name}.zip", "w", strict_timestamps=False) as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        context.addPyFile(archive.filename)
+        _applications_with_library.add(context.applicationId)
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:

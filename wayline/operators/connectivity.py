@@ -39,37 +39,44 @@ def shortest_paths(graph: Graph, source: object, lengths: Mapping[str, Column])
 
 
 def connected_components(graph: Graph) -> DataFrame:
-    """Every ``id`` with the least id of its ``component`` and the ``component_size``; direction is ignored.
+    """Every ``id`` with the least id of its ``component`` and the ``component_size``; direction is ignored."""
+    labels = component_labels(graph.without_loose_edges().edges)
+    members = checkpoint(graph.vertices.select("id").join(labels, "id", "left").selectExpr("id", "nvl(label, id) label"))
+    groups = members.groupBy("label").agg(F.min("id").alias("component"), F.count("*").alias("component_size"))
+    return members.join(lookup_table(groups), "label").drop("label")
 
-    In each phase every vertex takes the name of the vertex with the lowest hash within a few steps, and
-    vertices with the same name merge. As the hashes are fresh in each phase, a chain shrinks by a constant
-    factor whatever its ids, so the number of phases grows only with the logarithm of its length.
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Every ``id`` that an edge links to another, with a ``label``: one of its component's ids, the same for all.
+
+    In each phase every vertex follows falling hashes for a few steps, and vertices that arrive at the same one
+    merge. As the hashes are fresh in each phase, a chain shrinks by a constant factor whatever its ids, so the
+    number of phases grows only with the logarithm of its length, and each has fewer edges than the last.
     """
-    members = graph.vertices.selectExpr("id", "id AS group")
-    links, phase = _undirected(graph.without_loose_edges().edges), 0
+    links, phases = _undirected(edges), []
+    labels = links.selectExpr("src AS old", "src AS new").limit(0)
     while not links.isEmpty():
-        merges = lookup_table(_lowest_nearby(links, phase))
-        members = _renamed(members, "group", merges)
-        links, phase = _undirected(_renamed(_renamed(links, "src", merges), "dst", merges)), phase + 1
-    members = checkpoint(members)
-    groups = members.groupBy("group").agg(F.min("id").alias("component"), F.count("*").alias("component_size"))
-    return members.join(lookup_table(groups), "group").drop("group")
+        merges = lookup_table(_lowest_nearby(links, seed=len(phases)))
+        links = _undirected(_renamed(_renamed(links, "src", merges), "dst", merges))
+        phases.append(merges)
+    for merges in reversed(phases):
+        labels = _renamed(merges, "new", labels)
+    return labels.selectExpr("old AS id", "new AS label")
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
-    both_ways = edges.where("src != dst").selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
-    return checkpoint(both_ways.distinct())
+    ordered = edges.where("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
+    return checkpoint(ordered.distinct())
 
 
 def _lowest_nearby(links: DataFrame, seed: int) -> DataFrame:
-    """Each linked vertex, ``old``, with the one that has the lowest hash within a plan's steps of it, ``new``."""
-    network = Network(links.selectExpr("src AS id").distinct(), links)
-    names = network.vertices().withColumn("name", F.struct(F.xxhash64(F.lit(seed), "id"), "id"))
-    for _ in range(STEPS_PER_PLAN):
-        names = network.step(names, {"name": F.min("name")})
-    return names.selectExpr("id AS old", "name.id AS new")
+    """Each linked vertex, ``old``, with the one it reaches by going thrice to the lowest hash nearby, ``new``."""
+    lower_end = f"least(struct(xxhash64({seed}, src) hash, src id), struct(xxhash64({seed}, dst) hash, dst id))"
+    ends = links.selectExpr("explode(array(src, dst)) AS old", f"{lower_end} AS lower")
+    step = ends.groupBy("old").agg(F.min_by("lower.id", "lower.hash").alias("new"))
+    return _renamed(_renamed(step, "new", step), "new", step)
 
 
 def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    joined = rows.join(merges, F.col(column) == F.col("old"), "left")
-    return joined.withColumn(column, F.coalesce("new", column)).drop("old", "new")
+    joined = rows.join(merges.toDF("_old", "_new"), F.col(column) == F.col("_old"), "left")
+    return joined.withColumn(column, F.coalesce("_new", column)).drop("_old", "_new")

@@ -60,6 +60,13 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
 
 
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Make the folder unless it exists, and return its full URI, which means the same on every machine."""
+    file_system, hadoop_path = _locate(spark, folder)
+    file_system.mkdirs(hadoop_path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder inside the shared folder. It is removed when the application ends."""
     folder = child(shared_folder(spark), f"wayline-{purpose}-{uuid.uuid4().hex}")
