@@ -31,7 +31,7 @@ def signed(value: int) -> int:
 
 
 def syncmers(text: str | None, k: int = 8, s: int = 2) -> list[tuple[int, int]]:
-    units, found = words(re.sub("([฀-๿぀-鿿])", r" \1 ", text or "")), []
+    units, found = words(re.sub("([\u0e00-\u0e7f\u3040-\u9fff])", r" \1 ", text or "")), []
     for position, kmer in enumerate(runs(units, k)):
         inner = [zlib.crc32(" ".join(run).encode()) for run in runs(kmer, s)]
         if min(inner) in (inner[0], inner[-1]):
