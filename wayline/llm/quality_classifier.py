@@ -9,7 +9,7 @@ The functions here take documents that ``with_text_statistics`` has measured, an
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -33,7 +33,7 @@ FEATURES = (
     "n_repeat_words / (n_words + 2)",
     "n_echo_words / (n_words + 2)",
 )
-_WEIGHT_DECAY, _SCORE_BINS = 1e-3, 1_000
+_WEIGHT_DECAY, _BINS_PER_DOUBLING = 1e-3, 32
 
 
 @dataclass(frozen=True)
@@ -49,13 +49,17 @@ class QualityModel:
 
     def score(self) -> Column:
         """The score of a measured document, from 0 for bad to 1 for good."""
+        return (1 + F.tanh((self.bias - self.cost()) / 2)) / 2
+
+    def cost(self) -> Column:
+        """By how much the log-odds of a measured document fall short of ``bias``."""
         terms = [
             f"{below}D * greatest({low}D - {feature}, 0) + {above}D * greatest({feature} - {high}D, 0)"
             for feature, low, high, below, above in zip(
                 FEATURES, self.low, self.high, self.costs_below, self.costs_above
             )
         ]
-        return (1 + F.tanh((self.bias - F.expr(" + ".join(terms))) / 2)) / 2
+        return F.expr(" + ".join(terms))
 
 
 def fit_quality_model(
@@ -122,8 +126,8 @@ def _estimate_prior(kinds: DataFrame, ranking: QualityModel) -> float:
     There the corpus's share is the prior times the trusted documents' share. The score is chosen at which that
     ratio, plus a margin for its sampling error, is least.
     """
-    bins = kinds.groupBy(F.floor(replace(ranking, bias=0.0).score() * _SCORE_BINS).alias("bin"))
-    counts = sorted(bins.agg(F.count_if("trusted"), F.count("*")).collect(), reverse=True)
+    bins = kinds.groupBy(F.floor(F.log2(1 + ranking.cost()) * _BINS_PER_DOUBLING).alias("bin"))
+    counts = sorted(bins.agg(F.count_if("trusted"), F.count("*")).collect())
     trusted, everything = np.array(counts)[:, 1:].cumsum(axis=0).T
     margin = np.sqrt(np.log(40) / 2) * (trusted[-1] ** -0.5 + everything[-1] ** -0.5)
     of_trusted, of_all = (trusted / trusted[-1])[trusted > 0], (everything / everything[-1])[trusted > 0]
