@@ -6,9 +6,10 @@ A block is an Arrow array of whole texts. Its bytes lie in one buffer, so NumPy
 from __future__ import annotations
 
 import string
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +53,7 @@ def with_block_fields(rows: DataFrame, values: Column, compute: Callable[[pa.Arr
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(schema))
 
-    def compute_blocks(batches):
+    def compute_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for part in block_slices(batch):
                 found = compute(batch[part])
@@ -60,7 +61,7 @@ def with_block_fields(rows: DataFrame, values: Column, compute: Callable[[pa.Arr
                 yield pa.StructArray.from_arrays(columns, fields=arrow_fields)
 
     ship_library(rows.sparkSession)
-    computed, result = F.arrow_udf(compute_blocks, schema, F.ArrowUDFType.SCALAR_ITER), unused_name(rows, "computed")
+    computed, result = F.arrow_udf(compute_blocks, schema), unused_name(rows, "computed")
     # Coming out of a generator, the result is not computed again for each later filter on it.
     extended = rows.withColumn(result, F.explode(F.array(computed(values))))
     return extended.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)
