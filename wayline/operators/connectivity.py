@@ -6,42 +6,66 @@ Edges whose ends are not vertices are ignored.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayline.operators.graph import Graph
 from wayline.operators.joins import lookup_table
-from wayline.operators.supersteps import Network, own_value
+from wayline.operators.supersteps import sending_along
 from wayline.storage import checkpoint
 
-STEPS_PER_PLAN = 8
+PATHS_PER_LANE = 1_000_000
 
 
 def shortest_paths(graph: Graph, source: object, lengths: Mapping[str, Column]) -> DataFrame:
     """Every ``id`` with its distance from ``source``, once for each named edge length; null if out of reach.
 
-    Lengths must not be negative. An edge whose length is null cannot be used under that measure.
+    Lengths must not be negative. An edge whose length is null cannot be used under that measure. In each step only
+    the vertices that have just come nearer tell their neighbours.
     """
     edge_lengths = [length.alias(f"edge_{name}") for name, length in lengths.items()]
-    network = Network(graph.vertices, graph.without_loose_edges().edges.select("src", "dst", *edge_lengths))
-    distances = network.vertices().withColumns({name: F.when(F.col("id") == source, 0) for name in lengths})
-    shortest = {name: F.expr(f"min(IF(is_own, {name}, {name} + edge_{name}))") for name in lengths}
-    is_settled = reduce(and_, [shortest[name].eqNullSafe(own_value(name)) for name in lengths])
-    while True:
-        for _ in range(STEPS_PER_PLAN):
-            distances = network.step(distances, {**shortest, "is_settled": is_settled})
-        distances = checkpoint(distances)
-        if distances.where("NOT is_settled").isEmpty():
-            return distances.select("id", *lengths)
+    is_source = F.col("id").eqNullSafe(source)
+    starts = [F.when(is_source, 0).alias(name) for name in lengths]
+    distances = graph.vertices.select("id", *starts, is_source.alias("is_nearer"))
+    is_nearer = " OR ".join(f"min({name}) IS DISTINCT FROM min({name}) FILTER (WHERE is_own)" for name in lengths)
+    best = [*[F.min(name).alias(name) for name in lengths], F.expr(is_nearer).alias("is_nearer")]
+    with sending_along(graph.without_loose_edges().edges.select("src", "dst", *edge_lengths)) as send:
+        while True:
+            extended = [f"{name} + edge_{name} AS {name}" for name in lengths]
+            offers = send(distances.where("is_nearer")).selectExpr("id", *extended, "false AS is_own")
+            distances = checkpoint(offers.union(distances.selectExpr("id", *lengths, "true")).groupBy("id").agg(*best))
+            if distances.where("is_nearer").isEmpty():
+                return distances.drop("is_nearer")
+
+
+def two_step_paths(graph: Graph, length: Column) -> DataFrame:
+    """The different ``src`` and ``dst`` that no edge links but two edges do; repeated edges count as their shortest.
+
+    ``middles`` counts the vertices between them. ``middle`` and ``length`` are those of the shortest path whose two
+    lengths are not null, on a tie the one through the least id. The paths through a hub are formed in many lanes.
+    """
+    between_others = graph.without_loose_edges().edges.where("src != dst")
+    links = checkpoint(between_others.groupBy("src", "dst").agg(F.min(length).alias("length")))
+    lanes = f"least(ceil(double(in_degree) * out_degree / {PATHS_PER_LANE}), in_degree) AS lanes"
+    middles = lookup_table(Graph(graph.vertices, links).degrees().selectExpr("id AS middle", lanes).where("lanes > 0"))
+    firsts = links.toDF("src", "middle", "first").join(middles, "middle").selectExpr("*", "pmod(hash(src), lanes) lane")
+    seconds = links.toDF("middle", "dst", "second").join(middles, "middle")
+    copies = seconds.selectExpr("middle", "dst", "second", "explode(sequence(0, lanes - 1)) AS lane")
+    # Spark would merge these small inputs into few tasks, although the join multiplies them.
+    dealt = firsts.repartition(graph.edges.sparkSession.sparkContext.defaultParallelism, "middle", "lane")
+    paths = dealt.join(copies, ["middle", "lane"]).where("src != dst").withColumn("length", F.expr("first + second"))
+    shortest = F.expr("min(struct(length, middle)) FILTER (WHERE length IS NOT NULL) AS shortest")
+    pairs = paths.groupBy("src", "dst").agg(F.count("*").alias("middles"), shortest)
+    indirect = pairs.join(links, ["src", "dst"], "left_anti")
+    return indirect.select("src", "dst", "middles", "shortest.middle", "shortest.length")
 
 
 def connected_components(graph: Graph) -> DataFrame:
     """Every ``id`` with the least id of its ``component`` and the ``component_size``; direction is ignored."""
     labels = component_labels(graph.without_loose_edges().edges)
-    members = checkpoint(graph.vertices.select("id").join(labels, "id", "left").selectExpr("id", "nvl(label, id) label"))
+    labelled = graph.vertices.select("id").join(labels, "id", "left")
+    members = checkpoint(labelled.selectExpr("id", "nvl(label, id) AS label"))
     groups = members.groupBy("label").agg(F.min("id").alias("component"), F.count("*").alias("component_size"))
     return members.join(lookup_table(groups), "label").drop("label")
 

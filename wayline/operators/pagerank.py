@@ -8,6 +8,7 @@ are not rescaled, and edges whose ends are not vertices are ignored.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
@@ -15,51 +16,64 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayline.operators.graph import Graph
-from wayline.operators.supersteps import Network
+from wayline.operators.joins import lookup_table
+from wayline.operators.supersteps import Send, sending_along
 from wayline.storage import checkpoint
 
-STEPS_PER_PLAN = 10
+STEPS_PER_JUMP = 8
 
 
 def pagerank_steps(graph: Graph, weight: Column, steps: int = 1, reset: float = 0.15) -> DataFrame:
-    """The vertices with their ``pagerank`` after a fixed number of steps."""
-    network, ranks = _start(graph, weight, "pagerank")
-    for step in range(1, steps + 1):
-        ranks = network.step(ranks, {"pagerank": _next_rank("pagerank", reset)})
-        if step % STEPS_PER_PLAN == 0:
-            ranks = checkpoint(ranks)
-    return graph.vertices.join(ranks.select("id", "pagerank"), "id")
+    """The vertices with their ``pagerank`` after a fixed number of steps, at least one."""
+    if steps < 1:
+        raise ValueError(f"PageRank takes at least one step, not {steps}")
+    shares = _shares(graph, weight)
+    ranks = shares.groupBy(F.col("dst").alias("id")).agg(_next_rank("1", reset))
+    if steps > 1:
+        with sending_along(shares) as send:
+            for _ in range(steps - 1):
+                ranks = _step(send, ranks, reset)
+    return graph.vertices.join(ranks, "id")
 
 
 def pagerank(graph: Graph, weight: Column, reset: float = 0.15, relative_error: float = 1e-4) -> DataFrame:
     """Every ``id`` with its ``pagerank``, within ``relative_error`` of the limit of ``pagerank_steps``.
 
     If a step changes no rank by more than ``relative_error * reset``, every rank is that close to its limit.
-    Plain steps can take dozens of passes over the edges to get there, so each plan of steps keeps its history
-    and ends with a jump towards the limit.
+    Plain steps can take dozens of passes over the edges to get there, so after every few the stored ranks are set
+    side by side for a jump towards the limit.
     """
-    history = [f"rank{step}" for step in range(STEPS_PER_PLAN + 1)]
-    network, ranks = _start(graph, weight, history[0])
-    while True:
-        for earlier, later in pairwise(history):
-            ranks = network.step(ranks, {later: _next_rank(earlier, reset)})
-        ranks = checkpoint(ranks)
-        estimate, largest_change = _best_estimate(ranks, history)
-        if largest_change <= relative_error * reset:
-            return ranks.selectExpr("id", f"{estimate} AS pagerank")
-        ranks = ranks.selectExpr("id", "out_weight", f"{estimate} AS {history[0]}")
+    names = [f"rank{step}" for step in range(STEPS_PER_JUMP + 1)]
+    ranks = graph.vertices.selectExpr("id", "1D AS pagerank")
+    with sending_along(_shares(graph, weight)) as send:
+        while True:
+            history = [ranks]
+            for _ in range(STEPS_PER_JUMP):
+                history.append(_step(send, history[-1], reset))
+            named = [own.withColumn("step", F.lit(name)) for own, name in zip(history, names)]
+            side_by_side = checkpoint(reduce(DataFrame.union, named).groupBy("id").pivot("step", names).max("pagerank"))
+            estimate, largest_change = _best_estimate(side_by_side, names)
+            ranks = side_by_side.selectExpr("id", f"{estimate} AS pagerank")
+            if largest_change <= relative_error * reset:
+                return ranks
 
 
-def _start(graph: Graph, weight: Column, rank: str) -> tuple[Network, DataFrame]:
-    network = Network(graph.vertices, graph.without_loose_edges().edges.select("src", "dst", weight.alias("weight")))
-    vertices = network.links.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("out_weight"))
-    return network, vertices.withColumn(rank, F.lit(1.0))
+def _shares(graph: Graph, weight: Column) -> DataFrame:
+    """The ``share`` of its source's rank that each edge carries. An empty loop keeps each vertex in the steps."""
+    edges = checkpoint(graph.without_loose_edges().edges.select("src", "dst", weight.alias("weight")))
+    totals = lookup_table(edges.groupBy("src").agg(F.sum("weight").alias("total")))
+    shares = edges.join(totals, "src").selectExpr("src", "dst", "weight / total AS share")
+    return shares.union(graph.vertices.selectExpr("id", "id", "0D"))
+
+
+def _step(send: Send, ranks: DataFrame, reset: float) -> DataFrame:
+    return checkpoint(send(ranks).groupBy("id").agg(_next_rank("pagerank", reset)))
 
 
 def _next_rank(rank: str, reset: float) -> Column:
     if not 0 < reset <= 1:
         raise ValueError(f"the reset probability must be above 0 and at most 1, not {reset}")
-    return F.expr(f"{reset}D + (1 - {reset}D) * sum(IF(is_own, 0, {rank} * weight / out_weight))")
+    return F.expr(f"{reset}D + (1 - {reset}D) * sum({rank} * share) AS pagerank")
 
 
 def _best_estimate(ranks: DataFrame, history: Sequence[str]) -> tuple[str, float]:

@@ -1,63 +1,56 @@
-"""Sending every vertex's state along its edges, again and again.
+"""Sending the state of vertices along their edges, again and again.
 
-A step is a join and an aggregation. Algorithms chain several steps into one Spark plan and then checkpoint the
-state, which bounds both the size of the plan and the work that a lost executor costs.
+Algorithms checkpoint their state after each step, which bounds both the size of the plan and the work that a lost
+executor costs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayline.execution import cached
 from wayline.operators.joins import fits_broadcast, lookup_table
 from wayline.storage import checkpoint
 
 EDGES_PER_LANE = 500_000
 
+# Takes rows with an ``id``, and gives one for each edge that leaves it, with the edge's columns and its end as ``id``.
+Send = Callable[[DataFrame], DataFrame]
 
-class Network:
-    """Edges between the given vertices, stored for repeated steps as ``links``.
 
-    Every vertex gets one more link, to itself and marked ``is_own``, that carries its state into the next step
-    without a second join. Links that prove small enough are broadcast, and a step then needs no shuffle. Otherwise
-    the links of a hub are dealt into lanes, which different tasks join.
+@contextmanager
+def sending_along(edges: DataFrame) -> Iterator[Send]:
+    """Store the edges so that, for the length of the block, a step moves only what is sent and never the edges.
+
+    Edges that prove small enough are broadcast. Otherwise they are partitioned once, with those of a hub dealt into
+    lanes that different tasks hold.
     """
+    links = checkpoint(edges)
+    if fits_broadcast(links):
+        yield lambda state: _arrived(_sent(state).join(F.broadcast(links), "src"))
+        return
+    lanes = links.groupBy("src").agg(F.ceil(F.count("*") / EDGES_PER_LANE).alias("lanes"))
+    hubs = lookup_table(lanes.where("lanes > 1"))
+
+    def in_lanes(rows: DataFrame, lane_sql: str) -> DataFrame:
+        return rows.join(hubs, "src", "left").fillna(1, "lanes").withColumn("lane", F.expr(lane_sql)).drop("lanes")
+
+    with cached(in_lanes(links, "pmod(xxhash64(dst), lanes)").repartition("src", "lane")) as laned:
+
+        def send(state: DataFrame) -> DataFrame:
+            copies = in_lanes(_sent(state), "explode(sequence(0, lanes - 1))")
+            return _arrived(laned.join(copies.hint("shuffle_hash"), ["src", "lane"]))
+
+        yield send
+
+
+def _sent(state: DataFrame) -> DataFrame:
+    return state.withColumnRenamed("id", "src")
+
 
-    def __init__(self, vertices: DataFrame, edges: DataFrame) -> None:
-        own = vertices.selectExpr("id AS src", "id AS dst", "true AS is_own")
-        self.links = checkpoint(own.unionByName(edges.withColumn("is_own", F.lit(False)), allowMissingColumns=True))
-        self._hubs = None
-        if not fits_broadcast(self.links):
-            lanes = self.links.groupBy("src").agg(F.ceil(F.count("*") / EDGES_PER_LANE).alias("lanes"))
-            self._hubs = lookup_table(lanes.where("lanes > 1"))
-
-    def vertices(self) -> DataFrame:
-        """The column ``id``, to which an algorithm adds its state."""
-        return self.links.where("is_own").selectExpr("src AS id")
-
-    def step(self, state: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
-        """The next state: per vertex, aggregates over its arriving links and the state of their sources.
-
-        Columns of the state that have no aggregate keep their values.
-        """
-        columns = {name: own_value(name) for name in state.columns if name != "id"} | dict(aggregates)
-        arriving = self._along_links(state.withColumnRenamed("id", "src")).withColumnRenamed("dst", "id")
-        return arriving.groupBy("id").agg(*[column.alias(name) for name, column in columns.items()])
-
-    def _along_links(self, sent: DataFrame) -> DataFrame:
-        if self._hubs is None:
-            # There is a link for each vertex, so the state is within the bound on the links.
-            return sent.coalesce(1).join(F.broadcast(self.links), "src")
-        links = self._in_lanes(self.links, "pmod(xxhash64(dst), lanes)")
-        return links.join(self._in_lanes(sent, "explode(sequence(0, lanes - 1))"), ["src", "lane"])
-
-    def _in_lanes(self, rows: DataFrame, lane_sql: str) -> DataFrame:
-        with_lanes = rows.join(self._hubs, "src", "left").fillna(1, "lanes")
-        return with_lanes.withColumn("lane", F.expr(lane_sql)).drop("lanes")
-
-
-def own_value(name: str) -> Column:
-    """The aggregate that gives the vertex's own value of a state column before the step."""
-    return F.expr(f"max(IF(is_own, `{name}`, NULL))")
+def _arrived(along_edges: DataFrame) -> DataFrame:
+    return along_edges.drop("src", "lane").withColumnRenamed("dst", "id")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wayline.domain import network
 from wayline.jobs.flight_graph import describe_graph, report_flight_graph
-from wayline.operators.connectivity import connected_components, shortest_paths
+from wayline.operators.connectivity import connected_components, shortest_paths, two_step_paths
 from wayline.operators.graph import Graph
 from wayline.operators.pagerank import pagerank, pagerank_steps
 from wayline.operators.ranking import with_position
@@ -102,6 +102,12 @@ def airport_hops_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     return shortest_paths(graph, network.busiest_origin(graph), {"legs": F.lit(1), "miles": F.col("min_dist")})
 
 
+def airport_one_stop_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of airports that have no direct flight but connect with one stop, and the shortest such connection."""
+    connections = two_step_paths(_route_graph(spark, data_dir), F.col("min_dist"))
+    return connections.toDF("src", "dst", "stops", "best_stop", "miles")
+
+
 def airport_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separate networks: each airport with the least id and the size of the one it belongs to."""
     return connected_components(_route_graph(spark, data_dir))

@@ -152,3 +152,16 @@ AIRPORT_COMPONENTS = f"""
     reached (id, other) AS (SELECT id, id FROM airports UNION SELECT id, dst FROM reached JOIN links ON other = src)
     SELECT id, min(other) AS component, count(*) AS component_size FROM reached GROUP BY id
 """
+
+AIRPORT_ONE_STOP_CONNECTIONS = """
+    WITH routes AS (
+        SELECT origin, dest, min(dist) FILTER (isfinite(dist) AND dist >= 0) AS miles FROM flights
+        WHERE origin != dest AND origin IN (SELECT id FROM airports) AND dest IN (SELECT id FROM airports)
+        GROUP BY ALL),
+    connections AS (
+        SELECT one.origin AS src, two.dest AS dst, one.dest AS stop, one.miles + two.miles AS miles
+        FROM routes one JOIN routes two ON one.dest = two.origin AND one.origin != two.dest)
+    SELECT src, dst, count(*) AS stops, first(stop ORDER BY miles, stop) FILTER (miles IS NOT NULL) AS best_stop,
+        min(miles) AS miles
+    FROM connections ANTI JOIN routes ON src = origin AND dst = dest GROUP BY src, dst
+"""
