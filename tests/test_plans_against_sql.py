@@ -40,7 +40,7 @@ def test_filters_and_column_choices_reach_the_scan(spark, odd_dir, name, pushed_
     assert f"ReadSchema: struct<{columns_read}" in plan
 
 
-@pytest.mark.parametrize("name", ["pickup_nearest_center", "flight_train_test_split", "pickup_message_parse"])
+@pytest.mark.parametrize("name", ["pickup_nearest_center", "fire_region_filter", "pickup_message_parse"])
 def test_row_by_row_plans_neither_shuffle_nor_leave_the_jvm(spark, odd_dir, name):
     plan = plan_text(PLANS[name](spark, odd_dir))
     assert not any(step in plan for step in ("Exchange", "Join", "Python"))

@@ -11,7 +11,7 @@ from tests.brute_force import grouped, is_finite, is_likely
 from tests.odd_tables import TABLES
 from tests.support import assert_same_rows, records, write_data_folder
 from wayline.execution import local_table
-from wayline.operators.sampling import fair_draw, number_copies, stratum_chance, with_draw, with_fold, with_side
+from wayline.operators.sampling import number_copies, stratum_chance, with_draw, with_fold, with_side
 from wayline.plans.flights import flight_train_test_split, stratified_delay_sample
 
 FLIGHTS = TABLES["flights"]
@@ -51,10 +51,11 @@ def test_a_third_of_the_flights_may_be_copies_of_one(spark, tmp_path):
     assert is_likely(sample.where("_id = 'copied'").count(), len(FLIGHTS) // 2, 0.13)
 
 
-def test_copies_that_tip_only_a_small_group_are_noticed(spark):
-    rows = spark.range(20_000).selectExpr("greatest(id, 199) AS value", "IF(id < 200, NULL, 'large') AS group")
-    counts = fair_draw(rows, F.lit(0.5), seed=1, groups=["group"]).counts.collect()
-    assert len(counts) == 2 and all(is_likely(group.after, group.before, 0.5) for group in counts)
+@pytest.mark.parametrize("plan", [flight_train_test_split, stratified_delay_sample])
+def test_copies_of_one_flight_change_no_other_flights_draw(spark, odd_dir, tmp_path, plan):
+    copies = [FLIGHTS[0] | {"_id": "copied", "depdelay": 0.0}] * 600
+    with_copies = plan(spark, write_data_folder(tmp_path, {"flights": FLIGHTS + copies}))
+    assert_same_rows(with_copies.where("_id IS DISTINCT FROM 'copied'"), plan(spark, odd_dir))
 
 
 def test_strata_without_a_fraction_are_never_drawn(spark):

@@ -11,7 +11,7 @@ from wayline.functions.numeric import bucketize, finite, is_finite
 from wayline.operators.categories import encode_categories
 from wayline.operators.forest import Features, Forest, ForestSettings
 from wayline.operators.ranking import top_rows
-from wayline.operators.sampling import SPLIT_SEED, TEST, TRAIN, TRAIN_SHARE, fair_draw, stratum_chance
+from wayline.operators.sampling import number_copies, stratum_chance, with_draw, with_side
 from wayline.operators.summaries import numeric_summary
 from wayline.operators.tuning import settings_grid
 
@@ -71,15 +71,18 @@ def sample_chance() -> Column:
 def balanced_sample(flights: DataFrame) -> tuple[DataFrame, DataFrame]:
     """A reproducible sample with the class ``delayed``, and each class's size ``before`` and ``after`` sampling."""
     classed = with_delay_classes(flights.where(is_finite("depdelay"))).drop("label")
-    draw = fair_draw(classed, sample_chance(), SAMPLE_SEED, groups=["delayed", "carrier"])
-    sizes = draw.counts.groupBy("delayed").agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
-    return draw.rows.where("is_drawn").drop("is_drawn"), sizes
+    drawn = with_draw(number_copies(classed), sample_chance(), SAMPLE_SEED)
+    return drawn.where("is_drawn").select(*classed.columns), class_counts(drawn)
+
+
+def class_counts(drawn: DataFrame) -> DataFrame:
+    """The size of each class ``delayed``, ``before`` and ``after`` a draw."""
+    return drawn.groupBy("delayed").agg(F.count("*").alias("before"), F.count_if("is_drawn").alias("after"))
 
 
 def split_flights(flights: DataFrame) -> DataFrame:
-    """Add a reproducible ``side``, 'train' or 'test', in which every carrier has its 70% and 30%."""
-    draw = fair_draw(flights, F.lit(TRAIN_SHARE), SPLIT_SEED, groups=["carrier", F.isnull("_id").alias("lacks_id")])
-    return draw.rows.withColumn("side", F.when(F.col("is_drawn"), TRAIN).otherwise(TEST)).drop("is_drawn")
+    """Add ``side``, 'train' with the chance 0.7 or else 'test'. No other flight, old or new, has a say in it."""
+    return with_side(number_copies(flights)).drop("copy")
 
 
 def feature_vectors(usable: DataFrame, index: DataFrame) -> DataFrame:
