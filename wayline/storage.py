@@ -7,14 +7,24 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wayline.execution import run_together
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_COMPLETE = "_SUCCESS"
+
+
+class Version(NamedTuple):
+    """One save of a model, counted from 1."""
+
+    number: int
+    path: str
 
 
 def child(folder: str, *names: str) -> str:
@@ -36,7 +46,7 @@ def absolute_path(spark: SparkSession, path: str) -> str:
 
 def is_complete_table(spark: SparkSession, path: str) -> bool:
     """Whether a write to ``path`` has run to its end."""
-    return exists(spark, child(path, "_SUCCESS"))
+    return exists(spark, child(path, _COMPLETE))
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -47,6 +57,55 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
+def newest_version(spark: SparkSession, folder: str) -> Version | None:
+    """The last version that was completed in ``folder``, if any."""
+    names = (name for name in reversed(list_names(spark, folder)) if name.isdigit())
+    versions = (Version(int(name), child(folder, name)) for name in names)
+    return next((version for version in versions if is_complete_table(spark, version.path)), None)
+
+
+@contextmanager
+def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A new folder in ``folder`` that becomes the newest version when the block ends, so readers never see a part.
+
+    Earlier versions stay where they are.
+    """
+    number = max(map(int, filter(str.isdigit, list_names(spark, folder))), default=0) + 1
+    path = child(folder, f"{number:09}")
+    yield path
+    file_system, mark = _locate(spark, child(path, _COMPLETE))
+    file_system.create(mark).close()
+
+
+def publish_file(spark: SparkSession, staged: str, path: str, modified_millis: int) -> None:
+    """Make a finished file appear at ``path`` all at once, with the given modification time."""
+    (file_system, source), (_, target) = _locate(spark, staged), _locate(spark, path)
+    file_system.setTimes(source, modified_millis, -1)
+    if not file_system.rename(source, target):
+        raise OSError(f"{staged} could not be moved to {path}")
+
+
+class OwnFolders:
+    """Folders that this object has made. They are the only ones that it will remove."""
+
+    def __init__(self) -> None:
+        self._made: set[str] = set()
+
+    def make(self, spark: SparkSession, folder: str) -> str:
+        """Make the folder, which is not ours if it is there already."""
+        file_system, hadoop_path = _locate(spark, folder)
+        if not file_system.exists(hadoop_path) and file_system.mkdirs(hadoop_path):
+            self._made.add(folder)
+        return folder
+
+    def release(self, spark: SparkSession, folder: str) -> None:
+        """Remove the folder if it is ours."""
+        if folder in self._made:
+            self._made.remove(folder)
+            file_system, hadoop_path = _locate(spark, folder)
+            file_system.delete(hadoop_path, True)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 
