@@ -16,13 +16,14 @@ from tests.odd_tables import TABLES
 from tests.support import assert_same_rows, records
 from wayline.execution import local_table
 from wayline.functions.numeric import is_finite
-from wayline.operators import point_math, seeding
+from wayline.operators import point_math
 from wayline.operators.centers import MAX_CENTERS, MAX_COMPILED_CENTERS, Centers
 from wayline.operators.cluster_quality import silhouettes
 from wayline.operators.grouped_kmeans import fit_kmeans_per_group
-from wayline.operators.kmeans import fit_kmeans
+from wayline.operators.kmeans import fit_kmeans, fit_kmeans_sizes
 from wayline.plans import fires, pickups
 from wayline.sources.tables import read_table
+from wayline.storage import new_version
 
 PICKUPS, DEPLOYED = points_of(TABLES["pickups"]), centers_of(TABLES["pickup_centers"])
 PLACE = "lat double, lon double"
@@ -32,13 +33,6 @@ def model_of(centers: dict) -> Centers:
     return Centers((cid, *place) for cid, place in centers.items())
 
 
-@pytest.fixture
-def small_samples(monkeypatch):
-    """Make the starting centres come from a sample that misses most places, as they do in a large table."""
-    monkeypatch.setattr(seeding, "SAMPLE_BASE", 60)
-    monkeypatch.setattr(seeding, "SAMPLE_PER_CENTER", 1)
-
-
 @pytest.mark.parametrize("k", [1, MAX_COMPILED_CENTERS, MAX_COMPILED_CENTERS + 1, 300])
 def test_the_nearest_centre_is_the_lowest_of_equally_near_ones(spark, k):
     random = Random(k)
@@ -54,7 +48,7 @@ def test_ruling_out_centres_by_tile_changes_no_answer(decimals):
     random = np.random.default_rng(decimals)
     (lat, lon), centers = (random.standard_cauchy((2, count)).round(decimals) for count in (9000, 500))
     distances = np.square(lat[:, None] - centers[0]) + np.square(lon[:, None] - centers[1])
-    assert np.array_equal(point_math.nearest(lat, lon, centers), distances.argmin(axis=1))
+    assert np.array_equal(point_math.nearest(np.array([lat, lon]), centers), distances.argmin(axis=1))
 
 
 @pytest.mark.parametrize(
@@ -81,6 +75,17 @@ def test_saving_replaces_the_model_and_nothing_else(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "kept"
 
 
+def test_a_load_during_a_save_or_after_a_broken_one_finds_the_earlier_model(spark, tmp_path):
+    Centers([(1, 0.0, 0.0)]).save(spark, str(tmp_path))
+    with pytest.raises(OSError), new_version(spark, f"{tmp_path}/centers") as path:
+        Centers([(2, 0.0, 0.0)]).table(spark).write.parquet(f"{path}/centers")
+        assert Centers.load(spark, str(tmp_path)).rows == [(1, 0.0, 0.0)]
+        raise OSError("a made-up crash")
+    assert Centers.load(spark, str(tmp_path)).rows == [(1, 0.0, 0.0)]
+    Centers([(3, 0.0, 0.0)]).save(spark, str(tmp_path))
+    assert Centers.load(spark, str(tmp_path)).rows == [(3, 0.0, 0.0)]
+
+
 def test_a_model_saved_by_mllib_places_points_as_mllib_does(spark, odd_dir, tmp_path):
     located = read_table(spark, odd_dir, "pickups").where(is_finite("lat", "lon"))
     vectors = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(located)
@@ -108,7 +113,7 @@ def test_each_size_of_the_sweep_has_settled_and_costs_less_than_the_last(spark,
     assert sorted(costs, key=costs.get) == [40, 20, 10, 5]
 
 
-def test_a_fit_counts_all_points_and_does_not_depend_on_the_partitions(spark, small_samples, many_partitions):
+def test_a_fit_counts_all_points_and_does_not_depend_on_the_partitions(spark, many_partitions):
     fit = fit_kmeans(local_table(spark, PICKUPS, PLACE).coalesce(1), 8, 20, seed=1).table(spark)
     other = fit_kmeans(local_table(spark, PICKUPS[::-1], PLACE).repartition(5), 8, 20, seed=1).table(spark)
     assert_same_rows(fit, other)
@@ -116,6 +121,23 @@ def test_a_fit_counts_all_points_and_does_not_depend_on_the_partitions(spark, sm
     assert has_settled(PICKUPS, centers_of(records(fit)))
 
 
+def test_a_fit_starts_on_points_and_makes_no_more_iterations_than_allowed(spark):
+    points = local_table(spark, PICKUPS, PLACE)
+    start, fit = (fit_kmeans(points, 20, iterations, seed=1) for iterations in (0, 2))
+    centers = centers_of(records(start.table(spark)))
+    assert set(centers.values()) <= set(PICKUPS) and (start.iterations, fit.iterations) == (0, 2)
+    twice_moved = brute_force.moved(PICKUPS, brute_force.moved(PICKUPS, centers))
+    assert_same_rows(fit.table(spark), cluster_rows(PICKUPS, twice_moved))
+
+
+def test_a_size_gets_the_same_centres_alone_in_a_sweep_and_as_a_group(spark):
+    points = local_table(spark, PICKUPS, PLACE)
+    alone = fit_kmeans(points, 20, 3, seed=1).table(spark)
+    assert_same_rows(fit_kmeans_sizes(points, [5, 20, 40], 3, seed=1)[20].table(spark), alone)
+    as_group = fit_kmeans_per_group(points.selectExpr("*", "'all' AS base"), "base", 20, 3, seed=1, block_size=100)
+    assert_same_rows(as_group.drop("base"), alone)
+
+
 @pytest.mark.parametrize("places", [[], [(1.0, 2.0)], [(1.0, 2.0), (3.0, 4.0)]])
 def test_few_distinct_points_get_a_centre_each(spark, places):
     fit = fit_kmeans(local_table(spark, places * 30 + [(None, None)], PLACE), 20, 20, seed=1)
@@ -136,7 +158,7 @@ def test_every_base_gets_a_model_of_its_own(spark, odd_dir):
     assert_models_fit_their_bases(pickups.pickup_kmeans_per_base(spark, odd_dir), k=20)
 
 
-def test_a_base_may_span_many_blocks(spark, odd_dir, small_samples):
+def test_a_base_may_span_many_blocks(spark, odd_dir):
     models = fit_kmeans_per_group(read_table(spark, odd_dir, "pickups"), "base", 4, 20, seed=1, block_size=50)
     assert_models_fit_their_bases(models, k=4)
 

@@ -12,11 +12,12 @@ from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.execution import local_table, with_fields_of
+from wayline.execution import local_table, ship_library, with_fields_of
 from wayline.functions.geo import place_sql, squared_distance_sql
 from wayline.functions.numeric import is_finite
 from wayline.operators import point_math
-from wayline.storage import child, exists, is_complete_table, write_table
+from wayline.operators.mllib_models import is_mllib_model, load_kmeans
+from wayline.storage import child, new_version, newest_version
 
 # A model travels with every task that uses it, so its size is checked.
 MAX_CENTERS = 100_000
@@ -58,26 +59,26 @@ class Centers:
 
     @classmethod
     def from_mllib(cls, model: KMeansModel) -> Centers:
-        """The centres of an MLlib model that was fitted to ``(lat, lon)`` vectors."""
-        return cls((cid, lat, lon) for cid, (lat, lon) in enumerate(model.clusterCenters()))
+        """The centres of an MLlib model that was fitted to ``(lat, lon)`` vectors, numbered as it numbers them."""
+        centers = model.clusterCenters()
+        if any(len(center) != 2 for center in centers):
+            raise ValueError("the model's centres must have exactly two coordinates")
+        return cls((cid, *center) for cid, center in enumerate(centers))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Centers:
-        """The model that ``save``, or MLlib's ``KMeansModel.save``, left in ``folder``."""
-        table = child(folder, _SAVED_TABLE)
-        if is_complete_table(spark, table):
-            saved = spark.read.schema(f"{_COLUMNS}, version int").parquet(table).take(MAX_CENTERS + 1)
-            return cls((row[:3] for row in saved), version=max((row.version for row in saved), default=1))
-        if exists(spark, child(folder, "metadata")):
-            return cls.from_mllib(KMeansModel.load(folder))
+        """The model that ``save`` completed last in ``folder``, or else the MLlib ``KMeansModel`` there."""
+        if saved := newest_version(spark, child(folder, _SAVED_TABLE)):
+            table = spark.read.schema(_COLUMNS).parquet(child(saved.path, _SAVED_TABLE))
+            return cls(table.take(MAX_CENTERS + 1), saved.number)
+        if is_mllib_model(spark, folder):
+            return cls.from_mllib(load_kmeans(spark, folder))
         raise FileNotFoundError(f"there is no saved cluster model in {folder}")
 
-    def save(self, spark: SparkSession, folder: str, version: int | None = None) -> None:
-        """Save the model in ``folder``, replacing an earlier one and by default taking the next version."""
-        if version is None:
-            has_model = is_complete_table(spark, child(folder, _SAVED_TABLE))
-            version = Centers.load(spark, folder).version + 1 if has_model else 1
-        write_table(self.table(spark).withColumn("version", F.lit(version)).coalesce(1), folder, _SAVED_TABLE)
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Save the model as the folder's next version. It replaces an earlier one only once it is complete."""
+        with new_version(spark, child(folder, _SAVED_TABLE)) as path:
+            self.table(spark).coalesce(1).write.parquet(child(path, _SAVED_TABLE))
 
     def table(self, spark: SparkSession) -> DataFrame:
         """The centres as a table."""
@@ -119,6 +120,7 @@ class Centers:
 
         @F.arrow_udf(_COLUMNS)
         def nearest_center(lat: pa.Array, lon: pa.Array) -> pa.Array:
-            return structs.take(point_math.nearest(np.asarray(lat), np.asarray(lon), coordinates))
+            return structs.take(point_math.nearest(np.array([np.asarray(lat), np.asarray(lon)], float), coordinates))
 
+        ship_library(points.sparkSession)
         return with_fields_of(points, nearest_center("lat", "lon"))

@@ -1,24 +1,35 @@
-"""One k-means model per group, for any number of groups of any size.
+"""One k-means model per group of places, for any number of groups of any size.
 
-The distinct places of a group are dealt by hash into blocks that fit a task, and the centres stay in a table. An
-iteration of Lloyd's algorithm joins the two for all groups at once, and groups drop out as they settle.
+The distinct places of a group are dealt by hash into blocks that fit a task, and the centres stay in a table. Each
+pass of ``kmeans`` becomes a join of the two for all groups at once, and groups drop out as they come to rest.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayline.execution import cached
+from wayline.execution import cached, ship_library
 from wayline.operators import point_math
-from wayline.operators.seeding import MIN_GAIN, distinct_places, starting_centers, with_group_totals
+from wayline.operators.joins import lookup_table
+from wayline.operators.kmeans import (
+    CANDIDATES_PER_CENTER,
+    PLACE,
+    STANDSTILL,
+    START_PASSES,
+    distinct_places,
+    require_usable_size,
+)
+from wayline.operators.ranking import top_rows_per_group
 from wayline.storage import checkpoint
 
 PLACES_PER_BLOCK = 32_768
+_VECTORS = pa.list_(pa.list_(pa.float64()))
 
 
 def fit_kmeans_per_group(
@@ -26,72 +37,90 @@ def fit_kmeans_per_group(
 ) -> DataFrame:
     """Per non-null group and ``cid``: the centre, and the number ``n`` and ``cost`` of its points.
 
-    A group with fewer than ``k`` distinct points gets one centre for each of them.
+    Each group gets the model that ``fit_kmeans`` would give it alone.
     """
-    places = with_group_totals(distinct_places(points.where(F.col(group).isNotNull()), F.col(group)))
-    with cached(_blocks(places.withColumn("parts", F.ceil(F.col("places") / block_size)))) as blocks:
-        parts = blocks.groupBy("group").agg((F.max("part") + 1).alias("parts"))
-        fits = _settle(blocks, starting_centers(places, [k], max_iterations, seed).join(parts, "group"), max_iterations)
-    return fits.select(F.col("group").alias(group), F.inline("clusters")).drop("mean_lat", "mean_lon")
+    require_usable_size(k)
+    ship_library(points.sparkSession)
+    places = distinct_places(points.where(F.col(group).isNotNull()), PLACE, F.col(group).alias("group"))
+    groups = places.groupBy("group").agg(F.ceil(F.count("*") / block_size).alias("parts"))
+    with cached(_blocks(places.join(lookup_table(groups), "group"))) as blocks:
+        fits = _iterate(blocks, _start(blocks, groups, k, seed), max_iterations)
+    clusters = fits.select("group", F.inline("clusters"))
+    named = clusters.selectExpr("group", "bigint(cid)", "center[0] AS clat", "center[1] AS clon", "bigint(n)", "cost")
+    return named.withColumnRenamed("group", group)
 
 
 def _blocks(places: DataFrame) -> DataFrame:
     """One binary ``block`` for each ``group`` and ``part`` of it."""
 
     def pack(rows: pa.Table) -> pa.Table:
-        return rows.select(["group", "part"])[:1].append_column("block", [[point_math.as_block(rows).tobytes()]])
+        return rows.select([0, 1])[:1].append_column("block", [[point_math.pack(rows.select([2, 3, 4]))]])
 
-    dealt = places.selectExpr("group", "pmod(xxhash64(lat, lon), parts) AS part", "lat", "lon", "weight")
+    dealt = places.selectExpr("group", "pmod(xxhash64(x0, x1), parts) AS part", "x0", "x1", "weight")
     return dealt.groupBy("group", "part").applyInArrow(pack, dealt.schema[:2].add("block", "binary"))
 
 
-def _settle(blocks: DataFrame, centers: DataFrame, max_iterations: int) -> DataFrame:
-    """Move each group's centres to the means of all their points, again and again until that no longer pays."""
-    settled, moving = [], _measure(blocks, centers)
-    has_settled = F.col("gain") <= MIN_GAIN * F.col("cost")
-    for _ in range(max_iterations):
-        means = moving.selectExpr("group", "parts", "clusters.mean_lat AS clats", "clusters.mean_lon AS clons")
-        fits = checkpoint(_measure(blocks, means))
-        settled.append(fits.where(has_settled))
-        moving = fits.where(~has_settled)
-        if moving.isEmpty():
-            break
-    return reduce(DataFrame.union, [*settled, moving])
+def _start(blocks: DataFrame, groups: DataFrame, k: int, seed: int) -> DataFrame:
+    """Each group's starting ``centers``, picked from candidates that were drawn from all its blocks."""
+    models, winners = groups.withColumn("centers", F.array().cast("array<array<double>>")), CANDIDATES_PER_CENTER * k
+    for number in range(START_PASSES):
+        race = partial(point_math.race, winners=winners, seed=(seed, number))
+        finishers = _on_blocks(blocks, models, race).select("group", "parts", "values")
+        fastest = top_rows_per_group(finishers, ["group"], ["values"], winners)
+        drawn = fastest.selectExpr("group", "parts", "slice(values, 2, 2) AS center")
+        candidates = drawn.union(models.select("group", "parts", F.explode("centers"))).groupBy("group", "parts")
+        models = checkpoint(candidates.agg(F.expr("sort_array(collect_list(center)) AS centers")))
 
+    @F.arrow_udf("array<array<double>>")
+    def spread_out(weighted: pa.Array) -> pa.Array:
+        picks = [point_math.spread_out(_as_columns(own, 3), k, seed).T.tolist() for own in weighted]
+        return pa.array(picks, _VECTORS)
 
-def _measure(blocks: DataFrame, centers: DataFrame) -> DataFrame:
-    """Per group its ``clusters`` in order of cid, their ``cost``, and the ``gain`` of moving to their means."""
-    # The centres are copied to each part, so the blocks stay where they are and a large group stays spread out.
-    copies = centers.withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
-    partial_sums = blocks.join(copies.hint("shuffle_hash"), ["group", "part"]).select(
-        "group", "parts", "clats", "clons", F.posexplode(_block_sums()).alias("cid", "sums")
-    )
-    clusters = (
-        partial_sums.selectExpr("group", "parts", "bigint(cid)", "clats[cid] AS clat", "clons[cid] AS clon", "sums")
-        .groupBy("group", "parts", "cid", "clat", "clon")
-        .agg(
-            F.expr("bigint(sum(sums[0])) AS n"),
-            F.expr("sum(sums[1]) AS cost"),
-            F.expr("sum(sums[2]) / greatest(sum(sums[0]), 1) AS north"),
-            F.expr("sum(sums[3]) / greatest(sum(sums[0]), 1) AS east"),
-        )
-    )
-    cluster = "struct(cid, clat, clon, n, cost, clat + north AS mean_lat, clon + east AS mean_lon)"
-    return clusters.groupBy("group", "parts").agg(
-        F.expr(f"sort_array(collect_list({cluster})) AS clusters"),
-        F.expr("sum(cost) AS cost"),
-        F.expr("sum(n * (north * north + east * east)) AS gain"),
-    )
+    weighted = F.expr("transform(clusters, cluster -> cluster.center || array(cluster.n))")
+    return _measure(blocks, models).select("group", "parts", spread_out(weighted).alias("centers"))
 
 
-def _block_sums() -> Column:
-    """For each centre, the four ``cluster_sums`` over a row's block."""
+def _iterate(blocks: DataFrame, models: DataFrame, max_iterations: int) -> DataFrame:
+    """Move each group's centres to the means of all their points, until they stay or the iterations are used up."""
+    fits, at_rest = checkpoint(_measure(blocks, models)), []
+    is_moving = F.array_max("clusters.move") > STANDSTILL
+    for _ in range(max_iterations):
+        if fits.where(is_moving).isEmpty():
+            break
+        at_rest.append(fits.where(~is_moving))
+        fits = checkpoint(_measure(blocks, fits.where(is_moving).selectExpr("group", "parts", "clusters.mean centers")))
+    return reduce(DataFrame.union, at_rest, fits)
+
+
+def _measure(blocks: DataFrame, models: DataFrame) -> DataFrame:
+    """Per group its ``clusters`` in order of cid, each with its ``mean`` and the length of the ``move`` there."""
+    partial_sums = _on_blocks(blocks, models, point_math.cluster_sums)
+    clusters = partial_sums.groupBy("group", "parts", F.expr("number AS cid"), F.expr("centers[number] AS center")).agg(
+        F.expr("sum(values[0]) AS n"),
+        F.expr("sum(values[1]) AS cost"),
+        F.expr("sum(values[2]) / greatest(sum(values[0]), 1) AS north"),
+        F.expr("sum(values[3]) / greatest(sum(values[0]), 1) AS east"),
+    )
+    mean = "array(center[0] + north, center[1] + east)"
+    cluster = f"struct(cid, center, n, cost, {mean} AS mean, hypot(north, east) AS move)"
+    return clusters.groupBy("group", "parts").agg(F.expr(f"sort_array(collect_list({cluster})) AS clusters"))
 
-    def add_up(block: pa.BinaryScalar, clats: pa.ListScalar, clons: pa.ListScalar) -> list[list[float]]:
-        return point_math.cluster_sums(point_math.unpack(block), np.array([clats.values, clons.values])).T.tolist()
+
+def _on_blocks(
+    blocks: DataFrame, models: DataFrame, summarize: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> DataFrame:
+    """The ``number`` and ``values`` of each column of what ``summarize`` makes of a block and its group's centres."""
 
     @F.arrow_udf("array<array<double>>")
-    def block_sums(blocks: pa.Array, clats: pa.Array, clons: pa.Array) -> pa.Array:
-        return pa.array(list(map(add_up, blocks, clats, clons)), pa.list_(pa.list_(pa.float64())))
+    def summaries(packed: pa.Array, centers: pa.Array) -> pa.Array:
+        found = [summarize(point_math.unpack(block, 2), _as_columns(own, 2)) for block, own in zip(packed, centers)]
+        return pa.array([summary.T.tolist() for summary in found], _VECTORS)
+
+    # The centres are copied to each part, so the blocks stay where they are and a large group stays spread out.
+    copies = models.withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+    summary = F.posexplode(summaries("block", "centers")).alias("number", "values")
+    return blocks.join(copies.hint("shuffle_hash"), ["group", "part"]).select("group", "parts", "centers", summary)
+
 
-    return block_sums("block", "clats", "clons")
+def _as_columns(vectors: pa.ListScalar, length: int) -> np.ndarray:
+    return vectors.values.flatten().to_numpy().reshape(-1, length).T

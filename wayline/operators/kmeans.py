@@ -1,137 +1,171 @@
-"""Fitting k-means models to points with the columns ``lat`` and ``lon``.
+"""Fitting k-means models to any numeric columns, by default ``lat`` and ``lon``.
 
-Distances are squared and in plain degrees. Rows without a finite place are left out, and repeats count.
+Distances are squared and unscaled. Rows in which a column is not finite are left out, and repeats count.
 
-Equal points are merged once, and the distinct places are cached in packed blocks. An iteration of Lloyd's
-algorithm is one pass over those blocks that shuffles a row per centre and task. MLlib's ``KMeans`` is not used
-because it cannot start from given centres, and because its result changes with the partitioning.
+Equal points are merged once, and the distinct places are cached in packed blocks. Each step of the start
+(k-means||; Bahmani and others, 2012) and each iteration of Lloyd's algorithm is one pass over all those blocks, in
+which a task reports a few rows per centre. MLlib's ``KMeans`` is not used because it cannot start from given
+centres, and because its result changes with the partitioning.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wayline.execution import cached, local_table, run_together
+from wayline.execution import cached, local_table, run_together, ship_library
+from wayline.functions.numeric import is_finite
 from wayline.operators import point_math
-from wayline.operators.centers import Centers
-from wayline.operators.seeding import MIN_GAIN, distinct_places, starting_centers, with_group_totals
+from wayline.operators.centers import MAX_CENTERS, Centers
+from wayline.storage import materialize
 
-_SUMS = ("n", "cost", "north", "east")
-
-
-class Cluster(NamedTuple):
-    """A centre with the number and summed squared distance of its points, and the way from it to their mean."""
-
-    cid: int
-    clat: float
-    clon: float
-    n: int = 0
-    cost: float = 0.0
-    north: float = 0.0
-    east: float = 0.0
+PLACE = ("lat", "lon")
+# The start draws this many candidates per centre in each of its passes.
+START_PASSES, CANDIDATES_PER_CENTER = 3, 3
+# A centre that moves no further than this has only been rounded.
+STANDSTILL = 1e-9
 
 
 @dataclass(frozen=True)
 class Fit:
-    """The clusters that all points form around the centres reached after some ``iterations``."""
+    """The centres after some ``iterations``, a column each, with their points' number and squared distance."""
 
-    clusters: list[Cluster]
+    cids: Sequence[int]
+    coordinates: np.ndarray
+    sizes: np.ndarray
+    costs: np.ndarray
     iterations: int
 
     @property
     def centers(self) -> Centers:
-        """The model."""
-        return Centers(cluster[:3] for cluster in self.clusters)
+        """The model of a fit to places."""
+        return Centers(zip(self.cids, *self.coordinates))
 
-    @property
-    def means(self) -> Centers:
-        """The model after one more iteration. A centre without points stays where it is."""
-        return Centers((each.cid, each.clat + each.north, each.clon + each.east) for each in self.clusters)
-
-    @property
-    def cost(self) -> float:
-        """The summed squared distance of all points to their centres."""
-        return sum(cluster.cost for cluster in self.clusters)
+    def table(self, spark: SparkSession, names: Sequence[str] = ("clat", "clon")) -> DataFrame:
+        """One row per centre: ``cid``, its coordinates under these names, ``n`` and ``cost``."""
+        rows = zip(self.cids, *self.coordinates, self.sizes, self.costs)
+        coordinates = "".join(f"x{axis} double, " for axis in range(len(names)))
+        table = local_table(spark, rows, f"cid bigint, {coordinates}n bigint, cost double")
+        return table.toDF("cid", *names, "n", "cost")
 
-    @property
-    def gain(self) -> float:
-        """By how much moving the centres to their means would lower the cost."""
-        return sum(each.n * (each.north * each.north + each.east * each.east) for each in self.clusters)
 
-    def table(self, spark: SparkSession) -> DataFrame:
-        """One row per centre."""
-        rows = [cluster[:5] for cluster in self.clusters]
-        return local_table(spark, rows, "cid bigint, clat double, clon double, n bigint, cost double")
+def fit_kmeans(points: DataFrame, k: int, max_iterations: int, seed: int, columns: Sequence[str] = PLACE) -> Fit:
+    """Fit ``k`` centres, or one per distinct point if there are fewer, iterating until none moves or to the limit."""
+    return fit_kmeans_sizes(points, [k], max_iterations, seed, columns)[k]
 
 
-def fit_kmeans(points: DataFrame, k: int, max_iterations: int, seed: int) -> Fit:
-    """Fit ``k`` centres, or one per distinct point if there are fewer."""
-    return fit_kmeans_sizes(points, [k], max_iterations, seed)[k]
+def fit_kmeans_sizes(
+    points: DataFrame, sizes: Sequence[int], max_iterations: int, seed: int, columns: Sequence[str] = PLACE
+) -> dict[int, Fit]:
+    """What ``fit_kmeans`` gives for each number of centres, side by side and from one scan of the points."""
+    for k in sizes:
+        require_usable_size(k)
+    with _cached_places(points, columns) as places:
 
+        def fit(k: int) -> Fit:
+            return places.iterate(places.start(k, seed), max_iterations, STANDSTILL)
 
-def fit_kmeans_sizes(points: DataFrame, sizes: Sequence[int], max_iterations: int, seed: int) -> dict[int, Fit]:
-    """Fit one model for each number of centres, side by side and from one scan of the points."""
-    places, starts = distinct_places(points), dict.fromkeys(sizes, Centers([]))
-    for start in starting_centers(with_group_totals(places), list(starts), max_iterations, seed).collect():
-        starts[start.k] = Centers(zip(range(start.k), start.clats, start.clons))
-    with cached(_packed(places)) as blocks:
-        fits = [partial(_settle, blocks, start, max_iterations) for start in starts.values()]
-        return dict(zip(starts, run_together(points.sparkSession, fits)))
+        return dict(zip(sizes, run_together(points.sparkSession, [partial(fit, k) for k in sizes])))
 
 
 def refine_centers(points: DataFrame, start: Centers, max_iterations: int, tolerance: float = 0.0) -> Fit:
     """Iterate from given centres, which keep their numbers, until none has moved further than ``tolerance``."""
-    with cached(_packed(distinct_places(points))) as blocks:
-        fit, has_moved = _measure(blocks, start, 0), True
-        while has_moved and fit.iterations < max_iterations:
-            has_moved = any(math.hypot(cluster.north, cluster.east) > tolerance for cluster in fit.clusters)
-            fit = _measure(blocks, fit.means, fit.iterations + 1)
-        return fit
+    with _cached_places(points, PLACE) as places:
+        fit = places.iterate(start.coordinates(), max_iterations, tolerance)
+    return replace(fit, cids=[center.cid for center in start.rows])
+
+
+def require_usable_size(k: int) -> None:
+    """Raise ``ValueError`` unless a model can have ``k`` centres."""
+    if not 1 <= k <= MAX_CENTERS:
+        raise ValueError(f"a cluster model needs at least one centre and at most {MAX_CENTERS}, not {k}")
 
 
-def _settle(blocks: DataFrame, start: Centers, max_iterations: int) -> Fit:
-    """Move the centres to the means of all their points, again and again until that no longer pays."""
-    fit = _measure(blocks, start, 0)
-    for iterations in range(1, max_iterations + 1):
-        fit = _measure(blocks, fit.means, iterations)
-        if fit.gain <= MIN_GAIN * fit.cost:
-            break
-    return fit
+def distinct_places(points: DataFrame, columns: Sequence[str], *by: Column) -> DataFrame:
+    """Each finite point once per group, as ``x0``, ``x1`` and so on, with the number of its rows as ``weight``.
 
+    The places are stored, so the points are read only once whatever becomes of the executors.
+    """
+    coordinates = [F.col(f"`{name}`").cast("double").alias(f"x{axis}") for axis, name in enumerate(columns)]
+    places = points.where(is_finite(*columns)).groupBy(*by, *coordinates).agg(F.count("*").alias("weight"))
+    return materialize(places, "places")
 
-def _packed(places: DataFrame) -> DataFrame:
-    """One binary ``block`` per batch of places, which later passes hand to NumPy without converting any row."""
 
+@dataclass(frozen=True)
+class _Places:
+    """All distinct places, as one binary ``block`` per batch, which passes hand to NumPy without converting a row."""
+
+    blocks: DataFrame
+    dimensions: int
+
+    def start(self, k: int, seed: int) -> np.ndarray:
+        """Draw candidates ever further from those so far, weigh each by the places it is nearest to, and keep ``k``."""
+        candidates = np.zeros((self.dimensions, 0))
+        for number in range(START_PASSES):
+            candidates = np.hstack([candidates, self._draw(candidates, CANDIDATES_PER_CENTER * k, (seed, number))])
+        return point_math.spread_out(np.vstack([candidates, self._sums(candidates)[0]]), k, seed)
+
+    def iterate(self, centers: np.ndarray, max_iterations: int, tolerance: float) -> Fit:
+        """Move every centre to the mean of its places, again and again. A centre without places stays."""
+        sums, iterations, has_moved = self._sums(centers), 0, True
+        while has_moved and iterations < max_iterations:
+            moves = sums[2:] / np.maximum(sums[0], 1)
+            has_moved = (np.linalg.norm(moves, axis=0) > tolerance).any()
+            centers, iterations = centers + moves, iterations + 1
+            sums = self._sums(centers)
+        return Fit(range(centers.shape[1]), centers, sums[0].astype(np.int64), sums[1], iterations)
+
+    def _draw(self, chosen: np.ndarray, winners: int, seed: tuple[int, int]) -> np.ndarray:
+        def fastest(blocks: Iterator[np.ndarray]) -> np.ndarray:
+            best = np.zeros((len(chosen) + 1, 0))
+            for block in blocks:
+                best = np.hstack([best, point_math.race(block, chosen, winners, seed)])
+                best = best[:, np.argsort(best[0])[:winners]]
+            return best
+
+        finishers = self._by_task(fastest, self.dimensions + 1)
+        return _as_array(finishers.orderBy(*finishers.columns).limit(winners))[1:]
+
+    def _sums(self, centers: np.ndarray) -> np.ndarray:
+        sums = np.zeros((self.dimensions + 2, centers.shape[1]))
+
+        def add_up(blocks: Iterator[np.ndarray]) -> np.ndarray:
+            own = sum((point_math.cluster_sums(block, centers) for block in blocks), np.zeros_like(sums))
+            return np.vstack([np.arange(own.shape[1]), own])[:, own[0] > 0]
+
+        if centers.size:
+            totals = _as_array(self._by_task(add_up, self.dimensions + 3).groupBy("v0").sum().drop("sum(v0)"))
+            sums[:, totals[0].astype(int)] = totals[1:]
+        return sums
+
+    def _by_task(self, summarize: Callable[[Iterator[np.ndarray]], np.ndarray], width: int) -> DataFrame:
+        """Each task's summary of its blocks, whose ``width`` rows become the columns ``v0``, ``v1`` and so on."""
+        names, dimensions = [f"v{row}" for row in range(width)], self.dimensions
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            blocks = (point_math.unpack(block, dimensions) for batch in batches for block in batch["block"])
+            yield pa.record_batch(list(summarize(blocks)), names)
+
+        return self.blocks.mapInArrow(run, ", ".join(f"{name} double" for name in names))
+
+
+@contextmanager
+def _cached_places(points: DataFrame, columns: Sequence[str]) -> Iterator[_Places]:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"block": [point_math.as_block(batch).tobytes()]})
-
-    return places.drop("group").mapInArrow(pack, "block binary")
+            yield pa.record_batch({"block": [point_math.pack(batch)]})
 
+    ship_library(points.sparkSession)
+    with cached(distinct_places(points, columns).mapInArrow(pack, "block binary")) as blocks:
+        yield _Places(blocks, len(columns))
 
-def _measure(blocks: DataFrame, centers: Centers, iterations: int) -> Fit:
-    """Give every place to its nearest centre and add up the clusters."""
-    if not centers:
-        return Fit([], iterations)
-    clusters = {center.cid: Cluster(*center) for center in centers.rows}
-    cids, coordinates = list(clusters), centers.coordinates()
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(_SUMS), len(cids)))
-        for batch in batches:
-            for block in batch["block"]:
-                sums += point_math.cluster_sums(point_math.unpack(block), coordinates)
-        yield pa.record_batch([cids, *sums], ["cid", *_SUMS])
-
-    partial_sums = blocks.mapInArrow(add_up, "cid bigint, n double, cost double, north double, east double")
-    for cid, n, cost, north, east in partial_sums.where("n > 0").groupBy("cid").sum(*_SUMS).collect():
-        clusters[cid] = clusters[cid]._replace(n=int(n), cost=cost, north=north / n, east=east / n)
-    return Fit(list(clusters.values()), iterations)
+def _as_array(few_rows: DataFrame) -> np.ndarray:
+    return np.array(few_rows.collect(), float).reshape(-1, len(few_rows.columns)).T

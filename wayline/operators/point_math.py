@@ -1,88 +1,107 @@
 """NumPy arithmetic on one bounded block of places, for use inside Spark tasks.
 
-A block is an array with the three rows latitude, longitude and weight. Centres have the first two of them.
+Places and centres are the columns of arrays that have one row per coordinate. A block has one more row, of weights.
 """
 
 from __future__ import annotations
 
 import math
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-
-# These functions travel with the tasks that use them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _DISTANCES_IN_CACHE = 32_768
 # With more centres than this, ruling most of them out for a whole tile of places repays the sorting.
 _FEW_CENTERS, _PLACES_PER_TILE = 64, 400
+_FIBONACCI_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def as_block(places: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """The block of a table with the columns ``lat``, ``lon`` and ``weight``."""
-    return np.array([places[name].to_numpy() for name in ("lat", "lon", "weight")], dtype=float)
+def pack(places: pa.Table | pa.RecordBatch) -> bytes:
+    """The block of a table of coordinates and weights, as one binary value."""
+    return np.array([column.to_numpy() for column in places.columns], dtype=float).tobytes()
 
 
-def unpack(packed: pa.BinaryScalar) -> np.ndarray:
-    """The block whose ``tobytes`` a binary column holds."""
-    return np.frombuffer(packed.as_buffer()).reshape(3, -1)
+def unpack(packed: pa.BinaryScalar, dimensions: int) -> np.ndarray:
+    """The block that ``pack`` wrote."""
+    return np.frombuffer(packed.as_buffer()).reshape(dimensions + 1, -1)
 
 
-def nearest(lat: np.ndarray, lon: np.ndarray, centers: np.ndarray) -> np.ndarray:
+def nearest(places: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """For each place the number of the centre at the least squared distance, the first of equal ones."""
-    if centers.shape[1] <= _FEW_CENTERS or len(lat) <= _PLACES_PER_TILE:
-        return _nearest_of_all(lat, lon, centers)
-    found = np.empty(len(lat), dtype=np.intp)
-    for tile in _tiles(lat, lon):
-        places = np.array([lat[tile], lon[tile]])
-        candidates = _within_reach(places, centers)
-        found[tile] = candidates[_nearest_of_all(*places, centers[:, candidates])]
+    if centers.shape[1] <= _FEW_CENTERS or places.shape[1] <= _PLACES_PER_TILE:
+        return _nearest_of_all(places, centers)
+    found = np.empty(places.shape[1], dtype=np.intp)
+    for tile in _tiles(places):
+        neighbors = places.take(tile, axis=1)
+        candidates = _within_reach(neighbors, centers)
+        found[tile] = candidates[_nearest_of_all(neighbors, centers[:, candidates])]
     return found
 
 
 def cluster_sums(block: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """Four rows with a column per centre: its places' weight, squared distance, and offsets north and east."""
-    lat, lon, weight = block
-    members = nearest(lat, lon, centers)
-    north, east = lat - centers[0, members], lon - centers[1, members]
-    terms = (1, north * north + east * east, north, east)
+    """A column per centre: its places' weight, their squared distance, and their offset along each coordinate."""
+    places, weight = block[:-1], block[-1]
+    members = nearest(places, centers)
+    offsets = places - centers.take(members, axis=1)
+    terms = (1, np.square(offsets).sum(axis=0), *offsets)
     return np.array([np.bincount(members, weight * term, centers.shape[1]) for term in terms])
 
 
-def fit_block(block: np.ndarray, k: int, iterations: int, seed: int) -> np.ndarray:
-    """``k`` centres for a block of distinct places, or the places themselves if there are no more than that."""
-    block = block[:, np.lexsort(block[:2])]
-    if block.shape[1] <= k:
-        return block[:2]
-    centers = _spread_out_centers(np.ascontiguousarray(block), k, np.random.default_rng(seed))
-    for _ in range(iterations):
-        sums = cluster_sums(block, centers)
-        centers = centers + sums[2:] / np.maximum(sums[0], 1)
-    return centers
-
-
-def _nearest_of_all(lat: np.ndarray, lon: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    center_lat, center_lon = np.ascontiguousarray(centers)
-    found = np.empty(len(lat), dtype=np.intp)
-    step = max(1, _DISTANCES_IN_CACHE // len(center_lat))
-    for start in range(0, len(lat), step):
-        chunk = slice(start, start + step)
-        north, east = lat[chunk, None] - center_lat, lon[chunk, None] - center_lon
-        north *= north
-        east *= east
-        north += east
-        found[chunk] = north.argmin(axis=1)
+def race(block: np.ndarray, chosen: np.ndarray, winners: int, seed: tuple[int, int]) -> np.ndarray:
+    """The first places to finish a race in which speed is weight times squared distance from the ``chosen`` ones.
+
+    The result has a row of their times and then their coordinates. The winners over all blocks are a weighted draw
+    without replacement, and as luck is a hash of the place, they do not depend on which block a place is in.
+    """
+    places, speed = block[:-1], block[-1]
+    if chosen.size:
+        offsets = places - chosen.take(nearest(places, chosen), axis=1)
+        is_new = offsets.any(axis=0)
+        places, speed = places.compress(is_new, axis=1), (speed * np.square(offsets).sum(axis=0).clip(1e-200))[is_new]
+    luck = np.random.SeedSequence(seed).generate_state(1, np.uint64)
+    for coordinate in (*places.view(np.uint64), 0, 0):
+        luck = (luck ^ luck >> 32 ^ coordinate) * _FIBONACCI_MULTIPLIER
+    times = -np.log(((luck >> 11) + 1) / 2.0**53) / speed
+    return np.vstack([times, places])[:, np.argsort(times)[:winners]]
+
+
+def spread_out(block: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """``k`` of a block's distinct places, or all if there are no more.
+
+    Greedy k-means++ (Arthur and Vassilvitskii, 2007) takes the best of a few draws that favour far-off places.
+    """
+    block = block.take(np.lexsort(block[:-1]), axis=1)
+    places, weight, random = block[:-1], block[-1], np.random.default_rng(seed)
+    if len(weight) <= k:
+        return places
+    chosen, squared_gaps = [], np.full(len(weight), 1e100)
+    for _ in range(k):
+        odds = np.cumsum(weight * squared_gaps)
+        drawn = odds.searchsorted(random.random(2 + int(math.log(k))) * odds[-1], side="right")
+        outcomes = sum(np.square(axis - axis[drawn, None]) for axis in places).clip(1e-100, squared_gaps)
+        best = (outcomes * weight).sum(axis=1).argmin()
+        chosen.append(drawn[best])
+        squared_gaps = outcomes[best]
+        squared_gaps[drawn[best]] = 0
+    return places[:, chosen]
+
+
+def _nearest_of_all(places: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    centers, found = np.ascontiguousarray(centers), np.empty(places.shape[1], dtype=np.intp)
+    step = max(1, _DISTANCES_IN_CACHE // centers.shape[1])
+    for start in range(0, len(found), step):
+        squares = places[:, start : start + step, None] - centers[:, None]
+        squares *= squares
+        found[start : start + step] = sum(squares[1:], squares[0]).argmin(axis=1)
     return found
 
 
-def _tiles(lat: np.ndarray, lon: np.ndarray) -> Iterator[np.ndarray]:
-    """The numbers of the places in equal groups of neighbours: strips by latitude, each cut by longitude."""
-    cuts = math.ceil(math.sqrt(len(lat) / _PLACES_PER_TILE))
-    for strip in np.array_split(lat.argsort(), cuts):
-        yield from np.array_split(strip[lon[strip].argsort()], cuts)
+def _tiles(places: np.ndarray) -> Iterator[np.ndarray]:
+    """The numbers of the places in equal groups of neighbours: strips by the first coordinate, cut by the last."""
+    cuts = math.ceil(math.sqrt(places.shape[1] / _PLACES_PER_TILE))
+    for strip in np.array_split(places[0].argsort(), cuts):
+        yield from np.array_split(strip[places[-1, strip].argsort()], cuts)
 
 
 def _within_reach(places: np.ndarray, centers: np.ndarray) -> np.ndarray:
@@ -94,19 +113,3 @@ def _within_reach(places: np.ndarray, centers: np.ndarray) -> np.ndarray:
     least = np.square(np.maximum(np.maximum(low, -high), 0)).sum(axis=0)
     greatest = np.square(np.maximum(-low, high)).sum(axis=0)
     return np.flatnonzero(least <= greatest.min())
-
-
-def _spread_out_centers(block: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007): the best of a few draws that favour far-off places."""
-    lat, lon, weight = block
-    chosen, squared_gaps = [], np.full(len(lat), 1e100)
-    for _ in range(k):
-        odds = np.cumsum(weight * squared_gaps)
-        drawn = odds.searchsorted(random.random(2 + int(math.log10(k))) * odds[-1], side="right")
-        distances = np.square(lat - lat[drawn, None]) + np.square(lon - lon[drawn, None])
-        outcomes = distances.clip(1e-100, squared_gaps)
-        best = (outcomes * weight).sum(axis=1).argmin()
-        chosen.append(drawn[best])
-        squared_gaps = outcomes[best]
-        squared_gaps[drawn[best]] = 0
-    return block[:2, chosen]
