@@ -10,16 +10,17 @@ import pytest
 from tests import brute_force
 from tests.brute_force import centers_of, grouped, has_settled, is_likely, points_of
 from tests.odd_tables import TABLES
-from tests.support import assert_same_rows, records, run_sql, write_files
+from tests.support import assert_same_rows, records, run_sql, write_data_folder, write_files
 from wayline.domain import delays
 from wayline.jobs import clustering, flight_delay, flight_graph, ingest
 from wayline.operators.centers import Centers
 from wayline.operators.forest import Forest, ForestSettings
-from wayline.plans import delay_models, fires, pickups, shared_sql
+from wayline.plans import delay_models, deliveries, fires, pickups, shared_sql
 from wayline.sources.feeds import FIRE_FEED
 from wayline.sources.schemas import SchemaMismatch
 from wayline.sources.tables import table_path
 
+MARK = "\ufeff"
 COMPLETE_FLIGHTS = shared_sql.USABLE_FLIGHTS.replace("FROM flights", f"FROM {shared_sql.VALID_FLIGHT_LINES}")
 
 
@@ -40,6 +41,14 @@ def test_ingest_accounts_for_every_line_and_a_rerun_replaces_its_tables(spark, o
     assert_same_rows(counts, Counter(row["file_name"] for row in TABLES["fire_lines"]).items())
 
 
+def test_ingest_and_the_quality_report_agree_on_a_byte_order_mark(spark, tmp_path):
+    line = "2025-07-01 10:00:00,40.7,-73.9,B1"
+    lines = [{"file_name": "a.csv", "line_no": number, "line": text} for number, text in [(1, MARK + line), (2, line)]]
+    data_dir = write_data_folder(tmp_path, {"pickup_lines": lines, "flight_lines": [], "fire_lines": []})
+    report = deliveries.delivery_quality_report(spark, data_dir).first()
+    assert deliveries.pickup_csv_ingest(spark, data_dir).count() == report.valid_lines == report.bad_lines == 1
+
+
 def test_the_record_check_divides_the_whole_table(spark, odd_dir, tmp_path):
     tables = ingest.check_flight_records(spark, table_path(odd_dir, "flights"), str(tmp_path))
     assert_same_rows(tables["passing"].union(tables["failing"].drop("failed_columns")), TABLES["flights"])
@@ -143,6 +152,19 @@ def test_the_graph_job_infers_whatever_fields_the_airports_have(spark, tmp_path)
     assert_same_rows(tables["edge_counts"], [(True, 1), (False, 1)])
 
 
+@pytest.mark.parametrize(
+    ("lines", "airports", "bad"),
+    [(['{"id": "X"}', '{"id": "Y"}', "", '{"id": "Z", "City": "cut o', '{"City": "no id"}', "[]"], 2, 3), ([], 0, 0)],
+)
+def test_the_graph_job_sets_damaged_airports_aside(spark, tmp_path, lines, airports, bad):
+    (tmp_path / "airports.json").write_text("\n".join(lines))
+    (tmp_path / "flights.json").write_text('{"origin": "X", "dest": "Y"}')
+    inputs = f"{tmp_path}/flights.json", f"{tmp_path}/airports.json"
+    tables = flight_graph.report_flight_graph(spark, *inputs, f"{tmp_path}/out")
+    assert tables["report"].where("section = 'airports'").first().amount == airports
+    assert tables["bad_airport_lines"].count() == dict(tables["airport_line_counts"].collect()).get("bad", 0) == bad
+
+
 def test_the_written_tables_of_the_overview_add_up_to_its_routes(spark, odd_dir, tmp_path):
     vertices, edges = table_path(odd_dir, "airports"), table_path(odd_dir, "flights")
     tables = flight_graph.describe_graph(spark, vertices, edges, str(tmp_path))

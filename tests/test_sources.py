@@ -81,6 +81,12 @@ def test_json_records(spark):
     assert read_lines(spark, parse_json, expected, "n int, x double, text string") == expected
 
 
+def test_a_line_cannot_pass_for_one_object_by_imitating_the_envelope(spark):
+    # A line that is deliberately corrupted for the test.
+    forged = '{"_id":"a"},{"__end_of_line":""}]} junk'
+    assert read_lines(spark, parse_json, [forged], "_id string") == {forged: None}
+
+
 def test_discovered_types(spark):
     lines = [
         '{"whole": 1, "mixed": 1, "quoted": "1", "huge": 9223372036854775808, "power": 1e2, "a\\"b": true}',

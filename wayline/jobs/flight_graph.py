@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wayline.domain import network
 from wayline.execution import local_table
@@ -13,7 +14,9 @@ from wayline.functions.numeric import finite
 from wayline.jobs.ingest import ingest_files
 from wayline.operators.graph import Graph
 from wayline.operators.ranking import top_rows, with_position
-from wayline.sources.feeds import FLIGHT_FEED
+from wayline.sources.feeds import BAD, FLIGHT_FEED, SKIPPED, VALID
+from wayline.sources.files import scan_text
+from wayline.sources.json_lines import parse_json
 from wayline.sources.schemas import require_columns
 from wayline.storage import checkpoint, write_tables
 
@@ -30,12 +33,14 @@ def report_flight_graph(
     """
     tables = ingest_files(spark, FLIGHT_FEED, flight_folder, output_folder)
     edges = network.as_edges(tables["records"])
-    airports = spark.read.json(airport_folder)
+    airports, airport_lines = _read_airports(spark, airport_folder)
     airports.createOrReplaceTempView("airports")
     graph = Graph(airports, checkpoint(network.route_totals(edges, "crsdephour")))
     entries = reduce(DataFrame.union, _report_sections(graph)).where(F.col("amount").isNotNull())
     ranked = with_position(entries, [F.desc("amount"), "hour", "key1", "key2"], by=["section"])
     reports = {
+        "bad_airport_lines": airport_lines.where(F.col("status") == BAD).select("path", "line"),
+        "airport_line_counts": airport_lines.groupBy("status").count(),
         "edges_without_end": edges.where(~network.has_both_ends()),
         "edge_counts": edges.groupBy(network.has_both_ends().alias("has_both_ends")).count(),
         "report": ranked.select("section", "pos", "key1", "key2", "amount"),
@@ -65,6 +70,17 @@ def describe_graph(
     return write_tables(outputs, output_folder)
 
 
+def _read_airports(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The airports with all the fields they have, and every line's ``status``. A line without an ``id`` is bad."""
+    key = StructType.fromDDL("id string")
+    inferred = spark.read.json(folder, columnNameOfCorruptRecord="_damage", recursiveFileLookup=True).schema
+    schema = StructType([*key, *[field for field in inferred if field.name.lower() not in ("id", "_damage")]])
+    status = F.when(F.expr("is_record AND id IS NOT NULL"), VALID).when(F.trim("line") == "", SKIPPED).otherwise(BAD)
+    lines = checkpoint(parse_json(scan_text(spark.read, folder), key).select("path", "line", status.alias("status")))
+    airports = lines.where(F.col("status") == VALID).select(F.from_json("line", schema).alias("airport"))
+    return airports.select("airport.*"), lines
+
+
 def _report_sections(graph: Graph) -> list[DataFrame]:
     """The entries of each section, from a graph whose edges are totals per route and hour."""
     routes, degrees = graph.edges, graph.degrees(F.col("flights"))

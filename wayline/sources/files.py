@@ -21,10 +21,11 @@ from wayline.storage import absolute_path, child
 # Spark takes opening a file to cost as much as reading 4 MB. Parsing is far slower than reading, so that would
 # leave tasks with small files idle while one task has all the large ones.
 EVEN_TEXT_TASKS = {"spark.sql.files.openCostInBytes": "128k"}
-# Broadcasting the list of blocks spares a shuffle of every line, so it may be large: this holds a million blocks.
-MAX_BLOCK_LIST_BYTES = 384 * 2**20
+# Broadcasting the list of blocks spares a shuffle of every line, so it may be larger than other lookups.
+MAX_BLOCK_LIST_BYTES = 64 * 2**20
 FEWEST_LINES_PER_PIECE, MOST_LINES_PER_PIECE = 50_000, 10_000_000
 _CHARACTERS_PER_LEVEL = 240
+_BYTE_ORDER_MARK = "\ufeff"
 _NAME_LEVEL, _PIECE = "/delivered[0-9]+=([^/]*)[.]d", "[.]d/from_line=(-?[0-9]+)/[^/]*$"
 
 
@@ -68,8 +69,11 @@ def restore_files(archive: DataFrame, folder: str) -> None:
         for level, start in enumerate(range(0, longest_escaped, _CHARACTERS_PER_LEVEL))
     }
     piece = Window.partitionBy("file_name", F.floor((F.col("line_no") - 1) / lines_per_piece))
+    # Reading takes one byte-order mark off the start of each piece, which must not be one that belongs to a line.
+    starts_with_mark = (F.col("line_no") == F.col("from_line")) & F.col("line").startswith(_BYTE_ORDER_MARK)
     (
         archive.withColumn("from_line", F.first("line_no").over(piece.orderBy("line_no")))
+        .withColumn("line", F.concat(F.when(starts_with_mark, _BYTE_ORDER_MARK).otherwise(""), "line"))
         .withColumn("escaped", _escape(F.col("file_name")))
         .withColumns(levels)
         .sortWithinPartitions(*levels, "from_line", "line_no")

@@ -7,6 +7,8 @@ is read inside an envelope that closes properly only around one whole value. And
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
@@ -14,6 +16,8 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructField, Struc
 from wayline.execution import with_fields_of
 
 _END, _DAMAGE = "__end_of_line", "__damage"
+# The value that closes the envelope. It is random, so that no line can close the envelope itself.
+_END_MARK = secrets.token_hex(8)
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _DAMAGE}
 
 # A space after every double quote starts each string with one, and is mere white space after its end. Escapes are
@@ -80,8 +84,9 @@ def _with_object(lines: DataFrame, name: str, text_sql: str, shape: StructType |
     """Add the text read as ``shape``; null if that fails or anything follows the object."""
     element = shape if isinstance(shape, MapType) else StructType([*shape, StructField(_END, StringType())])
     envelope = StructType([StructField("objects", ArrayType(element)), StructField(_DAMAGE, StringType())])
-    wrapped = F.concat(F.lit('{"objects":['), F.expr(text_sql), F.lit(f',{{"{_END}":""}}]}}'))
-    is_whole = f"{name}.{_DAMAGE} IS NULL AND size({name}.objects) = 2 AND get({name}.objects, 1).{_END} IS NOT NULL"
+    wrapped = F.concat(F.lit('{"objects":['), F.expr(text_sql), F.lit(f',{{"{_END}":"{_END_MARK}"}}]}}'))
+    is_closed = f"size({name}.objects) = 2 AND get({name}.objects, 1).{_END} = '{_END_MARK}'"
+    is_whole = f"{name}.{_DAMAGE} IS NULL AND {is_closed}"
     parsed = lines.withColumn(name, F.from_json(wrapped, envelope, _STRICT))
     return parsed.withColumn(name, F.expr(f"IF({is_whole}, {name}.objects[0], NULL)"))
 
