@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -37,7 +38,7 @@ def test_repeated_batches_count_once_and_readers_open_few_parts(spark, table):
     assert_same_rows(table.read(spark), [("a", 6, "x", 7)])
     in_use = {Path(file).parent.name for file in table.read(spark).inputFiles()}
     superseded = {Path(path).name for path in table.superseded(spark)}
-    assert len(in_use) == 3 and len(superseded) == 8 and in_use.isdisjoint(superseded)
+    assert len(in_use) == 3 and len(superseded) == 7 and in_use.isdisjoint(superseded)
 
 
 def test_the_table_carries_on_without_its_superseded_parts(spark, table):
@@ -70,8 +71,28 @@ def test_the_result_of_an_aggregation_belongs_to_one_stream(spark, tmp_path):
         results.update(rows(spark), Batch("other", 0))
 
 
-def test_appending_a_batch_again_replaces_it(spark, tmp_path):
+def test_appending_a_batch_again_adds_nothing(spark, tmp_path):
     log = AppendTable(str(tmp_path), COLUMNS)
     for batch in (Batch("w", 0), Batch("w", 0), Batch("w", 1), Batch("other", 0)):
         log.append(rows(spark, ("a", batch.number, batch.writer)), batch)
     assert_same_rows(log.read(spark), [("a", 0, "w", 1), ("a", 1, "w", 1), ("a", 0, "other", 1)])
+
+
+def test_compaction_keeps_every_appended_row_and_frees_only_its_own_parts(spark, tmp_path):
+    earlier_run = AppendTable(str(tmp_path), COLUMNS, part_sizes=(1, 4), retention_seconds=0)
+    earlier_run.append(rows(spark, ("a", 0, "x")), Batch("w", 0))
+    log = replace(earlier_run)
+    for number in range(1, 5):
+        log.append(rows(spark, *[("a", number, "x")] * (number % 3)), Batch("w", number))
+    assert sorted(row.version for row in log.read(spark).collect()) == [0, 1, 2, 2, 4] and log.data_files(spark) == 2
+    assert [Path(path).name for path in log.superseded(spark)] == ["000000000-000000001"]
+
+
+def test_an_interrupted_compaction_hides_nothing_and_is_finished_later(spark, table, tmp_path):
+    for number in (0, 1):
+        table.upsert(rows(spark, ("a", number, "x")), Batch("w", number))
+    (tmp_path / "writer=w" / "000000000-000000002" / "_SUCCESS").unlink()
+    for files in (2, 1):
+        assert_same_rows(table.read(spark), [("a", 1, "x", 2)])
+        assert table.data_files(spark) == files
+        table.upsert(rows(spark, ("a", 1, "x")), Batch("w", 1))

@@ -8,13 +8,14 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, product
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import MagicMock
 
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import brute_force
@@ -24,7 +25,7 @@ from wayline.cli import STREAM_TABLES
 from wayline.operators.centers import Centers
 from wayline.plans import shared_sql, streams, streams_sql
 from wayline.sources import schemas
-from wayline.sources.messages import decode_messages
+from wayline.sources.messages import ARRIVAL_ORDER, decode_messages
 from wayline.sources.tables import read_table
 from wayline.streaming import deliveries, demand, external_store, offsets, online_centers, pickups
 from wayline.streaming.inputs import Inbox, Topic
@@ -123,6 +124,42 @@ def test_a_batch_holds_no_more_messages_than_the_setting_allows(spark, run):
         Inbox("anywhere", batch_size=10, file_size=11)
 
 
+def test_a_file_beyond_its_declared_size_is_refused_until_the_size_is_raised(spark, run):
+    with pytest.raises(StreamingQueryException, match="has more than 49 rows"):
+        pickups.sort_messages(spark, Inbox(run.source.folder, 1000, file_size=49), run.target, run.checkpoint)
+    assert pickups.decoded_messages(run.target).read(spark).isEmpty()
+    pickups.sort_messages(spark, Inbox(run.source.folder, 1000, file_size=50), run.target, run.checkpoint)
+    stored = sum(table(run.target).read(spark).count() for table in (pickups.decoded_messages, pickups.quarantine))
+    assert stored == len(TABLES["pickup_messages"])
+
+
+def test_an_ordered_delivery_is_met_from_its_oldest_messages_on(spark, odd_dir, run, tmp_path):
+    inbox = Inbox(f"{tmp_path}/ordered", batch_size=60, file_size=20)
+    inbox.deliver_in_order(read_table(spark, odd_dir, "pickup_messages").repartition(4))
+    pickups.sort_messages(spark, inbox, run.target, run.checkpoint, Until.FIRST_BATCH)
+    tables = (table(run.target).read(spark) for table in (pickups.decoded_messages, pickups.quarantine))
+    arrivals = sorted(tuple(map(row.get, ARRIVAL_ORDER)) for row in TABLES["pickup_messages"])
+    assert_same_rows([row for table in tables for row in records(table.select(*ARRIVAL_ORDER))], arrivals[:60])
+
+
+def test_a_table_of_many_batches_is_read_from_few_files(spark, odd_dir):
+    table = streams.pickup_table_compaction(spark, odd_dir, batches=24)
+    assert_agrees(table, odd_dir, streams_sql.PICKUP_STREAM_JOB)
+    ((batches, peak_files),) = table.select("batches", "peak_files").distinct().collect()
+    assert batches >= 24 and peak_files == 9 and len(table.inputFiles()) == batches // 8 + batches % 8
+
+
+def test_the_console_shows_twenty_pickups_of_each_day(spark, odd_dir, capsys):
+    shown = records(streams.stream_console_preview(spark, odd_dir))
+    printed = capsys.readouterr().out.splitlines()
+    placed = run_sql(odd_dir, f"SELECT msg_ts::DATE, dt, lat, lon, cid FROM {shared_sql.PLACED_MESSAGES}")
+    days = sorted({row[0] for row in placed})
+    assert [(row["batch_no"], row["pos"]) for row in shown] == list(product(range(len(days)), range(1, 21)))
+    assert all((days[row["batch_no"]], row["dt"], row["lat"], row["lon"], row["cid"]) in placed for row in shown)
+    header, first_lines = "_id | dt | lat | lon | base | cid | clat | clon", [row["line"] for row in shown[:20]]
+    assert printed[:24] == ["Batch 0", header, *first_lines, "(further rows are not shown)", "Batch 1"]
+
+
 def test_an_offset_that_comes_in_a_later_batch_is_not_missing(spark, odd_dir, run, monkeypatch):
     monkeypatch.setattr(offsets, "_BLOCK_BITS", 7)
     crash_and_resume(partial(offsets.track_offsets, spark, run.source, run.target), run.checkpoint)
@@ -154,11 +191,13 @@ def test_fire_files_are_taken_in_once_as_they_arrive(spark, odd_dir, tmp_path):
     assert_agrees(deliveries.line_quarantine(target).read(spark), odd_dir, bad)
 
 
-def test_live_demand_loses_no_fresh_message_and_counts_the_stale_ones(spark, odd_dir, run, tmp_path):
-    inbox, messages = Inbox(f"{tmp_path}/ordered", batch_size=None), read_table(spark, odd_dir, "pickup_messages")
-    for hours in ([21, 22], [23], [0], [1, 2, 3]):
-        inbox.deliver(messages.where(F.hour("msg_ts").isin(hours)))
-        demand.count_live_demand(spark, inbox, run.model, run.target, run.checkpoint, disorder_minutes=0)
+@pytest.mark.parametrize("batch_size", [100, 250])
+@pytest.mark.parametrize("deliver", [Inbox.deliver, Inbox.deliver_in_order])
+def test_live_demand_counts_every_message_of_a_shuffled_archive(spark, odd_dir, run, tmp_path, deliver, batch_size):
+    read_table(spark, odd_dir, "pickup_messages").repartition(4).write.parquet(f"{tmp_path}/archive")
+    inbox = Inbox(f"{tmp_path}/delivered", batch_size, file_size=50)
+    deliver(inbox, spark.read.parquet(f"{tmp_path}/archive"))
+    crash_and_resume(partial(demand.count_live_demand, spark, inbox, run.model, run.target), run.checkpoint)
     assert_agrees(demand.live_demand(spark, run.target), odd_dir, streams_sql.STREAM_LIVE_CLUSTER_DEMAND)
     lags = run_sql(odd_dir, f"SELECT msg_ts - dt FROM {shared_sql.VALID_MESSAGES}")
     assert demand.stale_messages(spark, run.target) == sum(abs(lag) > timedelta(minutes=10) for (lag,) in lags)
@@ -219,8 +258,11 @@ def test_online_centres_are_decaying_means_of_their_batches(spark, run):
     assert_same_rows(Centers.load(spark, f"{run.target}/model").rows, centers.items())
 
 
-def test_online_centres_account_for_every_valid_message(spark, odd_dir):
+def test_online_centres_account_for_every_valid_message_however_it_is_stored(spark, odd_dir, tmp_path):
+    for name in ("pickup_messages", "pickup_centers"):
+        read_table(spark, odd_dir, name).repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
     rows = streams.stream_online_centers(spark, odd_dir).collect()
+    assert_same_rows(streams.stream_online_centers(spark, str(tmp_path)), rows)
     assert sorted(row.cid for row in rows) == sorted(DEPLOYED)
     assert sum(row.pickups + row.strays for row in rows) == len(run_sql(odd_dir, f"FROM {shared_sql.VALID_MESSAGES}"))
     assert all((row.moved > 0) == (row.pickups > 0) for row in rows)
@@ -232,12 +274,21 @@ def test_a_topic_is_followed_from_its_end_and_through_lost_offsets():
     assert options["maxOffsetsPerTrigger"] == "1000"
 
 
-def test_hbase_cells_are_versioned_by_arrival(monkeypatch):
-    client = MagicMock()
+def test_hbase_takes_cells_in_bulk_and_keeps_the_last_to_arrive(monkeypatch):
+    client, stored = MagicMock(), {}
     monkeypatch.setitem(sys.modules, "happybase", client)
+    table = client.Connection().table()
+    table.rows.side_effect = lambda keys, columns: [(key, stored[key]) for key in keys if key in stored]
+    table.batch.return_value.__enter__.return_value.put.side_effect = stored.__setitem__
+
+    def cell(key: int, value: str, shard: int, offset: int) -> dict:
+        arrival = {"arrival_micros": 7, "shard": shard, "msg_offset": offset}
+        return {"key": str(key), "cell": "cf:dt", "value": value, **arrival}
+
     store = external_store.HBaseStore("gateway", "pickups")
-    store.put([{"key": "4_9", "cell": "cf:dt", "value": "2025-08-01 10:00:00", "arrival_micros": 7_000}])
+    store.put([cell(key, "first", 1, 10) for key in range(1500)])
+    store.put([cell(0, "earlier", 1, 9), cell(1, "later", 2, -5), cell(2, "last", 1, 256), cell(2, "later", 1, 11)])
     store.close()
-    connection = client.Connection.return_value
-    connection.table().put.assert_called_once_with(b"4_9", {b"cf:dt": b"2025-08-01 10:00:00"}, timestamp=7)
-    connection.close.assert_called_once()
+    assert [stored[key][b"cf:dt"] for key in (b"0", b"1", b"2")] == [b"first", b"later", b"last"]
+    assert len(stored) == 1500 and table.rows.call_count == table.batch.call_count == 3
+    client.Connection().close.assert_called_once()

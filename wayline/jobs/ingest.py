@@ -49,6 +49,6 @@ def check_flight_records(spark: SparkSession, flight_table: str, output_folder:
 def deliver_messages(
     spark: SparkSession, message_table: str, inbox_folder: str, file_size: int = DEFAULT_BATCH_SIZE
 ) -> None:
-    """Hand a Parquet table of messages to the folder that a stream job watches, in files that fit its batches."""
+    """Hand a Parquet table of messages to the folder that a stream job watches, in order and in files that fit."""
     messages = schemas.conform(spark.read.parquet(message_table), schemas.MESSAGE, "messages")
-    Inbox(inbox_folder, batch_size=None, file_size=file_size).deliver(messages)
+    Inbox(inbox_folder, batch_size=None, file_size=file_size).deliver_in_order(messages)

@@ -6,13 +6,15 @@ The archive's rows are handed over unchanged, in a scratch folder on shared stor
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wayline.operators.centers import Centers
 from wayline.sources.files import restore_files, scan_text
 from wayline.sources.tables import read_table, table_path
-from wayline.storage import child, scratch_folder
+from wayline.storage import child, list_names, scratch_folder
 from wayline.streaming.inputs import Inbox, ParquetFolder, Source
 from wayline.streaming.runner import Until
 
@@ -20,6 +22,7 @@ from wayline.streaming.runner import Until
 STOP_AND_RESUME = (Until.FIRST_BATCH, Until.DRAINED)
 _FEWEST_ROWS_PER_FILE, _MOST_ROWS_PER_FILE = 10_000, 2_000_000
 _MOST_FILES_PER_CORE = 64
+_ROWS_PER_ORDERED_FILE, _MOST_ROWS_PER_ORDERED_BATCH = 500_000, 1_000_000_000
 
 
 class Replay:
@@ -68,6 +71,27 @@ class Replay:
         Inbox(folder, None, file_size, rows.schema).deliver(rows)
         return Inbox(folder, self.files_per_batch(folder) * file_size, file_size, rows.schema)
 
+    def messages_in_order(self, batches: int) -> Inbox:
+        """All messages in order of arrival, in at least so many batches of equal size if there are enough messages.
+
+        The batches depend neither on how the archive is stored nor on the cluster.
+        """
+        messages = self.table("pickup_messages")
+        batch_size = min(max(messages.count() // batches, 1), _MOST_ROWS_PER_ORDERED_BATCH)
+        file_size = batch_size // math.ceil(batch_size / _ROWS_PER_ORDERED_FILE)
+        inbox = Inbox(self.folder("inbox"), batch_size, file_size)
+        inbox.deliver_in_order(messages)
+        return inbox
+
+    def messages_by_day(self) -> Iterator[DataFrame]:
+        """The messages that arrived on each day, from the first day on. The archive is read only once."""
+        messages, folder = self.table("pickup_messages"), self.folder("days")
+        dated = messages.withColumn("day", F.unix_date(F.to_date("msg_ts")))
+        dated.hint("rebalance", "day").write.partitionBy("day").parquet(folder)
+        days = [int(name.removeprefix("day=")) for name in list_names(self._spark, folder) if name.startswith("day=")]
+        for day in sorted(days):
+            yield self._spark.read.schema(messages.schema).parquet(child(folder, f"day={day}"))
+
     def empty_inbox(self, keep_deliveries_whole: bool = False) -> Inbox:
         """An inbox for messages. Its batches are bounded, unless each must take all that was delivered."""
         bound = _MOST_FILES_PER_CORE * self._cores * _MOST_ROWS_PER_FILE

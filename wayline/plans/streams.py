@@ -7,14 +7,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.functions.clock import epoch_seconds
 from wayline.jobs.clustering import train_pickup_model
 from wayline.jobs.delay_model import train_delay_forest
 from wayline.operators.centers import Centers
 from wayline.operators.cluster_quality import cluster_statistics
 from wayline.plans.replay import STOP_AND_RESUME, Replay
 from wayline.sources.tables import table_path
-from wayline.streaming import deliveries, demand, offsets, online_centers, pickups
+from wayline.streaming import console, deliveries, demand, offsets, online_centers, pickups
 from wayline.streaming.runner import Until
 
 logger = logging.getLogger(__name__)
@@ -41,6 +40,30 @@ def pickup_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return pickups.pickup_table(replay.output).read(spark).select("_id", "dt", "shard", "msg_offset", "messages")
 
 
+def pickup_table_compaction(spark: SparkSession, data_dir: str, batches: int = 200) -> DataFrame:
+    """The keyed table after hundreds of small batches, with their number and the most files it ever took to read."""
+    replay = Replay(spark, data_dir)
+    source, model = replay.messages_in_order(batches), replay.deploy("pickup_centers")
+    run = pickups.upsert_pickups(spark, source, model, replay.output, replay.checkpoint, retention_seconds=0)["run"]
+    figures = [F.lit(value).cast("long").alias(name) for name, value in run.first().asDict().items()]
+    return pickups.pickup_table(replay.output).read(spark).select(*_PLACED, *figures)
+
+
+def stream_console_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Print 20 placed pickups for each day on which messages arrived; the rows read back from the printed text."""
+    replay, previews = Replay(spark, data_dir), []
+    inbox, model = replay.empty_inbox(keep_deliveries_whole=True), replay.deploy("pickup_centers")
+
+    def show(preview: str) -> None:
+        print(preview, flush=True)
+        previews.append(preview)
+
+    for messages in replay.messages_by_day():
+        inbox.deliver(messages)
+        console.preview_pickups(spark, inbox, model, replay.checkpoint, Until.DRAINED, show)
+    return console.read_previews(spark, previews)
+
+
 def pickup_train_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the model in one job and score the stream with it in another; messages and centres."""
     replay = Replay(spark, data_dir)
@@ -119,20 +142,16 @@ def stream_cluster_hourly_counts(spark: SparkSession, data_dir: str) -> DataFram
 def stream_live_cluster_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fresh pickups per cluster in sliding half-hour windows, from messages delivered in order of arrival."""
     replay = Replay(spark, data_dir)
-    inbox, model = replay.empty_inbox(keep_deliveries_whole=True), replay.deploy("pickup_centers")
-    messages, arrival = replay.table("pickup_messages"), epoch_seconds(F.col("msg_ts"))
-    halfway = messages.agg(F.avg(arrival)).first()[0] or 0
-    for part in (arrival < halfway, arrival >= halfway):
-        inbox.deliver(messages.where(part))
-        demand.count_live_demand(spark, inbox, model, replay.output, replay.checkpoint)
+    source, model = replay.messages_in_order(batches=4), replay.deploy("pickup_centers")
+    demand.count_live_demand(spark, source, model, replay.output, replay.checkpoint)
     logger.info("%d messages were not fresh", demand.stale_messages(spark, replay.output))
     return demand.live_demand(spark, replay.output)
 
 
 def stream_online_centers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The centres after following the stream, with how far each has moved from its deployed place."""
+    """The centres after following the messages in order of arrival, with how far each has moved from its place."""
     replay = Replay(spark, data_dir)
-    source, model = replay.source("pickup_messages"), replay.deploy("pickup_centers")
+    source, model = replay.messages_in_order(batches=6), replay.deploy("pickup_centers")
     online_centers.follow_demand(spark, source, model, replay.output, replay.checkpoint)
     deployed = replay.table("pickup_centers").selectExpr("cid", "clat AS lat", "clon AS lon")
     latest = online_centers.latest_centers(spark, replay.output).join(deployed, "cid")

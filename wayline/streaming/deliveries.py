@@ -62,12 +62,12 @@ def watch_fires(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
     """Take in each new fire CSV file once, and add the region's detections to the totals of their areas."""
-    areas = Centers.load(spark, model_folder)
+    areas, totals = Centers.load(spark, model_folder), fire_totals(target)
 
     def add(detections: DataFrame, batch: Batch) -> None:
         placed = areas.assign(detections.where(fires.PACIFIC_NORTHWEST.contains()))
         ones = placed.selectExpr("cid", "1 AS detections", "frp AS max_frp", "fire_date AS last_seen")
-        fire_totals(target).upsert(ones, batch)
+        totals.upsert(ones, batch)
 
     write = _line_writer(FIRE_FEED, input_folder, target, add)
     run_batches(arriving_text(spark, input_folder, files_per_batch), write, checkpoint, until, EVEN_TEXT_TASKS)
@@ -85,12 +85,13 @@ def score_arriving_flights(
     """Score the flights of each new JSON-lines file with the saved forest, keeping each one's latest forecast."""
     forest = Forest.load(spark, model_folder)
     is_complete = F.col("_id").isNotNull() & forest.features.are_filled()
+    latest, incomplete = forecasts(target), incomplete_flights(target)
 
     def score(flights: DataFrame, batch: Batch) -> None:
-        forecasts(target).upsert(forest.score(delays.with_route(flights).where(is_complete)), batch)
+        latest.upsert(forest.score(delays.with_route(flights).where(is_complete)), batch)
 
     def set_aside(flights: DataFrame, batch: Batch) -> None:
-        incomplete_flights(target).append(delays.with_route(flights).where(~is_complete), batch)
+        incomplete.append(delays.with_route(flights).where(~is_complete), batch)
 
     write = _line_writer(FLIGHT_FEED, input_folder, target, score, set_aside)
     run_batches(arriving_text(spark, input_folder, files_per_batch), write, checkpoint, until, EVEN_TEXT_TASKS)
@@ -116,11 +117,12 @@ def track_route_delays(
 
 def _line_writer(feed: Feed, input_folder: str, target: str, *writes: WriteBatch) -> WriteBatch:
     """Parse a batch of text once, hand its records to each of ``writes``, and quarantine its bad lines."""
+    unreadable = line_quarantine(target)
 
     def write_batch(text: DataFrame, batch: Batch) -> None:
         with checked_lines(text, input_folder, feed) as lines:
             records = feed.records(lines, "file_name", "line_no")
-            set_aside = partial(line_quarantine(target).append, bad_lines(lines), batch)
+            set_aside = partial(unreadable.append, bad_lines(lines), batch)
             run_together(text.sparkSession, [set_aside, *[partial(write, records, batch) for write in writes]])
 
     return write_batch

@@ -1,4 +1,4 @@
-"""Running counts of pickups per cluster, kept in Spark's state store."""
+"""Running counts of pickups per cluster."""
 
 from __future__ import annotations
 
@@ -11,18 +11,16 @@ from wayline.sources.messages import decode_messages, valid_messages
 from wayline.storage import child
 from wayline.streaming.inputs import Source
 from wayline.streaming.runner import LARGE_STATE, Until, run_batches
-from wayline.streaming.tables import KeyedTable, ResultTable, totals_by
+from wayline.streaming.tables import KeyedTable, totals_by
 
 WINDOW_MINUTES, SLIDE_MINUTES, FRESH_MINUTES = 30, 10, 10
+_LANES = 1024
 
 
 def hourly_counts(target: str) -> KeyedTable:
-    """Per cluster and clock hour, all ``messages`` and the different ``pickups`` among them.
-
-    A batch brings the running total of the messages and the number of pickups that are new.
-    """
+    """Per cluster and clock hour, all ``messages`` and the different ``pickups`` among them."""
     schema = "cid bigint, hour_start timestamp_ntz, messages bigint, pickups bigint"
-    merge = totals_by(["cid", "hour_start"], messages=F.max, pickups=F.sum)
+    merge = totals_by(["cid", "hour_start"], messages=F.sum, pickups=F.sum)
     return KeyedTable(child(target, "hourly_counts"), schema, merge, exclusive=True)
 
 
@@ -31,49 +29,40 @@ def count_hourly(
 ) -> None:
     """Keep pickup counts per cluster and clock hour, however late a message or its repeat arrives.
 
-    With no limit on lateness the state needs an entry for every pickup, beside one for each cluster and hour.
-    A pickup is new if all its messages came in the current batch. Unlike ``dropDuplicates``, an aggregation
-    finds that out without sending every copy of a much repeated payload to the same task.
+    With no limit on lateness the state needs entries for every pickup. Repeats are dropped within lanes first, so
+    that the copies of a much repeated payload do not all go to the same task.
     """
-    entries = _placed_messages(spark, source, model_folder).selectExpr(
+    messages = _placed_messages(spark, source, model_folder).selectExpr(
         "cid",
         "dt - make_dt_interval(0, 0, minute(dt), second(dt)) AS hour_start",
-        "explode(array(struct(dt, lat, lon, base, rdt), NULL)) AS pickup",
-        "current_timestamp() AS batch_start",
+        # Adding zero makes -0.0 and 0.0 the same key.
+        "struct(dt, lat + 0 AS lat, lon + 0 AS lon, base, rdt) AS pickup",
+        f"pmod(msg_offset, {_LANES}) AS lane",
     )
-    changed = entries.groupBy("cid", "hour_start", "pickup").agg(
-        F.expr("IF(pickup IS NULL, count(*), 0) AS messages"),
-        F.expr("IF(pickup IS NOT NULL AND min(batch_start) = max(batch_start), 1, 0) AS pickups"),
-    )
-    run_batches(changed.drop("pickup"), hourly_counts(target).upsert, checkpoint, until, LARGE_STATE)
+    firsts = messages.dropDuplicates(["cid", "pickup", "lane"]).dropDuplicates(["cid", "pickup"])
+    ones = messages.selectExpr("cid", "hour_start", "1 AS messages", "0 AS pickups")
+    additions = ones.union(firsts.selectExpr("cid", "hour_start", "0", "1"))
+    run_batches(additions, hourly_counts(target).upsert, checkpoint, until, LARGE_STATE)
 
 
 def count_live_demand(
-    spark: SparkSession,
-    source: Source,
-    model_folder: str,
-    target: str,
-    checkpoint: str,
-    until: Until = Until.DRAINED,
-    disorder_minutes: int = 60,
+    spark: SparkSession, source: Source, model_folder: str, target: str, checkpoint: str, until: Until = Until.DRAINED
 ) -> None:
     """Keep counts of fresh pickups per cluster in sliding half-hour windows.
 
-    A message is fresh if its time is within ten minutes of its arrival. Others are only counted as stale, at
-    their arrival time, so that a wrong clock cannot push the watermark past fresh messages. Old windows leave
-    the state, and nothing is lost while messages are read in order of arrival to within ``disorder_minutes``.
+    A message is fresh if its time is within ten minutes of its arrival. Others are only counted as stale, at their
+    arrival time. Each batch adds its own counts to the table, so the stream needs neither state nor a watermark,
+    and no order of reading can lose a message.
     """
-    is_fresh = F.expr(f"abs(dt - msg_ts) <= INTERVAL {FRESH_MINUTES} MINUTES")
+    is_fresh, table = F.expr(f"abs(dt - msg_ts) <= INTERVAL {FRESH_MINUTES} MINUTES"), _window_counts(target)
     event_time = as_instant(F.when(is_fresh, F.col("dt")).otherwise(F.col("msg_ts")))
-    counts = (
-        _placed_messages(spark, source, model_folder)
-        .select("cid", is_fresh.alias("is_fresh"), event_time.alias("event_time"))
-        .withWatermark("event_time", f"{2 * FRESH_MINUTES + disorder_minutes} minutes")
-        .groupBy("cid", F.window("event_time", f"{WINDOW_MINUTES} minutes", f"{SLIDE_MINUTES} minutes"))
-        .agg(F.count_if("is_fresh").alias("pickups"), F.count_if(~F.col("is_fresh")).alias("stale"))
-        .withColumn("window_start", as_wall_clock(F.col("window.start")))
-    )
-    run_batches(counts, _window_counts(target).update, checkpoint, until)
+    window = F.window(event_time, f"{WINDOW_MINUTES} minutes", f"{SLIDE_MINUTES} minutes")
+
+    def add(placed: DataFrame, batch: Batch) -> None:
+        ones = placed.select("cid", window, is_fresh.cast("int").alias("pickups")).selectExpr("*", "1 - pickups stale")
+        table.upsert(ones.withColumn("window_start", as_wall_clock(F.col("window.start"))), batch)
+
+    run_batches(_placed_messages(spark, source, model_folder), add, checkpoint, until)
 
 
 def live_demand(spark: SparkSession, target: str) -> DataFrame:
@@ -87,9 +76,10 @@ def stale_messages(spark: SparkSession, target: str) -> int:
     return in_all_windows // (WINDOW_MINUTES // SLIDE_MINUTES)
 
 
-def _window_counts(target: str) -> ResultTable:
+def _window_counts(target: str) -> KeyedTable:
     schema = "cid bigint, window_start timestamp_ntz, pickups bigint, stale bigint"
-    return ResultTable(child(target, "window_counts"), schema, ("cid", "window_start"))
+    merge = totals_by(["cid", "window_start"], pickups=F.sum, stale=F.sum)
+    return KeyedTable(child(target, "window_counts"), schema, merge, exclusive=True)
 
 
 def _placed_messages(spark: SparkSession, source: Source, model_folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayline.execution import ship_library
 from wayline.functions.clock import as_instant
 from wayline.operators.centers import Centers
 from wayline.sources.messages import ARRIVAL_ORDER
@@ -20,6 +21,7 @@ from wayline.streaming.tables import latest_by
 
 # The family and qualifier of the cell that holds a pickup's time.
 TIME_CELL = "cf:dt"
+_ARRIVAL_CELL, _CELLS_PER_CALL = b"cf:arrival", 1000
 
 
 class Store(Protocol):
@@ -38,7 +40,8 @@ class Store(Protocol):
 class HBaseStore:
     """An HBase table behind its Thrift gateway. The executors need the package ``happybase``.
 
-    HBase orders the versions of a cell by milliseconds alone; within one millisecond the last write stays.
+    HBase orders the versions of a cell by milliseconds alone, which cannot settle every tie. Each row therefore
+    also holds the arrival of its message, and is written only by a later one.
     """
 
     def __init__(self, host: str, table: str) -> None:
@@ -50,10 +53,15 @@ class HBaseStore:
         self._table = self._connection.table(table)
 
     def put(self, cells: list[dict]) -> None:
-        """Write each cell as the version of its message's arrival time."""
-        for cell in cells:
-            values = {cell["cell"].encode(): cell["value"].encode()}
-            self._table.put(cell["key"].encode(), values, timestamp=cell["arrival_micros"] // 1000)
+        """Write the cells that are later than the stored ones, with two remote calls for each thousand."""
+        for start in range(0, len(cells), _CELLS_PER_CALL):
+            in_order = sorted(cells[start : start + _CELLS_PER_CALL], key=_arrival)
+            latest = {cell["key"].encode(): cell for cell in in_order}
+            stored = dict(self._table.rows(list(latest), columns=[_ARRIVAL_CELL]))
+            with self._table.batch() as batch:
+                for key, cell in latest.items():
+                    if _arrival(cell) > stored.get(key, {}).get(_ARRIVAL_CELL, b""):
+                        batch.put(key, {cell["cell"].encode(): cell["value"].encode(), _ARRIVAL_CELL: _arrival(cell)})
 
     def close(self) -> None:
         """Release the connection."""
@@ -99,4 +107,10 @@ def put_cells(cells: DataFrame, connect: Callable[[], Store]) -> None:
                 store.put(batch.to_pylist())
         yield from ()
 
+    ship_library(cells.sparkSession)
     cells.mapInArrow(put_partition, cells.schema).write.format("noop").mode("append").save()
+
+
+def _arrival(cell: dict) -> bytes:
+    """Bytes that sort in the order in which the cells' messages arrived."""
+    return b"".join((cell[name] + 2**63).to_bytes(8) for name in ("arrival_micros", "shard", "msg_offset"))

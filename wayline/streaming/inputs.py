@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import time
+import uuid
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -12,10 +14,15 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from wayline.functions.clock import as_wall_clock
+from wayline.operators.ranking import with_position
 from wayline.sources import schemas
 from wayline.sources.files import scan_text
+from wayline.sources.messages import ARRIVAL_ORDER
+from wayline.storage import OwnFolders, child, list_names, publish_file
 
 DEFAULT_BATCH_SIZE = 1000
+# A stream remembers the name of every file within this age of the newest, and passes over files that are older.
+MAX_FILE_AGE_SETTING, _NO_AGE_LIMIT = "spark.wayline.maxFileAge", "36500d"
 _MESSAGES_PER_TASK = 250_000
 
 
@@ -92,13 +99,37 @@ class Inbox:
             raise ValueError(f"a file of {self.file_size} rows does not fit a batch of {self.batch_size}")
 
     def deliver(self, rows: DataFrame) -> None:
-        """Add rows to the folder, for instance to replay an archive."""
+        """Add rows to the folder, in no particular order."""
         rows.to(self.schema).write.mode("append").option("maxRecordsPerFile", self.file_size).parquet(self.folder)
 
+    def deliver_in_order(self, messages: DataFrame) -> None:
+        """Add messages so that a stream meets them in their order of arrival, however they were stored.
+
+        All files but the last are full. They appear one by one, with the rising times by which Spark orders them.
+        """
+        spark, delivery, own = messages.sparkSession, uuid.uuid4().hex, OwnFolders()
+        staging = own.make(spark, child(self.folder, f"_staging-{delivery}"))
+        numbered = with_position(messages.to(self.schema), ARRIVAL_ORDER)
+        filed = numbered.withColumn("file", F.expr(f"(pos - 1) DIV {self.file_size}")).repartition("file")
+        filed.sortWithinPartitions("file", "pos").drop("pos").write.mode("append").partitionBy("file").parquet(staging)
+        files = sum(name.startswith("file=") for name in list_names(spark, staging))
+        first_millis = int(1000 * time.time())
+        for number in range(files):
+            folder = child(staging, f"file={number}")
+            for name in (name for name in list_names(spark, folder) if name.endswith(".parquet")):
+                published = child(self.folder, f"{number:09}-{name}")
+                publish_file(spark, child(folder, name), published, first_millis + number)
+        own.release(spark, staging)
+
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The rows of all files, in their order of arrival."""
-        files_per_batch = None if self.batch_size is None else self.batch_size // self.file_size
-        return ParquetFolder(self.folder, self.schema, files_per_batch).stream(spark)
+        """The rows of all files, in their order of arrival. A file that is too large fails its batch."""
+        if self.batch_size is None:
+            return ParquetFolder(self.folder, self.schema).stream(spark)
+        rows = ParquetFolder(self.folder, self.schema, self.batch_size // self.file_size).stream(spark)
+        advice = f" has more than {self.file_size} rows; raise the file size, or split such files by delivering them"
+        refusal = F.raise_error(F.concat("_metadata.file_path", F.lit(advice)))
+        fitting = rows.where(F.when(F.col("_metadata.row_index") < self.file_size, True).otherwise(refusal))
+        return fitting.select(*self.schema.names)
 
 
 def arriving_text(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -107,6 +138,6 @@ def arriving_text(spark: SparkSession, folder: str, files_per_batch: int) -> Dat
 
 
 def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    """A reader that also takes files which are moved in with an old modification time."""
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    """Unless the session limits their age, files that are moved in with an old modification time are taken too."""
+    reader = spark.readStream.option("maxFileAge", spark.conf.get(MAX_FILE_AGE_SETTING, _NO_AGE_LIMIT))
     return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from wayline.storage import child
 from wayline.streaming.inputs import Source
 from wayline.streaming.pickups import process_messages
 from wayline.streaming.runner import Batch, Until
-from wayline.streaming.tables import AppendTable, latest_by, require_sole_writer
+from wayline.streaming.tables import AppendTable, latest_by
 
 
 @dataclass(frozen=True)
@@ -20,19 +21,19 @@ class Learning:
     """How readily centres move.
 
     A deployed centre starts with the weight of ``start_weight`` pickups, and all weights halve with every
-    ``half_life`` messages. A message more than ``reach`` degrees from its centre is counted as a stray and
-    pulls on nothing, since one position at (0, 0) would otherwise drag a centre across the city.
+    ``half_life`` messages. Every message pulls on its centre, unless ``reach`` is set: one more than that many
+    degrees away is then only counted as a stray, so that a position at (0, 0) cannot drag a centre across the city.
     """
 
     start_weight: float = 100.0
     half_life: float = 100_000.0
-    reach: float = 1.0
+    reach: float = math.inf
 
 
 def center_history(target: str) -> AppendTable:
     """The centres after each batch, with their weight and the numbers of pickups and strays so far."""
     schema = "cid bigint, clat double, clon double, weight double, pickups bigint, strays bigint, batches bigint"
-    return AppendTable(child(target, "center_history"), schema)
+    return AppendTable(child(target, "center_history"), schema, exclusive=True)
 
 
 def latest_centers(spark: SparkSession, target: str) -> DataFrame:
@@ -57,11 +58,10 @@ def follow_demand(
     start = deployed.table(spark).selectExpr("*", f"{learning.start_weight}D AS weight", "0 pickups", "0 strays")
 
     def learn(messages: DataFrame, batch: Batch) -> None:
-        require_sole_writer(spark, history.folder, batch.writer)
-        before = history.read(spark, Batch(batch.writer, batch.number - 1)) if batch.number else start
+        before = history.read(spark).where(F.col("batches") == batch.number) if batch.number else start
         history.append(_moved(before, messages, learning).withColumn("batches", F.lit(batch.number + 1)), batch)
-        after = Centers.from_table(history.read(spark, batch))
-        after.save(spark, child(target, "model"), version=deployed.version + batch.number + 1)
+        after = history.read(spark).where(F.col("batches") == batch.number + 1)
+        Centers.from_table(after).save(spark, child(target, "model"))
 
     process_messages(spark, source, learn, target, checkpoint, until)
 

@@ -6,19 +6,24 @@ Bad messages never stop a stream: they go to the quarantine in the same target f
 
 from __future__ import annotations
 
+import logging
+from collections import Counter
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.execution import cached, run_together, spread
+from wayline.execution import cached, local_table, run_together, spread
 from wayline.operators.centers import Centers
 from wayline.sources import schemas
 from wayline.sources.messages import ARRIVAL_ORDER, bad_messages, decode_messages, valid_messages
 from wayline.storage import child, write_tables
 from wayline.streaming.inputs import Source
-from wayline.streaming.runner import Batch, Until, WriteBatch, run_batches, run_stream
-from wayline.streaming.tables import AppendTable, KeyedTable, latest_by
+from wayline.streaming.runner import Batch, Until, WriteBatch, run_batches
+from wayline.streaming.tables import RETENTION_SECONDS, AppendTable, KeyedTable, latest_by
+
+logger = logging.getLogger(__name__)
 
 _ARRIVAL = "shard bigint, msg_offset bigint, msg_ts timestamp_ntz"
 _PICKUP = "dt timestamp_ntz, lat double, lon double, base string"
@@ -62,12 +67,14 @@ def process_messages(
     target: str,
     checkpoint: str,
     until: Until,
+    retention_seconds: float = RETENTION_SECONDS,
 ) -> None:
     """Decode each batch once, hand its valid messages to ``write``, and quarantine the others in ``target``."""
+    unreadable = replace(quarantine(target), retention_seconds=retention_seconds)
 
     def write_both(rows: DataFrame, batch: Batch) -> None:
         with cached(rows.withColumn("payload", F.expr("nvl2(reason, payload, NULL)"))) as decoded:
-            set_aside = partial(quarantine(target).append, bad_messages(decoded).hint("rebalance"), batch)
+            set_aside = partial(unreadable.append, bad_messages(decoded).hint("rebalance"), batch)
             run_together(spark, [partial(write, valid_messages(decoded), batch), set_aside])
 
     run_batches(decode_messages(source.stream(spark)), write_both, checkpoint, until)
@@ -84,34 +91,41 @@ def append_pickups(
     spark: SparkSession, source: Source, model_folder: str, target: str, checkpoint: str, until: Until = Until.DRAINED
 ) -> None:
     """Append every streamed pickup, with its cluster and key, to the pickup log."""
-    centers = Centers.load(spark, model_folder)
+    centers, log = Centers.load(spark, model_folder), pickup_log(target)
 
     def append(messages: DataFrame, batch: Batch) -> None:
-        pickup_log(target).append(place_pickups(messages, centers), batch)
+        log.append(place_pickups(messages, centers), batch)
 
     process_messages(spark, source, append, target, checkpoint, until)
 
 
 def upsert_pickups(
-    spark: SparkSession, source: Source, model_folder: str, target: str, checkpoint: str, until: Until = Until.DRAINED
-) -> None:
-    """Upsert every streamed pickup into the keyed pickup table."""
+    spark: SparkSession,
+    source: Source,
+    model_folder: str,
+    target: str,
+    checkpoint: str,
+    until: Until = Until.DRAINED,
+    retention_seconds: float = RETENTION_SECONDS,
+) -> dict[str, DataFrame]:
+    """Upsert every streamed pickup into the keyed pickup table, which is compacted as the stream runs.
+
+    The table's number of data files is logged after each batch. Returns the ``run``, with its number of batches and
+    the most data files after any of them.
+    """
     centers = Centers.load(spark, model_folder)
+    table = replace(pickup_table(target), retention_seconds=retention_seconds)
+    batches_by_files = Counter()
 
     def upsert(messages: DataFrame, batch: Batch) -> None:
-        placed = place_pickups(messages, centers)
-        pickup_table(target).upsert(placed.selectExpr("*", "1 AS messages", "false AS backfilled"), batch)
-
-    process_messages(spark, source, upsert, target, checkpoint, until)
-
-
-def print_pickups(
-    spark: SparkSession, source: Source, model_folder: str, checkpoint: str, until: Until = Until.DRAINED
-) -> None:
-    """Show the first placed pickups of each batch on the console, to try out a source or a model."""
-    placed = place_pickups(valid_messages(decode_messages(source.stream(spark))), Centers.load(spark, model_folder))
-    shown = placed.select("_id", "dt", "lat", "lon", "base", "cid", "clat", "clon")
-    run_stream(shown.writeStream.format("console"), checkpoint, until)
+        table.upsert(place_pickups(messages, centers).selectExpr("*", "1 AS messages", "false AS backfilled"), batch)
+        files = table.data_files(spark)
+        batches_by_files[files] += 1
+        logger.info("after batch %d the pickup table has %d data files", batch.number, files)
+
+    process_messages(spark, source, upsert, target, checkpoint, until, retention_seconds)
+    figures = batches_by_files.total(), max(batches_by_files, default=0)
+    return {"run": local_table(spark, [figures], "batches bigint, peak_files bigint")}
 
 
 def load_messages(

@@ -8,7 +8,7 @@ from enum import Enum
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from wayline.execution import session_defaults
 
@@ -51,16 +51,12 @@ _TRIGGERS = {
 }
 
 
-def run_stream(writer: DataStreamWriter, checkpoint: str, until: Until) -> None:
-    """Run a stream to its end. If a batch fails, the error is raised and the next run repeats that batch."""
-    _await(_start(writer, checkpoint, until), until)
-
-
 def run_batches(
     rows: DataFrame, write: WriteBatch, checkpoint: str, until: Until, settings: Mapping[str, str] | None = None
 ) -> None:
-    """Like ``run_stream``, handing each batch of new or changed rows to ``write``, which must be safe to repeat.
+    """Run a stream to its end, handing each batch of new or changed rows to ``write``, which must be safe to repeat.
 
+    If a batch fails, the error is raised and the next run repeats that batch.
     ``settings`` apply while the stream runs, wherever the session has none of its own.
     """
     stream_id = Future()
@@ -74,15 +70,11 @@ def run_batches(
         "spark.sql.shuffle.partitions": str(max(8, rows.sparkSession.sparkContext.defaultParallelism)),
     }
     with session_defaults(rows.sparkSession, {**usual, **(settings or {})}):
-        query = _start(writer, checkpoint, until)
+        query = writer.option("checkpointLocation", checkpoint).trigger(**_TRIGGERS[until]).start()
         stream_id.set_result(query.id)
         _await(query, until)
 
 
-def _start(writer: DataStreamWriter, checkpoint: str, until: Until) -> StreamingQuery:
-    return writer.option("checkpointLocation", checkpoint).trigger(**_TRIGGERS[until]).start()
-
-
 def _await(query: StreamingQuery, until: Until) -> None:
     try:
         if until is Until.FIRST_BATCH:

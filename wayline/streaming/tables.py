@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import time
+from collections import deque
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import KW_ONLY, dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wayline.execution import local_table
-from wayline.storage import child, exists, is_complete_table, list_names, replace_table
+from wayline.storage import OwnFolders, child, is_complete_table, list_names, replace_table
 from wayline.streaming.runner import Batch
 
+# How long a reader may take before the parts that it has planned to read can be gone.
+RETENTION_SECONDS = 600.0
+
 # Reduces any rows to one per key. Merging results of merges must give the same as merging all rows at once.
 Merge = Callable[[DataFrame], DataFrame]
 Aggregate = Callable[[str], Column]
@@ -38,107 +44,123 @@ def latest_by(key: Sequence[str], version: Sequence[str], **totals: Aggregate) -
 
 
 @dataclass(frozen=True)
-class AppendTable:
-    """A growing table with one partition per batch, which a repeat of that batch replaces."""
-
-    folder: str
-    schema: str
-
-    def append(self, rows: DataFrame, batch: Batch) -> None:
-        """Add a batch."""
-        replace_table(rows.to(StructType.fromDDL(self.schema)), self._partition(batch))
-
-    def read(self, spark: SparkSession, batch: Batch | None = None) -> DataFrame:
-        """All rows so far, or those of one batch."""
-        path = self.folder if batch is None else self._partition(batch)
-        return _scan(spark, [path] if exists(spark, path) else [], self.schema).drop("writer", "batch")
+class _PartedTable:
+    """A table that stores each batch as a part of its own, since rewriting it would cost its whole size every time.
 
-    def _partition(self, batch: Batch) -> str:
-        return child(self.folder, f"writer={batch.writer}", f"batch={batch.number}")
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table with one row per key, into which batches are upserted.
-
-    Rewriting the table for each batch would cost its whole size every time. Each batch is instead stored as a
-    part of its own, and ``merge`` combines the parts on reading. So that readers open few parts, each full run of
-    batches whose length is one of ``part_sizes`` is also merged into a single part. A part counts only once it is
-    complete, so readers never see half a batch.
+    So that readers open few parts, each full run of batches whose length is one of ``part_sizes`` is compacted into
+    a single part. A part counts only once it is complete, so readers never see half a batch or half a compaction.
+    Replaced parts that this object wrote are removed by its first write after ``retention_seconds``.
 
     A table that mirrors a stream's state is ``exclusive``: a stream with another checkpoint may not write to it.
     """
 
     folder: str
     schema: str
-    merge: Merge
+    _: KW_ONLY
     exclusive: bool = False
-    part_sizes: tuple[int, ...] = (1, 32, 32**2, 32**3, 32**4)
-
-    def upsert(self, rows: DataFrame, batch: Batch) -> None:
-        """Apply a batch, unless it has been applied already."""
-        spark, end = rows.sparkSession, batch.number + 1
-        if self.exclusive:
-            require_sole_writer(spark, self.folder, batch.writer)
-        if batch.number > 0 and not self._holds(spark, batch.writer, batch.number - 1):
-            raise ValueError(f"{self.folder} lacks batches that the stream's checkpoint has already handed over")
-        if not self._add_part(rows, batch.writer, range(batch.number, end)):
-            # A stateful stream saves its state only when the batch is evaluated.
-            rows.write.format("noop").mode("append").save()
-        for size in self.part_sizes[1:]:
-            if end % size == 0:
-                paths = [self._path(batch.writer, part) for part in self._parts(spark, batch.writer, end - size)]
-                self._add_part(_scan(spark, paths, self.schema), batch.writer, range(end - size, end))
+    part_sizes: tuple[int, ...] = tuple(8**power for power in range(8))
+    retention_seconds: float = RETENTION_SECONDS
+    _own_parts: OwnFolders = field(default_factory=OwnFolders, init=False, repr=False)
+    _replaced: deque[tuple[float, str]] = field(default_factory=deque, init=False, repr=False)
 
     def next_batch(self, spark: SparkSession, writer: str) -> Batch:
         """The next batch of a writer that keeps no checkpoint."""
         return Batch(writer, sum(map(len, self._parts(spark, writer))))
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table as it is now."""
-        writers = _writers(spark, self.folder)
-        paths = [self._path(writer, part) for writer in writers for part in self._parts(spark, writer)]
-        return self._merged(_scan(spark, paths, self.schema))
+    def data_files(self, spark: SparkSession) -> int:
+        """How many files a reader of the whole table has to open."""
+        return len(self._scan(spark, self._paths(spark)).inputFiles())
 
     def superseded(self, spark: SparkSession) -> list[str]:
-        """The paths of the parts that larger ones have replaced. A retention job may delete them."""
+        """The paths of the replaced parts that are left, such as those of earlier runs. They may be deleted."""
         paths = []
         for writer in _writers(spark, self.folder):
             current = self._parts(spark, writer)
-            for name in list_names(spark, child(self.folder, f"writer={writer}")):
-                part = range(*map(int, name.split("-")))
+            for part in map(_batches_of, list_names(spark, self._writer_folder(writer))):
                 if any(part.start in larger and len(part) < len(larger) for larger in current):
                     paths.append(self._path(writer, part))
         return paths
 
-    def _add_part(self, rows: DataFrame, writer: str, batches: range) -> bool:
-        path = self._path(writer, batches)
-        is_new = not is_complete_table(rows.sparkSession, path)
-        if is_new:
-            replace_table(self._merged(rows), path)
-        return is_new
-
-    def _holds(self, spark: SparkSession, writer: str, number: int) -> bool:
-        parts = (range(number - number % size, number - number % size + size) for size in self.part_sizes)
-        return any(is_complete_table(spark, self._path(writer, part)) for part in parts)
-
-    def _parts(self, spark: SparkSession, writer: str, first: int = 0) -> list[range]:
-        """The fewest complete parts that hold the writer's batches from ``first`` on."""
-        parts = []
-        while True:
-            largest_first = (range(first, first + size) for size in reversed(self.part_sizes) if first % size == 0)
-            part = next((part for part in largest_first if is_complete_table(spark, self._path(writer, part))), None)
-            if part is None:
-                return parts
-            parts.append(part)
-            first = part.stop
+    def _add(self, rows: DataFrame, batch: Batch, compact: Merge) -> None:
+        spark, end = rows.sparkSession, batch.number + 1
+        if self.exclusive and set(_writers(spark, self.folder)) - {batch.writer}:
+            raise ValueError(f"{self.folder} belongs to a stream with another checkpoint")
+        parts = self._parts(spark, batch.writer)
+        held = sum(map(len, parts))
+        if held < batch.number:
+            raise ValueError(f"{self.folder} lacks batches that the stream's checkpoint has already handed over")
+        if held == batch.number:
+            parts.append(range(batch.number, end))
+            replace_table(rows, self._own_parts.make(spark, self._path(batch.writer, parts[-1])))
+        else:
+            # A stateful stream saves its state only when the batch is evaluated.
+            rows.write.format("noop").mode("append").save()
+
+        run = range(end - max(size for size in self.part_sizes if end % size == 0), end)
+        paths = [self._path(batch.writer, part) for part in parts if part.start in run]
+        if len(paths) > 1:
+            replace_table(compact(self._scan(spark, paths)), self._own_parts.make(spark, self._path(batch.writer, run)))
+            self._replaced.extend((time.monotonic(), path) for path in paths)
+        while self._replaced and self._replaced[0][0] + self.retention_seconds <= time.monotonic():
+            self._own_parts.release(spark, self._replaced.popleft()[1])
+
+    def _parts(self, spark: SparkSession, writer: str) -> list[range]:
+        """The fewest complete parts that hold the writer's batches."""
+        listed = map(_batches_of, list_names(spark, self._writer_folder(writer)))
+        parts, held = [], 0
+        for part in sorted(listed, key=lambda part: (part.start, -len(part))):
+            if part.start == held and is_complete_table(spark, self._path(writer, part)):
+                parts.append(part)
+                held = part.stop
+        return parts
+
+    def _paths(self, spark: SparkSession) -> list[str]:
+        writers = _writers(spark, self.folder)
+        return [self._path(writer, part) for writer in writers for part in self._parts(spark, writer)]
+
+    def _writer_folder(self, writer: str) -> str:
+        return child(self.folder, f"writer={writer}")
 
     def _path(self, writer: str, batches: range) -> str:
-        return child(self.folder, f"writer={writer}", f"{batches.start:09}-{batches.stop:09}")
+        return child(self._writer_folder(writer), f"{batches.start:09}-{batches.stop:09}")
+
+    def _scan(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(*paths) if paths else local_table(spark, [], self.schema)
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.to(StructType.fromDDL(self.schema))
+
+
+@dataclass(frozen=True)
+class AppendTable(_PartedTable):
+    """A table that keeps every row of every batch."""
+
+    def append(self, rows: DataFrame, batch: Batch) -> None:
+        """Add a batch, unless it has been added already."""
+        self._add(self._typed(rows), batch, compact=lambda parts: parts.hint("rebalance"))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All rows so far."""
+        return self._scan(spark, self._paths(spark))
+
+
+@dataclass(frozen=True)
+class KeyedTable(_PartedTable):
+    """A table with one row per key. ``merge`` reduces each batch, each compaction, and the parts on reading."""
+
+    merge: Merge
+
+    def upsert(self, rows: DataFrame, batch: Batch) -> None:
+        """Apply a batch, unless it has been applied already."""
+        self._add(self._merged(rows), batch, compact=self._merged)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table as it is now."""
+        paths = self._paths(spark)
+        return self._merged(self._scan(spark, paths)) if len(paths) > 1 else self._scan(spark, paths)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
-        columns = StructType.fromDDL(self.schema)
-        return self.merge(rows.to(columns)).to(columns)
+        return self._typed(self.merge(self._typed(rows)))
 
 
 @dataclass(frozen=True)
@@ -157,21 +179,15 @@ class ResultTable:
         """Every group as it was last emitted."""
         return self.versions.read(spark).drop("batch")
 
-    @property
+    @cached_property
     def versions(self) -> KeyedTable:
         """The stored groups with the number of the batch that emitted them."""
         return KeyedTable(self.folder, f"{self.schema}, batch bigint", latest_by(self.key, ["batch"]), exclusive=True)
 
 
-def require_sole_writer(spark: SparkSession, folder: str, writer: str) -> None:
-    """Raise ``ValueError`` if anyone else has written to the table in ``folder``."""
-    if set(_writers(spark, folder)) - {writer}:
-        raise ValueError(f"{folder} belongs to a stream with another checkpoint")
-
-
 def _writers(spark: SparkSession, folder: str) -> list[str]:
     return [name.removeprefix("writer=") for name in list_names(spark, folder) if name.startswith("writer=")]
 
 
-def _scan(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(*paths) if paths else local_table(spark, [], schema)
+def _batches_of(part_name: str) -> range:
+    return range(*map(int, part_name.split("-")))
