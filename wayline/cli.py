@@ -12,7 +12,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 
 from wayline.functions.geo import Region
-from wayline.jobs import clustering, delay_model, flight_delay, flight_graph, ingest
+from wayline.jobs import clustering, delay_model, feature_clusters, fire_outbreaks, flight_delay, flight_graph, ingest
 from wayline.operators.forest import ForestSettings
 from wayline.plans.catalog import PLANS
 from wayline.session import build_session
@@ -21,7 +21,7 @@ from wayline.sources.feeds import FEEDS
 from wayline.sources.messages import register_decoder
 from wayline.sources.tables import register_views
 from wayline.storage import write_tables
-from wayline.streaming import deliveries, demand, external_store, offsets, online_centers, pickups
+from wayline.streaming import console, deliveries, demand, external_store, offsets, online_centers, pickups
 from wayline.streaming.inputs import DEFAULT_BATCH_SIZE, Inbox, Source, Topic
 from wayline.streaming.runner import Until
 
@@ -70,10 +70,14 @@ COMMANDS: dict[str, Callable] = {
     "train-forest": delay_model.train_delay_forest,
     "tune-forest": delay_model.tune_delay_forest,
     "score-flights": delay_model.score_flight_files,
+    "import-tuned-forest": delay_model.score_with_tuned_model,
     "flight-graph": flight_graph.report_flight_graph,
     "graph-overview": flight_graph.describe_graph,
     "cluster-fires": clustering.cluster_fires,
     "cluster-pickups": clustering.cluster_pickups,
+    "cluster-columns": feature_clusters.cluster_by_columns,
+    "fire-outbreaks": fire_outbreaks.catalogue_outbreaks,
+    "import-centers": clustering.score_with_mllib_centers,
     "train-centers": clustering.train_pickup_model,
     "deploy-centers": clustering.deploy_centers,
     "refine-centers": clustering.refine_model,
@@ -82,7 +86,7 @@ COMMANDS: dict[str, Callable] = {
     "backfill-pickups": pickups.backfill_pickups,
     "stream-pickups": pickups.upsert_pickups,
     "stream-pickup-log": pickups.append_pickups,
-    "stream-to-console": pickups.print_pickups,
+    "stream-to-console": console.print_pickups,
     "stream-to-store": external_store.put_pickups,
     "stream-quarantine": pickups.sort_messages,
     "stream-offsets": offsets.track_offsets,
@@ -195,6 +199,7 @@ _FORMS = {
     "until": _one_of({until.value: until for until in Until}),
     "source": {"help": "a folder in which Parquet files arrive, or for messages kafka://SERVERS/TOPIC"},
     "connect": {"type": _store, "metavar": "store", "help": "hbase://HOST/TABLE"},
+    "columns": {"nargs": "+", "metavar": "column"},
     "lookups": {"type": _point, "nargs": "+", "metavar": "LAT,LON"},
     "region": {"type": _region, "metavar": "SOUTH,NORTH,WEST,EAST"},
     "rush_clusters": {"type": int, "nargs": "+", "metavar": "CID"},

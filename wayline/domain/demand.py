@@ -1,4 +1,7 @@
-"""Demand for rides by cluster and hour of day. The hourly reports are SQL over a view that users can query too."""
+"""Demand for rides by cluster and hour of day. The hourly reports are SQL over a view that users can query too.
+
+A report's ``weight`` is SQL for the number of pickups that a row stands for.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wayline.operators.centers import MAX_CENTERS, Centers
+from wayline.operators.centers import Centers
 from wayline.operators.kmeans import fit_kmeans
 from wayline.operators.ranking import top_rows, top_rows_per_group
 from wayline.operators.summaries import approximate_distinct
@@ -18,10 +21,10 @@ CLUSTERS, MAX_ITERATIONS, SEED, TOLERANCE = 20, 20, 1, 1e-4
 RUSH_CLUSTERS = (0, 1, 4, 9, 10, 11, 15, 16)
 MORNING_HOURS, EVENING_HOURS = (6, 7, 8, 9), (16, 17, 18, 19)
 
-_BY_HOUR = "SELECT hour(dt) AS hr, count(*) AS ct FROM IDENTIFIER(:view) GROUP BY ALL"
+_BY_HOUR = "SELECT hour(dt) AS hr, sum({weight}) AS ct FROM IDENTIFIER(:view) GROUP BY ALL"
 _RUSH_HOURS = """
-    SELECT IF(arrays_overlap(array(hr), :morning), 'morning', 'evening') AS rush, hr, cid, count(*) AS ct
-    FROM (SELECT hour(dt) AS hr, cid FROM IDENTIFIER(:view))
+    SELECT IF(arrays_overlap(array(hr), :morning), 'morning', 'evening') AS rush, hr, cid, sum(n) AS ct
+    FROM (SELECT hour(dt) AS hr, cid, {weight} AS n FROM IDENTIFIER(:view))
     WHERE arrays_overlap(array(hr), :morning || :evening) AND arrays_overlap(array(cid), :clusters)
     GROUP BY hr, cid
 """
@@ -32,21 +35,22 @@ def fit_pickup_clusters(pickups: DataFrame) -> Centers:
     return fit_kmeans(pickups, CLUSTERS, MAX_ITERATIONS, SEED).centers
 
 
-def by_cluster(clustered: DataFrame) -> DataFrame:
+def by_cluster(clustered: DataFrame, weight: str = "1") -> DataFrame:
     """All clusters that have pickups, ranked by their number."""
-    counts = clustered.groupBy("cid").agg(F.count("*").alias("pickups"))
-    return top_rows(counts, [F.desc("pickups"), "cid"], MAX_CENTERS).select("cid", "pickups", "pos")
+    counts = clustered.groupBy("cid").agg(F.expr(f"sum({weight}) AS pickups"))
+    # The window sees one row for each centre of a model.
+    return counts.withColumn("pos", F.row_number().over(Window.orderBy(F.desc("pickups"), "cid")))
 
 
-def by_hour(spark: SparkSession, view: str) -> DataFrame:
+def by_hour(spark: SparkSession, view: str, weight: str = "1") -> DataFrame:
     """The number of the view's pickups, ``ct``, per hour of day, ``hr``."""
-    return spark.sql(_BY_HOUR, args={"view": view})
+    return spark.sql(_BY_HOUR.format(weight=weight), args={"view": view})
 
 
-def busiest_hours(clustered: DataFrame, k: int = 5) -> DataFrame:
+def busiest_hours(clustered: DataFrame, k: int = 5, weight: str = "1") -> DataFrame:
     """The ``k`` pairs of hour of day and cluster with the most pickups."""
     timed = clustered.where(F.col("dt").isNotNull())
-    counts = timed.groupBy(F.hour("dt").alias("hr"), "cid").agg(F.count("*").alias("pickups"))
+    counts = timed.groupBy(F.hour("dt").alias("hr"), "cid").agg(F.expr(f"sum({weight}) AS pickups"))
     return top_rows(counts, [F.desc("pickups"), "hr", "cid"], k)
 
 
@@ -56,10 +60,11 @@ def rush_hours(
     clusters: Sequence[int] = RUSH_CLUSTERS,
     morning: Sequence[int] = MORNING_HOURS,
     evening: Sequence[int] = EVENING_HOURS,
+    weight: str = "1",
 ) -> DataFrame:
     """The number of the view's pickups in each of the chosen clusters and rush hours."""
     lists = {"clusters": list(clusters), "morning": list(morning), "evening": list(evening)}
-    return spark.sql(_RUSH_HOURS, args={"view": view, **lists})
+    return spark.sql(_RUSH_HOURS.format(weight=weight), args={"view": view, **lists})
 
 
 def leading_bases(clustered: DataFrame, k: int = 3) -> DataFrame:

@@ -13,10 +13,12 @@ from wayline.functions.geo import Region
 from wayline.jobs.ingest import ingest_files
 from wayline.operators.centers import Centers
 from wayline.operators.kmeans import refine_centers
+from wayline.operators.mllib_models import load_kmeans
 from wayline.sources.feeds import FIRE_FEED, PICKUP_FEED
-from wayline.storage import write_table, write_tables
+from wayline.storage import checkpoint, write_table, write_tables
 
 CLUSTERED_PICKUPS_VIEW = "clustered_pickups"
+_HOURLY_VIEW = "clustered_pickup_hours"
 
 
 def cluster_pickups(
@@ -39,15 +41,19 @@ def cluster_pickups(
     assigned = centers.assign(records).drop("file_name", "sq_dist")
     clustered = tables["clustered_pickups"] = write_table(assigned, report_folder, "clustered_pickups")
     clustered.createOrReplaceTempView(CLUSTERED_PICKUPS_VIEW)
+    # One pass gives a row per cluster and hour of day, with one of its times, and all reports come from those rows.
+    totals = F.min("dt").alias("dt"), F.count("*").alias("n")
+    hourly = checkpoint(clustered.groupBy("cid", F.hour("dt")).agg(*totals).select("cid", "dt", "n"))
+    hourly.createOrReplaceTempView(_HOURLY_VIEW)
     has_place = F.col("lat").isNotNull() & F.col("lon").isNotNull()
     reports = {
         "pickups_without_place": records.where(~has_place),
         "pickup_counts": records.groupBy(has_place.alias("has_place")).count(),
         "cluster_centers": centers.table(spark).coalesce(1),
-        "by_cluster": demand.by_cluster(clustered),
-        "by_hour": demand.by_hour(spark, CLUSTERED_PICKUPS_VIEW).orderBy("hr"),
-        "busiest_hours": demand.busiest_hours(clustered),
-        "rush_hours": demand.rush_hours(spark, CLUSTERED_PICKUPS_VIEW, rush_clusters).orderBy("hr", "cid"),
+        "by_cluster": demand.by_cluster(hourly, weight="n"),
+        "by_hour": demand.by_hour(spark, _HOURLY_VIEW, weight="n").orderBy("hr"),
+        "busiest_hours": demand.busiest_hours(hourly, weight="n"),
+        "rush_hours": demand.rush_hours(spark, _HOURLY_VIEW, rush_clusters, weight="n").orderBy("hr", "cid"),
     }
     return tables | write_tables(reports, report_folder)
 
@@ -108,3 +114,15 @@ def assign_points(spark: SparkSession, point_table: str, model_folder: str, outp
     """Look up the nearest saved centre for every point of a Parquet table; writes and returns them as ``assigned``."""
     assigned = Centers.load(spark, model_folder).assign(spark.read.parquet(point_table))
     return write_tables({"assigned": assigned}, output_folder)
+
+
+def score_with_mllib_centers(
+    spark: SparkSession, model_folder: str, point_table: str, output_folder: str
+) -> dict[str, DataFrame]:
+    """Place the points of a Parquet table with a ``KMeansModel`` that plain Spark saved, keeping its cluster numbers.
+
+    Writes and returns the ``assigned`` points and the imported ``cluster_centers``. The model is only read.
+    """
+    centers = Centers.from_mllib(load_kmeans(spark, model_folder))
+    outputs = {"assigned": centers.assign(spark.read.parquet(point_table)), "cluster_centers": centers.table(spark)}
+    return write_tables(outputs, output_folder)

@@ -59,6 +59,11 @@ def approximate_distinct(rows: DataFrame, by: Sequence[str], period: str, column
     )
 
 
+def usage_counts(rows: DataFrame, is_used: Column) -> DataFrame:
+    """One row with the numbers of rows that a filter lets through, ``used``, and of the others, ``left_out``."""
+    return rows.agg(F.count_if(is_used).alias("used"), (F.count("*") - F.count_if(is_used)).alias("left_out"))
+
+
 def may_be_frequent(rows: DataFrame, columns: Sequence[str], min_share: float) -> Column:
     """A filter that lets through every value of ``columns`` that holds more than ``min_share`` of the rows.
 

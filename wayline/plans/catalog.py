@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import inspect
 
-from wayline.plans import airports, delay_models, deliveries, fires, flights, pickups, scores, streams
+from wayline.plans import airports, delay_models, deliveries, features, fires, flights, pickups, scores, streams
 
 PLANS = {
     name: plan
-    for module in (deliveries, flights, delay_models, scores, airports, pickups, fires, streams)
+    for module in (deliveries, flights, delay_models, scores, airports, pickups, fires, features, streams)
     for name, plan in inspect.getmembers(module, inspect.isfunction)
     if plan.__module__ == module.__name__ and not name.startswith("_")
 }

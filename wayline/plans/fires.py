@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from wayline.domain import fires
 from wayline.jobs.clustering import cluster_fires
+from wayline.jobs.fire_outbreaks import catalogue_outbreaks
 from wayline.operators import kmeans
 from wayline.operators.centers import Centers
 from wayline.operators.sampling import TEST, TRAIN
 from wayline.plans.replay import Replay
-from wayline.sources.tables import read_table
+from wayline.sources.tables import read_table, table_path
 from wayline.storage import scratch_folder
 
 LOOKUP_POINT = (42.3, -112.2)
@@ -25,6 +26,12 @@ def fire_cluster_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables["detections"].unionByName(lookups, allowMissingColumns=True).drop("sq_dist")
 
 
+def fire_outbreak_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link the region's detections that touch in space and time into outbreaks; the catalogue of these."""
+    output = scratch_folder(spark, "outbreaks")
+    return catalogue_outbreaks(spark, table_path(data_dir, "fire_detections"), output)["outbreaks"]
+
+
 def fire_region_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detections strictly inside the region's bounding box."""
     return read_table(spark, data_dir, "fire_detections").where(fires.PACIFIC_NORTHWEST.contains())
