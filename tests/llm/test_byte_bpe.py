@@ -16,7 +16,8 @@ from wayline.llm import byte_bpe
 from wayline.llm.plans import standard_vocabulary
 
 # The pieces of deliberately jumbled texts, chosen to meet every case of the split pattern.
-PIECES = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000\u200b'!.7٣é漢😀—¿\u0301", *[" "] * 8, "'s", "'ll", "the", "Ab"]
+BLANKS = " " * 9 + "\n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000\u200b"
+PIECES = [*BLANKS, *"'!.7٣é漢😀—¿\u0301", "'s", "'ll", "the", "Ab"]
 JUMBLED = ["".join(Random(seed).choices(PIECES, k=seed % 40)) for seed in range(2000)]
 
 

@@ -8,7 +8,6 @@ from collections import Counter
 import pytest
 
 from tests.brute_force import grouped
-from tests.llm.brute_force import words
 from tests.llm.corpora import LONG_TEXT, odd_rows, prose, with_clashes
 from tests.support import assert_same_rows, plan_text, records
 from wayline.execution import local_table

@@ -36,7 +36,8 @@ def test_a_sequence_gives_back_its_values_and_finds_successors(numbers, others):
     sequence = EliasFano(EliasFano.encode(values))
     places, are_equal = sequence.successor(wanted)
     assert np.array_equal(sequence[np.arange(len(sequence))], values)
-    assert np.array_equal(places, np.searchsorted(values, wanted)) and np.array_equal(are_equal, np.isin(wanted, values))
+    assert np.array_equal(places, np.searchsorted(values, wanted))
+    assert np.array_equal(are_equal, np.isin(wanted, values))
 
 
 @settings(deadline=None, database=None)

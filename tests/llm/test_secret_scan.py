@@ -14,7 +14,8 @@ from wayline.execution import local_table
 from wayline.llm.secret_scan import find_secrets, fit_secret_models, labelled_tokens
 
 HEX, ACCESS_KEY = "0123456789abcdef" * 2, "AKIA" + "MADEUP0123456789"
-PIECES = ["token", "Api_Key", "PASSWD", "ſecret", "to\u212aen", *"=: \"'\né😀", " = ", "abc", "x1/y2.", HEX[:12], ACCESS_KEY]
+NAMES = ["token", "Api_Key", "PASSWD", "ſecret", "to\u212aen"]
+PIECES = [*NAMES, *"=: \"'\né😀", " = ", "abc", "x1/y2.", HEX[:12], ACCESS_KEY]
 IDENTIFIERS = [
     "AbstractSingletonProxyFactoryBean",
     "get_user_account_settings",

@@ -47,7 +47,8 @@ def test_flags_become_grades_by_the_share_of_abusive_words(spark):
 
 def test_odd_documents_can_be_learned_from_and_judged(spark, odd_docs):
     docs = with_clashes(odd_docs, "grade", "severity", "id", "words")
-    labels = local_table(spark, [(0, 0), (1, 1), (9, 0), (50, 0), (51, 1), (3, None), (None, 1)], "doc_id long, toxic int")
+    flags = [(0, 0), (1, 1), (9, 0), (50, 0), (51, 1), (3, None), (None, 1)]
+    labels = local_table(spark, flags, "doc_id long, toxic int")
     examples = toxicity.labelled_examples(docs, labels, "toxic")
     assert sorted(row.grade for row in examples.select("grade").collect()) == [0, 0, 1, 1, 1]
     rows = records(toxicity.with_severity(docs, toxicity.fit_severity(toxicity.graded_by_density(examples))))

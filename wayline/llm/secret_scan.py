@@ -66,7 +66,9 @@ class Span(NamedTuple):
     value_start: int
 
 
-def labelled_tokens(docs: DataFrame, max_documents: int = 300, per_document: int = 100, text: str = "text") -> DataFrame:
+def labelled_tokens(
+    docs: DataFrame, max_documents: int = 300, per_document: int = 100, text: str = "text"
+) -> DataFrame:
     """Samples of ``token`` and ``is_secret`` for those who have none of their own, at most 10 times the two limits.
 
     Ordinary tokens are words from a sample of the documents and from programming, joined as identifiers usually

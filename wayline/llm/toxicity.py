@@ -86,8 +86,7 @@ def fit_severity(examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> Sever
 
     def sparse(texts: pa.Array) -> Fields:
         rows, columns, values = _features(texts, words)
-        offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
-        return {"words": pa.ListArray.from_arrays(offsets, columns), "values": pa.ListArray.from_arrays(offsets, values)}
+        return {"words": _per_text(texts, rows, columns), "values": _per_text(texts, rows, values)}
 
     described = with_block_fields(graded, task_text("text"), sparse, "words array<int>, values array<double>")
     table = described.drop("text").toArrow().combine_chunks()
@@ -128,8 +127,7 @@ def _telling_words(examples: DataFrame, min_statistic: float, min_precision: flo
         words = letter_words(texts)
         distinct, places = words.distinct()
         rows, columns, _ = _tally(words.rows, places)
-        offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
-        return {"words": pa.ListArray.from_arrays(offsets, distinct.cast(pa.string()).take(columns))}
+        return {"words": _per_text(texts, rows, distinct.cast(pa.string()).take(columns))}
 
     listed = with_block_fields(examples, task_text("text"), distinct_words, "words array<string>")
     by_word = listed.select(F.explode("words").alias("word"), "grade").groupBy("word")
@@ -146,6 +144,10 @@ def _telling_words(examples: DataFrame, min_statistic: float, min_precision: flo
     return [row.word for row in telling.orderBy(statistic.desc(), "word").limit(MAX_WORDS).collect()]
 
 
+def _per_text(texts: pa.Array, rows: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)), values)
+
+
 def _tally(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     cells, counts = np.unique(rows << 32 | columns, return_counts=True)
     return cells >> 32, cells & 0xFFFFFFFF, counts
