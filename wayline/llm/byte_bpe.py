@@ -60,17 +60,29 @@ def read_vocabulary(path: str) -> Vocabulary:
     return vocabulary
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, offsets: bool = False, text: str = "text") -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, offsets: bool = False, round_trip: bool = False, text: str = "text"
+) -> DataFrame:
     """Add the ``token_ids`` of each whole text, and with ``offsets`` their ``token_starts`` and ``token_ends``.
 
-    Offsets count code points, ends excluded; a token that holds part of a character covers all of it. Special tokens
-    are neither added nor recognised. A null or empty text has no tokens. All rows are kept and treated on their
-    own, and columns named like the new ones are replaced.
+    Offsets count code points, ends excluded; a token that holds part of a character covers all of it. ``round_trip``
+    adds the ids' ``decoded_bytes``, for which a separate ``decode`` would need a second Python process per task.
+
+    Special tokens are neither added nor recognised. A null or empty text has no tokens. All rows are kept and
+    treated on their own, and columns named like the new ones are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    names = ("token_ids", "token_starts", "token_ends") if offsets else ("token_ids",)
-    fields = ", ".join(f"{name} array<int>" for name in names)
-    return with_block_fields(docs, task_text(text), lambda texts: _encoder(shared.value).encode(texts, offsets), fields)
+
+    def encode_block(texts: pa.Array) -> Fields:
+        found = _encoder(shared.value).encode(texts, offsets)
+        return {**found, **_decode(found["token_ids"], shared.value)} if round_trip else found
+
+    fields = ["token_ids array<int>"]
+    if offsets:
+        fields += ["token_starts array<int>", "token_ends array<int>"]
+    if round_trip:
+        fields.append("decoded_bytes binary")
+    return with_block_fields(docs, task_text(text), encode_block, ", ".join(fields))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids") -> DataFrame:

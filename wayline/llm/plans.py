@@ -60,15 +60,13 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, the characters they cover, and digests of the ids and of their decoding."""
-    vocabulary = standard_vocabulary()
-    encoded = byte_bpe.encode(read_documents(spark, data_dir), vocabulary, offsets=True)
-    covered = F.zeroifnull(F.try_element_at("token_ends", F.lit(-1))).alias("covered_chars")
-    return byte_bpe.decode(encoded.select("doc_id", "token_ids", covered), vocabulary).select(
+    encoded = byte_bpe.encode(read_documents(spark, data_dir), standard_vocabulary(), offsets=True, round_trip=True)
+    return encoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
-        "covered_chars",
+        F.zeroifnull(F.try_element_at("token_ends", F.lit(-1))).alias("covered_chars"),
     )
 
 
