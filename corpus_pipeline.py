@@ -6,6 +6,8 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from wayline.llm.language import fit_languages, identify_languages
 from wayline.llm.mixing import mix_sources
 from wayline.llm.plans import read_documents, standard_vocabulary
 from wayline.llm.simhash import drop_near_duplicates
-from wayline.storage import materialize
+from wayline.session import build_session
+from wayline.storage import materialize, write_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SCORE = 0.5
@@ -37,7 +40,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a placeholder for every secret and correct ``n_chars``. All rows stay, and those without secrets as they are."""
+    """Put a placeholder for every secret and correct ``n_chars``. Rows without secrets stay as they are."""
     models = secret_scan.fit_secret_models(secret_scan.labelled_tokens(docs))
     scanned = secret_scan.find_secrets(docs.select(*COLUMNS), models)
     length = F.when(F.size("secrets") > 0, F.length("redacted_text")).otherwise(F.col("n_chars"))
@@ -51,9 +54,8 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's ``token_ids``, none for a null or empty text, and whether they decode to the text again."""
-    vocabulary = standard_vocabulary()
     labelled = docs.select("doc_id", "lang", "source", "text", F.sha2(task_text("text"), 256).alias("text_sha256"))
-    decoded = byte_bpe.decode(byte_bpe.encode(labelled, vocabulary).drop("text"), vocabulary)
+    decoded = byte_bpe.encode(labelled, standard_vocabulary(), round_trip=True)
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
     is_lossless = (F.sha2("decoded_bytes", 256) == F.col("text_sha256")).alias("decodes_to_text")
     return decoded.select("doc_id", "lang", "source", "token_ids", n_tokens, "text_sha256", is_lossless)
@@ -74,3 +76,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet")
+    parser.add_argument("output_folder", help="where the table 'tokens' is written")
+    chosen = parser.parse_args()
+    write_table(run(build_session("wayline corpus pipeline"), chosen.data_dir), chosen.output_folder, "tokens")
