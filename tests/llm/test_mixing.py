@@ -65,7 +65,7 @@ def test_another_seed_takes_other_documents(spark):
 
 
 def test_whole_epochs_repeat_every_odd_document(odd_docs):
-    docs = with_clashes(odd_docs, "epoch", "progress", "visit", "of_source", "block", "tokens", "draw")
+    docs = with_clashes(odd_docs, "epoch", "progress", "weight", "visit", "of_source", "block", "tokens", "draw")
     mixed = mix_sources(docs, MixingTarget(budget_share=2, entropy=0, max_epochs=2))
     expected = [(row, "clash", epoch) for row in odd_rows() for epoch in (0, 1)]
     assert mixed.columns == docs.columns

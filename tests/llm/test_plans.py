@@ -13,6 +13,7 @@ from tests.llm import brute_force
 from tests.llm.corpora import by_id
 from tests.support import assert_same_rows
 from wayline.llm import plans, plans_sql
+from wayline.llm.__main__ import main
 from wayline.sources.tables import table_path
 
 
@@ -35,6 +36,12 @@ def fold(doc: dict, folds: int) -> int:
     return zlib.crc32(str(doc["doc_id"]).encode()) % folds
 
 
+def test_the_command_line_stores_every_documents_anchors(spark, sample_dir, docs, tmp_path):
+    main(["document_fingerprints", sample_dir, str(tmp_path)])
+    stored = spark.read.parquet(f"{tmp_path}/document_fingerprints").drop("fingerprint")
+    assert_same_rows(stored, [(doc["doc_id"], brute_force.syncmers(doc["text"])) for doc in docs])
+
+
 def test_the_mix_nearly_fills_its_budget(spark, sample_dir, docs):
     tokens = {doc["doc_id"]: len(brute_force.words(doc["text"])) + 1 for doc in docs}
     used = sum(tokens[row.doc_id] for row in plans.temperature_mix(spark, sample_dir).collect())

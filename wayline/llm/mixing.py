@@ -47,28 +47,33 @@ def mix_sources(
     text: str = "text",
     doc_id: str = "doc_id",
 ) -> DataFrame:
-    """The documents of the mix, once for each use, with its ``epoch`` (from 0) and ``progress`` (0 to 1).
+    """The documents of the mix, once for each use, with its ``epoch``, its ``progress`` and its source's ``weight``.
 
     Each source is hashed into blocks of about ``block_tokens``, which every epoch visits in a permutation of its
     own. The source ends before the first document that would exceed its quota, so the uses of its documents differ
-    by at most one. Sorting by ``progress`` interleaves the sources' blocks at their weights.
+    by at most one. Epochs count from 0, and sorting by ``progress`` (0 to 1) interleaves the sources at their weights.
 
     A null source is a source of its own, and a null or empty text has one token. Documents are never cut, so one
     that is longer than the quota is not used. Rows that agree in id, null or not, and text are used or left
-    together. No documents give no mix. Columns named like the two new ones are replaced.
+    together. No documents give no mix. Columns named like the new ones are replaced.
     """
     key, draw = F.struct(F.col(source).alias("name")), F.xxhash64(F.lit(seed), doc_id, text)
-    tokens = F.regexp_count(or_empty(text), F.lit(WORD_PATTERN)).cast("long") + 1
-    sizes = materialize(docs.select(key.alias("source"), draw.alias("draw"), tokens.alias("tokens")), "token-counts")
+    sizes = materialize(docs.select(key, draw, token_count(text)).toDF("source", "draw", "tokens"), "token-counts")
     weights = source_weights(sizes, target).withColumn("blocks", F.ceil(F.col("tokens") / block_tokens))
-    sources = lookup_table(weights.select("source", "quota", "epochs", "blocks"))
+    sources = lookup_table(weights.select("source", "weight", "quota", "epochs", "blocks"))
     visits = lookup_table(_block_visits(sizes.join(sources, "source"), seed))
 
     of_source, visit = unused_name(docs, "of_source"), unused_name(docs, "visit")
     with_source = docs.join(sources.select(F.struct("*").alias(of_source)), key == F.col(of_source).source)
     in_block = (key == F.col(visit).source) & (F.pmod(draw, F.col(of_source).blocks) == F.col(visit).block)
     used = with_source.join(visits.select(F.struct("*").alias(visit)), in_block & (draw <= F.col(visit).last_draw))
-    return used.withColumns({name: F.col(visit)[name] for name in ("epoch", "progress")}).drop(of_source, visit)
+    added = {"epoch": F.col(visit).epoch, "progress": F.col(visit).progress, "weight": F.col(of_source).weight}
+    return used.withColumns(added).drop(of_source, visit)
+
+
+def token_count(text: str) -> Column:
+    """What a document counts towards a budget."""
+    return F.regexp_count(or_empty(text), F.lit(WORD_PATTERN)).cast("long") + 1
 
 
 def source_weights(sizes: DataFrame, target: MixingTarget = MixingTarget()) -> DataFrame:
@@ -109,7 +114,8 @@ def _block_visits(sizes: DataFrame, seed: int) -> DataFrame:
     members = sizes.withColumn("block", F.pmod("draw", "blocks"))
     blocks = members.groupBy("source", "block", "quota", "epochs").agg(F.sum("tokens").alias("tokens"))
     epochs = F.sequence(F.lit(0), F.floor("epochs").cast("int"))
-    permuted = blocks.withColumn("epoch", F.explode(epochs)).withColumn("place", _place(seed))
+    place = F.xxhash64(F.lit(seed), "source", "epoch", "block")
+    permuted = blocks.withColumn("epoch", F.explode(epochs)).withColumn("place", place)
     summed = with_running_sums(permuted, ["tokens"], ["epoch", "place", "block"], by=["source"])
     begun = summed.withColumn("room", F.expr("quota - (running_tokens - tokens)")).where("room > 0")
     visits = checkpoint(begun.selectExpr("source", "block", "epoch", "1 - room / quota AS progress", "room", "tokens"))
@@ -122,7 +128,3 @@ def _block_visits(sizes: DataFrame, seed: int) -> DataFrame:
     filled = by_draw.withColumn("filled", F.sum("tokens").over(Window.partitionBy("source").orderBy("draw")))
     fitting = filled.where("filled <= room").groupBy("source", "block", "epoch", "progress")
     return whole.unionByName(fitting.agg(F.max("draw").alias("last_draw")))
-
-
-def _place(seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), "source", "epoch", "block")

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from wayline.llm import byte_bpe, secret_scan, toxicity
 from wayline.llm.columns import in_fold
 from wayline.llm.language import fit_languages, identify_languages
-from wayline.llm.mixing import mix_sources
+from wayline.llm.mixing import mix_sources, token_count
 from wayline.llm.ngram_model import fit_ngram_model, score_texts
 from wayline.llm.quality_classifier import fit_quality_model, with_quality_score
 from wayline.llm.quality_rules import apply_quality_rules
 from wayline.llm.simhash import near_duplicate_groups
+from wayline.llm.syncmers import with_fingerprints
 from wayline.llm.text_statistics import with_text_statistics
 from wayline.sources.tables import table_path
 from wayline.storage import materialize
@@ -39,9 +40,15 @@ def standard_vocabulary(tokenizer_dir: str | None = None) -> byte_bpe.Vocabulary
     return byte_bpe.read_vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's closed syncmers with their positions, and the digest of these."""
+    return with_fingerprints(read_documents(spark, data_dir)).select("doc_id", "fingerprint", "anchors")
+
+
 def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each use of a document in a mix of 80% of the corpus's size, with nearly even sources and at most 4 epochs."""
-    return mix_sources(read_documents(spark, data_dir)).select("doc_id", "source", "epoch", "progress")
+    mixed = mix_sources(read_documents(spark, data_dir))
+    return mixed.select("doc_id", "source", "weight", token_count("text").alias("n_tokens"), "epoch", "progress")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,3 +134,17 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def _measured_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored without the texts, so that learning and judging together read the corpus once."""
     return materialize(with_text_statistics(read_documents(spark, data_dir)).drop("text"), "text-statistics")
+
+
+PLANS = (
+    document_fingerprints,
+    temperature_mix,
+    document_languages,
+    simhash_groups,
+    token_round_trip,
+    quality_scores,
+    toxicity_grades,
+    secret_spans,
+    quality_verdicts,
+    language_model_scores,
+)
