@@ -130,12 +130,12 @@ def find_secrets(
         found: list[list[Span]] = [[] for _ in range(len(texts))]
         for row, span in _known_forms(texts):
             found[row].append(span)
-        known_ends = {(row, span.end): span.start for row, spans in enumerate(found) for span in reversed(spans)}
+        looks_random: list[list[Span]] = [[] for _ in found]
         for row, span in _random_tokens(texts, shared.value, min_length, min_ratio):
-            if known_ends.get((row, span.end), span.end) > span.start:
-                found[row].append(span)
+            looks_random[row].append(span)
+        found = list(map(_in_order, found, looks_random))
         return {
-            "secrets": [sorted(spans, key=lambda span: span.start) for spans in found],
+            "secrets": found,
             "redacted_text": [_redact(texts[row].as_py(), spans) if spans else None for row, spans in enumerate(found)],
         }
 
@@ -174,6 +174,16 @@ def _random_tokens(
             yield row, Span(RANDOM_KIND, *match.span(), match.start())
 
 
+def _in_order(known: list[Span], looks_random: list[Span]) -> list[Span]:
+    """All known spans, and the random ones that lie within none of them."""
+    kept, reached = [], 0
+    for span in sorted(known + looks_random, key=lambda span: span.start):
+        if span.kind != RANDOM_KIND or span.end > reached:
+            kept.append(span)
+            reached = max(reached, span.end)
+    return kept
+
+
 def _redact(text: str, spans: list[Span]) -> str:
     pieces, done = [], 0
     for start, end in sorted((span.value_start, span.end) for span in spans):
