@@ -39,10 +39,10 @@ def test_severity_is_the_sum_of_the_chances_to_exceed_each_grade(spark):
     assert (row["severity"], row["grade"], row["toxic_chance"]) == pytest.approx((0.75 + 0.5 + 0.2, 1, 0.75))
 
 
-def test_flags_become_grades_by_the_share_of_abusive_words(spark):
+def test_flags_become_grades_by_their_abusive_words(spark):
     graded = [(text_of_grade(n, n % 4), n % 4) for n in range(200)]
     flagged = local_table(spark, [(text, min(grade, 1)) for text, grade in graded], EXAMPLE)
-    assert_same_rows(toxicity.graded_by_density(flagged.coalesce(2)), graded)
+    assert_same_rows(toxicity.graded_by_intensity(flagged.coalesce(2), cuts=(2, 4)), graded)
 
 
 def test_odd_documents_can_be_learned_from_and_judged(spark, odd_docs):
@@ -51,11 +51,11 @@ def test_odd_documents_can_be_learned_from_and_judged(spark, odd_docs):
     labels = local_table(spark, flags, "doc_id long, toxic int")
     examples = toxicity.labelled_examples(docs, labels, "toxic")
     assert sorted(row.grade for row in examples.select("grade").collect()) == [0, 0, 1, 1, 1]
-    rows = records(toxicity.with_severity(docs, toxicity.fit_severity(toxicity.graded_by_density(examples))))
+    rows = records(toxicity.with_severity(docs, toxicity.fit_severity(toxicity.graded_by_intensity(examples))))
     assert len(rows) == len(odd_rows()) and all(0 <= row["toxic_chance"] <= row["severity"] <= 3 for row in rows)
 
 
 def test_without_examples_everything_is_clean(spark, odd_docs, no_docs):
-    model = toxicity.fit_severity(toxicity.graded_by_density(local_table(spark, [], EXAMPLE)))
+    model = toxicity.fit_severity(toxicity.graded_by_intensity(local_table(spark, [], EXAMPLE)))
     assert toxicity.with_severity(odd_docs, model).select("severity", "grade").distinct().collect() == [(0.0, 0)]
     assert toxicity.with_severity(no_docs, model).isEmpty()

@@ -23,6 +23,8 @@ from wayline.storage import materialize
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
 LABEL = "doc_id long, quality int, toxic int"
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+# Letting a toxic document through is taken to be three times as bad as flagging a clean one.
+MIN_TOXIC_CHANCE = 0.25
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +91,9 @@ def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's severity from 0 (clean) to 3. The labels only flag documents, so they are graded first."""
     docs = read_documents(spark, data_dir)
     flagged = toxicity.labelled_examples(docs, read_labels(spark, data_dir), grade="toxic")
-    judged = toxicity.with_severity(docs, toxicity.fit_severity(toxicity.graded_by_density(flagged)))
-    return judged.select("doc_id", (F.col("grade") > 0).alias("toxic"), "toxic_chance", "severity", "grade")
+    judged = toxicity.with_severity(docs, toxicity.fit_severity(toxicity.graded_by_intensity(flagged)))
+    is_toxic = F.col("toxic_chance") >= MIN_TOXIC_CHANCE
+    return judged.select("doc_id", is_toxic.alias("toxic"), "toxic_chance", "severity", "grade")
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

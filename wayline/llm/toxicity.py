@@ -22,11 +22,11 @@ from wayline.llm.descent import minimise, sigmoid
 from wayline.storage import materialize
 
 MAX_EXAMPLES, MAX_WORDS, MAX_GRADE = 30_000, 5_000, 100
-# Values of the G statistic that a word unrelated to the grades exceeds once in 100 and once in 100,000 times.
-_SUGGESTIVE, _CERTAIN = 6.63, 19.5
+# Values of the G statistic that a word unrelated to the grades exceeds once in 100 and once in 1,000 times.
+_SUGGESTIVE, _CLEAR = 6.63, 10.83
 # Imagined neutral words in every text, so that one word does not make up most of a very short one.
 _PADDING_WORDS = 50
-_L1_PENALTY = 0.1
+_RIDGE_PENALTY = 0.05
 
 
 @dataclass(frozen=True)
@@ -56,20 +56,20 @@ def labelled_examples(
     return materialize(texts.groupBy("text").agg(F.max("grade").alias("grade")), "toxicity-examples")
 
 
-def graded_by_density(examples: DataFrame, cuts: Sequence[float] = (0.02, 0.04)) -> DataFrame:
+def graded_by_intensity(examples: DataFrame, cuts: Sequence[float] = (2.5, 3.5)) -> DataFrame:
     """Turn examples that are only flagged, with the grades 0 and 1, into ``len(cuts) + 2`` grades.
 
-    Abusive words are those found almost only in flagged texts. A flagged text rises by one grade for each cut that
-    their share of its words reaches.
+    Abusive words are those found almost only in flagged texts. A text's intensity is the sum of their features, so
+    it grows with their share and with their variety. A flagged text rises by one grade for each cut that it reaches.
     """
-    abusive = _telling_words(examples, _CERTAIN, min_precision=0.9)
+    abusive = _telling_words(examples, _CLEAR, min_precision=0.9)
 
-    def density(texts: pa.Array) -> Fields:
-        rows, _, counts, lengths = _word_counts(texts, abusive)
-        return {"density": np.bincount(rows, counts, len(texts)) / np.maximum(lengths, 1)}
+    def intensity(texts: pa.Array) -> Fields:
+        rows, _, values = _features(texts, abusive)
+        return {"intensity": np.bincount(rows, values, len(texts))}
 
-    measured = with_block_fields(examples, task_text("text"), density, "density double")
-    raised = sum([(F.col("density") >= cut).cast("int") for cut in cuts], F.lit(1))
+    measured = with_block_fields(examples, task_text("text"), intensity, "intensity double")
+    raised = sum([(F.col("intensity") >= cut).cast("int") for cut in cuts], F.lit(1))
     return measured.select("text", F.when(F.col("grade") > 0, raised).otherwise(F.col("grade")).alias("grade"))
 
 
@@ -153,16 +153,12 @@ def _tally(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return cells >> 32, cells & 0xFFFFFFFF, counts
 
 
-def _word_counts(texts: pa.Array, vocabulary: Sequence[str]) -> tuple[np.ndarray, ...]:
-    """The text, word and count of each use of the vocabulary, and every text's number of words."""
+def _features(texts: pa.Array, vocabulary: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, the word and the value of every feature that is not zero."""
     words = letter_words(texts)
     places = pc.index_in(words.values, pa.array(vocabulary, pa.large_binary())).fill_null(-1).to_numpy()
-    return *_tally(words.rows[places >= 0], places[places >= 0]), words.counts
-
-
-def _features(texts: pa.Array, vocabulary: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    rows, columns, counts, lengths = _word_counts(texts, vocabulary)
-    return rows, columns, np.sqrt(100 * counts / (lengths[rows] + _PADDING_WORDS))
+    rows, columns, counts = _tally(words.rows[places >= 0], places[places >= 0])
+    return rows, columns, np.sqrt(100 * counts / (words.counts[rows] + _PADDING_WORDS))
 
 
 def _maximise_likelihood(
@@ -180,8 +176,8 @@ def _maximise_likelihood(
         # The chance of a grade is up_to * (1 - below) * (1 - exp(-gap)), which is stable where their difference is not.
         of_gap = 1 / np.expm1(np.diff(edges))[grades]
         of_edges = np.bincount(grades, below + of_gap, cuts + 2) + np.bincount(grades + 1, up_to - 1 - of_gap, cuts + 2)
-        of_weights = np.bincount(columns, values * (1 - below - up_to)[rows], words) + _L1_PENALTY
-        return np.concatenate([of_weights, of_edges[1:-1][::-1].cumsum()[::-1]])
+        of_weights = np.bincount(columns, values * (1 - below - up_to)[rows], words)
+        return np.concatenate([of_weights + _RIDGE_PENALTY * parameters[:words], of_edges[1:-1][::-1].cumsum()[::-1]])
 
     lowest = np.concatenate([np.zeros(words), [-np.inf], np.full(cuts - 1, 1e-3)])
     found = minimise(gradient, np.concatenate([np.zeros(words), np.ones(cuts)]), steps=400, rate=0.2, lowest=lowest)
