@@ -20,6 +20,7 @@ EXAMPLE = "text string, grade int"
 
 
 def text_of_grade(seed: int, grade: int) -> str:
+    """The same prose for the same seed, whatever the grade."""
     return " ".join([prose(seed, 100), *Random(seed).sample(INSULTS * 3, INSULTS_BY_GRADE[grade])])
 
 
@@ -40,7 +41,7 @@ def test_severity_is_the_sum_of_the_chances_to_exceed_each_grade(spark):
 
 
 def test_flags_become_grades_by_their_abusive_words(spark):
-    graded = [(text_of_grade(n, n % 4), n % 4) for n in range(200)]
+    graded = [(text_of_grade(seed, grade), grade) for seed in range(50) for grade in range(4)]
     flagged = local_table(spark, [(text, min(grade, 1)) for text, grade in graded], EXAMPLE)
     assert_same_rows(toxicity.graded_by_intensity(flagged.coalesce(2), cuts=(2, 4)), graded)
 
