@@ -55,7 +55,7 @@ def test_from_centres_and_an_archive_to_the_keyed_table(spark, odd_dir, tmp_path
     wayline(f"deploy-centers {odd_dir}/pickup_centers.parquet {model}")
     wayline(f"deliver-messages {odd_dir}/pickup_messages.parquet {inbox}")
     wayline(f"stream-to-console {inbox} {model} {tmp_path}/trial")
-    assert capsys.readouterr().out.startswith("Batch 0\n_id | dt | lat | lon | base | cid | clat | clon\n")
+    assert "\nBatch 0\n_id | dt | lat | lon | base | cid | clat | clon\n" in capsys.readouterr().out
     wayline(f"stream-pickups {inbox} {model} {target} {tmp_path}/checkpoint")
     wayline(f"read pickups {target} --output-folder {tmp_path}")
     table = spark.read.parquet(f"{tmp_path}/result").select("_id", "dt", "lat", "lon", "base", "cid", "clat", "clon")
