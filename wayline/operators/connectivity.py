@@ -97,7 +97,7 @@ def _lowest_nearby(links: DataFrame, seed: int) -> DataFrame:
     """Each linked vertex, ``old``, with the one it reaches by going thrice to the lowest hash nearby, ``new``."""
     lower_end = f"least(struct(xxhash64({seed}, src) hash, src id), struct(xxhash64({seed}, dst) hash, dst id))"
     ends = links.selectExpr("explode(array(src, dst)) AS old", f"{lower_end} AS lower")
-    step = ends.groupBy("old").agg(F.min_by("lower.id", "lower.hash").alias("new"))
+    step = lookup_table(ends.groupBy("old").agg(F.min_by("lower.id", "lower.hash").alias("new")))
     return _renamed(_renamed(step, "new", step), "new", step)
 
 
