@@ -68,8 +68,8 @@ def encode(
     Offsets count code points, ends excluded; a token that holds part of a character covers all of it. ``round_trip``
     adds the ids' ``decoded_bytes``, for which a separate ``decode`` would need a second Python process per task.
 
-    Special tokens are neither added nor recognised. A null or empty text has no tokens. All rows are kept and
-    treated on their own, and columns named like the new ones are replaced.
+    Special tokens are neither added nor recognised. A null or empty text has no tokens. Every row, repeated or not,
+    is kept and treated on its own, so an empty table stays empty. Columns named like the new ones are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 

@@ -24,7 +24,10 @@ _UNKNOWN_LANGUAGE_PRIOR = 1e-3
 
 
 def fit_languages(docs: DataFrame, lang: str = "lang", text: str = "text") -> CharacterModels:
-    """Learn the byte 4-grams of each language from all documents that name theirs. Repeated rows count each time."""
+    """Learn the byte 4-grams of each language from all documents whose language is not null.
+
+    Repeated rows count each time, null texts add nothing, and an empty table gives models of no language.
+    """
     return fit_character_models(docs, F.col(lang), text, letter_words, order=4)
 
 
@@ -39,7 +42,8 @@ def identify_languages(
     certainty of the chosen set, so it is low for mixed, very short and unknown texts.
 
     A text that is null or has no letter is ``und`` with the score 0 and no languages, as is every text if nothing
-    was learned. All rows are kept and treated on their own. Columns named like the new ones are replaced.
+    was learned. Every row, repeated or not, is kept and treated on its own, so an empty table stays empty. Columns
+    named like the new ones are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(models)
     return with_block_fields(

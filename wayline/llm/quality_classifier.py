@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from wayline.llm.columns import bounded_sample
 from wayline.llm.descent import minimise, sigmoid
 from wayline.llm.text_statistics import STATISTICS
+from wayline.storage import materialize
 
 # Ratios are drawn towards ordinary values by a few imagined words, so that very short texts are not extreme.
 FEATURES = (
@@ -71,7 +72,8 @@ def fit_quality_model(
     is given, the ``prior`` is estimated from all documents. Documents with equal statistics count once, so that
     copies and repeated rows do not tip the fit. Without a trusted document every score is one half.
     """
-    kinds = measured.groupBy(*STATISTICS).agg(F.bool_or(trusted.eqNullSafe(True)).alias("trusted"))
+    is_trusted = F.bool_or(trusted.eqNullSafe(True)).alias("trusted")
+    kinds = materialize(measured.groupBy(*STATISTICS).agg(is_trusted), "document-kinds")
     positives, unlabelled = (_features(rows, max_examples) for rows in (kinds.where("trusted"), kinds))
     if not len(positives):
         return QualityModel(0.5, 0.0, *np.zeros((4, len(FEATURES))))
@@ -84,7 +86,8 @@ def fit_quality_model(
 def with_quality_score(measured: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
     """Add the ``score`` and ``predicted``, which is 1 from the threshold on, replacing columns of those names.
 
-    All rows are kept and scored on their own; null and empty texts are scored like any text without words.
+    Every row, repeated or not, is kept and scored on its own, so an empty table stays empty. Null and empty texts are
+    scored like any text without words, and very long ones by the counts over all of them.
     """
     scored = measured.withColumn("score", model.score())
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -60,7 +60,8 @@ def apply_quality_rules(
     median length the margin widens with the square root of the shortfall.
 
     The quartiles come from all of ``measured``, repeated rows each time, or from ``sketches`` that include it. Null
-    is a group value like any other. All rows are kept, and columns named like the new ones are replaced.
+    is a group value like any other. All rows are kept, an empty table stays empty, and columns named like the new
+    ones are replaced.
     """
     sketches = sketch_ratios(measured, by) if sketches is None else sketches
     norms = unused_name(measured, "norms")

@@ -69,10 +69,11 @@ class Span(NamedTuple):
 def labelled_tokens(
     docs: DataFrame, max_documents: int = 300, per_document: int = 100, text: str = "text"
 ) -> DataFrame:
-    """Samples of ``token`` and ``is_secret`` for those who have none of their own, at most 10 times the two limits.
+    """Samples of ``token`` and ``is_secret`` for those who have none of their own.
 
     Ordinary tokens are words from a sample of the documents and from programming, joined as identifiers usually
-    are. Secret ones are digests, written in the alphabets that keys usually have.
+    are. Secret ones are digests, written in the alphabets that keys usually have. There are ``per_document`` draws
+    from each of at most ``max_documents`` documents, and each draw gives five tokens of either kind.
     """
     sample = bounded_sample(docs.select(or_empty(text).alias("text")), max_documents, "text")
     built_in = local_table(docs.sparkSession, [(_PROGRAMMING_WORDS, 5_000)], "text string, draws int")
@@ -121,8 +122,8 @@ def find_secrets(
     reaches ``min_ratio``. Spans are in the order of their starts, and on a tie in that of the forms.
 
     In ``redacted_text`` one placeholder stands for each value, or for several that overlap. Null and empty texts
-    have no secrets and stay as they are. All rows are kept and treated on their own, and columns named like the new
-    ones are replaced.
+    have no secrets and stay as they are. Every row, repeated or not, is kept and treated on its own, so an empty
+    table stays empty. Columns named like the new ones are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(models)
 

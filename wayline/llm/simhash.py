@@ -49,7 +49,8 @@ def near_duplicate_groups(
     """One row for each row of ``docs``: its ``doc_id``, its ``simhash``, and its group's least id, ``component_id``.
 
     Texts without words form a group like any others. Only fingerprints join rows; a repeated id does not. A null
-    id is never the least, so ``component_id`` is null only if no member has an id.
+    id is never the least, so ``component_id`` is null only if no member has an id. Other columns are not read, and
+    an empty table has no groups.
     """
     members = _members(docs, shingle_words, max_distance, text, doc_id)
     return members.selectExpr("member.id AS doc_id", "simhash", "leader.id AS component_id")
@@ -60,7 +61,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``, with all its columns: the one with the least id.
 
-    Rows that tie in the id are told apart by the hash of their values, and of repeated rows one stays.
+    Rows that tie in the id are told apart by the hash of their values, and of repeated rows one stays, as does
+    one of all the texts without words. No column is added or replaced, and an empty table stays empty.
     """
     members = _members(docs, shingle_words, max_distance, text, doc_id)
     counted = members.groupBy("member", F.expr("member = leader AS leads")).count()

@@ -19,7 +19,8 @@ _UNIT_PATTERN = r"[^\x20\x09-\x0D\u0E00-\u0E7F\u3040-\u9FFF]+|\S"
 def with_fingerprints(docs: DataFrame, text: str = "text", k: int = 8, s: int = 2) -> DataFrame:
     """Add the text's ``anchors`` and their digest, the ``fingerprint``, replacing columns of those names.
 
-    Every row is kept and treated on its own, so repeated rows and equal texts get equal results.
+    Every row is kept and treated on its own, so repeated rows and equal texts get equal results, other columns may
+    be null, and an empty table stays empty. ``anchors`` says what becomes of ties and of null, short and long texts.
     """
     return docs.withColumn("anchors", anchors(text, k, s)).withColumn("fingerprint", digest(F.col("anchors")))
 

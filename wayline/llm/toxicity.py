@@ -100,8 +100,9 @@ def fit_severity(examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> Sever
 def with_severity(docs: DataFrame, model: SeverityModel, text: str = "text") -> DataFrame:
     """Add the expected ``severity`` of each whole text, its median ``grade``, and its ``toxic_chance`` of exceeding 0.
 
-    An even chance gives the lower grade. A null or empty text is judged like any without a word of the model. All
-    rows are kept and treated on their own, and columns named like the new ones are replaced.
+    An even chance gives the lower grade. A null or empty text is judged like any without a word of the model. Every
+    row, repeated or not, is kept and treated on its own, so an empty table stays empty. Columns named like the new
+    ones are replaced.
     """
 
     def judge(texts: pa.Array) -> Fields:
