@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.execution import local_table
-from wayline.operators.centers import Centers
-from wayline.sources.messages import decode_messages, valid_messages
+from wayline.sources.messages import valid_messages
 from wayline.streaming.inputs import Source
-from wayline.streaming.pickups import place_pickups
+from wayline.streaming.pickups import placed_stream
 from wayline.streaming.runner import Batch, Until, run_batches
 
 ROWS_PER_BATCH = 20
@@ -40,9 +39,7 @@ def preview_pickups(
         lines = [_SEPARATOR.join(map(_escaped, row)) for row in [_COLUMNS, *rows[:ROWS_PER_BATCH]]]
         show("\n".join([f"{_TITLE}{batch.number}", *lines, *[_WITHHELD] * (len(rows) > ROWS_PER_BATCH)]))
 
-    centers = Centers.load(spark, model_folder)
-    messages = valid_messages(decode_messages(source.stream(spark)))
-    run_batches(place_pickups(messages, centers), preview, checkpoint, until)
+    run_batches(valid_messages(placed_stream(spark, source, model_folder)), preview, checkpoint, until)
 
 
 def read_previews(spark: SparkSession, previews: list[str]) -> DataFrame:

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from wayline.execution import ship_library
 from wayline.functions.clock import as_instant
-from wayline.operators.centers import Centers
 from wayline.sources.messages import ARRIVAL_ORDER
 from wayline.streaming.inputs import Source
-from wayline.streaming.pickups import place_pickups, process_messages
+from wayline.streaming.pickups import placed_stream, process_messages
 from wayline.streaming.runner import Batch, Until
 from wayline.streaming.tables import latest_by
 
@@ -81,10 +80,9 @@ def put_pickups(
 
     A cell is stamped with its message's arrival, so a repeated task or batch cannot undo a newer write.
     """
-    centers = Centers.load(spark, model_folder)
 
     def put(messages: DataFrame, _batch: Batch) -> None:
-        placed = place_pickups(messages, centers).select("_id", "dt", *ARRIVAL_ORDER)
+        placed = messages.select("_id", "dt", *ARRIVAL_ORDER)
         cells = latest_by(["_id"], ARRIVAL_ORDER)(placed).select(
             F.col("_id").alias("key"),
             F.lit(TIME_CELL).alias("cell"),
@@ -95,7 +93,7 @@ def put_pickups(
         )
         put_cells(cells, connect)
 
-    process_messages(spark, source, put, target, checkpoint, until)
+    process_messages(placed_stream(spark, source, model_folder), put, target, checkpoint, until)
 
 
 def put_cells(cells: DataFrame, connect: Callable[[], Store]) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.operators.centers import Centers
+from wayline.sources.messages import decode_messages
 from wayline.storage import child
 from wayline.streaming.inputs import Source
 from wayline.streaming.pickups import process_messages
@@ -63,7 +64,7 @@ def follow_demand(
         after = history.read(spark).where(F.col("batches") == batch.number + 1)
         Centers.from_table(after).save(spark, child(target, "model"))
 
-    process_messages(spark, source, learn, target, checkpoint, until)
+    process_messages(decode_messages(source.stream(spark)), learn, target, checkpoint, until)
 
 
 def _moved(centers: DataFrame, messages: DataFrame, learning: Learning) -> DataFrame:

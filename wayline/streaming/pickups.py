@@ -60,43 +60,46 @@ def place_pickups(messages: DataFrame, centers: Centers) -> DataFrame:
     return centers.assign(messages).withColumns({"_id": key, "model_version": F.lit(centers.version)})
 
 
+def placed_stream(spark: SparkSession, source: Source, model_folder: str) -> DataFrame:
+    """All decoded messages, placed with the saved model. The place of a bad one means nothing.
+
+    As part of the stream's own plan, the search among the centres is not built anew for every batch.
+    """
+    centers = Centers.load(spark, model_folder)
+    return place_pickups(decode_messages(source.stream(spark)).fillna(0.0, ["lat", "lon"]), centers)
+
+
 def process_messages(
-    spark: SparkSession,
-    source: Source,
+    decoded: DataFrame,
     write: WriteBatch,
     target: str,
     checkpoint: str,
     until: Until,
     retention_seconds: float = RETENTION_SECONDS,
 ) -> None:
-    """Decode each batch once, hand its valid messages to ``write``, and quarantine the others in ``target``."""
+    """Compute each batch once, hand its valid messages to ``write``, and quarantine the others in ``target``."""
     unreadable = replace(quarantine(target), retention_seconds=retention_seconds)
 
     def write_both(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows.withColumn("payload", F.expr("nvl2(reason, payload, NULL)"))) as decoded:
-            set_aside = partial(unreadable.append, bad_messages(decoded).hint("rebalance"), batch)
-            run_together(spark, [partial(write, valid_messages(decoded), batch), set_aside])
+        with cached(rows.withColumn("payload", F.expr("nvl2(reason, payload, NULL)"))) as messages:
+            set_aside = partial(unreadable.append, bad_messages(messages).hint("rebalance"), batch)
+            run_together(decoded.sparkSession, [partial(write, valid_messages(messages), batch), set_aside])
 
-    run_batches(decode_messages(source.stream(spark)), write_both, checkpoint, until)
+    run_batches(decoded, write_both, checkpoint, until)
 
 
 def sort_messages(
     spark: SparkSession, source: Source, target: str, checkpoint: str, until: Until = Until.DRAINED
 ) -> None:
     """Store every message exactly once, either decoded or in the quarantine."""
-    process_messages(spark, source, decoded_messages(target).append, target, checkpoint, until)
+    process_messages(decode_messages(source.stream(spark)), decoded_messages(target).append, target, checkpoint, until)
 
 
 def append_pickups(
     spark: SparkSession, source: Source, model_folder: str, target: str, checkpoint: str, until: Until = Until.DRAINED
 ) -> None:
     """Append every streamed pickup, with its cluster and key, to the pickup log."""
-    centers, log = Centers.load(spark, model_folder), pickup_log(target)
-
-    def append(messages: DataFrame, batch: Batch) -> None:
-        log.append(place_pickups(messages, centers), batch)
-
-    process_messages(spark, source, append, target, checkpoint, until)
+    process_messages(placed_stream(spark, source, model_folder), pickup_log(target).append, target, checkpoint, until)
 
 
 def upsert_pickups(
@@ -113,17 +116,17 @@ def upsert_pickups(
     The table's number of data files is logged after each batch. Returns the ``run``, with its number of batches and
     the most data files after any of them.
     """
-    centers = Centers.load(spark, model_folder)
+    placed = placed_stream(spark, source, model_folder).selectExpr("*", "1 AS messages", "false AS backfilled")
     table = replace(pickup_table(target), retention_seconds=retention_seconds)
     batches_by_files = Counter()
 
     def upsert(messages: DataFrame, batch: Batch) -> None:
-        table.upsert(place_pickups(messages, centers).selectExpr("*", "1 AS messages", "false AS backfilled"), batch)
+        table.upsert(messages, batch)
         files = table.data_files(spark)
         batches_by_files[files] += 1
         logger.info("after batch %d the pickup table has %d data files", batch.number, files)
 
-    process_messages(spark, source, upsert, target, checkpoint, until, retention_seconds)
+    process_messages(placed, upsert, target, checkpoint, until, retention_seconds)
     figures = batches_by_files.total(), max(batches_by_files, default=0)
     return {"run": local_table(spark, [figures], "batches bigint, peak_files bigint")}
 
