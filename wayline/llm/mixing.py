@@ -57,7 +57,8 @@ def mix_sources(
     that is longer than the quota is not used. Rows that agree in id, null or not, and text are used or left
     together. No documents give no mix. Columns named like the new ones are replaced.
     """
-    key, draw = F.struct(F.col(source).alias("name")), F.xxhash64(F.lit(seed), doc_id, text)
+    # Sources and blocks are joined by 64-bit hashes, for which Spark builds far smaller tables than for other keys.
+    key, draw = F.xxhash64(source), F.xxhash64(F.lit(seed), doc_id, text)
     sizes = materialize(docs.select(key, draw, token_count(text)).toDF("source", "draw", "tokens"), "token-counts")
     weights = source_weights(sizes, target).withColumn("blocks", F.ceil(F.col("tokens") / block_tokens))
     sources = lookup_table(weights.select("source", "weight", "quota", "epochs", "blocks"))
@@ -65,7 +66,7 @@ def mix_sources(
 
     of_source, visit = unused_name(docs, "of_source"), unused_name(docs, "visit")
     with_source = docs.join(sources.select(F.struct("*").alias(of_source)), key == F.col(of_source).source)
-    in_block = (key == F.col(visit).source) & (F.pmod(draw, F.col(of_source).blocks) == F.col(visit).block)
+    in_block = _block(key, draw, F.col(of_source).blocks) == F.col(visit).block
     used = with_source.join(visits.select(F.struct("*").alias(visit)), in_block & (draw <= F.col(visit).last_draw))
     added = {"epoch": F.col(visit).epoch, "progress": F.col(visit).progress, "weight": F.col(of_source).weight}
     return used.withColumns(added).drop(of_source, visit)
@@ -111,7 +112,7 @@ def _bisect_exponent(totals: DataFrame, budget_share: float, target: MixingTarge
 
 def _block_visits(sizes: DataFrame, seed: int) -> DataFrame:
     """One row per use of a block, with the ``last_draw`` up to which its documents are taken."""
-    members = sizes.withColumn("block", F.pmod("draw", "blocks"))
+    members = sizes.withColumn("block", _block(sizes.source, sizes.draw, sizes.blocks))
     blocks = members.groupBy("source", "block", "quota", "epochs").agg(F.sum("tokens").alias("tokens"))
     epochs = F.sequence(F.lit(0), F.floor("epochs").cast("int"))
     place = F.xxhash64(F.lit(seed), "source", "epoch", "block")
@@ -122,9 +123,13 @@ def _block_visits(sizes: DataFrame, seed: int) -> DataFrame:
 
     whole = visits.where("room >= tokens").drop("room", "tokens").withColumn("last_draw", F.lit(_LAST_DRAW))
     last_visits = visits.where("room < tokens").drop("tokens")
-    candidates = members.join(lookup_table(last_visits), ["source", "block"])
+    candidates = members.join(lookup_table(last_visits.drop("source")), "block")
     by_draw = candidates.groupBy(*last_visits.columns, "draw").agg(F.sum("tokens").alias("tokens"))
     # Each source has one last block, so this window holds about ``block_tokens`` tokens.
     filled = by_draw.withColumn("filled", F.sum("tokens").over(Window.partitionBy("source").orderBy("draw")))
     fitting = filled.where("filled <= room").groupBy("source", "block", "epoch", "progress")
     return whole.unionByName(fitting.agg(F.max("draw").alias("last_draw")))
+
+
+def _block(source: Column, draw: Column, blocks: Column) -> Column:
+    return F.xxhash64(source, F.pmod(draw, blocks))
