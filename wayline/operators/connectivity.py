@@ -6,12 +6,13 @@ Edges whose ends are not vertices are ignored.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayline.operators.graph import Graph
-from wayline.operators.joins import lookup_table
+from wayline.operators.joins import fits_broadcast, lookup_table
 from wayline.operators.supersteps import sending_along
 from wayline.storage import checkpoint
 
@@ -77,28 +78,44 @@ def component_labels(edges: DataFrame) -> DataFrame:
     merge. As the hashes are fresh in each phase, a chain shrinks by a constant factor whatever its ids, so the
     number of phases grows only with the logarithm of its length, and each has fewer edges than the last.
     """
-    links, phases = _undirected(edges), []
-    labels = links.selectExpr("src AS old", "src AS new").limit(0)
+    links, phases, storage = checkpoint(_undirected(edges)), [], _Storage(is_small=False)
     while not links.isEmpty():
-        merges = lookup_table(_lowest_nearby(links, seed=len(phases)))
-        links = _undirected(_renamed(_renamed(links, "src", merges), "dst", merges))
-        phases.append(merges)
-    for merges in reversed(phases):
-        labels = _renamed(merges, "new", labels)
+        # A phase has at most two merges for each link, and the links only get fewer.
+        storage = _Storage(storage.is_small or fits_broadcast(links.union(links)))
+        steps = storage.store(_to_lowest_neighbor(links, seed=len(phases)))
+        onward = storage.as_lookup(steps)
+        merges = storage.store(_renamed(_renamed(steps, "new", onward), "new", onward))
+        names = storage.as_lookup(merges)
+        links = storage.store(_undirected(_renamed(_renamed(links, "src", names), "dst", names)))
+        phases.append((merges, storage))
+    labels = later = links.selectExpr("src AS old", "src AS new").limit(0)
+    for merges, storage in reversed(phases):
+        labels = _renamed(merges, "new", later)
+        later = storage.as_lookup(labels)
     return labels.selectExpr("old AS id", "new AS label")
 
 
+class _Storage(NamedTuple):
+    """How a phase keeps its tables. Those known to fit a broadcast need no more than one task for each core."""
+
+    is_small: bool
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        return checkpoint(rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism) if self.is_small else rows)
+
+    def as_lookup(self, rows: DataFrame) -> DataFrame:
+        return F.broadcast(rows) if self.is_small else rows
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
-    ordered = edges.where("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
-    return checkpoint(ordered.distinct())
+    return edges.where("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
 
 
-def _lowest_nearby(links: DataFrame, seed: int) -> DataFrame:
-    """Each linked vertex, ``old``, with the one it reaches by going thrice to the lowest hash nearby, ``new``."""
+def _to_lowest_neighbor(links: DataFrame, seed: int) -> DataFrame:
+    """Each linked vertex, ``old``, with the one among itself and its neighbours that has the lowest hash, ``new``."""
     lower_end = f"least(struct(xxhash64({seed}, src) hash, src id), struct(xxhash64({seed}, dst) hash, dst id))"
     ends = links.selectExpr("explode(array(src, dst)) AS old", f"{lower_end} AS lower")
-    step = lookup_table(ends.groupBy("old").agg(F.min_by("lower.id", "lower.hash").alias("new")))
-    return _renamed(_renamed(step, "new", step), "new", step)
+    return ends.groupBy("old").agg(F.min_by("lower.id", "lower.hash").alias("new"))
 
 
 def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
