@@ -10,7 +10,7 @@ from wayline.operators.centers import Centers
 from wayline.sources.messages import decode_messages, valid_messages
 from wayline.storage import child
 from wayline.streaming.inputs import Source
-from wayline.streaming.runner import LARGE_STATE, Until, run_batches
+from wayline.streaming.runner import LARGE_STATE, Batch, Until, run_batches
 from wayline.streaming.tables import KeyedTable, totals_by
 
 WINDOW_MINUTES, SLIDE_MINUTES, FRESH_MINUTES = 30, 10, 10
