@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wayline.operators.graph import Graph
 from wayline.operators.joins import fits_broadcast, lookup_table
 from wayline.operators.supersteps import sending_along
-from wayline.storage import checkpoint
+from wayline.storage import checkpoint, materialize
 
 PATHS_PER_LANE = 1_000_000
 
@@ -78,15 +78,18 @@ def component_labels(edges: DataFrame) -> DataFrame:
     merge. As the hashes are fresh in each phase, a chain shrinks by a constant factor whatever its ids, so the
     number of phases grows only with the logarithm of its length, and each has fewer edges than the last.
     """
-    links, phases, storage = checkpoint(_undirected(edges)), [], _Storage(is_small=False)
+    # The links are written as tables, whose size Spark measures. A checkpoint would keep the estimate of its joins,
+    # a product whose number of digits multiplies with each phase until planning exhausts the memory.
+    links, phases, storage = materialize(_undirected(edges), "links"), [], _Storage(is_small=False)
     while not links.isEmpty():
         # A phase has at most two merges for each link, and the links only get fewer.
         storage = _Storage(storage.is_small or fits_broadcast(links.union(links)))
-        steps = storage.store(_to_lowest_neighbor(links, seed=len(phases)))
+        steps = checkpoint(storage.packed(_to_lowest_neighbor(links, seed=len(phases))))
         onward = storage.as_lookup(steps)
-        merges = storage.store(_renamed(_renamed(steps, "new", onward), "new", onward))
+        merges = checkpoint(_renamed(_renamed(steps, "new", onward), "new", onward))
         names = storage.as_lookup(merges)
-        links = storage.store(_undirected(_renamed(_renamed(links, "src", names), "dst", names)))
+        remaining = _undirected(_renamed(_renamed(links, "src", names), "dst", names))
+        links = materialize(storage.packed(remaining), "links")
         phases.append((merges, storage))
     labels = later = links.selectExpr("src AS old", "src AS new").limit(0)
     for merges, storage in reversed(phases):
@@ -100,8 +103,8 @@ class _Storage(NamedTuple):
 
     is_small: bool
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        return checkpoint(rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism) if self.is_small else rows)
+    def packed(self, rows: DataFrame) -> DataFrame:
+        return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism) if self.is_small else rows
 
     def as_lookup(self, rows: DataFrame) -> DataFrame:
         return F.broadcast(rows) if self.is_small else rows
