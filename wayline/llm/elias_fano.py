@@ -11,6 +11,7 @@ from wayline.llm.blocks import offsets_of
 
 # For each value of a byte, the positions of its set bits first.
 _SET_BITS = np.argsort(~np.arange(256)[:, None] >> np.arange(8) & 1, axis=1, kind="stable").astype(np.uint8).ravel()
+_WIDEST_UNALIGNED = 56
 
 
 class PackedInts:
@@ -18,13 +19,15 @@ class PackedInts:
 
     def __init__(self, words: np.ndarray) -> None:
         self._width, self._lowest = words[:2].view(np.int64).tolist()
-        self._bits = words[2:]
+        # The eight bytes from each byte on, so that one read holds a whole value.
+        self._windows = np.ndarray(words[2:].nbytes - 7, np.int64, words[2:], strides=(1,))
 
     @staticmethod
     def encode(values: np.ndarray) -> np.ndarray:
         """The words for an array of 64-bit integers."""
         lowest = int(values.min(initial=0))
         width = (int(values.max(initial=0)) - lowest).bit_length()
+        width = width if width <= _WIDEST_UNALIGNED else 64
         positions, raised = np.arange(len(values)) * width, (values - lowest).view(np.uint64)
         word, shift = positions >> 6, (positions & 63).view(np.uint64)
         bits = np.zeros(len(values) * width // 64 + 2, np.uint64)
@@ -34,9 +37,8 @@ class PackedInts:
 
     def __getitem__(self, indices: np.ndarray) -> np.ndarray:
         positions = indices * self._width
-        word, shift = positions >> 6, (positions & 63).view(np.uint64)
-        bits = self._bits[word] >> shift | self._bits[word + 1] << 1 << (63 - shift)
-        return (bits & (1 << self._width) - 1).view(np.int64) + self._lowest
+        bits = self._windows[positions >> 3] >> (positions & 7)
+        return (bits & (1 << min(self._width, 63)) - 1) + self._lowest
 
 
 class EliasFano:

@@ -10,7 +10,7 @@ import math
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import accumulate, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -40,6 +40,7 @@ SCORES = ("n_tokens", "n_known", "base_score", "score")
 # Logarithms travel as whole multiples of this, so that their sums do not depend on the order of the parcels.
 _LOG_UNIT = 2.0**-32
 _ROSTER = -1
+_BYTES_AT_ONCE = 8 * 2**20
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -115,20 +116,21 @@ def score_texts(docs: DataFrame, model: NgramModel, keep: Sequence[str] = ("doc_
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            messages = batch.to_pylist()
-            for shard, questions in groupby(messages, itemgetter("shard")):
+            answers = []
+            for shard, run in groupby(zip(batch["shard"].to_pylist(), batch["parcel"].to_pylist()), itemgetter(0)):
+                own = [parcel for _, parcel in run]
                 if shard != _ROSTER:
-                    trie = Trie(ngram_trie.map_sections(files.value[shard]), lexicon.value, smoothing)
-                    for question in questions:
-                        question["parcel"] = _answer(question["parcel"], trie)
-            yield pa.RecordBatch.from_pylist(messages, batch.schema)
+                    own = _answers(own, Trie(ngram_trie.map_sections(files.value[shard]), lexicon.value, smoothing))
+                answers += own
+            yield pa.record_batch([batch["block"], answers, batch["roster"]], ["block", "parcel", "roster"])
 
     ship_library(docs.sparkSession)
     questions = ordered.mapInArrow(ask, "block long, shard long, lane long, parcel binary, roster binary")
     # Shards are only read, so rebalancing may give the questions for a busy one to several tasks.
     by_shard = questions.hint("rebalance", "shard", "lane").sortWithinPartitions("shard")
     sums = StructType([rows.schema["carried"], *StructType.fromDDL("tokens long, known long, logs long, cost long")])
-    totals = by_shard.mapInArrow(answer, questions.schema).groupBy("block").applyInArrow(_add_answers, sums)
+    answered = by_shard.mapInArrow(answer, "block long, parcel binary, roster binary")
+    totals = answered.groupBy("block").applyInArrow(_add_answers, sums)
     scores = {
         "n_tokens": F.col("tokens"),
         "n_known": F.col("known"),
@@ -206,12 +208,14 @@ def _questions(block: pa.RecordBatch, number: int, lexicon: Lexicon, shards: int
     )
 
 
-def _answer(parcel: bytes, trie: Trie) -> bytes:
-    trigrams = parcels.unpack(parcel)
-    # Neighbouring lookups in the order of the words touch neighbouring parts of the trie.
-    trigrams = trigrams.take(np.argsort(trigrams[0]), axis=1)
-    costs, counts = trie.look_up(trigrams[:3])
-    return _sums_by_row(trigrams[3], 0, counts * (trigrams[0] >= RARE), costs)
+def _answers(questions: Sequence[bytes], trie: Trie) -> Iterator[bytes]:
+    """A parcel of sums for each parcel of trigrams. Many are looked up together, as they share their paths."""
+    for _, numbered in groupby(zip(accumulate(map(len, questions)), questions), lambda each: each[0] // _BYTES_AT_ONCE):
+        tables = [parcels.unpack(parcel) for _, parcel in numbered]
+        found = trie.look_up(np.hstack([trigrams[:3] for trigrams in tables]))
+        ends = np.cumsum([trigrams.shape[1] for trigrams in tables])
+        for trigrams, (costs, counts) in zip(tables, np.hsplit(found, ends)):
+            yield _sums_by_row(trigrams[3], 0, counts * (trigrams[0] >= RARE), costs)
 
 
 def _sums_by_row(rows: np.ndarray, tokens: int, counts: np.ndarray, costs: np.ndarray | int) -> bytes:

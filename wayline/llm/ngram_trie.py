@@ -30,6 +30,7 @@ from wayline.llm.ngram_lexicon import BOUNDARY, RARE, Lexicon
 
 # Costs are whole numbers of this many steps per power of ten, so a token's log10 is off by at most 1/128.
 STEPS = 64
+_LOOKUPS_IN_CACHE = 16_000
 
 Sections = dict[str, np.ndarray]
 
@@ -82,11 +83,16 @@ class Level:
         }
 
     def find(self, parents: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the parents have a child with the number, and those children."""
-        start, stop = self._pointers[parents], self._pointers[parents + 1]
-        place, is_equal = self._numbers.successor(self._numbers[start] + numbers + 1)
-        found = np.flatnonzero(is_equal & (place <= stop))
-        return found, place[found] - 1
+        """Which of the parents have a child with the number, and those children. Repeats in a row are sought once."""
+        is_new_parent = np.diff(parents, prepend=-1) != 0
+        is_new = is_new_parent | (np.diff(numbers, prepend=-1) != 0)
+        distinct, sought = parents[np.flatnonzero(is_new_parent)], np.flatnonzero(is_new)
+        bases, stops = self._numbers[self._pointers[distinct]], self._pointers[distinct + 1]
+        family = is_new_parent[sought].cumsum() - 1
+        place, is_equal = self._numbers.successor(bases[family] + numbers[sought] + 1)
+        children = (place * (is_equal & (place <= stops[family])) - 1)[is_new.cumsum() - 1]
+        found = np.flatnonzero(children >= 0)
+        return found, children[found]
 
 
 class Trie:
@@ -97,8 +103,18 @@ class Trie:
         self._pairs, self._triples = Level(sections, "pair"), Level(sections, "triple")
         self._lexicon, self._smoothing = lexicon, smoothing
 
-    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The cost and the training count of each word, given rows of the keys of the words and the two before."""
+    def look_up(self, keys: np.ndarray) -> np.ndarray:
+        """Rows of the cost and the training count of each word, given rows of its key and those of the two before.
+
+        The words are taken in the order of the trie, so that neighbouring lookups read the same pages.
+        """
+        order, found = np.argsort(keys[0] << 32 ^ keys[1] & 0xFFFFFFFF), np.empty((2, keys.shape[1]), np.int64)
+        for start in range(0, len(order), _LOOKUPS_IN_CACHE):
+            part = order[start : start + _LOOKUPS_IN_CACHE]
+            found[0, part], found[1, part] = self._descend(keys.take(part, axis=1))
+        return found
+
+    def _descend(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         frequent, numbers, is_rare = len(self._lexicon.counts), keys.copy(), keys >= RARE
         place, is_known = self._rare_keys.successor(keys[is_rare] - RARE)
         numbers[is_rare] = frequent + np.where(is_known, place, len(self._rare_keys))
