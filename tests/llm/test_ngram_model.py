@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from tests.llm.brute_force import TrigramModel
 from tests.llm.corpora import by_id, documents, odd_rows, prose, with_clashes
 from tests.support import assert_same_rows, records
 from wayline.llm import ngram_trie, parcels
 from wayline.llm.elias_fano import EliasFano, PackedInts
-from wayline.llm.ngram_model import fit_ngram_model, score_texts
+from wayline.llm.ngram_model import NgramModel, fit_ngram_model, score_texts
 
 NUMBERS = st.lists(st.integers(0, 300) | st.integers(0, 2**62 - 1), max_size=200) | st.lists(st.integers(0, 40))
 TRAINING = [prose(seed, 300) for seed in range(40)] + [f"{prose(seed, 1)} ka to" for seed in range(600)]
@@ -66,12 +65,30 @@ def test_scores_follow_the_definition_however_the_model_is_divided(spark, tmp_pa
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
     for max_frequent in (0, 400):
         folder = tmp_path / f"model of {max_frequent}%"
-        divided = fit_ngram_model(training, folder=str(folder), tokens_per_shard=2_000, max_frequent=max_frequent)
-        assert sorted(Path(file).name for file in divided.files) == sorted(file.name for file in folder.iterdir())
-        assert len(divided.files) == 8
+        fit_ngram_model(training, folder=str(folder), tokens_per_shard=2_000, max_frequent=max_frequent)
+        divided = NgramModel.load(spark, str(folder))
+        assert divided.shards == len(list(folder.rglob("*.trie"))) == 8
         assert_same_rows(score_texts(docs, divided, keep=("doc_id", "text")), whole)
 
 
+def test_tasks_that_fail_after_their_work_change_no_score(spark, monkeypatch):
+    training, docs = documents(spark, TRAINING), documents(spark, SCORED)
+    map_in_arrow = type(docs).mapInArrow
+
+    def unreliably(rows, work, schema):
+        def fails_at_first(batches):
+            yield from work(batches)
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("a made-up loss of the executor")
+
+        return map_in_arrow(rows, fails_at_first, schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", unreliably)
+    rows = by_id(score_texts(docs, fit_ngram_model(training, tokens_per_shard=8_000), keep=("doc_id", "text")))
+    assert len(rows) == len(SCORED)
+    assert_scores_follow(rows, TrigramModel(TRAINING))
+
+
 def test_word_order_counts_for_the_model_and_not_for_its_unigrams(spark):
     phrases = [prose(seed, 5).lower().rstrip(".") for seed in range(30)]
     texts = [" ".join(np.random.default_rng(seed).choice(phrases, 20)) for seed in range(101)]

@@ -7,7 +7,6 @@ own, and no task holds more than one. Trigrams travel to their shard in parcels,
 from __future__ import annotations
 
 import math
-import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, groupby
@@ -16,7 +15,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,23 +33,45 @@ from wayline.llm.ngram_lexicon import (
     text_blocks,
 )
 from wayline.llm.ngram_trie import STEPS, Smoothing, Trie
-from wayline.storage import child, make_folder, materialize, scratch_folder
+from wayline.storage import child, make_folder, materialize, new_version, newest_version, scratch_folder
 
 SCORES = ("n_tokens", "n_known", "base_score", "score")
 # Logarithms travel as whole multiples of this, so that their sums do not depend on the order of the parcels.
 _LOG_UNIT = 2.0**-32
+# In place of a shard, this marks the message that lists a block's rows.
 _ROSTER = -1
+_LEXICON_FILE = "lexicon.arrow"
 _BYTES_AT_ONCE = 8 * 2**20
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """The lexicon, which takes 20 bytes per frequent word, and the file of each shard."""
+    """The lexicon, which takes 20 bytes per frequent word, and the folder with a file for each of the ``shards``."""
 
     lexicon: Broadcast
     smoothing: Smoothing
-    files: list[str]
+    folder: str
+    shards: int
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> NgramModel:
+        """The model that ``fit_ngram_model`` completed last in ``folder``."""
+        saved = newest_version(spark, folder)
+        if saved is None:
+            raise FileNotFoundError(f"there is no saved language model in {folder}")
+        path = make_folder(spark, saved.path)
+        stored = ngram_trie.map_sections(child(path, _LEXICON_FILE))
+        (*totals, shards), smoothing = stored.pop("sizes").tolist(), Smoothing(*stored.pop("smoothing").tolist())
+        return cls(spark.sparkContext.broadcast(Lexicon(*totals, **stored)), smoothing, path, shards)
+
+    def shard_file(self, shard: int) -> str:
+        """Where a shard lies."""
+        return child(self.folder, f"{shard:09}.trie")
+
+    def trie(self, shard: int) -> Trie:
+        """Open a shard, inside a task."""
+        return Trie(ngram_trie.map_sections(self.shard_file(shard)), self.lexicon.value, self.smoothing)
 
     @property
     def train_tokens(self) -> int:
@@ -66,34 +87,27 @@ def fit_ngram_model(
     max_frequent: int = 2**20,
     text: str = "text",
 ) -> NgramModel:
-    """Count every trigram of every whole text, and write the shards to ``folder`` or else to shared scratch.
+    """Count every trigram of every whole text, and save the model in ``folder`` or else in shared scratch.
 
     A null or empty text is one token, its end, and repeated rows count each time. A model of no documents gives
     every token the probability 1. The last two sizes only divide the work, and change no score.
     """
-    spark, smoothing = docs.sparkSession, Smoothing(strength)
-    folder = make_folder(spark, folder or scratch_folder(spark, "ngram-model"))
-    texts = docs.select(task_text(text).alias("text"))
+    if strength <= 0:
+        raise ValueError(f"the strength of the smoothing must be positive, not {strength}")
+    spark, texts = docs.sparkSession, docs.select(task_text(text).alias("text"))
+    folder = folder or scratch_folder(spark, "ngram-model")
     ship_library(spark)
     # Each step's result is stored, so Spark can free the step's shuffle as soon as it ends.
-    with session_defaults(spark, _FREE_SHUFFLES):
+    with session_defaults(spark, _FREE_SHUFFLES), new_version(spark, folder) as path:
         vocabulary = materialize(count_tokens(texts), "vocabulary")
-        lexicon = spark.sparkContext.broadcast(gather_lexicon(vocabulary, max_frequent))
-        shards = lexicon.value.tokens // tokens_per_shard + 1
-        rare_contexts, split_pairs = _counts_across_shards(texts, vocabulary, lexicon, shards)
-
-        def build_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            # Each attempt writes a file of its own, and only the name from the one that succeeds reaches the model.
-            shard = TaskContext.get().partitionId()
-            name = f"{shard:06d}-{uuid.uuid4().hex}.trie"
-            sections = ngram_trie.build(*_received(batches, tokens_per_shard), split_pairs, lexicon.value, smoothing)
-            ngram_trie.write_sections(sections, child(folder, name))
-            yield pa.record_batch({"shard": [shard], "name": [name]})
-
-        dealt = _trigram_parcels(texts, lexicon, shards).unionByName(rare_contexts, allowMissingColumns=True)
-        by_shard = dealt.repartitionById(shards, F.col("shard").cast("int"))
-        written = sorted(by_shard.mapInArrow(build_shard, "shard long, name string").collect())
-    return NgramModel(lexicon, smoothing, [child(folder, name) for _, name in written])
+        lexicon = gather_lexicon(vocabulary, max_frequent)
+        shards = lexicon.tokens // tokens_per_shard + 1
+        model = NgramModel(spark.sparkContext.broadcast(lexicon), Smoothing(strength), make_folder(spark, path), shards)
+        _write_shards(texts, vocabulary, model, tokens_per_shard)
+        words = {"hashes": lexicon.hashes, "keys": lexicon.keys, "counts": lexicon.counts}
+        settings = {"sizes": [lexicon.tokens, lexicon.distinct_tokens, shards], "smoothing": [strength]}
+        ngram_trie.write_sections(words | settings, child(model.folder, _LEXICON_FILE))
+    return model
 
 
 def score_texts(docs: DataFrame, model: NgramModel, keep: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
@@ -101,14 +115,14 @@ def score_texts(docs: DataFrame, model: NgramModel, keep: Sequence[str] = ("doc_
 
     ``score`` is the model's log10 probability of the text and ``base_score`` that of its unigrams alone. ``n_tokens``
     counts the words and the end, and ``n_known`` those seen in training. A null text is empty. Rows need no key, so
-    null and repeated ids are scored like any others. A kept column named like a score is replaced.
+    null and repeated ids are scored like any others. A kept column named like a score is replaced, and an empty
+    table stays empty.
     """
     carried = F.struct(*[name for name in keep if name.lower() not in SCORES], F.lit(0).alias("score"))
     rows = docs.select(carried.alias("carried"), task_text(text).alias("text"))
     # Answers find their row by its place in a block, so a task that runs again must form the same blocks.
     ordered = rows.sortWithinPartitions(F.xxhash64(F.col("carried").cast("string"), "text"))
-    lexicon, shards, smoothing = model.lexicon, len(model.files), model.smoothing
-    files = docs.sparkSession.sparkContext.broadcast(model.files)
+    lexicon, shards = model.lexicon, model.shards
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in enumerate(text_blocks(batches)):
@@ -119,9 +133,7 @@ def score_texts(docs: DataFrame, model: NgramModel, keep: Sequence[str] = ("doc_
             answers = []
             for shard, run in groupby(zip(batch["shard"].to_pylist(), batch["parcel"].to_pylist()), itemgetter(0)):
                 own = [parcel for _, parcel in run]
-                if shard != _ROSTER:
-                    own = _answers(own, Trie(ngram_trie.map_sections(files.value[shard]), lexicon.value, smoothing))
-                answers += own
+                answers += own if shard == _ROSTER else _answers(own, model.trie(shard))
             yield pa.record_batch([batch["block"], answers, batch["roster"]], ["block", "parcel", "roster"])
 
     ship_library(docs.sparkSession)
@@ -141,12 +153,27 @@ def score_texts(docs: DataFrame, model: NgramModel, keep: Sequence[str] = ("doc_
     return totals.select(*kept, *[column.alias(name) for name, column in scores.items()])
 
 
+def _write_shards(texts: DataFrame, vocabulary: DataFrame, model: NgramModel, tokens_per_shard: int) -> None:
+    """One task builds each shard. Its file depends only on the counts, so a second attempt writes the same."""
+    rare_contexts, split_pairs = _counts_across_shards(texts, vocabulary, model.lexicon, model.shards)
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trigrams, contexts = _received(batches, tokens_per_shard)
+        sections = ngram_trie.build(trigrams, contexts, split_pairs, model.lexicon.value, model.smoothing)
+        ngram_trie.write_sections(sections, model.shard_file(TaskContext.get().partitionId()))
+        yield from ()
+
+    dealt = _trigram_parcels(texts, model.lexicon, model.shards).unionByName(rare_contexts, allowMissingColumns=True)
+    by_shard = dealt.repartitionById(model.shards, F.col("shard").cast("int"))
+    by_shard.mapInArrow(build, "shard long").collect()
+
+
 def _counts_across_shards(
     texts: DataFrame, vocabulary: DataFrame, lexicon: Broadcast, shards: int
 ) -> tuple[DataFrame, np.ndarray]:
     """The counts that a shard cannot take from its own trigrams: of rare words as contexts, and of split pairs."""
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = np.zeros(VERY_FREQUENT**2, np.int64)
         for block in text_blocks(batches):
             trigrams = lexicon.value.trigrams(block["text"])
@@ -156,7 +183,7 @@ def _counts_across_shards(
             yield pa.record_batch({"key": after_rare[1], "value": shards_of(after_rare, shards).astype(np.int64)})
         yield pa.record_batch({"key": np.flatnonzero(pairs), "value": pairs[pairs > 0]})
 
-    found = materialize(texts.mapInArrow(survey, "key long, value long"), "ngram-contexts")
+    found = materialize(texts.mapInArrow(gather, "key long, value long"), "ngram-contexts")
     wanted = found.where(F.col("key") >= RARE).toDF("hash", "shard").distinct()
     sums = found.where(F.col("key") < RARE).groupBy("key").sum("value").toArrow()
     pairs, counts = (column.to_numpy() for column in sums.columns)

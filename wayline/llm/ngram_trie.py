@@ -17,6 +17,7 @@ log-probability.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -176,11 +177,13 @@ def build(
 
 
 def write_sections(sections: Sections, uri: str) -> None:
-    """Store the sections as an uncompressed Arrow file of one row."""
+    """Store the sections as an uncompressed Arrow file of one row, which appears only when it is complete."""
     row = {name: pa.LargeListArray.from_arrays([0, len(words)], words) for name, words in sections.items()}
     batch, (file_system, path) = pa.record_batch(row), _locate(uri)
-    with file_system.open_output_stream(path) as stream, pa.ipc.new_file(stream, batch.schema) as writer:
+    attempt = f"{path}.{uuid.uuid4().hex}"
+    with file_system.open_output_stream(attempt) as stream, pa.ipc.new_file(stream, batch.schema) as writer:
         writer.write_batch(batch)
+    file_system.move(attempt, path)
 
 
 def map_sections(uri: str) -> Sections:
