@@ -44,7 +44,8 @@ def test_a_sequence_gives_back_its_values_and_finds_successors(numbers, others):
 def test_packed_integers_and_parcels_round_trip(numbers):
     values = np.array([*numbers, 2**32 + 6], np.int64) - 7
     assert np.array_equal(PackedInts(PackedInts.encode(values))[np.arange(len(values))], values)
-    assert np.array_equal(parcels.unpack(parcels.pack(np.array([values, -values]))), [values, -values])
+    parcel = parcels.pack(np.array([values, -values]))
+    assert np.array_equal(parcels.unpack(parcel), [values, -values]) and parcels.entries(parcel) == len(values)
 
 
 def test_a_sequence_takes_about_two_bits_more_than_its_gaps():
@@ -97,6 +98,14 @@ def test_word_order_counts_for_the_model_and_not_for_its_unigrams(spark):
     assert fluent["score"] > fluent["base_score"] == backwards["base_score"] > backwards["score"]
 
 
+def test_copies_that_pack_into_few_bytes_are_all_scored(spark, configure):
+    text, model = "ka to " * 25_000, fit_ngram_model(documents(spark, TRAINING))
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 12)
+    rows = by_id(score_texts(documents(spark, [text] * 36), model, keep=("doc_id", "text")))
+    assert [row | {"doc_id": 0} for row in rows] == [rows[0]] * 36
+    assert_scores_follow(rows[:1], TrigramModel(TRAINING))
+
+
 def test_odd_documents_can_be_learned_from_and_scored(odd_docs):
     docs = with_clashes(odd_docs, "score", "carried", "shard", "tokens")
     model, expected = fit_ngram_model(docs, tokens_per_shard=80_000), TrigramModel(row[1] for row in odd_rows())

@@ -100,7 +100,11 @@ def shards_of(trigrams: np.ndarray, shards: int) -> np.ndarray:
 
 def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows in blocks that have a bounded amount of ``text``."""
-    return (batch[part] for batch in batches for part in block_slices(batch["text"], BLOCK_BYTES))
+    for batch in batches:
+        for part in block_slices(batch["text"], BLOCK_BYTES):
+            yield batch[part]
+            # Arrow would keep what the block has freed, where NumPy cannot use it.
+            pa.default_memory_pool().release_unused()
 
 
 def _hashes(words: pa.Array) -> np.ndarray:

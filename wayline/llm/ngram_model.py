@@ -41,8 +41,13 @@ _LOG_UNIT = 2.0**-32
 # In place of a shard, this marks the message that lists a block's rows.
 _ROSTER = -1
 _LEXICON_FILE = "lexicon.arrow"
-_BYTES_AT_ONCE = 8 * 2**20
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_TRIGRAMS_AT_ONCE = 500_000
+# Each step's result is stored, so Spark can free the step's shuffle as soon as it ends. Both the JVM and Python hold
+# several copies of a batch, which is therefore no larger than a block.
+_FRUGAL_STEPS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "5m",
+}
 
 
 @dataclass(frozen=True)
@@ -97,8 +102,7 @@ def fit_ngram_model(
     spark, texts = docs.sparkSession, docs.select(task_text(text).alias("text"))
     folder = folder or scratch_folder(spark, "ngram-model")
     ship_library(spark)
-    # Each step's result is stored, so Spark can free the step's shuffle as soon as it ends.
-    with session_defaults(spark, _FREE_SHUFFLES), new_version(spark, folder) as path:
+    with session_defaults(spark, _FRUGAL_STEPS), new_version(spark, folder) as path:
         vocabulary = materialize(count_tokens(texts), "vocabulary")
         lexicon = gather_lexicon(vocabulary, max_frequent)
         shards = lexicon.tokens // tokens_per_shard + 1
@@ -116,7 +120,7 @@ def score_texts(docs: DataFrame, model: NgramModel, keep: Sequence[str] = ("doc_
     ``score`` is the model's log10 probability of the text and ``base_score`` that of its unigrams alone. ``n_tokens``
     counts the words and the end, and ``n_known`` those seen in training. A null text is empty. Rows need no key, so
     null and repeated ids are scored like any others. A kept column named like a score is replaced, and an empty
-    table stays empty.
+    table stays empty. The scores are computed at once and stored in shared scratch.
     """
     carried = F.struct(*[name for name in keep if name.lower() not in SCORES], F.lit(0).alias("score"))
     rows = docs.select(carried.alias("carried"), task_text(text).alias("text"))
@@ -142,7 +146,8 @@ def score_texts(docs: DataFrame, model: NgramModel, keep: Sequence[str] = ("doc_
     by_shard = questions.hint("rebalance", "shard", "lane").sortWithinPartitions("shard")
     sums = StructType([rows.schema["carried"], *StructType.fromDDL("tokens long, known long, logs long, cost long")])
     answered = by_shard.mapInArrow(answer, "block long, parcel binary, roster binary")
-    totals = answered.groupBy("block").applyInArrow(_add_answers, sums)
+    with session_defaults(docs.sparkSession, _FRUGAL_STEPS):
+        totals = materialize(answered.groupBy("block").applyInArrow(_add_answers, sums), "ngram-scores")
     scores = {
         "n_tokens": F.col("tokens"),
         "n_known": F.col("known"),
@@ -236,8 +241,12 @@ def _questions(block: pa.RecordBatch, number: int, lexicon: Lexicon, shards: int
 
 
 def _answers(questions: Sequence[bytes], trie: Trie) -> Iterator[bytes]:
-    """A parcel of sums for each parcel of trigrams. Many are looked up together, as they share their paths."""
-    for _, numbered in groupby(zip(accumulate(map(len, questions)), questions), lambda each: each[0] // _BYTES_AT_ONCE):
+    """A parcel of sums for each parcel of trigrams. Many are looked up together, as they share their paths.
+
+    They are counted and not weighed, since the trigrams of copies pack into almost nothing.
+    """
+    totals = accumulate(map(parcels.entries, questions))
+    for _, numbered in groupby(zip(totals, questions), lambda each: each[0] // _TRIGRAMS_AT_ONCE):
         tables = [parcels.unpack(parcel) for _, parcel in numbered]
         found = trie.look_up(np.hstack([trigrams[:3] for trigrams in tables]))
         ends = np.cumsum([trigrams.shape[1] for trigrams in tables])

@@ -31,6 +31,11 @@ def unpack(parcel: bytes) -> np.ndarray:
     return table
 
 
+def entries(parcel: bytes) -> int:
+    """The number of columns of the packed array."""
+    return int(np.frombuffer(parcel, np.int64, 2)[1])
+
+
 def deal(table: np.ndarray, addresses: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
     """The different addresses, and for each a parcel of the table's columns that have it."""
     order = np.argsort(addresses, kind="stable")
