@@ -9,7 +9,7 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from tests.llm.corpora import by_id, documents, odd_rows, prose, with_clashes
+from tests.llm.corpora import WORDS, by_id, documents, odd_rows, prose, with_clashes
 from tests.support import assert_same_rows, records
 from wayline.execution import local_table
 from wayline.llm import toxicity
@@ -34,6 +34,22 @@ def test_held_out_texts_get_their_grades(spark):
     assert [fmean(row["severity"] for row in rows[grade::4]) for grade in range(4)] == pytest.approx(range(4), abs=0.15)
 
 
+def test_an_insult_is_known_in_forms_that_no_example_has(spark):
+    def inflected(seed: int) -> str:
+        return prose(seed, 100) + (" Gröbnik" + WORDS["cc"][seed]) * (seed % 2)
+
+    model = toxicity.fit_severity(local_table(spark, [(inflected(n), n % 2) for n in range(100, 300)], EXAMPLE))
+    rows = by_id(toxicity.with_severity(documents(spark, [*map(inflected, range(40)), "gröbste Sorte"]), model))
+    assert model.terms[0] == "gröbnik-" and all(row["grade"] == row["doc_id"] % 2 for row in rows)
+
+
+def test_a_word_counts_only_for_its_most_telling_term(spark):
+    model = toxicity.SeverityModel(["grobnik", "grob-"], np.array([2.0, 2 + np.log(3)]), np.array([2.0]))
+    texts = ["ka " * 49 + word for word in ("grobnik", "grobniks", "grob", "gro")]
+    chances = [row["toxic_chance"] for row in by_id(toxicity.with_severity(documents(spark, texts), model))]
+    assert chances == pytest.approx([0.5, 0.75, 0.75, 1 / (1 + np.exp(2))])
+
+
 def test_severity_is_the_sum_of_the_chances_to_exceed_each_grade(spark):
     model = toxicity.SeverityModel(["grobnik"], np.array([2.0]), np.array([2 - np.log(3), 2.0, 2 + np.log(4)]))
     (row,) = by_id(toxicity.with_severity(documents(spark, ["ka " * 49 + "grobnik"]), model))

@@ -2,12 +2,13 @@
 
 The chance that a text is worse than grade ``k`` is ``sigmoid(weights . features - thresholds[k])``. All grades share
 the weights and the thresholds are ordered, so those chances never cross. Grade 0 is clean. The features are sparse:
-for each word of the model, the square root of its percentage of the text.
+for each term of the model, the square root of its percentage of the text. A term is a word, or a stem with a hyphen
+that stands for all words that begin with it, so that an insult is known in forms that nobody has labelled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,13 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayline.llm.blocks import Fields, letter_words, task_text, with_block_fields
+from wayline.execution import ship_library
+from wayline.llm.blocks import Fields, block_slices, letter_words, task_text, with_block_fields
 from wayline.llm.columns import bounded_sample
 from wayline.llm.descent import minimise, sigmoid
 from wayline.storage import materialize
 
-MAX_EXAMPLES, MAX_WORDS, MAX_GRADE = 30_000, 5_000, 100
-# Values of the G statistic that a word unrelated to the grades exceeds once in 100 and once in 1,000 times.
+MAX_EXAMPLES, MAX_TERMS, MAX_GRADE = 30_000, 5_000, 100
+STEM_LENGTHS = range(3, 9)
+# Values of the G statistic that a term unrelated to the grades exceeds once in 100 and once in 1,000 times.
 _SUGGESTIVE, _CLEAR = 6.63, 10.83
 # Imagined neutral words in every text, so that one word does not make up most of a very short one.
 _PADDING_WORDS = 50
@@ -31,9 +34,9 @@ _RIDGE_PENALTY = 0.05
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """The weight of each word, and the rising thresholds between consecutive grades."""
+    """The terms, most telling first, with their weights, and the rising thresholds between consecutive grades."""
 
-    words: list[str]
+    terms: list[str]
     weights: np.ndarray
     thresholds: np.ndarray
 
@@ -59,10 +62,10 @@ def labelled_examples(
 def graded_by_intensity(examples: DataFrame, cuts: Sequence[float] = (2.5, 3.5)) -> DataFrame:
     """Turn examples that are only flagged, with the grades 0 and 1, into ``len(cuts) + 2`` grades.
 
-    Abusive words are those found almost only in flagged texts. A text's intensity is the sum of their features, so
+    Abusive terms are those found almost only in flagged texts. A text's intensity is the sum of their features, so
     it grows with their share and with their variety. A flagged text rises by one grade for each cut that it reaches.
     """
-    abusive = _telling_words(examples, _CLEAR, min_precision=0.9)
+    abusive = _telling_terms(examples, _CLEAR, min_precision=0.9)
 
     def intensity(texts: pa.Array) -> Fields:
         rows, _, values = _features(texts, abusive)
@@ -76,37 +79,37 @@ def graded_by_intensity(examples: DataFrame, cuts: Sequence[float] = (2.5, 3.5))
 def fit_severity(examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> SeverityModel:
     """Fit the model to at most ``max_examples`` rows of ``text`` and ``grade``; rows without a grade are left out.
 
-    It uses the ``MAX_WORDS`` words that are most clearly commoner in toxic texts, and none gets a negative weight,
+    It uses the ``MAX_TERMS`` terms that are most clearly commoner in toxic texts, and none gets a negative weight,
     so no word can excuse abuse. Without toxic examples the model finds everything clean.
     """
     graded = materialize(examples.select("text", "grade").where("grade >= 0"), "graded-examples")
     if graded.count() > max_examples:
         graded = materialize(bounded_sample(graded, max_examples, "text", "grade"), "graded-examples")
-    words = _telling_words(graded, _SUGGESTIVE)
+    terms = _telling_terms(graded, _SUGGESTIVE)
 
     def sparse(texts: pa.Array) -> Fields:
-        rows, columns, values = _features(texts, words)
-        return {"words": _per_text(texts, rows, columns), "values": _per_text(texts, rows, values)}
+        rows, columns, values = _features(texts, terms)
+        return {"terms": _per_text(texts, rows, columns), "values": _per_text(texts, rows, values)}
 
-    described = with_block_fields(graded, task_text("text"), sparse, "words array<int>, values array<double>")
+    described = with_block_fields(graded, task_text("text"), sparse, "terms array<int>, values array<double>")
     table = described.drop("text").toArrow().combine_chunks()
-    rows, grades = pc.list_parent_indices(table["words"]).to_numpy(), table["grade"].to_numpy()
-    columns, values = (pc.list_flatten(table[name]).to_numpy() for name in ("words", "values"))
+    rows, grades = pc.list_parent_indices(table["terms"]).to_numpy(), table["grade"].to_numpy()
+    columns, values = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "values"))
     if grades.max(initial=0) > MAX_GRADE:
         raise ValueError(f"grades must be whole numbers from 0 to {MAX_GRADE}")
-    return SeverityModel(words, *_maximise_likelihood(rows, columns, values, grades, len(words)))
+    return SeverityModel(terms, *_maximise_likelihood(rows, columns, values, grades, len(terms)))
 
 
 def with_severity(docs: DataFrame, model: SeverityModel, text: str = "text") -> DataFrame:
     """Add the expected ``severity`` of each whole text, its median ``grade``, and its ``toxic_chance`` of exceeding 0.
 
-    An even chance gives the lower grade. A null or empty text is judged like any without a word of the model. Every
+    An even chance gives the lower grade. A null or empty text is judged like any without a term of the model. Every
     row, repeated or not, is kept and treated on its own, so an empty table stays empty. Columns named like the new
     ones are replaced.
     """
 
     def judge(texts: pa.Array) -> Fields:
-        rows, columns, values = _features(texts, model.words)
+        rows, columns, values = _features(texts, model.terms)
         level = np.bincount(rows, values * model.weights[columns], len(texts))
         exceeds = sigmoid(level[:, None] - model.thresholds)
         return {
@@ -118,21 +121,19 @@ def with_severity(docs: DataFrame, model: SeverityModel, text: str = "text") ->
     return with_block_fields(docs, task_text(text), judge, "severity double, grade int, toxic_chance double")
 
 
-def _telling_words(examples: DataFrame, min_statistic: float, min_precision: float = 0.0) -> list[str]:
-    """The words whose presence speaks most clearly for a grade above 0, by the G-test."""
+def _telling_terms(examples: DataFrame, min_statistic: float, min_precision: float = 0.0) -> list[str]:
+    """The terms whose presence speaks most clearly for a grade above 0 by the G-test; on a tie the longer first."""
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("grade") > 0)).first()
     if not 0 < toxic < total:
         return []
 
-    def distinct_words(texts: pa.Array) -> Fields:
-        words = letter_words(texts)
-        distinct, places = words.distinct()
-        rows, columns, _ = _tally(words.rows, places)
-        return {"words": _per_text(texts, rows, distinct.cast(pa.string()).take(columns))}
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_term_counts(batch[part]) for batch in batches for part in block_slices(batch["text"]))
 
-    listed = with_block_fields(examples, task_text("text"), distinct_words, "words array<string>")
-    by_word = listed.select(F.explode("words").alias("word"), "grade").groupBy("word")
-    counts = by_word.agg(F.count("*").alias("texts"), F.count_if(F.col("grade") > 0).alias("hits"))
+    ship_library(examples.sparkSession)
+    flagged = examples.select(task_text("text").alias("text"), F.expr("(grade > 0) IS TRUE AS is_toxic"))
+    by_term = flagged.mapInArrow(count, "term string, texts long, hits long").groupBy("term")
+    counts = by_term.agg(F.sum("texts").alias("texts"), F.sum("hits").alias("hits"))
     texts, hits, rate = F.col("texts"), F.col("hits"), toxic / total
     observed_and_expected = [
         (hits, texts * rate),
@@ -142,10 +143,35 @@ def _telling_words(examples: DataFrame, min_statistic: float, min_precision: flo
     ]
     statistic = 2 * sum(F.when(seen > 0, seen * F.log(seen / due)).otherwise(0) for seen, due in observed_and_expected)
     telling = counts.where((hits > texts * max(rate, min_precision)) & (statistic >= min_statistic))
-    return [row.word for row in telling.orderBy(statistic.desc(), "word").limit(MAX_WORDS).collect()]
-
-
-def _per_text(texts: pa.Array, rows: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
+    ranked = telling.orderBy(statistic.desc(), F.length("term").desc(), "term")
+    return [row.term for row in ranked.limit(MAX_TERMS).collect()]
+
+
+def _term_counts(block: pa.RecordBatch) -> pa.RecordBatch:
+    """Each ``term`` of a block, with the number of ``texts`` that have it and of toxic ones among them, ``hits``."""
+    words = letter_words(block["text"])
+    distinct, places = words.distinct()
+    rows, of_word, _ = _tally(words.rows, places)
+    is_toxic, found = block["is_toxic"].to_numpy(zero_copy_only=False), []
+    for terms in map(pc.dictionary_encode, _terms_of(distinct)):
+        numbers, size = terms.indices.fill_null(-1).to_numpy()[of_word], len(terms.dictionary)
+        holders, held, _ = _tally(rows[numbers >= 0], numbers[numbers >= 0])
+        counts = [np.bincount(part, minlength=size) for part in (held, held[is_toxic[holders]])]
+        found.append(pa.record_batch([terms.dictionary, *counts], ["term", "texts", "hits"]))
+    return pa.concat_batches(found)
+
+
+def _terms_of(words: pa.Array) -> Iterator[pa.Array]:
+    """The words themselves, and then their stems of each length, which are null where a word is shorter."""
+    words = words.cast(pa.string())
+    lengths = pc.utf8_length(words)
+    yield words
+    for length in STEM_LENGTHS:
+        stems = pc.utf8_replace_slice(words, length, 2**31 - 1, "-")
+        yield pc.if_else(pc.greater_equal(lengths, length), stems, None)
+
+
+def _per_text(texts: pa.Array, rows: np.ndarray, values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)), values)
 
 
@@ -155,31 +181,33 @@ def _tally(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _features(texts: pa.Array, vocabulary: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, the word and the value of every feature that is not zero."""
-    words = letter_words(texts)
-    places = pc.index_in(words.values, pa.array(vocabulary, pa.large_binary())).fill_null(-1).to_numpy()
+    """The text, the term and the value of every feature that is not zero. A word counts only for its first term."""
+    words, known = letter_words(texts), pa.array(vocabulary, pa.string())
+    distinct, of_word = words.distinct()
+    first_terms = pc.min_element_wise(*[pc.index_in(terms, known) for terms in _terms_of(distinct)])
+    places = first_terms.fill_null(-1).to_numpy()[of_word]
     rows, columns, counts = _tally(words.rows[places >= 0], places[places >= 0])
     return rows, columns, np.sqrt(100 * counts / (words.counts[rows] + _PADDING_WORDS))
 
 
 def _maximise_likelihood(
-    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, grades: np.ndarray, words: int
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, grades: np.ndarray, terms: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds. The parameters are the weights, the first threshold and the gaps to the others."""
     cuts = int(grades.max(initial=0))
     if not cuts:
-        return np.zeros(words), np.zeros(0)
+        return np.zeros(terms), np.zeros(0)
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
         level = np.bincount(rows, values * parameters[columns], len(grades))
-        edges = np.concatenate([[-np.inf], parameters[words:].cumsum(), [np.inf]])
+        edges = np.concatenate([[-np.inf], parameters[terms:].cumsum(), [np.inf]])
         below, up_to = sigmoid(edges[grades] - level), sigmoid(edges[grades + 1] - level)
         # The chance of a grade is up_to * (1 - below) * (1 - exp(-gap)), which is stable where their difference is not.
         of_gap = 1 / np.expm1(np.diff(edges))[grades]
         of_edges = np.bincount(grades, below + of_gap, cuts + 2) + np.bincount(grades + 1, up_to - 1 - of_gap, cuts + 2)
-        of_weights = np.bincount(columns, values * (1 - below - up_to)[rows], words)
-        return np.concatenate([of_weights + _RIDGE_PENALTY * parameters[:words], of_edges[1:-1][::-1].cumsum()[::-1]])
+        of_weights = np.bincount(columns, values * (1 - below - up_to)[rows], terms)
+        return np.concatenate([of_weights + _RIDGE_PENALTY * parameters[:terms], of_edges[1:-1][::-1].cumsum()[::-1]])
 
-    lowest = np.concatenate([np.zeros(words), [-np.inf], np.full(cuts - 1, 1e-3)])
-    found = minimise(gradient, np.concatenate([np.zeros(words), np.ones(cuts)]), steps=400, rate=0.2, lowest=lowest)
-    return found[:words], found[words:].cumsum()
+    lowest = np.concatenate([np.zeros(terms), [-np.inf], np.full(cuts - 1, 1e-3)])
+    found = minimise(gradient, np.concatenate([np.zeros(terms), np.ones(cuts)]), steps=400, rate=0.2, lowest=lowest)
+    return found[:terms], found[terms:].cumsum()
