@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.odd_tables import SKIPPED_TIME
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_text
 from wayline.execution import local_table
 from wayline.sources import files, schemas
 from wayline.sources.csv_lines import parse_csv
 from wayline.sources.feeds import Feed
-from wayline.sources.files import checked_lines, restore_files, scan_text
+from wayline.sources.files import checked_lines, restore_files, scan_text, stored_lines
 from wayline.sources.json_lines import discover_json_schema, parse_json
 from wayline.sources.messages import decode_messages, register_decoder
 from wayline.sources.tables import read_table
@@ -30,8 +30,14 @@ def read_lines(spark, parse, lines, schema: str) -> dict:
 
 
 def read_folder(spark, folder) -> list:
-    with checked_lines(scan_text(spark.read, str(folder)), str(folder), NUMBERS) as lines:
-        return lines.select("file_name", "line_no", "status", F.expr("IF(status = 'valid', area, NULL)")).collect()
+    """The folder's lines as a stream gets them. A batch job must get the same, less the numbers of valid lines."""
+    text = scan_text(spark.read, str(folder))
+    shown = ("file_name", "line_no", "status", F.expr("IF(status = 'valid', area, NULL)"))
+    with checked_lines(text, str(folder), NUMBERS) as lines:
+        found = lines.select(*shown).collect()
+    unnumbered = [(name, None if status == "valid" else number, status, area) for name, number, status, area in found]
+    assert_same_rows(stored_lines(text, str(folder), NUMBERS).select(*shown), unnumbered)
+    return found
 
 
 def test_csv_fields_and_quotes(spark):
@@ -123,6 +129,15 @@ def test_lines_keep_their_numbers_when_tasks_share_a_file(spark, tmp_path, confi
     assert_same_rows(read_folder(spark, tmp_path), [("long.csv", 1, "skipped", None), *valid])
 
 
+def test_stored_records_are_not_shuffled_however_many_blocks_there_are(spark, tmp_path, configure, monkeypatch):
+    monkeypatch.setattr(files, "MAX_BLOCK_LIST_BYTES", 1)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    (tmp_path / "areas.csv").write_text("1\n2\nthree\n")
+    plan = plan_text(NUMBERS.records(stored_lines(scan_text(spark.read, str(tmp_path)), str(tmp_path), NUMBERS)))
+    of_others, of_records = plan.partition("\n\n")[0].split("BroadcastHashJoin LeftOuter")
+    assert "- Exchange" in of_others and "- Exchange" not in of_records and "Scan parquet" in of_records
+
+
 def test_plain_files_with_odd_names_line_ends_and_compression(spark, tmp_path):
     content = b"area\r\n2\r\n \r\n4\r4\n5"
     (tmp_path / "a b+c%20.csv").write_bytes(content)

@@ -9,7 +9,7 @@ from wayline.execution import session_defaults
 from wayline.functions.numeric import finite
 from wayline.sources import schemas
 from wayline.sources.feeds import Feed, bad_lines, line_counts
-from wayline.sources.files import EVEN_TEXT_TASKS, checked_lines, scan_text
+from wayline.sources.files import EVEN_TEXT_TASKS, scan_text, stored_lines
 from wayline.storage import write_tables
 from wayline.streaming.inputs import DEFAULT_BATCH_SIZE, Inbox
 
@@ -21,14 +21,14 @@ def ingest_files(spark: SparkSession, feed: Feed, input_folder: str, output_fold
 
     Writes and returns ``records``, ``quarantine`` and, per file, ``line_counts``. A rerun replaces them.
     """
-    text = scan_text(spark.read, input_folder)
-    with session_defaults(spark, EVEN_TEXT_TASKS), checked_lines(text, input_folder, feed) as lines:
-        outputs = {
-            "records": feed.records(lines, "file_name"),
-            "quarantine": bad_lines(lines),
-            "line_counts": line_counts(lines),
-        }
-        return write_tables(outputs, output_folder)
+    with session_defaults(spark, EVEN_TEXT_TASKS):
+        lines = stored_lines(scan_text(spark.read, input_folder), input_folder, feed)
+    outputs = {
+        "records": feed.records(lines, "file_name"),
+        "quarantine": bad_lines(lines),
+        "line_counts": line_counts(lines),
+    }
+    return write_tables(outputs, output_folder)
 
 
 def check_flight_records(spark: SparkSession, flight_table: str, output_folder: str) -> dict[str, DataFrame]:

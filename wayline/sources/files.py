@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 from wayline.execution import cached
 from wayline.operators.joins import lookup_table
 from wayline.sources.feeds import Feed
-from wayline.storage import absolute_path, child
+from wayline.storage import absolute_path, child, materialize
 
 # Spark takes opening a file to cost as much as reading 4 MB. Parsing is far slower than reading, so that would
 # leave tasks with small files idle while one task has all the large ones.
@@ -48,12 +48,22 @@ def checked_lines(text: DataFrame, folder: str, feed: Feed) -> Iterator[DataFram
     The columns are ``file_name``, ``line_no``, ``status``, ``line`` where it is no record, and the feed's fields.
     A file is named by its path below the scanned ``folder``.
     """
-    parsed = feed.parse(text.withColumn("row", F.monotonically_increasing_id()))
-    with cached(parsed.withColumn("line", F.expr("IF(is_record, NULL, line)"))) as lines:
-        numbered = lines.join(lookup_table(_blocks(lines, folder), MAX_BLOCK_LIST_BYTES), ["path", "block"])
-        yield numbered.withColumn("line_no", F.col("row") + F.col("row_to_line")).select(
-            "file_name", "line_no", feed.status().alias("status"), "line", *feed.schema.names
-        )
+    with cached(_parsed(text, folder, feed)) as lines:
+        yield _with_status(lines.join(_blocks(lines), ["path", "block"]), feed)
+
+
+def stored_lines(text: DataFrame, folder: str, feed: Feed) -> DataFrame:
+    """Like ``checked_lines``, for a delivery of any size: nothing is cached, and valid lines get no ``line_no``.
+
+    The lines are parsed into a table in shared scratch, and only those that are no record meet the list of blocks.
+    """
+    lines = materialize(_parsed(text, folder, feed), "lines")
+    blocks, records = _blocks(lines), lines.where("is_record")
+    if feed.has_header:
+        readable_headers = blocks.where("first_record + row_to_line = 1").selectExpr("first_record row", "row_to_line")
+        records = records.join(lookup_table(readable_headers), "row", "left")
+    others = lines.where("is_record IS NOT TRUE").join(blocks, ["path", "block"])
+    return _with_status(others.unionByName(records, allowMissingColumns=True), feed)
 
 
 def restore_files(archive: DataFrame, folder: str) -> None:
@@ -85,23 +95,38 @@ def restore_files(archive: DataFrame, folder: str) -> None:
     )
 
 
-def _blocks(lines: DataFrame, folder: str) -> DataFrame:
-    """Per block, the file's name and the difference between row ids and line numbers.
+def _parsed(text: DataFrame, folder: str, feed: Feed) -> DataFrame:
+    """The lines with a ``row`` id, their ``file_name`` and their fields. Only those that are no record keep a text."""
+    restored_name = _unescape(F.array_join(F.regexp_extract_all("path", F.lit(_NAME_LEVEL), 1), ""))
+    plain_name = _path_below(absolute_path(text.sparkSession, folder))
+    parsed = feed.parse(text.withColumn("row", F.monotonically_increasing_id()))
+    named = parsed.withColumn("file_name", F.when(_is_piece(), restored_name).otherwise(plain_name))
+    return named.withColumn("line", F.expr("IF(is_record, NULL, line)"))
+
+
+def _with_status(lines: DataFrame, feed: Feed) -> DataFrame:
+    numbered = lines.withColumn("line_no", F.col("row") + F.col("row_to_line"))
+    return numbered.select("file_name", "line_no", feed.status().alias("status"), "line", *feed.schema.names)
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """A lookup table with each block's ``first_record`` and the difference between its row ids and line numbers.
 
     One task reads a block from start to end, so its rows have consecutive ids and need no sorting.
     """
-    blocks = lines.groupBy("path", "block").agg(F.min("row").alias("first_row"), F.count("*").alias("lines"))
-    lines_before = F.sum("lines").over(Window.partitionBy("path").orderBy("block")) - F.col("lines")
-    is_piece = F.col("path").rlike(_PIECE)
-    first_line = F.when(is_piece, F.regexp_extract("path", _PIECE, 1).cast("long")).otherwise(1)
-    restored_name = _unescape(F.array_join(F.regexp_extract_all("path", F.lit(_NAME_LEVEL), 1), ""))
-    plain_name = _path_below(absolute_path(lines.sparkSession, folder))
-    return blocks.select(
-        "path",
-        "block",
-        F.when(is_piece, restored_name).otherwise(plain_name).alias("file_name"),
-        (first_line + lines_before - F.col("first_row")).alias("row_to_line"),
+    blocks = lines.groupBy("path", "block").agg(
+        F.min("row").alias("first_row"),
+        F.min(F.when(F.col("is_record"), F.col("row"))).alias("first_record"),
+        F.count("*").alias("lines"),
     )
+    lines_before = F.sum("lines").over(Window.partitionBy("path").orderBy("block")) - F.col("lines")
+    first_line = F.when(_is_piece(), F.regexp_extract("path", _PIECE, 1).cast("long")).otherwise(1)
+    row_to_line = (first_line + lines_before - F.col("first_row")).alias("row_to_line")
+    return lookup_table(blocks.select("path", "block", "first_record", row_to_line), MAX_BLOCK_LIST_BYTES)
+
+
+def _is_piece() -> Column:
+    return F.col("path").rlike(_PIECE)
 
 
 def _path_below(folder: str) -> Column:
