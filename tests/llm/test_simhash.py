@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import combinations, count
 from random import Random
 
 import numpy as np
@@ -12,7 +13,7 @@ from tests.llm.corpora import by_id, documents, odd_rows, prose, with_clashes
 from tests.support import assert_same_rows, records
 from wayline.execution import local_table
 from wayline.llm.simhash import drop_near_duplicates, near_duplicate_groups, with_simhash
-from wayline.llm.vantage import near_pairs, spanning_links
+from wayline.llm.vantage import descend, grow, near_pairs, spanning_links
 from wayline.operators.connectivity import component_labels
 from wayline.storage import materialize
 
@@ -51,6 +52,27 @@ def test_the_trees_find_every_close_pair_once(spark, max_distance, shard_size):
     assert sorted(map(sorted, found)) == sorted(map(sorted, points.view(np.int64)[close].tolist()))
 
 
+@pytest.mark.parametrize("max_distance", [1, 2, 3])
+def test_close_pairs_meet_in_one_leaf_whichever_bands_they_differ_in(max_distance):
+    flips = [sum(bits) for size in range(4) for bits in combinations([1 << bit for bit in range(0, 64, 5)], size)]
+    points = np.array([0x0123456789ABCDEF ^ flip for flip in flips], np.uint64)
+    met = []
+    for _, residents, guests in descend(grow(points, 1, count()), points, np.zeros((0, 2), np.uint64), max_distance):
+        met += [(int(residents[0]), guest) for guest in guests[:, 0].tolist()]
+    found, expected = (
+        sorted(sorted([one, other]) for one, other in pairs if (one ^ other).bit_count() <= max_distance)
+        for pairs in (met, combinations(points.tolist(), 2))
+    )
+    assert found == expected
+
+
+def test_a_fingerprint_visits_few_of_very_many_leaves():
+    sample, points = np.split(np.random.default_rng(1).integers(0, 2**64, 200_500, np.uint64), [200_000])
+    numbers = count()
+    reached = descend(grow(sample, 16, numbers), points, np.zeros((0, 2), np.uint64), 2)
+    assert sum(len(guests) for _, _, guests in reached) < 30 * len(points) and next(numbers) > 16_000
+
+
 def test_a_dense_cloud_of_fingerprints_is_joined_by_few_links(spark):
     links = materialize(spanning_links(stored(spark, range(4096)), 2, shard_size=1024), "links")
     assert links.count() < 4 * 4096

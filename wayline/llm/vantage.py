@@ -4,6 +4,10 @@ A branch parts its fingerprints into those within a radius of its vantage point
 inequality, a close pair is parted only if both lie near the radius. The outer one of such a pair therefore visits
 the inner side as a guest, and from there on follows each branch that could hold a partner.
 
+The Hamming distance is the sum of those within each band of bits, and a branch measures one band. So the triangle
+bounds of different bands add up, and a guest can cross radii in no more bands than the distance allows. Beside its
+fingerprint it carries a word whose bands each have one set bit for every difference that has been proven there.
+
 The top of the tree is grown from a sample, and its leaves are the shards. A task grows the rest for its shard.
 """
 
@@ -24,7 +28,8 @@ from wayline.llm.columns import bounded_sample
 # The sample has SAMPLE_PER_SHARD fingerprints for each shard: a 32nd of them at the most, and never over 16 MB.
 MIN_SHARD_SIZE, MAX_SHARD_SIZE, MAX_SHARDS, SAMPLE_PER_SHARD = 1_024, 500_000, 65_536, 32
 _LEAF_SIZE, _POINTS_AT_ONCE, _GUESTS_PER_COMPARISON = 256, 500_000, 2_048
-_NOBODY = np.zeros(0, np.uint64)
+_BAND_BITS = 16
+_NO_RESIDENTS, _NO_GUESTS = np.zeros(0, np.uint64), np.zeros((0, 2), np.uint64)
 _PAIRS = "src long, dst long"
 
 
@@ -38,13 +43,24 @@ class Leaf:
 
 @dataclass(frozen=True)
 class Branch:
-    """Points at most ``radius`` bits from the ``vantage`` point are ``inner``."""
+    """Points at most ``radius`` bits from the ``vantage`` point, in the band from ``first_bit`` on, are ``inner``."""
 
     vantage: np.uint64
+    first_bit: int
     radius: int
     inner: Branch | Leaf
     outer: Branch | Leaf
 
+    def excess(self, points: np.ndarray) -> np.ndarray:
+        """By how many bits each point lies beyond the radius; 0 or less for an inner one."""
+        return _band_distances(points, self.vantage, self.first_bit).view(np.int8) - self.radius
+
+    def admit(self, guests: np.ndarray, bounds: np.ndarray, max_distance: int) -> np.ndarray:
+        """The guests that can have a partner on a side from which they differ, in this band, by at least ``bounds``."""
+        proven = guests[:, 1] | ((1 << np.maximum(bounds, 0).astype(np.uint64)) - 1) << self.first_bit
+        admitted = np.flatnonzero(np.bitwise_count(proven) <= max_distance)
+        return np.column_stack([guests[admitted, 0], proven[admitted]])
+
 
 def near_pairs(fingerprints: DataFrame, max_distance: int, shard_size: int | None = None) -> DataFrame:
     """Each pair, ``src`` and ``dst``, of a stored column of distinct fingerprints within ``max_distance`` bits, once.
@@ -59,16 +75,22 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, shard_size: int |
     return _search(fingerprints, max_distance, shard_size, _stars)
 
 
-def grow(points: np.ndarray, leaf_size: int, numbers: Iterator[int]) -> Branch | Leaf:
-    """The tree of distinct points, whose leaves draw their numbers from ``numbers``."""
+def grow(points: np.ndarray, leaf_size: int, numbers: Iterator[int], first_bit: int = 0) -> Branch | Leaf:
+    """The tree of distinct points, whose leaves draw their numbers from ``numbers``.
+
+    A path takes the bands in turn, and passes over those in which all its points agree.
+    """
     if len(points) <= leaf_size:
         return Leaf(next(numbers), points)
     vantage = points[len(points) // 2]
-    distances = np.bitwise_count(points ^ vantage)
+    for first_bit in [(first_bit + step) % 64 for step in range(0, 64, _BAND_BITS)]:
+        if (distances := _band_distances(points, vantage, first_bit)).any():
+            break
     within = np.bincount(distances).cumsum()[:-1]
     radius = int(np.abs(2 * within - len(points)).argmin())
-    sides = (grow(points[side], leaf_size, numbers) for side in (distances <= radius, distances > radius))
-    return Branch(vantage, radius, *sides)
+    sides = (points[distances <= radius], points[distances > radius])
+    inner, outer = (grow(side, leaf_size, numbers, first_bit + _BAND_BITS) for side in sides)
+    return Branch(vantage, first_bit, radius, inner, outer)
 
 
 def descend(
@@ -83,11 +105,16 @@ def descend(
         if isinstance(node, Leaf):
             yield node, residents, guests
             continue
-        own, visiting = np.bitwise_count(residents ^ node.vantage), np.bitwise_count(guests ^ node.vantage)
-        is_outer, reach = own > node.radius, node.radius + max_distance
-        inner_guests = np.concatenate([guests[visiting <= reach], residents[is_outer & (own <= reach)]])
-        pending.append((node.inner, residents[~is_outer], inner_guests))
-        pending.append((node.outer, residents[is_outer], guests[visiting > node.radius - max_distance]))
+        is_outer = node.excess(residents) > 0
+        outer = residents[is_outer]
+        callers = np.concatenate([guests, np.column_stack([outer, np.zeros_like(outer)])])
+        excess = node.excess(callers[:, 0])
+        pending.append((node.inner, residents[~is_outer], node.admit(callers, excess, max_distance)))
+        pending.append((node.outer, outer, node.admit(guests, 1 - excess[: len(guests)], max_distance)))
+
+
+def _band_distances(points: np.ndarray, vantage: np.uint64, first_bit: int) -> np.ndarray:
+    return np.bitwise_count((points ^ vantage) & (2**_BAND_BITS - 1) << first_bit)
 
 
 def _search(
@@ -101,7 +128,7 @@ def _search(
         for points in _gathered(batch.column(0).to_numpy().view(np.uint64) for batch in batches):
             parcels = [
                 {"shard": leaf.number, "is_guest": is_guest, "points": part.tobytes()}
-                for leaf, residents, guests in descend(shared_top.value, points, _NOBODY, max_distance)
+                for leaf, residents, guests in descend(shared_top.value, points, _NO_GUESTS, max_distance)
                 for is_guest, part in ((False, residents), (True, guests))
                 if len(part)
             ]
@@ -129,16 +156,16 @@ def _top_of_tree(fingerprints: DataFrame, shard_size: int | None) -> tuple[Branc
 
 def _pairs_in_shards(parcels: Iterable[dict], max_distance: int) -> Iterator[np.ndarray]:
     """A shard's residents come first and are held as a tree; its guests, however many, stream through it."""
-    tree = Leaf(0, _NOBODY)
+    tree = Leaf(0, _NO_RESIDENTS)
     for (_, is_guest), group in groupby(parcels, itemgetter("shard", "is_guest")):
         arriving = (np.frombuffer(parcel["points"], np.uint64) for parcel in group)
         if is_guest:
             for guests in _gathered(arriving):
-                yield from _pairs_in_leaves(tree, _NOBODY, guests, max_distance)
+                yield from _pairs_in_leaves(tree, _NO_RESIDENTS, guests.reshape(-1, 2), max_distance)
         else:
             residents = np.sort(np.concatenate(list(arriving)))
             tree = grow(residents, _LEAF_SIZE, count())
-            yield from _pairs_in_leaves(tree, residents, _NOBODY, max_distance)
+            yield from _pairs_in_leaves(tree, residents, _NO_GUESTS, max_distance)
 
 
 def _pairs_in_leaves(
@@ -152,7 +179,7 @@ def _pairs_in_leaves(
         both_ways = close(at_home, leaf)
         yield both_ways[both_ways[:, 0] < both_ways[:, 1]]
         for start in range(0, len(visiting), _GUESTS_PER_COMPARISON):
-            yield close(visiting[start : start + _GUESTS_PER_COMPARISON], leaf)
+            yield close(visiting[start : start + _GUESTS_PER_COMPARISON, 0], leaf)
 
 
 def _stars(pairs: np.ndarray) -> np.ndarray:
