@@ -27,6 +27,8 @@ MAX_EXAMPLES, MAX_TERMS, MAX_GRADE = 30_000, 5_000, 100
 STEM_LENGTHS = range(3, 9)
 # Values of the G statistic that a term unrelated to the grades exceeds once in 100 and once in 1,000 times.
 _SUGGESTIVE, _CLEAR = 6.63, 10.83
+# Among many examples even a faint link is significant. A term must also multiply the odds of abuse by this much.
+_LEAST_ODDS_RATIO = 3
 # Imagined neutral words in every text, so that one word does not make up most of a very short one.
 _PADDING_WORDS = 50
 _RIDGE_PENALTY = 0.05
@@ -142,7 +144,8 @@ def _telling_terms(examples: DataFrame, min_statistic: float, min_precision: flo
         (total - toxic - texts + hits, (total - texts) * (1 - rate)),
     ]
     statistic = 2 * sum(F.when(seen > 0, seen * F.log(seen / due)).otherwise(0) for seen, due in observed_and_expected)
-    telling = counts.where((hits > texts * max(rate, min_precision)) & (statistic >= min_statistic))
+    raises_odds = hits * (1 - rate) > _LEAST_ODDS_RATIO * (texts - hits) * rate
+    telling = counts.where(raises_odds & (hits > texts * min_precision) & (statistic >= min_statistic))
     ranked = telling.orderBy(statistic.desc(), F.length("term").desc(), "term")
     return [row.term for row in ranked.limit(MAX_TERMS).collect()]
 
