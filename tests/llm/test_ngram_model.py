@@ -14,6 +14,7 @@ from tests.support import assert_same_rows, records
 from wayline.llm import ngram_trie, parcels
 from wayline.llm.elias_fano import EliasFano, PackedInts
 from wayline.llm.ngram_model import NgramModel, fit_ngram_model, score_texts
+from wayline.llm.routing import FAN_OUT
 
 NUMBERS = st.lists(st.integers(0, 300) | st.integers(0, 2**62 - 1), max_size=200) | st.lists(st.integers(0, 40))
 TRAINING = [prose(seed, 300) for seed in range(40)] + [f"{prose(seed, 1)} ka to" for seed in range(600)]
@@ -72,7 +73,18 @@ def test_scores_follow_the_definition_however_the_model_is_divided(spark, tmp_pa
         assert_same_rows(score_texts(docs, divided, keep=("doc_id", "text")), whole)
 
 
-def test_tasks_that_fail_after_their_work_change_no_score(spark, monkeypatch):
+@pytest.mark.parametrize("is_adaptive", [True, False])
+def test_relays_change_no_score(spark, configure, many_partitions, is_adaptive):
+    training, docs = documents(spark, TRAINING), documents(spark, SCORED)
+    direct = score_texts(docs, fit_ngram_model(training))
+    configure("spark.sql.adaptive.enabled", is_adaptive)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    relayed = score_texts(docs, fit_ngram_model(training, tokens_per_shard=3_000, fan_out=2), fan_out=2)
+    assert by_id(relayed) == by_id(direct)
+
+
+@pytest.mark.parametrize(("tokens_per_shard", "fan_out"), [(8_000, FAN_OUT), (5_000, 2)])
+def test_tasks_that_fail_after_their_work_change_no_score(spark, monkeypatch, tokens_per_shard, fan_out):
     training, docs = documents(spark, TRAINING), documents(spark, SCORED)
     map_in_arrow = type(docs).mapInArrow
 
@@ -85,7 +97,8 @@ def test_tasks_that_fail_after_their_work_change_no_score(spark, monkeypatch):
         return map_in_arrow(rows, fails_at_first, schema)
 
     monkeypatch.setattr(type(docs), "mapInArrow", unreliably)
-    rows = by_id(score_texts(docs, fit_ngram_model(training, tokens_per_shard=8_000), keep=("doc_id", "text")))
+    model = fit_ngram_model(training, tokens_per_shard=tokens_per_shard, fan_out=fan_out)
+    rows = by_id(score_texts(docs, model, keep=("doc_id", "text"), fan_out=fan_out))
     assert len(rows) == len(SCORED)
     assert_scores_follow(rows, TrigramModel(TRAINING))
 

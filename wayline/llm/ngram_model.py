@@ -9,8 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, groupby
-from operator import itemgetter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,15 +32,13 @@ from wayline.llm.ngram_lexicon import (
     text_blocks,
 )
 from wayline.llm.ngram_trie import STEPS, Smoothing, Trie
+from wayline.llm.routing import FAN_OUT, MESSAGE, Route, exchange, messages
 from wayline.storage import child, make_folder, materialize, new_version, newest_version, scratch_folder
 
 SCORES = ("n_tokens", "n_known", "base_score", "score")
 # Logarithms travel as whole multiples of this, so that their sums do not depend on the order of the parcels.
 _LOG_UNIT = 2.0**-32
-# In place of a shard, this marks the message that lists a block's rows.
-_ROSTER = -1
 _LEXICON_FILE = "lexicon.arrow"
-_TRIGRAMS_AT_ONCE = 500_000
 # Each step's result is stored, so Spark can free the step's shuffle as soon as it ends. Both the JVM and Python hold
 # several copies of a batch, which is therefore no larger than a block.
 _FRUGAL_STEPS = {
@@ -78,6 +75,10 @@ class NgramModel:
         """Open a shard, inside a task."""
         return Trie(ngram_trie.map_sections(self.shard_file(shard)), self.lexicon.value, self.smoothing)
 
+    def route(self, fan_out: int) -> Route:
+        """The way of trigrams to their shards."""
+        return Route(partial(shards_of, shards=self.shards), self.shards, fan_out)
+
     @property
     def train_tokens(self) -> int:
         """How many tokens the model has learned from."""
@@ -91,11 +92,12 @@ def fit_ngram_model(
     tokens_per_shard: int = 1_000_000,
     max_frequent: int = 2**20,
     text: str = "text",
+    fan_out: int = FAN_OUT,
 ) -> NgramModel:
     """Count every trigram of every whole text, and save the model in ``folder`` or else in shared scratch.
 
     A null or empty text is one token, its end, and repeated rows count each time. A model of no documents gives
-    every token the probability 1. The last two sizes only divide the work, and change no score.
+    every token the probability 1. The two sizes and ``fan_out`` only divide the work, and change no score.
     """
     if strength <= 0:
         raise ValueError(f"the strength of the smoothing must be positive, not {strength}")
@@ -107,14 +109,16 @@ def fit_ngram_model(
         lexicon = gather_lexicon(vocabulary, max_frequent)
         shards = lexicon.tokens // tokens_per_shard + 1
         model = NgramModel(spark.sparkContext.broadcast(lexicon), Smoothing(strength), make_folder(spark, path), shards)
-        _write_shards(texts, vocabulary, model, tokens_per_shard)
+        _write_shards(texts, vocabulary, model, model.route(fan_out), tokens_per_shard)
         words = {"hashes": lexicon.hashes, "keys": lexicon.keys, "counts": lexicon.counts}
         settings = {"sizes": [lexicon.tokens, lexicon.distinct_tokens, shards], "smoothing": [strength]}
         ngram_trie.write_sections(words | settings, child(model.folder, _LEXICON_FILE))
     return model
 
 
-def score_texts(docs: DataFrame, model: NgramModel, keep: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
+def score_texts(
+    docs: DataFrame, model: NgramModel, keep: Sequence[str] = ("doc_id",), text: str = "text", fan_out: int = FAN_OUT
+) -> DataFrame:
     """One row for each row of ``docs``, with the columns ``keep`` and the scores of its whole text.
 
     ``score`` is the model's log10 probability of the text and ``base_score`` that of its unigrams alone. ``n_tokens``
@@ -126,28 +130,25 @@ def score_texts(docs: DataFrame, model: NgramModel, keep: Sequence[str] = ("doc_
     rows = docs.select(carried.alias("carried"), task_text(text).alias("text"))
     # Answers find their row by its place in a block, so a task that runs again must form the same blocks.
     ordered = rows.sortWithinPartitions(F.xxhash64(F.col("carried").cast("string"), "text"))
-    lexicon, shards = model.lexicon, model.shards
+    lexicon, outward, homeward = model.lexicon, model.route(fan_out), Route(_blocks_of, model.shards, fan_out)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in enumerate(text_blocks(batches)):
-            yield _questions(block, TaskContext.get().partitionId() << 32 | number, lexicon.value, shards)
+            questions = _questions(block, lexicon.value, TaskContext.get().partitionId(), number)
+            yield _roster(block, questions, lexicon.value)
+            yield outward.dispatch(questions)
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            answers = []
-            for shard, run in groupby(zip(batch["shard"].to_pylist(), batch["parcel"].to_pylist()), itemgetter(0)):
-                own = [parcel for _, parcel in run]
-                answers += own if shard == _ROSTER else _answers(own, model.trie(shard))
-            yield pa.record_batch([batch["block"], answers, batch["roster"]], ["block", "parcel", "roster"])
+    def answer(shard: int, tables: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        trie = model.trie(shard)
+        for questions in tables:
+            costs, counts = trie.look_up(questions[:3])
+            yield homeward.dispatch(_sums_by_row(questions, 0, counts * (questions[0] >= RARE), costs))
 
     ship_library(docs.sparkSession)
-    questions = ordered.mapInArrow(ask, "block long, shard long, lane long, parcel binary, roster binary")
-    # Shards are only read, so rebalancing may give the questions for a busy one to several tasks.
-    by_shard = questions.hint("rebalance", "shard", "lane").sortWithinPartitions("shard")
+    answers = homeward.relay(exchange(outward.relay(ordered.mapInArrow(ask, MESSAGE)), answer))
     sums = StructType([rows.schema["carried"], *StructType.fromDDL("tokens long, known long, logs long, cost long")])
-    answered = by_shard.mapInArrow(answer, "block long, parcel binary, roster binary")
     with session_defaults(docs.sparkSession, _FRUGAL_STEPS):
-        totals = materialize(answered.groupBy("block").applyInArrow(_add_answers, sums), "ngram-scores")
+        totals = materialize(answers.groupBy("address").applyInArrow(_add_answers, sums), "ngram-scores")
     scores = {
         "n_tokens": F.col("tokens"),
         "n_known": F.col("known"),
@@ -158,17 +159,17 @@ def score_texts(docs: DataFrame, model: NgramModel, keep: Sequence[str] = ("doc_
     return totals.select(*kept, *[column.alias(name) for name, column in scores.items()])
 
 
-def _write_shards(texts: DataFrame, vocabulary: DataFrame, model: NgramModel, tokens_per_shard: int) -> None:
+def _write_shards(texts: DataFrame, vocabulary: DataFrame, model: NgramModel, route: Route, shard_tokens: int) -> None:
     """One task builds each shard. Its file depends only on the counts, so a second attempt writes the same."""
     rare_contexts, split_pairs = _counts_across_shards(texts, vocabulary, model.lexicon, model.shards)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trigrams, contexts = _received(batches, tokens_per_shard)
+        trigrams, contexts = _received(batches, shard_tokens)
         sections = ngram_trie.build(trigrams, contexts, split_pairs, model.lexicon.value, model.smoothing)
         ngram_trie.write_sections(sections, model.shard_file(TaskContext.get().partitionId()))
         yield from ()
 
-    dealt = _trigram_parcels(texts, model.lexicon, model.shards).unionByName(rare_contexts, allowMissingColumns=True)
+    dealt = _trigram_parcels(texts, model.lexicon, route).unionByName(rare_contexts, allowMissingColumns=True)
     by_shard = dealt.repartitionById(model.shards, F.col("shard").cast("int"))
     by_shard.mapInArrow(build, "shard long").collect()
 
@@ -195,14 +196,13 @@ def _counts_across_shards(
     return wanted.join(vocabulary, "hash"), np.array([*np.divmod(pairs, VERY_FREQUENT), counts])
 
 
-def _trigram_parcels(texts: DataFrame, lexicon: Broadcast, shards: int) -> DataFrame:
+def _trigram_parcels(texts: DataFrame, lexicon: Broadcast, route: Route) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             keys = lexicon.value.trigrams(block["text"])[:3]
-            trigrams = parcels.tally(keys, np.ones_like(keys[0]))
-            yield pa.record_batch(list(parcels.deal(trigrams, shards_of(trigrams, shards))), ["shard", "parcel"])
+            yield route.dispatch(parcels.tally(keys, np.ones_like(keys[0])))
 
-    return texts.mapInArrow(count, "shard long, parcel binary")
+    return route.relay(texts.mapInArrow(count, MESSAGE)).selectExpr("address AS shard", "parcel")
 
 
 def _received(batches: Iterator[pa.RecordBatch], expected: int) -> tuple[np.ndarray, np.ndarray]:
@@ -221,54 +221,40 @@ def _received(batches: Iterator[pa.RecordBatch], expected: int) -> tuple[np.ndar
     return np.hstack(trigrams), np.hstack(contexts)
 
 
-def _questions(block: pa.RecordBatch, number: int, lexicon: Lexicon, shards: int) -> pa.RecordBatch:
-    """A block's parcel for each shard, and a roster of its rows with the sums that need no shard."""
+def _questions(block: pa.RecordBatch, lexicon: Lexicon, task: int, number: int) -> np.ndarray:
+    """Six rows with a column for each token: its trigram, and its row, task and block, to which the answer returns."""
     trigrams = lexicon.trigrams(block["text"])
-    addresses, packed = parcels.deal(trigrams, shards_of(trigrams, shards))
-    of_frequent = _sums_by_row(trigrams[3], 1, lexicon.frequent_counts(trigrams[0]), 0)
-    roster = pa.BufferOutputStream()
-    with pa.ipc.new_stream(roster, block.select(["carried"]).schema) as writer:
-        writer.write_batch(block.select(["carried"]))
-    return pa.record_batch(
-        {
-            "block": np.full(len(packed) + 1, number),
-            "shard": np.append(addresses, _ROSTER),
-            "lane": np.append(np.zeros_like(addresses), number),
-            "parcel": [*packed, of_frequent],
-            "roster": [*[None] * len(packed), roster.getvalue().to_pybytes()],
-        }
-    )
-
-
-def _answers(questions: Sequence[bytes], trie: Trie) -> Iterator[bytes]:
-    """A parcel of sums for each parcel of trigrams. Many are looked up together, as they share their paths.
-
-    They are counted and not weighed, since the trigrams of copies pack into almost nothing.
-    """
-    totals = accumulate(map(parcels.entries, questions))
-    for _, numbered in groupby(zip(totals, questions), lambda each: each[0] // _TRIGRAMS_AT_ONCE):
-        tables = [parcels.unpack(parcel) for _, parcel in numbered]
-        found = trie.look_up(np.hstack([trigrams[:3] for trigrams in tables]))
-        ends = np.cumsum([trigrams.shape[1] for trigrams in tables])
-        for trigrams, (costs, counts) in zip(tables, np.hsplit(found, ends)):
-            yield _sums_by_row(trigrams[3], 0, counts * (trigrams[0] >= RARE), costs)
-
-
-def _sums_by_row(rows: np.ndarray, tokens: int, counts: np.ndarray, costs: np.ndarray | int) -> bytes:
-    """A parcel of the rows with their tokens, known tokens, logarithms of the counts plus one, and costs."""
-    logs = np.rint(np.log10(counts + 1) / _LOG_UNIT).astype(np.int64)
-    sums = np.zeros((4, rows.max() + 1), np.int64)
-    for total, values in zip(sums, (tokens, np.sign(counts), logs, costs)):
-        np.add.at(total, rows, values)
-    used = np.flatnonzero(sums.any(axis=0))
-    return parcels.pack(np.vstack([np.diff(used, prepend=0), sums[:, used]]))
-
-
-def _add_answers(messages: pa.Table) -> pa.Table:
+    return np.vstack([trigrams, np.broadcast_to([[task], [number]], (2, trigrams.shape[1]))])
+
+
+def _blocks_of(sums: np.ndarray) -> np.ndarray:
+    _, task, number = sums[:3]
+    return number << 32 | task
+
+
+def _roster(block: pa.RecordBatch, questions: np.ndarray, lexicon: Lexicon) -> pa.RecordBatch:
+    """The message whose note lists a block's rows, with the sums that need no shard."""
+    sums, rows = _sums_by_row(questions, 1, lexicon.frequent_counts(questions[0]), 0), block.select(["carried"])
+    note = pa.BufferOutputStream()
+    with pa.ipc.new_stream(note, rows.schema) as writer:
+        writer.write_batch(rows)
+    return messages(*parcels.deal(sums, _blocks_of(sums)), note.getvalue().to_pybytes())
+
+
+def _sums_by_row(questions: np.ndarray, tokens: int, counts: np.ndarray, costs: np.ndarray | int) -> np.ndarray:
+    """Each run of one row's questions: its origin, tokens, known tokens, logarithms of the counts plus one and cost."""
+    origins, logs = questions[3:], np.rint(np.log10(counts + 1) / _LOG_UNIT).astype(np.int64)
+    starts = np.flatnonzero(np.append(True, (origins[:, 1:] != origins[:, :-1]).any(axis=0)))
+    terms = np.broadcast_arrays(tokens, np.sign(counts), logs, costs)
+    return np.vstack([origins[:, starts], *[np.add.reduceat(values, starts) for values in terms]])
+
+
+def _add_answers(received: pa.Table) -> pa.Table:
     """The rows of one block with their sums. A block has at most one answer for each of its tokens."""
-    roster = pa.ipc.open_stream(messages["roster"].drop_null()[0].as_py()).read_all()
+    roster = pa.ipc.open_stream(received["note"].drop_null()[0].as_py()).read_all()
     totals = np.zeros((4, len(roster)), np.int64)
-    for parcel in messages["parcel"].to_pylist():
+    for parcel in received["parcel"].to_pylist():
         sums = parcels.unpack(parcel)
-        totals[:, sums[0].cumsum()] += sums[1:]
+        for total, values in zip(totals, sums[3:]):
+            np.add.at(total, sums[0], values)
     return pa.table([roster["carried"], *totals], ["carried", "tokens", "known", "logs", "cost"])

@@ -39,9 +39,9 @@ def entries(parcel: bytes) -> int:
 def deal(table: np.ndarray, addresses: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
     """The different addresses, and for each a parcel of the table's columns that have it."""
     order = np.argsort(addresses, kind="stable")
-    sizes = np.bincount(addresses)
-    used = np.flatnonzero(sizes)
-    return used, [pack(table.take(part, axis=1)) for part in np.split(order, sizes[used].cumsum())[:-1]]
+    ordered = addresses[order]
+    starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(order)])
+    return ordered[starts], [pack(table.take(part, axis=1)) for part in np.split(order, starts)[1:]]
 
 
 def tally(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
