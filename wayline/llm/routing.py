@@ -22,7 +22,8 @@ from wayline.llm import parcels
 
 # A message with a ``note`` has its final address already, and is never opened on the way.
 MESSAGE = "address long, parcel binary, note binary"
-FAN_OUT = 4_000
+# A block in this many parcels takes about half as many bytes again, whereas a relay would double them.
+FAN_OUT = 16_000
 _ENTRIES_AT_ONCE = 500_000
 _ARROW_MESSAGE = pa.schema({"address": pa.int64(), "parcel": pa.binary(), "note": pa.binary()})
 
