@@ -30,14 +30,16 @@ def signed(value: int) -> int:
     return value - (value >> 63 << 64)
 
 
-def syncmers(text: str | None, k: int = 8, s: int = 2) -> list[tuple[int, int]]:
-    units, found = words(re.sub("([\u0e00-\u0e7f\u3040-\u9fff])", r" \1 ", text or "")), []
-    for position, kmer in enumerate(runs(units, k)):
-        inner = [zlib.crc32(" ".join(run).encode()) for run in runs(kmer, s)]
+def syncmers(text: str | None, k: int = 16, s: int = 4) -> list[tuple[int, int, bool]]:
+    spaced = " ".join(words(text))
+    data, found = spaced.encode(), []
+    if len(spaced) < 2 * (2 * k - s - 1):
+        found = [(max(end - 4, 0), data[:end][-4:], True) for end in range(1, len(data) + 1)]
+    hashes = [zlib.crc32(bytes(run)) for run in runs(data, s)]
+    for position, inner in enumerate(runs(hashes, k - s + 1)):
         if min(inner) in (inner[0], inner[-1]):
-            found.append((position, kmer))
-    found = found or [(0, units)] * bool(units)
-    return [(position, signed(xxhash.xxh64_intdigest(" ".join(kmer).encode(), 42))) for position, kmer in found]
+            found.append((position, data[position : position + k], False))
+    return [(position, signed(xxhash.xxh64_intdigest(run, 42)), is_fine) for position, run, is_fine in found]
 
 
 def simhash(text: str | None, length: int = 3) -> int:

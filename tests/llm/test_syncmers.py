@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import pairwise
+from os.path import commonprefix
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ def test_odd_documents_get_the_anchors_of_the_definition(odd_docs):
 def test_anchors_have_the_expected_density_and_leave_no_long_gap(spark):
     (row,) = by_id(syncmers.with_fingerprints(documents(spark, [prose(1, 4000)]), k=10, s=3))
     positions = [anchor["position"] for anchor in row["anchors"]]
-    assert len(positions) / 4000 == pytest.approx(2 / 8, abs=0.03)
+    assert len(positions) / len(row["text"]) == pytest.approx(2 / 8, abs=0.03)
     assert max(later - earlier for earlier, later in pairwise(positions)) <= 10 - 3
 
 
@@ -42,12 +43,29 @@ def test_likeness_follows_the_shared_part(spark):
     assert compared(spark, pairs, syncmers.likeness) == pytest.approx([1, 1 / 3, 0, 1, 0], abs=0.04)
 
 
+def test_half_edited_short_and_unspaced_texts_stay_partly_alike(spark):
+    # The texts and the edit that spoils their second half are made up for the test.
+    short = [prose(length)[:length].strip() for length in range(2, 120)]
+    unspaced = [",".join(prose(1, 600, lang).split()) for lang in ("aa", "cc")]
+    pairs = [(text, text[: -(len(text) // 2)] + text[-(len(text) // 2) :].swapcase()) for text in short + unspaced]
+    found = compared(spark, pairs, syncmers.likeness)
+    assert all(0 < likeness < 1 for likeness in found)
+    assert found[-2:] == pytest.approx([1 / 3, 1 / 3], abs=0.04)
+
+
+def test_one_more_character_changes_little_at_any_length(spark):
+    text = "".join(prose(1).split())
+    assert min(compared(spark, [(text[:n], text[: n + 1]) for n in range(8, 100)], syncmers.likeness)) > 0.7
+
+
 def test_a_moved_passage_is_found_with_its_shift(spark):
     passage, shorter = prose(1, 200), prose(2, 60)
     one, other = f"{prose(3, 30)} {passage} {shorter}", f"{shorter} {prose(4, 40)} {passage}"
     found, unrelated, empty = compared(spark, [(one, other), (passage, shorter), (None, None)], syncmers.alignment)
-    inside = [position for position, _ in brute_force.syncmers(passage)]
-    assert found.asDict() == {"anchors": len(inside), "shift": 70, "first": 30 + inside[0], "last": 30 + inside[-1]}
+    start, moved = one.index(passage) - 1, other.index(passage) - 1
+    shared = commonprefix([one[start::-1], other[moved::-1]])[::-1] + passage
+    inside = [one.index(shared) + position for position, *_ in brute_force.syncmers(shared)]
+    assert found.asDict() == {"anchors": len(inside), "shift": moved - start, "first": inside[0], "last": inside[-1]}
     assert unrelated is empty is None
 
 

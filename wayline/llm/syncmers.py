@@ -1,22 +1,26 @@
 """Document fingerprints from closed syncmers (Edgar, 2021), as built-in column expressions.
 
-A k-mer is a run of ``k`` words. It is a closed syncmer if the lowest hash among its inner runs of ``s`` words
+A k-mer is a run of ``k`` bytes. It is a closed syncmer if the lowest hash among its inner runs of ``s`` bytes
 belongs to the first or the last of them. That depends on the k-mer alone, so a passage has the same anchors
-wherever it stands. About ``2 / (k - s + 1)`` of the k-mers are chosen, and at least one in any ``2k - s - 1`` words.
+wherever it stands. About ``2 / (k - s + 1)`` of the k-mers are chosen, and at least one in any ``2k - s - 1`` bytes.
+
+Texts are read as UTF-8, with one space for each run of white space and none at the ends.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayline.llm.columns import let, or_empty
 
-# Words, except that in scripts written without spaces (Thai, kana, Han) each character stands for itself.
-_UNIT_PATTERN = r"[^\x20\x09-\x0D\u0E00-\u0E7F\u3040-\u9FFF]+|\S"
+_FINE_BYTES = 4
 
 
-def with_fingerprints(docs: DataFrame, text: str = "text", k: int = 8, s: int = 2) -> DataFrame:
+def with_fingerprints(docs: DataFrame, text: str = "text", k: int = 16, s: int = 4) -> DataFrame:
     """Add the text's ``anchors`` and their digest, the ``fingerprint``, replacing columns of those names.
 
     Every row is kept and treated on its own, so repeated rows and equal texts get equal results, other columns may
@@ -25,27 +29,29 @@ def with_fingerprints(docs: DataFrame, text: str = "text", k: int = 8, s: int =
     return docs.withColumn("anchors", anchors(text, k, s)).withColumn("fingerprint", digest(F.col("anchors")))
 
 
-def anchors(text: Column | str, k: int = 8, s: int = 2) -> Column:
-    """The closed syncmers of a whole text, however long, as structs of ``position`` (words from 0) and ``hash``.
+def anchors(text: Column | str, k: int = 16, s: int = 4) -> Column:
+    """The closed syncmers of a whole text, as structs of ``position`` (bytes from 0), ``hash`` and ``is_fine``.
 
-    An edge that ties with an inner run counts as the lowest. A text too short to have a syncmer gets one anchor
-    that stands for all its words. Null, empty and blank texts have no anchors.
+    An edge that ties with an inner run counts as the lowest. A text so short that one of its halves might have no
+    syncmer first gets a fine anchor for each byte: the run of up to four that ends there. Null, empty and blank
+    texts have no anchors.
     """
     if not 0 < s < k - 1:
-        raise ValueError(f"inner runs must have 1 to k - 2 words, not {s} with k = {k}")
+        raise ValueError(f"inner runs must have 1 to k - 2 bytes, not {s} with k = {k}")
 
-    def of_words(words: Column) -> Column:
-        def anchor(start: Column, length: Column | int) -> Column:
-            run = F.concat_ws(" ", F.slice(words, start + 1, length))
-            return F.struct(start.alias("position"), F.xxhash64(run).alias("hash"))
+    def of_bytes(data: Column) -> Column:
+        def anchor(start: Column, length: Column | int, is_fine: bool) -> Column:
+            run = F.substring(data, start + 1, length)
+            return F.struct(start.alias("position"), F.xxhash64(run).alias("hash"), F.lit(is_fine).alias("is_fine"))
 
-        def at(starts: Column) -> Column:
-            whole_text = F.array_repeat(anchor(F.lit(0), F.size(words)), F.least(F.size(words), F.lit(1)))
-            return F.when(F.size(starts) > 0, F.transform(starts, lambda start: anchor(start, k))).otherwise(whole_text)
+        def ending_at(last: Column) -> Column:
+            return anchor(F.greatest(last - (_FINE_BYTES - 1), F.lit(0)), F.least(last + 1, F.lit(_FINE_BYTES)), True)
 
-        return let(_syncmer_starts(words, k, s), at)
+        is_short = F.length(data.cast("string")) < 2 * (2 * k - s - 1)
+        fine = F.transform(_indices(F.when(is_short, F.length(data))), ending_at)
+        return F.concat(fine, F.transform(_syncmer_starts(data, k, s), lambda start: anchor(start, k, False)))
 
-    return let(F.regexp_extract_all(or_empty(text), F.lit(_UNIT_PATTERN), 0), of_words)
+    return let(F.trim(F.regexp_replace(or_empty(text), r"\s+", " ")).cast("binary"), of_bytes)
 
 
 def digest(found: Column) -> Column:
@@ -54,15 +60,23 @@ def digest(found: Column) -> Column:
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """The Jaccard similarity of two texts' anchors, wherever they stand. Two texts without anchors are alike."""
-    in_both = F.size(F.array_intersect(one["hash"], other["hash"]))
-    return F.coalesce(F.try_divide(in_both, F.size(F.array_union(one["hash"], other["hash"]))), F.lit(1.0))
+    """The Jaccard similarity of two texts' anchors, wherever they stand. Two texts without anchors are alike.
+
+    Fine anchors are left out when a short text is held against a longer one, which cannot have them.
+    """
+
+    def jaccard(these: Column, those: Column) -> Column:
+        in_both = F.size(F.array_intersect(these["hash"], those["hash"]))
+        return F.coalesce(F.try_divide(in_both, F.size(F.array_union(these["hash"], those["hash"]))), F.lit(1.0))
+
+    coarse = [F.filter(found, lambda anchor: ~anchor.is_fine) for found in (one, other)]
+    return F.when(F.get(one, 0).is_fine != F.get(other, 0).is_fine, jaccard(*coarse)).otherwise(jaccard(one, other))
 
 
 def alignment(one: Column, other: Column) -> Column:
     """Where two texts match best, or null if they share no anchor.
 
-    The struct has the ``shift`` in words from ``one`` to ``other`` that most shared anchors agree on (of equally
+    The struct has the ``shift`` in bytes from ``one`` to ``other`` that most shared anchors agree on (of equally
     good ones the smallest), the number of those ``anchors``, and the positions in ``one`` of the ``first`` and the
     ``last``. An anchor that repeats votes once, with its last place in ``one`` and its first in ``other``.
     """
@@ -83,18 +97,22 @@ def alignment(one: Column, other: Column) -> Column:
     return let(let(F.sort_array(F.concat(tagged(one, 0), tagged(other, 1))), votes), _commonest_shift)
 
 
-def _syncmer_starts(words: Column, k: int, s: int) -> Column:
+def _syncmer_starts(data: Column, k: int, s: int) -> Column:
     def closed(hashes: Column) -> Column:
-        def is_closed(start: Column) -> Column:
-            inner = F.array_min(F.slice(hashes, start + 2, k - s - 1))
-            return F.least(hashes[start], hashes[start + (k - s)]) <= inner
+        def start_if_closed(lowest: Column, start: Column) -> Column:
+            # A chain of comparisons ends at the first lower hash, which is far cheaper than the minimum of a slice.
+            return F.when(reduce(and_, (lowest <= hashes[start + inner] for inner in range(1, k - s))), start)
+
+        def edge(start: Column) -> Column:
+            return F.least(hashes[start], hashes[start + (k - s)])
 
-        return F.filter(_indices(F.size(words) - (k - 1)), is_closed)
+        edges = F.transform(_indices(F.length(data) - (k - 1)), edge)
+        return F.array_compact(F.transform(edges, start_if_closed))
 
     def inner_hash(start: Column) -> Column:
-        return F.crc32(F.concat_ws(" ", F.slice(words, start + 1, s)).cast("binary"))
+        return F.crc32(F.substring(data, start + 1, s))
 
-    return let(F.transform(_indices(F.size(words) - (s - 1)), inner_hash), closed)
+    return let(F.transform(_indices(F.length(data) - (s - 1)), inner_hash), closed)
 
 
 def _commonest_shift(votes: Column) -> Column:
