@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from random import Random
+
 import pytest
 
 from tests.llm.corpora import WORDS, by_id, documents, odd_rows, prose, with_clashes
 from tests.support import records
 from wayline.execution import local_table
+from wayline.llm import markov
 from wayline.llm.language import fit_languages, identify_languages
 
 
@@ -47,6 +50,26 @@ def test_an_unknown_script_scores_nothing(spark, models):
     assert row["lang_pred"] in WORDS and row["score"] == 0 and shares(row) == {"und": 1.0}
 
 
+def test_a_large_varied_language_does_not_take_an_unknown_script(spark):
+    # Random Han characters, made up for the test, give about a million different n-grams.
+    han = [chr(point) for point in range(0x4E00, 0x9FFF)]
+    rows = [("".join(Random(seed).choices(han, k=4_000)), "zh") for seed in range(100)] + [(prose(1), "aa")]
+    varied = fit_languages(local_table(spark, rows, "text string, lang string").coalesce(2))
+    texts = ["γλώσσα άγνωστη εντελώς", "전혀 알려지지 않은 언어입니다", "ภาษาที่ไม่รู้จัก", rows[0][0][:50], prose(2)]
+    found = [shares(row) for row in by_id(identify_languages(documents(spark, texts), varied))]
+    assert found == [{"und": 1.0}] * 3 + [{"zh": 1.0}, {"aa": 1.0}]
+
+
+def test_counts_too_many_to_broadcast_give_the_same_results(odd_docs, no_docs, monkeypatch):
+    docs = with_clashes(odd_docs, "score", "row", "row_id", "computed", "block")
+    broadcast = records(identify_languages(docs, fit_languages(docs)))
+    monkeypatch.setattr(markov, "MAX_BROADCAST_COUNTS", 10)
+    stored = fit_languages(docs)
+    assert not isinstance(stored.counts, markov.Counts)
+    assert sorted(records(identify_languages(docs, stored)), key=repr) == sorted(broadcast, key=repr)
+    assert identify_languages(no_docs, stored).isEmpty()
+
+
 def test_a_tie_goes_to_the_first_language_by_name(spark):
     twins = fit_languages(local_table(spark, [(prose(1), "zz"), (prose(1), "yy")], "text string, lang string"))
     (row,) = by_id(identify_languages(documents(spark, [prose(1)]), twins))

@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayline.llm.blocks import Fields, letter_words, offsets_of, task_text, with_block_fields
-from wayline.llm.markov import CharacterModels, fit_character_models
+from wayline.llm.blocks import Fields, letter_words, offsets_of
+from wayline.llm.markov import CharacterModels, fit_character_models, with_model_fields
 
 UNDETERMINED = "und"
 _FIELDS = "lang_pred string, score double, languages array<struct<lang: string, share: double>>"
@@ -45,9 +45,8 @@ def identify_languages(
     was learned. Every row, repeated or not, is kept and treated on its own, so an empty table stays empty. Columns
     named like the new ones are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-    return with_block_fields(
-        docs, task_text(text), lambda texts: _identify(texts, shared.value, max_languages, penalty), _FIELDS
+    return with_model_fields(
+        docs, text, models, letter_words, lambda texts, own: _identify(texts, own, max_languages, penalty), _FIELDS
     )
 
 

@@ -1,56 +1,104 @@
 """Markov models of the bytes within a word, one for each label of a set of texts.
 
-The counts are hashed into a fixed number of buckets, so a model has the same size for any amount of text.
+Every n-gram is counted under a key of its own. Few counts are broadcast, and many are joined to the texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wayline.execution import ship_library
-from wayline.llm.blocks import BLOCK_BYTES, Words, block_slices, followed_by_spaces, task_text
-
-# A model takes 1 MB per label.
-BUCKET_BITS, MAX_LABELS = 18, 256
+from wayline.llm.blocks import (
+    BLOCK_BYTES,
+    Fields,
+    Words,
+    block_slices,
+    followed_by_spaces,
+    task_text,
+    with_block_fields,
+)
+from wayline.llm.columns import unused_name
+from wayline.storage import materialize
+
+MAX_LABELS = 256
+# A count and its cell take 16 bytes, so a broadcast has at most 32 MB.
+MAX_BROADCAST_COUNTS = 2_000_000
+# A key is up to four bytes below four bits for their length and role. A cell is a key below its label's number.
+_KEY_BITS = 36
 # The weight, in observations, of what the next shorter context predicts.
 _PRIOR_STRENGTH = 8.0
-_FIBONACCI_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
+
+@dataclass(frozen=True)
+class Counts:
+    """How often, ``n``, each of the sorted ``cells`` was seen."""
+
+    cells: np.ndarray
+    n: np.ndarray
+
+    @classmethod
+    def from_table(cls, table: pa.Table) -> Counts:
+        """The counts of a table of ``cell`` and ``n``."""
+        ordered = table.sort_by("cell")
+        return cls(ordered["cell"].to_numpy(), ordered["n"].to_numpy())
+
+    def of(self, label: int | np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """The counts of the keys under the label of that number; 0 for those that it never saw."""
+        wanted = label << _KEY_BITS | keys
+        if not len(self.cells):
+            return np.zeros(len(wanted))
+        places = np.minimum(np.searchsorted(self.cells, wanted), len(self.cells) - 1)
+        return np.where(self.cells[places] == wanted, self.n[places], 0.0)
 
 
 @dataclass(frozen=True)
 class CharacterModels:
-    """For each of the ``labels``, a row of ``counts`` of the n-grams of 1 to ``order`` bytes and of their contexts."""
+    """For each of the ``labels``, the ``counts`` of the n-grams of 1 to ``order`` bytes and of their contexts.
+
+    Counts that are too many to broadcast stay a stored table. Such models are used through ``with_model_fields``.
+    """
 
     labels: list[str]
-    counts: np.ndarray
+    counts: Counts | DataFrame
     order: int
 
     def trained_bytes(self) -> np.ndarray:
         """How many bytes each label was trained on."""
-        _, empty_context = _buckets(np.zeros(1, np.uint32), 1)
-        return self.counts[:, empty_context[0]]
+        return self.counts.of(np.arange(len(self.labels)), _empty_context())
 
     def log_likelihoods(self, words: pa.Array, noise: float = 0.0) -> np.ndarray:
         """The natural logarithm of each word's probability, end included, in one row per label.
 
         With the chance ``noise`` a byte is taken to be arbitrary, which limits what a single odd one can cost.
         """
-        grams, places, offsets = _distinct_grams(words)
-        chance = np.full((len(self.labels), len(grams)), 1 / 256, np.float32)
-        for length in range(1, self.order + 1):
-            seen, of_context = (self.counts.take(buckets, axis=1) for buckets in _buckets(grams, length))
-            chance = (np.minimum(seen, of_context) + _PRIOR_STRENGTH * chance) / (of_context + _PRIOR_STRENGTH)
-        per_byte = np.log((1 - noise) * chance + noise / 256)
-        sums = [np.add.reduceat(of_label.take(places), offsets[:-1]) for of_label in per_byte]
+        of_labels, offsets = self.byte_log_likelihoods(words, noise)
+        sums = [np.add.reduceat(of_label, offsets[:-1]) for of_label in of_labels]
         return np.array(sums, np.float32).reshape(len(self.labels), len(words))
 
+    def byte_log_likelihoods(self, words: pa.Array, noise: float = 0.0) -> tuple[Iterator[np.ndarray], np.ndarray]:
+        """Label by label, the terms of ``log_likelihoods`` for each byte and word end; and the words' offsets."""
+        grams, places, offsets = _distinct_grams(words)
+        lengths = range(1, self.order + 1)
+        lookups = [[np.unique(keys, return_inverse=True) for keys in _keys(grams, length)] for length in lengths]
+
+        def of_label(label: int) -> np.ndarray:
+            chance = np.full(len(grams), 1 / 256)
+            for of_length in lookups:
+                seen, of_context = (self.counts.of(label, keys)[of_gram] for keys, of_gram in of_length)
+                chance = (seen + _PRIOR_STRENGTH * chance) / (of_context + _PRIOR_STRENGTH)
+            return np.log((1 - noise) * chance + noise / 256).take(places)
+
+        return map(of_label, range(len(self.labels))), offsets
+
 
 def fit_character_models(
     rows: DataFrame, label: Column, text: str, split: Callable[[pa.Array], Words], order: int
@@ -66,25 +114,68 @@ def fit_character_models(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name in batch["label"].unique():
-                texts, counts = batch["text"].filter(pc.equal(batch["label"], name)), np.zeros(2**BUCKET_BITS)
+                texts = batch["text"].filter(pc.equal(batch["label"], name))
                 for part in block_slices(texts, 4 * BLOCK_BYTES):
-                    counts += _bucket_counts(split(texts[part]), order)
-                used = np.flatnonzero(counts)
-                yield pa.record_batch({"cell": (labels.index(name.as_py()) << BUCKET_BITS) + used, "n": counts[used]})
+                    for keys, n in _key_counts(split(texts[part]), order):
+                        yield pa.record_batch({"cell": labels.index(name.as_py()) << _KEY_BITS | keys, "n": n})
 
     ship_library(rows.sparkSession)
-    cells = labelled.mapInArrow(count, "cell long, n double").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros((len(labels), 2**BUCKET_BITS), np.float32)
-    counts.flat[cells["cell"].to_numpy()] = cells["n"].to_numpy()
-    return CharacterModels(labels, counts, order)
+    summed = labelled.mapInArrow(count, "cell long, n double").groupBy("cell").agg(F.sum("n").alias("n"))
+    stored = materialize(summed, "gram-counts")
+    is_small = stored.count() <= MAX_BROADCAST_COUNTS
+    return CharacterModels(labels, Counts.from_table(stored.toArrow()) if is_small else stored, order)
+
+
+def with_model_fields(
+    rows: DataFrame,
+    text: str,
+    models: CharacterModels,
+    split: Callable[[pa.Array], Words],
+    compute: Callable[[pa.Array, CharacterModels], Fields],
+    fields: str,
+) -> DataFrame:
+    """Like ``with_block_fields``; ``compute`` also gets models that can score the words ``split`` finds in its block.
+
+    Stored counts are joined to the blocks that need them, which shuffles the rows and gives the same results.
+    """
+    if isinstance(models.counts, Counts):
+        shared = rows.sparkSession.sparkContext.broadcast(models)
+        return with_block_fields(rows, task_text(text), lambda texts: compute(texts, shared.value), fields)
+
+    row, result = unused_name(rows, "row_id"), unused_name(rows, "computed")
+    schema, without_counts = to_arrow_schema(StructType.fromDDL(fields)), replace(models, counts=None)
+
+    def needed_keys(block: pa.Table) -> pa.Table:
+        counted = _key_counts(split(block["text"].combine_chunks()), without_counts.order)
+        keys = np.union1d(np.concatenate([keys for keys, _ in counted]), _empty_context())
+        return pa.table({"asker": np.full(len(keys), block["block"][0].as_py()), "key": keys})
+
+    def compute_block(block: pa.Table, counts: pa.Table) -> pa.Table:
+        texts, own = block["text"].combine_chunks(), replace(without_counts, counts=Counts.from_table(counts))
+        found = pa.concat_tables(pa.table(compute(texts[part], own), schema) for part in block_slices(texts))
+        return found.append_column("row", block["row"])
 
-
-def _bucket_counts(words: Words, order: int) -> np.ndarray:
+    ship_library(rows.sparkSession)
+    numbered = materialize(rows.withColumn(row, F.monotonically_increasing_id()), "numbered-texts")
+    texts = numbered.select(F.col(row).alias("row"), task_text(text).alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
+    blocks = texts.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(size // (4 * BLOCK_BYTES) + 1))).groupBy("block")
+    keyed = models.counts.withColumn("key", F.col("cell") % 2**_KEY_BITS)
+    needed = blocks.applyInArrow(needed_keys, "asker long, key long").join(keyed, "key").drop("key")
+    computed = blocks.cogroup(needed.groupBy("asker")).applyInArrow(compute_block, f"{fields}, row long")
+    extended = numbered.join(computed.select(F.col("row").alias(row), F.struct(*schema.names).alias(result)), row)
+    return extended.withColumns({name: F.col(result)[name] for name in schema.names}).drop(row, result)
+
+
+def _key_counts(words: Words, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The different keys of each length and role, and how often they occur."""
     distinct, word_places = words.distinct()
     grams, places, offsets = _distinct_grams(distinct)
     times = np.bincount(places, np.repeat(np.bincount(word_places), np.diff(offsets)))
-    buckets = [buckets for length in range(1, order + 1) for buckets in _buckets(grams, length)]
-    return np.bincount(np.concatenate(buckets), np.tile(times, len(buckets)), 2**BUCKET_BITS)
+    for length in range(1, order + 1):
+        for keys in _keys(grams, length):
+            different, of_gram = np.unique(keys, return_inverse=True)
+            yield different, np.bincount(of_gram, times).astype(float)
 
 
 def _distinct_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -99,8 +190,12 @@ def _distinct_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp), offsets
 
 
-def _buckets(grams: np.ndarray, length: int) -> list[np.ndarray]:
-    """The buckets of the last ``length`` bytes of each gram, and those of the same without the very last byte."""
-    event = grams.astype(np.uint64) & (256**length - 1)
-    keys = (event | (2 * length) << 32, event >> 8 | (2 * length + 1) << 32)
-    return [(key * _FIBONACCI_MULTIPLIER >> 64 - BUCKET_BITS).astype(np.intp) for key in keys]
+def _keys(grams: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of the last ``length`` bytes of each gram, and those of the same without the very last byte."""
+    event = grams.astype(np.int64) & (256**length - 1)
+    return event | (2 * length) << 32, event >> 8 | (2 * length + 1) << 32
+
+
+def _empty_context() -> np.ndarray:
+    """The one key under which every byte is counted."""
+    return _keys(np.zeros(1, np.uint32), 1)[1]

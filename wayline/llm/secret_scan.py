@@ -17,13 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayline.execution import local_table
-from wayline.llm.blocks import Fields, split_words, task_text, with_block_fields
+from wayline.llm.blocks import Fields, Words, byte_table, split_words
 from wayline.llm.columns import bounded_sample, or_empty
-from wayline.llm.markov import CharacterModels, fit_character_models
+from wayline.llm.markov import CharacterModels, fit_character_models, with_model_fields
 
 PLACEHOLDER = "[REDACTED]"
 RANDOM_KIND = "random"
 _TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
+_TOKENS_ONLY = byte_table(bytes(byte for byte in range(256) if not re.match(_TOKEN_CHARACTER, chr(byte))))
 _SPANS = "secrets array<struct<kind: string, start: int, end: int, value_start: int>>"
 # The share of characters that are taken to be arbitrary, so that one odd pair of letters proves little.
 _NOISE = 0.25
@@ -125,14 +126,13 @@ def find_secrets(
     have no secrets and stay as they are. Every row, repeated or not, is kept and treated on its own, so an empty
     table stays empty. Columns named like the new ones are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
 
-    def scan(texts: pa.Array) -> Fields:
+    def scan(texts: pa.Array, own: CharacterModels) -> Fields:
         found: list[list[Span]] = [[] for _ in range(len(texts))]
         for row, span in _known_forms(texts):
             found[row].append(span)
         looks_random: list[list[Span]] = [[] for _ in found]
-        for row, span in _random_tokens(texts, shared.value, min_length, min_ratio):
+        for row, span in _random_tokens(texts, own, min_length, min_ratio):
             looks_random[row].append(span)
         found = list(map(_in_order, found, looks_random))
         return {
@@ -140,7 +140,7 @@ def find_secrets(
             "redacted_text": [_redact(texts[row].as_py(), spans) if spans else None for row, spans in enumerate(found)],
         }
 
-    scanned = with_block_fields(docs, task_text(text), scan, f"{_SPANS}, redacted_text string")
+    scanned = with_model_fields(docs, text, models, _tokens, scan, f"{_SPANS}, redacted_text string")
     return scanned.withColumn("redacted_text", F.coalesce("redacted_text", text))
 
 
@@ -164,6 +164,10 @@ def _known_forms(texts: pa.Array) -> Iterator[tuple[int, Span]]:
                 yield row, Span(form.kind, *match.span(), match.start(1))
 
 
+def _tokens(texts: pa.Array) -> Words:
+    return split_words(texts, _TOKENS_ONLY)
+
+
 def _random_tokens(
     texts: pa.Array, models: CharacterModels, min_length: int, min_ratio: float
 ) -> Iterator[tuple[int, Span]]:
