@@ -39,6 +39,20 @@ def test_mixed_texts_get_their_proportions(spark, models):
         assert list(shares(row)) == list(mix) and row["score"] == pytest.approx(shares(row)[row["lang_pred"]])
 
 
+def test_a_text_in_four_languages_and_an_unknown_one_gets_them_all(spark):
+    def in_language(seed: int, count: int, lang: str) -> str:
+        armenian = str.maketrans("katomisuneryhw", "աբգդեզէըթժիլխծ")
+        return prose(seed, count, lang) if lang in WORDS else prose(seed, count).lower().translate(armenian)
+
+    mix = {"aa": 70, "bb": 50, "cc": 40, "dd": 25}
+    rows = [(in_language(100, 2_000, lang), lang) for lang in mix]
+    four = fit_languages(local_table(spark, rows, "text string, lang string"))
+    text = " ".join([*(in_language(1, count, lang) for lang, count in mix.items()), *["γλώσσα"] * 15])
+    (row,) = by_id(identify_languages(documents(spark, [text]), four))
+    assert shares(row) == pytest.approx({lang: count / 200 for lang, count in (mix | {"und": 15}).items()}, abs=0.01)
+    assert row["score"] == pytest.approx(70 / 200, abs=0.01)
+
+
 def test_a_language_must_pay_its_penalty(spark, models):
     docs = documents(spark, [f"{prose(1)} schungkeit"])
     (strict,), (lenient,) = (by_id(identify_languages(docs, models, penalty=penalty)) for penalty in (12.0, 0.0))

@@ -6,6 +6,8 @@ finds the proportions that explain a document best, and a language stays in the
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -32,12 +34,13 @@ def fit_languages(docs: DataFrame, lang: str = "lang", text: str = "text") -> Ch
 
 
 def identify_languages(
-    docs: DataFrame, models: CharacterModels, max_languages: int = 3, penalty: float = 12.0, text: str = "text"
+    docs: DataFrame, models: CharacterModels, penalty: float = 12.0, text: str = "text"
 ) -> DataFrame:
     """Add the ``languages`` of each whole text, the leading one ``lang_pred``, and its ``score``.
 
     ``languages`` lists the shares of the words, largest first; words that fit no learned language count as ``und``.
-    Each further language must raise the log-likelihood by ``penalty`` plus half the logarithm of the word count.
+    Each further language must raise the log-likelihood by ``penalty`` plus half the logarithm of the word count;
+    nothing else limits their number.
     ``lang_pred`` is always a learned language, on a tie the first by name. ``score`` is its share times the
     certainty of the chosen set, so it is low for mixed, very short and unknown texts.
 
@@ -45,12 +48,10 @@ def identify_languages(
     was learned. Every row, repeated or not, is kept and treated on its own, so an empty table stays empty. Columns
     named like the new ones are replaced.
     """
-    return with_model_fields(
-        docs, text, models, letter_words, lambda texts, own: _identify(texts, own, max_languages, penalty), _FIELDS
-    )
+    return with_model_fields(docs, text, models, letter_words, partial(_identify, penalty=penalty), _FIELDS)
 
 
-def _identify(texts: pa.Array, models: CharacterModels, max_languages: int, penalty: float) -> Fields:
+def _identify(texts: pa.Array, models: CharacterModels, penalty: float) -> Fields:
     names = np.array([*models.labels, UNDETERMINED], object)
     shares, scores = np.zeros((len(texts), len(names))), np.zeros(len(texts))
     leading = np.full(len(texts), len(models.labels))
@@ -62,7 +63,7 @@ def _identify(texts: pa.Array, models: CharacterModels, max_languages: int, pena
         trained = models.trained_bytes() + 1.0
         prior = np.log(np.append(trained / trained.sum(), _UNKNOWN_LANGUAGE_PRIOR))
         alone = _per_document(evidence, words.counts) + prior[:, None]
-        chosen = _select_mixtures(np.exp(evidence), words.counts, alone, max_languages, penalty)
+        chosen = _select_mixtures(np.exp(evidence), words.counts, alone, penalty)
         posterior = np.exp(alone - alone.max(axis=0))
         certainty = (posterior * (chosen > 0)).sum(axis=0) / posterior.sum(axis=0)
         learned = chosen[:-1]
@@ -78,9 +79,7 @@ def _word_evidence(words: pa.Array, models: CharacterModels) -> np.ndarray:
     return np.maximum(evidence - evidence.max(axis=0), -_MOST_EVIDENCE_OF_A_WORD)
 
 
-def _select_mixtures(
-    likelihoods: np.ndarray, counts: np.ndarray, alone: np.ndarray, max_languages: int, penalty: float
-) -> np.ndarray:
+def _select_mixtures(likelihoods: np.ndarray, counts: np.ndarray, alone: np.ndarray, penalty: float) -> np.ndarray:
     """The proportions, languages by documents, of the set of languages with the best penalised likelihood."""
     single = alone.argmax(axis=0)
     chosen = np.eye(len(alone))[:, single]
@@ -91,12 +90,21 @@ def _select_mixtures(
         return chosen
     best_fit = _per_document(np.log(of_single), counts)[may_mix]
     likelihoods, counts, best = likelihoods[:, np.repeat(may_mix, counts)], counts[may_mix], chosen[:, may_mix]
-    with_all, _ = _maximise(likelihoods, counts, np.ones_like(best))
+    with_all, fit_of_all = _maximise(likelihoods, counts, np.ones_like(best))
     ranks = np.argsort(-with_all, axis=0, kind="stable").argsort(axis=0)
-    for size in range(2, min(max_languages, len(alone)) + 1):
-        proportions, fit = _maximise(likelihoods, counts, with_all * (ranks < size))
-        fit -= (size - 1) * (penalty + np.log(counts) / 2)
-        best, best_fit = np.where(fit > best_fit, proportions, best), np.maximum(fit, best_fit)
+    # By Jensen's inequality no proportions fit better than the ceiling, so it tells when no larger set can pay.
+    mixed = (np.repeat(with_all.astype(np.float32), counts, axis=1) * likelihoods).sum(axis=0)
+    ceiling = fit_of_all + counts * np.log(_per_document(likelihoods / mixed, counts).max(axis=0) / counts)
+    for size in range(2, len(alone) + 1):
+        cost = (size - 1) * (penalty + np.log(counts) / 2)
+        may_pay = ceiling - cost > best_fit
+        if not may_pay.any():
+            break
+        start = (with_all * (ranks < size))[:, may_pay]
+        proportions, fit = _maximise(likelihoods[:, np.repeat(may_pay, counts)], counts[may_pay], start)
+        fit -= cost[may_pay]
+        best[:, may_pay] = np.where(fit > best_fit[may_pay], proportions, best[:, may_pay])
+        best_fit[may_pay] = np.maximum(fit, best_fit[may_pay])
     chosen[:, may_mix] = best
     return chosen
 
