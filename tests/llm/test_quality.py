@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import astuple
 from random import Random
 
 import numpy as np
@@ -12,7 +13,8 @@ from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, odd_rows, prose, with_clashes
 from tests.support import assert_same_rows, records
 from wayline.execution import local_table
-from wayline.llm import quantile_sketch
+from wayline.llm import quality_classifier, quantile_sketch
+from wayline.llm.descent import minimise
 from wayline.llm.quality_classifier import fit_quality_model, with_quality_score
 from wayline.llm.quality_rules import apply_quality_rules, sketch_ratios
 from wayline.llm.text_statistics import STATISTICS, with_text_statistics
@@ -87,6 +89,19 @@ def test_the_rules_judge_every_odd_document(odd_measured):
     assert [row["kept"] for row in rows if row["doc_id"] == 50] == [True] * 3
 
 
+def test_the_bound_on_examples_leaves_the_unlabelled_corpus_whole(sources):
+    bounded, whole = (fit_quality_model(sources, F.col("doc_id") < 20, max_examples=most) for most in (20, 1_000))
+    assert np.hstack(astuple(bounded)) == pytest.approx(np.hstack(astuple(whole)))
+
+
+def test_a_corpus_too_large_to_fetch_gives_the_same_steps(sources, monkeypatch):
+    monkeypatch.setattr(quality_classifier, "minimise", lambda *given, steps, **rest: minimise(*given, 6, **rest))
+    fetched = fit_quality_model(sources, F.col("doc_id") < 20)
+    monkeypatch.setattr(quality_classifier, "MAX_FETCHED_ROWS", 10)
+    aggregated = fit_quality_model(sources, F.col("doc_id") < 20)
+    assert np.hstack(astuple(aggregated)) == pytest.approx(np.hstack(astuple(fetched)))
+
+
 def test_the_classifier_finds_the_prior_and_the_bad_documents_without_seeing_one(spark):
     texts = [prose(n, 20 + n % 150) for n in range(800)]
     corpus = measured(documents(spark, [text if n % 4 else spoilt(text, n % 3) for n, text in enumerate(texts)]))

@@ -1,4 +1,4 @@
-"""Gradient descent for the small classifiers, which are fitted to a bounded sample."""
+"""Gradient descent for the small classifiers."""
 
 from __future__ import annotations
 

@@ -9,6 +9,7 @@ The functions here take documents that ``with_text_statistics`` has measured, an
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,6 +36,11 @@ FEATURES = (
     "n_echo_words / (n_words + 2)",
 )
 _WEIGHT_DECAY, _BINS_PER_DOUBLING = 1e-3, 32
+# The features of so many rows take 22 MB. Fetching them all gives the same sums as a Spark job for each step, sooner.
+MAX_FETCHED_ROWS = 250_000
+
+# For given weights, the mean sigmoid loss of calling some rows bad, and its gradient.
+Acceptance = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -68,15 +74,16 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn what sets the documents where ``trusted`` is true apart from the rest of the corpus.
 
-    The weights are fitted to at most ``max_examples`` trusted documents and as many of the whole corpus. Unless it
+    The weights are fitted to at most ``max_examples`` trusted documents and to the whole corpus. Unless it
     is given, the ``prior`` is estimated from all documents. Documents with equal statistics count once, so that
     copies and repeated rows do not tip the fit. Without a trusted document every score is one half.
     """
     is_trusted = F.bool_or(trusted.eqNullSafe(True)).alias("trusted")
     kinds = materialize(measured.groupBy(*STATISTICS).agg(is_trusted), "document-kinds")
-    positives, unlabelled = (_features(rows, max_examples) for rows in (kinds.where("trusted"), kinds))
+    positives = _fetched(_features(bounded_sample(kinds.where("trusted"), max_examples, *STATISTICS)))
     if not len(positives):
         return QualityModel(0.5, 0.0, *np.zeros((4, len(FEATURES))))
+    unlabelled = _fetched(_features(kinds)) if kinds.count() <= MAX_FETCHED_ROWS else _features(kinds)
     if prior is None:
         # Any prior that is too low gives a model that ranks well enough to find the true one.
         prior = _estimate_prior(kinds, _minimise_risk(positives, unlabelled, prior=0.5))
@@ -93,28 +100,54 @@ def with_quality_score(measured: DataFrame, model: QualityModel, threshold: floa
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _features(kinds: DataFrame, max_examples: int) -> np.ndarray:
-    sample = bounded_sample(kinds, max_examples, *STATISTICS).selectExpr(*FEATURES).toArrow()
-    return np.column_stack([column.to_numpy() for column in sample.columns])
+def _features(kinds: DataFrame) -> DataFrame:
+    return kinds.selectExpr(*(f"{feature} AS feature_{number}" for number, feature in enumerate(FEATURES)))
+
+
+def _fetched(features: DataFrame) -> np.ndarray:
+    """Sorted, so that sums over the rows do not depend on the partitioning."""
+    table = features.toArrow().sort_by([(name, "ascending") for name in features.columns])
+    return np.column_stack([column.to_numpy() for column in table.columns])
+
+
+def _deviations(features: np.ndarray | DataFrame) -> np.ndarray:
+    if isinstance(features, np.ndarray):
+        return features.std(axis=0)
+    return np.array(features.agg(*map(F.stddev_pop, features.columns)).first())
+
+
+def _acceptance(features: np.ndarray | DataFrame, low: np.ndarray, high: np.ndarray, scale: np.ndarray) -> Acceptance:
+    """The loss over all the rows. For a table, each call is one aggregation."""
 
+    def of_array(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        scores = sigmoid(design @ weights)
+        return scores.mean(), (scores * (1 - scores)) @ design / len(design)
 
-def _minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> QualityModel:
-    (low, high), scale = np.quantile(positives, [0.05, 0.95], axis=0), np.tile(unlabelled.std(axis=0) + 0.01, 2)
+    def of_table(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        log_odds = " + ".join(f"{weight}D * {name}" for weight, name in zip(weights, design.columns))
+        scored = design.withColumn("score", F.expr(f"(1 + tanh(({log_odds}) / 2)) / 2"))
+        slopes = [f"avg(score * (1 - score) * {name})" for name in design.columns]
+        mean, *slope = scored.selectExpr("avg(score)", *slopes).first()
+        return mean, np.array(slope)
 
-    def design(features: np.ndarray) -> np.ndarray:
+    if isinstance(features, np.ndarray):
         excess = np.maximum(np.hstack([low - features, features - high]), 0) / scale
-        return np.column_stack([np.ones(len(features)), -excess])
+        design = np.column_stack([np.ones(len(features)), -excess])
+        return of_array
+    beyond = [f"{limit}D - {name}" for limit, name in zip(low, features.columns)]
+    beyond += [f"{name} - {limit}D" for limit, name in zip(high, features.columns)]
+    terms = ["1D", *(f"-greatest({distance}, 0) / {unit}D" for distance, unit in zip(beyond, scale))]
+    design = features.selectExpr(*(f"{term} AS term_{number}" for number, term in enumerate(terms)))
+    return of_table
 
-    good, mixed = design(positives), design(unlabelled)
-    is_cost = np.arange(good.shape[1]) > 0
 
-    def acceptance(rows: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
-        """The mean sigmoid loss of calling the rows bad, and its gradient."""
-        scores = sigmoid(rows @ weights)
-        return scores.mean(), (scores * (1 - scores)) @ rows / len(rows)
+def _minimise_risk(positives: np.ndarray, unlabelled: np.ndarray | DataFrame, prior: float) -> QualityModel:
+    (low, high), scale = np.quantile(positives, [0.05, 0.95], axis=0), np.tile(_deviations(unlabelled) + 0.01, 2)
+    good, mixed = (_acceptance(features, low, high, scale) for features in (positives, unlabelled))
+    is_cost = np.arange(1 + len(scale)) > 0
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        (on_good, good_slope), (on_mixed, mixed_slope) = acceptance(good, weights), acceptance(mixed, weights)
+        (on_good, good_slope), (on_mixed, mixed_slope) = good(weights), mixed(weights)
         risk_on_bad, bad_slope = on_mixed - prior * on_good, mixed_slope - prior * good_slope
         return -prior * good_slope + (risk_on_bad > 0) * bad_slope + _WEIGHT_DECAY * weights * is_cost
 
