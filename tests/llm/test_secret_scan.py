@@ -53,6 +53,26 @@ def test_random_strings_are_found_and_identifiers_are_left(spark, models):
     assert [row["text"] for row in rows[200:] if row["secrets"]] == []
 
 
+def test_short_random_passwords_are_found(spark, models):
+    passwords = ["".join(Random(seed).choices(string.ascii_letters + string.digits, k=14)) for seed in range(200)]
+    rows = by_id(find_secrets(documents(spark, [f"é {each}." for each in passwords]), models))
+    assert sum(row["redacted_text"] == "é [REDACTED]." for row in rows) >= 160
+
+
+def test_short_words_that_the_samples_lack_are_left(spark, models):
+    text = "All rights reserved. Copyright 2024-01-15, HTTPS sha256 utf-8 x86_64 rhythm knights awkward Zurich"
+    assert by_id(find_secrets(documents(spark, [text]), models))[0]["redacted_text"] == text
+
+
+def test_keys_are_found_within_long_paths_and_names(spark, models):
+    key, other, path = "q7ZxK2vB9mWj4TfR8yHc", "Xw3Jp6Lz0QgV5nYk1FdM", "/".join(IDENTIFIERS[1:6])
+    texts = [f"é {path}{joiner}{key}{joiner}{path}{joiner}{other}" for joiner in ("/", "_", "-", "")]
+    for row in by_id(find_secrets(documents(spark, texts), models)):
+        found = [row["text"][span["start"] : span["end"]] for span in row["secrets"]]
+        assert len(found) == 2 and key in found[0] and other in found[1]
+        assert row["redacted_text"].count("/".join(IDENTIFIERS[2:5])) == 2
+
+
 def test_redaction_replaces_only_values_and_overlapping_ones_once(spark, models):
     (row,) = by_id(find_secrets(documents(spark, [f'😀 token = "{HEX}", {ACCESS_KEY} passwd: short']), models))
     assert [span["kind"] for span in row["secrets"]] == ["assign", "hex", "access"]

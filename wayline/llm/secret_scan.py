@@ -1,16 +1,18 @@
 """Finding credentials in texts: by their known forms, and by how random they look.
 
-One character Markov model learns random strings and another ordinary identifiers. A long token is reported if the
-log-likelihood ratio of the two, per character, speaks clearly for the first.
+One character Markov model learns random strings and another ordinary identifiers. A token, or a stretch of one, is
+reported if the summed log-likelihood ratio of the two speaks clearly for the first.
 """
 
 from __future__ import annotations
 
 import re
 import string
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -25,9 +27,14 @@ PLACEHOLDER = "[REDACTED]"
 RANDOM_KIND = "random"
 _TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
 _TOKENS_ONLY = byte_table(bytes(byte for byte in range(256) if not re.match(_TOKEN_CHARACTER, chr(byte))))
+_JOINERS = "/_-"
+_PART = re.compile(f"[^{_JOINERS}]+|[{_JOINERS}]+")
 _SPANS = "secrets array<struct<kind: string, start: int, end: int, value_start: int>>"
 # The share of characters that are taken to be arbitrary, so that one odd pair of letters proves little.
 _NOISE = 0.25
+# Below this length a run of letters may well be a word that the samples lack, and needs more evidence in proportion.
+_LONG_WORD = 16
+_PLAIN_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Words that the names in programs and settings are commonly made of.
 _PROGRAMMING_WORDS = """
     abstract access account adapter address application array attribute authentication buffer builder cache callback
@@ -113,14 +120,13 @@ def fit_secret_models(samples: DataFrame, token: str = "token", is_secret: str =
     return models
 
 
-def find_secrets(
-    docs: DataFrame, models: CharacterModels, min_length: int = 16, min_ratio: float = 0.8, text: str = "text"
-) -> DataFrame:
+def find_secrets(docs: DataFrame, models: CharacterModels, min_evidence: float = 12.8, text: str = "text") -> DataFrame:
     """Add the ``secrets`` of each whole text, as the structs of ``Span``, and its ``redacted_text``.
 
     The matches of each of the ``FORMS`` are leftmost and do not overlap, but those of different forms may. The models
-    add tokens of at least ``min_length`` characters, other than plain numbers, that no form covers and whose ratio
-    reaches ``min_ratio``. Spans are in the order of their starts, and on a tie in that of the forms.
+    score tokens of any length. They add each stretch, other than a plain number, that no form covers and whose summed
+    ratio reaches ``min_evidence``; one that is shaped like a short word needs more. Spans are in the order of their
+    starts, and on a tie in that of the forms.
 
     In ``redacted_text`` one placeholder stands for each value, or for several that overlap. Null and empty texts
     have no secrets and stay as they are. Every row, repeated or not, is kept and treated on its own, so an empty
@@ -132,7 +138,7 @@ def find_secrets(
         for row, span in _known_forms(texts):
             found[row].append(span)
         looks_random: list[list[Span]] = [[] for _ in found]
-        for row, span in _random_tokens(texts, own, min_length, min_ratio):
+        for row, span in _random_tokens(texts, own, min_evidence):
             looks_random[row].append(span)
         found = list(map(_in_order, found, looks_random))
         return {
@@ -168,15 +174,60 @@ def _tokens(texts: pa.Array) -> Words:
     return split_words(texts, _TOKENS_ONLY)
 
 
-def _random_tokens(
-    texts: pa.Array, models: CharacterModels, min_length: int, min_ratio: float
-) -> Iterator[tuple[int, Span]]:
-    long_tokens = _matches(texts, f"{_TOKEN_CHARACTER}{{{min_length},}}")
-    candidates = [(row, match) for row, match in long_tokens if match[0].strip(string.digits + string.punctuation)]
-    ordinary, random = models.log_likelihoods(pa.array([match[0] for _, match in candidates], pa.string()), _NOISE)
-    for (row, match), ratio in zip(candidates, (random - ordinary).tolist()):
-        if ratio >= min_ratio * len(match[0]):
-            yield row, Span(RANDOM_KIND, *match.span(), match.start())
+def _random_tokens(texts: pa.Array, models: CharacterModels, min_evidence: float) -> Iterator[tuple[int, Span]]:
+    tokens = _tokens(texts)
+    distinct, places = tokens.distinct()
+    (ordinary, random), offsets = models.byte_log_likelihoods(distinct, _NOISE)
+    ratios = random - ordinary
+    # No stretch has more evidence than all the characters of its token that speak for it.
+    suspects = np.flatnonzero(np.add.reduceat(np.maximum(ratios, 0), offsets[:-1]) >= min_evidence)
+    stretches = {}
+    for place in suspects.tolist():
+        token, of_token = distinct[place].as_py().decode(), ratios[offsets[place] : offsets[place + 1]]
+        if found := list(_random_stretches(token, of_token, min_evidence)):
+            stretches[place] = found
+    for row in np.unique(tokens.rows[np.isin(places, list(stretches))]).tolist():
+        in_row = places[tokens.offsets[row] : tokens.offsets[row + 1]].tolist()
+        for place, match in zip(in_row, re.finditer(f"{_TOKEN_CHARACTER}+", texts[row].as_py())):
+            for start, end in stretches.get(place, ()):
+                yield row, Span(RANDOM_KIND, match.start() + start, match.start() + end, match.start() + start)
+
+
+def _random_stretches(token: str, ratios: np.ndarray, min_evidence: float) -> Iterator[tuple[int, int]]:
+    """The best-scoring stretches of a token, widened so that no odd end of a key is left in the text.
+
+    A stretch goes on to the end of the token, or else to the next joiner, unless what lies between is clearly ordinary.
+    """
+    sums = [0.0, *np.cumsum(ratios).tolist()]
+    # What the end of the token says counts for its last character.
+    del sums[-2]
+    edges = [0, *(part.end() for part in _PART.finditer(token))]
+    rises = list(_rises(sums, min_evidence))
+    for number, (start, end) in enumerate(rises):
+        starts = [0] * (number == 0) + [edges[bisect_right(edges, start) - 1], start]
+        ends = [len(token)] * (number == len(rises) - 1) + [edges[bisect_left(edges, end)], end]
+        first = next(edge for edge in starts if sums[start] - sums[edge] >= -min_evidence / 2)
+        stop = next(edge for edge in ends if sums[edge] - sums[end] >= -min_evidence / 2)
+        core = token[start:end].strip(_JOINERS)
+        needed = min_evidence * (max(_LONG_WORD / len(core), 1) if _PLAIN_WORD.fullmatch(core) else 1)
+        if core.strip(string.digits + string.punctuation) and sums[end] - sums[start] >= needed:
+            yield first, stop
+
+
+def _rises(sums: list[float], least: float) -> Iterator[tuple[int, int]]:
+    """Each rise of the running sums by at least ``least``, from its low to its peak. A fall as large ends it."""
+    low = peak = 0
+    for place, value in enumerate([*sums, -np.inf]):
+        if sums[peak] - sums[low] >= least:
+            if sums[peak] - value >= least:
+                yield low, peak
+                low = peak = place
+                continue
+        elif value <= sums[low]:
+            low = peak = place
+            continue
+        if value > sums[peak]:
+            peak = place
 
 
 def _in_order(known: list[Span], looks_random: list[Span]) -> list[Span]:
