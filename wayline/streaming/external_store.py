@@ -82,20 +82,24 @@ def put_pickups(
     """
 
     def put(messages: DataFrame, _batch: Batch) -> None:
-        placed = messages.select("_id", "dt", *ARRIVAL_ORDER)
-        cells = latest_by(["_id"], ARRIVAL_ORDER)(placed).select(
-            F.col("_id").alias("key"),
-            F.lit(TIME_CELL).alias("cell"),
-            F.col("dt").cast("string").alias("value"),
-            F.unix_micros(as_instant(F.col("msg_ts"))).alias("arrival_micros"),
-            "shard",
-            "msg_offset",
-        )
-        put_cells(cells, connect)
+        put_cells(time_cells(messages), connect)
 
     process_messages(placed_stream(spark, source, model_folder), put, target, checkpoint, until)
 
 
+def time_cells(messages: DataFrame) -> DataFrame:
+    """The time cell of each key's last message, in the form that a ``Store`` takes."""
+    placed = messages.select("_id", "dt", *ARRIVAL_ORDER)
+    return latest_by(["_id"], ARRIVAL_ORDER)(placed).select(
+        F.col("_id").alias("key"),
+        F.lit(TIME_CELL).alias("cell"),
+        F.col("dt").cast("string").alias("value"),
+        F.unix_micros(as_instant(F.col("msg_ts"))).alias("arrival_micros"),
+        "shard",
+        "msg_offset",
+    )
+
+
 def put_cells(cells: DataFrame, connect: Callable[[], Store]) -> None:
     """Write cells from the executors in bulk, over one connection per task, which is closed whatever happens."""
 
