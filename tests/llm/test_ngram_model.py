@@ -40,6 +40,16 @@ def test_a_sequence_gives_back_its_values_and_finds_successors(numbers, others):
     assert np.array_equal(are_equal, np.isin(wanted, values))
 
 
+@settings(deadline=None, database=None)
+@given(NUMBERS, NUMBERS)
+def test_a_decoded_sequence_answers_like_the_one_in_place(numbers, others):
+    values, wanted = np.array(sorted(numbers), np.int64), np.array(numbers + others, np.int64)
+    sequence = EliasFano(EliasFano.encode(values))
+    decoded = sequence.decoded()
+    assert np.array_equal(decoded[np.arange(len(decoded))], values)
+    assert np.array_equal(decoded.successor(wanted), sequence.successor(wanted))
+
+
 @settings(deadline=None, database=None)
 @given(NUMBERS)
 def test_packed_integers_and_parcels_round_trip(numbers):

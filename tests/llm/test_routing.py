@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from operator import itemgetter
+from time import thread_time
+from timeit import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -53,3 +55,24 @@ def test_an_empty_table_needs_no_message_and_a_route_must_branch():
     assert len(routing.Route(itemgetter(0), ADDRESSES).dispatch(TABLE[:, :0])) == 0
     with pytest.raises(ValueError, match="fan-out"):
         routing.Route(itemgetter(0), ADDRESSES, fan_out=1)
+
+
+def test_a_table_that_is_stored_by_column_is_not_copied_for_every_parcel():
+    table = np.random.default_rng(1).integers(0, 500, (7, 100_000))
+
+    def seconds(stored):
+        return min(repeat(lambda: parcels.deal(stored, table[0]), timer=thread_time, repeat=3, number=1))
+
+    assert parcels.deal(np.asfortranarray(table), table[0])[1] == parcels.deal(table, table[0])[1]
+    assert seconds(np.asfortranarray(table)) < 5 * seconds(table)
+
+
+def test_parcels_with_wide_values_are_unpacked_together():
+    table = np.vstack([TABLE, TABLE[1] << 20, 2**32 - 5 + TABLE[0], -TABLE[0]])
+    _, packed = parcels.deal(table, table[0])
+    assert np.array_equal(parcels.unpack(*packed), table[:, np.argsort(table[0], kind="stable")])
+
+
+def test_a_tally_adds_up_equal_columns():
+    tallied = parcels.tally(np.array([[1, 2**62, 1, 2, 2**62], [2, 0, 2, 1, 0]]), np.array([1, 2, 3, 4, 5]))
+    assert sorted(tallied.T.tolist()) == [[1, 2, 4], [2, 1, 4], [2**62, 0, 7]]

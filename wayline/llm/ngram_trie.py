@@ -26,8 +26,9 @@ import pyarrow as pa
 from pyarrow import fs
 
 from wayline.llm.blocks import offsets_of
-from wayline.llm.elias_fano import EliasFano, PackedInts
+from wayline.llm.elias_fano import EliasFano, PackedInts, open_sequence
 from wayline.llm.ngram_lexicon import BOUNDARY, RARE, Lexicon
+from wayline.llm.parcels import sorting_order
 
 # Costs are whole numbers of this many steps per power of ten, so a token's log10 is off by at most 1/128.
 STEPS = 64
@@ -67,8 +68,9 @@ class Level:
     Each number is stored on top of the last value of the siblings before, which makes the whole sequence rise.
     """
 
-    def __init__(self, sections: Sections, name: str) -> None:
-        self._pointers, self._numbers = EliasFano(sections[f"{name}_pointers"]), EliasFano(sections[f"{name}_numbers"])
+    def __init__(self, sections: Sections, name: str, lookups: int) -> None:
+        self._pointers = open_sequence(sections[f"{name}_pointers"], lookups)
+        self._numbers = open_sequence(sections[f"{name}_numbers"], lookups)
         self.costs = PackedInts(sections[f"{name}_costs"])
 
     @staticmethod
@@ -97,11 +99,15 @@ class Level:
 
 
 class Trie:
-    """Frequent words have the lexicon's numbers, and the shard's rare words follow in the order of their keys."""
+    """Frequent words have the lexicon's numbers, and the shard's rare words follow in the order of their keys.
 
-    def __init__(self, sections: Sections, lexicon: Lexicon, smoothing: Smoothing) -> None:
-        self._rare_keys, self._rare_counts = EliasFano(sections["rare_keys"]), PackedInts(sections["rare_counts"])
-        self._pairs, self._triples = Level(sections, "pair"), Level(sections, "triple")
+    The number of ``lookups`` to be expected decides whether the sequences are read in place, and changes no result.
+    """
+
+    def __init__(self, sections: Sections, lexicon: Lexicon, smoothing: Smoothing, lookups: int = 0) -> None:
+        self._rare_keys = open_sequence(sections["rare_keys"], lookups)
+        self._rare_counts = PackedInts(sections["rare_counts"])
+        self._pairs, self._triples = Level(sections, "pair", lookups), Level(sections, "triple", lookups)
         self._lexicon, self._smoothing = lexicon, smoothing
 
     def look_up(self, keys: np.ndarray) -> np.ndarray:
@@ -109,7 +115,8 @@ class Trie:
 
         The words are taken in the order of the trie, so that neighbouring lookups read the same pages.
         """
-        order, found = np.argsort(keys[0] << 32 ^ keys[1] & 0xFFFFFFFF), np.empty((2, keys.shape[1]), np.int64)
+        word, previous = np.minimum(keys[:2], 2**20 - 1)
+        order, found = sorting_order(word << 20 | previous), np.empty((2, keys.shape[1]), np.int64)
         for start in range(0, len(order), _LOOKUPS_IN_CACHE):
             part = order[start : start + _LOOKUPS_IN_CACHE]
             found[0, part], found[1, part] = self._descend(keys.take(part, axis=1))
@@ -156,10 +163,10 @@ def build(
     counts[frequent + np.searchsorted(rare_keys, rare_contexts[0])] = rare_contexts[1]
 
     packed_pairs = np.concatenate([numbers[0] * size + numbers[1], split_pairs[0] * size + split_pairs[1]])
-    pairs, pair_of = np.unique(packed_pairs, return_inverse=True)
+    pairs, pair_of = _distinct(packed_pairs)
     pair_counts = np.bincount(pair_of[: len(times)], times, len(pairs))
     pair_counts[pair_of[len(times) :]] = split_pairs[2]
-    triples, triple_of = np.unique(pair_of[: len(times)] * size + numbers[2], return_inverse=True)
+    triples, triple_of = _distinct(pair_of[: len(times)] * size + numbers[2])
     (word, previous), (parent, earlier) = np.divmod(pairs, size), np.divmod(triples, size)
 
     of_word, of_previous = counts[word], counts[previous]
@@ -195,6 +202,15 @@ def map_sections(uri: str) -> Sections:
     return {name: batch[name].values.to_numpy() for name in batch.column_names}
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values in rising order, and each value's place among them."""
+    order, places = sorting_order(values), np.empty_like(values)
+    ordered = values[order]
+    is_new = np.diff(ordered, prepend=-1) != 0
+    places[order] = is_new.cumsum() - 1
+    return ordered.compress(is_new), places
+
+
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     """Hadoop leaves the paths in its URIs unescaped, and has a scheme of its own for S3."""
     return fs.FileSystem.from_uri(quote(uri, safe=":/@").replace("s3a://", "s3://", 1))

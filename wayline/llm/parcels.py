@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+import struct
+from collections.abc import Sequence
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
+from wayline.llm.blocks import offsets_of
+
 _WIDE = 2**32 - 1
+# The numbers of rows, of columns and of wide values.
+_HEADER = struct.Struct("3q")
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def pack(table: np.ndarray) -> bytes:
@@ -13,40 +22,87 @@ def pack(table: np.ndarray) -> bytes:
 
     The bytes of equal significance in a row are put side by side, and values beyond 32 bits are listed apart.
     """
-    is_wide = table.view(np.uint64) >= _WIDE
-    narrow = table.astype(np.uint32, order="C")
-    narrow[is_wide] = _WIDE
-    planes = narrow.view(np.uint8).reshape(*table.shape, 4).transpose(0, 2, 1).copy()
-    header = np.concatenate([[*table.shape, np.count_nonzero(is_wide)], table[is_wide]])
-    return header.tobytes() + pa.compress(planes.ravel(), "zstd", asbytes=True)
-
-
-def unpack(parcel: bytes) -> np.ndarray:
-    """The array that was packed."""
-    rows, columns, wide = np.frombuffer(parcel, np.int64, 3).tolist()
-    planes = np.frombuffer(pa.decompress(parcel[8 * (3 + wide) :], 4 * rows * columns, "zstd"), np.uint8)
-    narrow = np.stack(list(planes.reshape(rows, 4, columns).swapaxes(0, 1)), axis=-1).view(np.uint32)[..., 0]
+    return _pack_runs(table, np.arange(table.shape[1]), [0, table.shape[1]])[0]
+
+
+def unpack(*packed: bytes) -> np.ndarray:
+    """The arrays that were packed, side by side. They are widened together, so small parcels cost little more."""
+    codec, pieces, wide_values = pa.Codec("zstd"), [], []
+    for parcel in packed:
+        rows, columns, wide = _HEADER.unpack_from(parcel)
+        start = _HEADER.size + 8 * wide
+        wide_values.append(parcel[_HEADER.size : start])
+        pieces.append(np.ndarray((rows, 4, columns), np.uint8, codec.decompress(parcel[start:], 4 * rows * columns)))
+    planes = np.concatenate(pieces, axis=2)
+    narrow = np.stack(list(planes.swapaxes(0, 1)), axis=-1).view(np.uint32)[..., 0]
     table = narrow.astype(np.int64)
-    table[narrow == _WIDE] = np.frombuffer(parcel, np.int64, wide, 24)
+    table[_wide_places(narrow)] = np.frombuffer(b"".join(wide_values), np.int64)
     return table
 
 
 def entries(parcel: bytes) -> int:
     """The number of columns of the packed array."""
-    return int(np.frombuffer(parcel, np.int64, 2)[1])
+    return _HEADER.unpack_from(parcel)[1]
 
 
 def deal(table: np.ndarray, addresses: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
     """The different addresses, and for each a parcel of the table's columns that have it."""
     order = np.argsort(addresses, kind="stable")
     ordered = addresses[order]
-    starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(order)])
-    return ordered[starts], [pack(table.take(part, axis=1)) for part in np.split(order, starts)[1:]]
+    starts = run_starts(ordered[None])
+    return ordered[starts], _pack_runs(table, order, [*starts.tolist(), len(order)])
 
 
 def tally(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The different columns of ``keys``, with one more row that adds up their counts."""
-    names = [f"key{row}" for row in range(len(keys))]
-    groups = pa.table([*keys, counts], [*names, "count"]).group_by(names, use_threads=False)
-    sums = groups.aggregate([("count", "sum")]).select([*names, "count_sum"])
-    return np.array([column.to_numpy() for column in sums.columns], np.int64)
+    """The columns of ``keys`` with their repeats merged, and one more row that adds up their counts.
+
+    Equal columns are brought together by a hash. Where that of another collides, a column may be listed repeatedly.
+    """
+    mixed = np.zeros(len(counts), np.uint64)
+    for row in keys.view(np.uint64):
+        mixed += row
+        mixed ^= mixed >> 32
+        mixed *= _MIXER
+    order = sorting_order((mixed >> len(counts).bit_length() + 1).view(np.int64))
+    ordered = keys.take(order, axis=1)
+    starts = run_starts(ordered)
+    totals = np.diff(offsets_of(counts[order])[np.append(starts, len(order))])
+    return np.vstack([ordered.take(starts, axis=1), totals])
+
+
+def run_starts(table: np.ndarray) -> np.ndarray:
+    """Where each run of equal columns starts."""
+    return np.flatnonzero(np.append(True, (table[:, 1:] != table[:, :-1]).any(axis=0))[: table.shape[1]])
+
+
+def sorting_order(values: np.ndarray) -> np.ndarray:
+    """``argsort`` of 64-bit integers that are not negative. Where they leave room for their places, it is a sort."""
+    bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + bits > 64:
+        return np.argsort(values)
+    placed = values.view(np.uint64) << bits
+    placed |= np.arange(len(values), dtype=np.uint64)
+    placed.sort()
+    placed &= (1 << bits) - 1
+    return placed.view(np.int64)
+
+
+def _pack_runs(table: np.ndarray, order: np.ndarray, bounds: Sequence[int]) -> list[bytes]:
+    """A parcel for each run of the columns in that ``order``. Only the compression is done parcel by parcel."""
+    narrow = np.minimum(table.view(np.uint64), _WIDE, out=np.empty(table.shape, np.uint32)).take(order, axis=1)
+    rows, columns = _wide_places(narrow)
+    wide, wide_bounds = table[rows, order[columns]].tobytes(), np.searchsorted(columns, bounds).tolist()
+    codec, planes = pa.Codec("zstd"), narrow.view(np.uint8).reshape(*narrow.shape, 4).transpose(0, 2, 1)
+    return [
+        _HEADER.pack(len(table), stop - start, last - first)
+        + wide[8 * first : 8 * last]
+        + codec.compress(planes[..., start:stop].ravel(), asbytes=True)
+        for (start, stop), (first, last) in zip(pairwise(bounds), pairwise(wide_bounds))
+    ]
+
+
+def _wide_places(narrow: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of the values that are listed apart, column by column."""
+    rows, columns = np.divmod(np.flatnonzero(narrow == _WIDE), narrow.shape[1])
+    order = np.argsort(columns, kind="stable")
+    return rows[order], columns[order]

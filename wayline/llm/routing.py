@@ -89,8 +89,8 @@ def _merged(packed: Iterable[bytes]) -> Iterator[np.ndarray]:
     held, entries = [], 0
     for parcel in packed:
         if held and entries + parcels.entries(parcel) > _ENTRIES_AT_ONCE:
-            yield np.hstack(list(map(parcels.unpack, held)))
+            yield parcels.unpack(*held)
             held, entries = [], 0
         held.append(parcel)
         entries += parcels.entries(parcel)
-    yield np.hstack(list(map(parcels.unpack, held)))
+    yield parcels.unpack(*held)
