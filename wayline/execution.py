@@ -41,12 +41,12 @@ def ship_library(spark: SparkSession) -> None:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
     """Keep ``rows`` in memory or on disk for a block that reads them more than once."""
     if rows.storageLevel != StorageLevel.NONE:
         yield rows
         return
-    rows.persist()
+    rows.persist(level)
     try:
         yield rows
     finally:
