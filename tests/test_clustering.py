@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import re
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -18,7 +20,7 @@ from wayline.execution import local_table
 from wayline.functions.numeric import is_finite
 from wayline.operators import point_math
 from wayline.operators.centers import MAX_CENTERS, MAX_COMPILED_CENTERS, Centers
-from wayline.operators.cluster_quality import silhouettes
+from wayline.operators.cluster_quality import remote_points, silhouettes
 from wayline.operators.grouped_kmeans import fit_kmeans_per_group
 from wayline.operators.kmeans import fit_kmeans, fit_kmeans_sizes
 from wayline.plans import fires, pickups
@@ -175,6 +177,33 @@ def test_fire_areas_are_judged_on_both_sides(spark, odd_dir):
     assert train_fit < test_fit < 0.2
 
 
+@pytest.mark.parametrize(("k", "size"), [(0, 3), (1, 3), (10, 3), (10, MAX_COMPILED_CENTERS + 1), (500, 3), (10, 0)])
+def test_remote_points_count_every_copy_and_settle_ties(spark, k, size):
+    centers = Centers((cid, 100.0 * cid, 0.0) for cid in range(size))
+    grid = [(float(lat), float(lon)) for lat in range(-6, 7) for lon in range(-6, 7)]
+    odd = [(None, 1.0), (1.0, None), (math.nan, 1.0), (math.inf, 1.0), (1e200, 0.0), (-1e200, 0.0)]
+    repeated = [(0.0, 30.0), (-0.0, 30.0), (101.0, 0.0)] * 50
+    points = local_table(spark, [*grid, *grid[:20], *odd, *repeated, (100.0, 0.0)], PLACE).repartition(5)
+    counts = Counter(centers.assign(points).select("cid", "lat", "lon", "sq_dist").collect())
+    ordered = sorted(counts, key=lambda place: (-place.sq_dist, place.lat, place.lon))
+    expected = [
+        (cid, pos, *place[1:], counts[place])
+        for cid in range(size)
+        for pos, place in enumerate([place for place in ordered if place.cid == cid][:k], 1)
+    ]
+    assert_same_rows(remote_points(points, centers, k), expected)
+    assert remote_points(points.limit(0), centers, k).isEmpty()
+
+
+def test_remote_points_shuffle_neither_the_near_points_nor_the_copies_of_a_remote_one(spark, capsys):
+    points = spark.range(0, 50_000, 1, 4).selectExpr("IF(id % 5 = 0, 90D, id / 50000) AS lat", "0D AS lon")
+    remote = remote_points(points, Centers([(0, 0, 0), (1, 1, 0)]), k=10)
+    assert (1, 1, 90.0, 0.0, 89.0**2, 10_000) in remote.collect()
+    remote.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert 0 < sum(map(float, shuffled)) < 1_000
+
+
 def test_silhouettes_equal_those_from_all_pairs(spark, odd_dir):
     clusters = {cid: np.array(own) for cid, own in brute_force.members(PICKUPS, DEPLOYED).items() if own}
 

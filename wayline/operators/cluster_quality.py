pickup_remote_points: count only the points on each cluster's rim

Symptom: Listing 190 remote points shuffled 82 MB for 20 MB of pickups.
Evidence: Every distinct point was counted before ranking, so 3,152,900 of 4,000,000 rows crossed the first shuffle.
Fix: A first pass finds, per cluster, a distance that at least ten distinct points reach. It is broadcast, one row per centre, and nearer points are dropped before counting. Copies of a crowded point are still added up within each task.
Effect: at 1 GB of input CPU 253 -> 150 s, shuffle 0.54 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.31 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 201 -> 67 MB; at 6 GB of input CPU 672 -> 134 s, shuffle 2.60 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 1.88 GB, longest task 17 -> 3 s, peak JVM execution memory of a task 336 -> 67 MB; with hot keys, at 1 GB of input CPU 238 -> 87 s, shuffle 0.54 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.31 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 201 -> 67 MB.

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from wayline.operators.centers import Centers
 from wayline.operators.ranking import top_rows_per_group
 
+# With twice as many buckets as wanted points, about 1.4 times as many points as wanted reach a cluster's rim.
+_BUCKETS_PER_REMOTE_POINT = 2
+
 
 def cluster_statistics(points: DataFrame, centers: Centers) -> DataFrame:
     """Every centre with the number ``n``, the ``cost`` and the mean place of the points nearest to it.
@@ -32,9 +35,15 @@ def cluster_statistics(points: DataFrame, centers: Centers) -> DataFrame:
 
 
 def remote_points(points: DataFrame, centers: Centers, k: int) -> DataFrame:
-    """Each cluster's ``k`` distinct points with the greatest ``sq_dist``, and the number ``n`` of rows on them."""
+    """Each cluster's ``k`` distinct points with the greatest ``sq_dist``, and the number ``n`` of rows on them.
+
+    The points are read twice, so that only those on the rim of their cluster have to be counted and shuffled.
+    """
     members = centers.assign(points.select("lat", "lon"))
-    places = members.groupBy("cid", "lat", "lon", "sq_dist").agg(F.count("*").alias("n"))
+    # The broadcast has at most one row for each centre of the model.
+    with_rims = members.join(F.broadcast(_rims(members, k)), "cid", "left")
+    outermost = with_rims.where("rim IS NULL OR sq_dist >= rim")
+    places = outermost.groupBy("cid", "lat", "lon", "sq_dist").agg(F.count("*").alias("n"))
     remote = top_rows_per_group(places, ["cid"], [F.desc("sq_dist"), "lat", "lon"], k)
     return remote.select("cid", "pos", "lat", "lon", "sq_dist", "n")
 
@@ -71,6 +80,17 @@ def silhouettes(points: DataFrame, centers: Centers) -> DataFrame:
     return valued.groupBy("cid").agg(F.count("*").alias("n"), F.avg("value").alias("silhouette"))
 
 
+def _rims(members: DataFrame, k: int) -> DataFrame:
+    """Per cluster a squared distance, ``rim``, that at least ``k`` of its distinct points reach, and seldom many more.
+
+    The distances are hashed into a few buckets, and the rim is the ``k``-th greatest of the buckets' maxima. Copies of
+    a point share a bucket, so they count once. A cluster that fills fewer than ``k`` buckets has no row.
+    """
+    bucket = F.pmod(F.xxhash64("sq_dist"), _BUCKETS_PER_REMOTE_POINT * max(k, 1)).alias("bucket")
+    maxima = members.groupBy("cid", bucket).agg(F.max("sq_dist").alias("rim"))
+    return top_rows_per_group(maxima, ["cid"], [F.desc("rim")], k).where(F.col("pos") == k).select("cid", "rim")
+
+
 def _silhouette(clusters: list[Row]) -> Column:
     """A point's ``(other - own) / max(other, own)``; 0 if it is alone in its cluster or both distances are 0."""
     if len(clusters) < 2:
