@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from dataclasses import astuple
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, odd_rows, prose, with_clashes
 from tests.support import assert_same_rows, records
 from wayline.execution import local_table
-from wayline.llm import quality_classifier, quantile_sketch
+from wayline.llm import quality_classifier, quantile_sketch, text_statistics
+from wayline.llm.blocks import split_words
 from wayline.llm.descent import minimise
 from wayline.llm.quality_classifier import fit_quality_model, with_quality_score
 from wayline.llm.quality_rules import apply_quality_rules, sketch_ratios
@@ -57,6 +60,32 @@ def test_statistics_agree_with_their_definitions(spark, odd_measured):
         assert brute_force.text_counts(row["text"]).items() <= row.items()
 
 
+@pytest.mark.parametrize("vocabulary", [3, 2**10, 2**13, 2**16])
+def test_repeated_runs_are_exact_and_stay_within_their_text_for_any_vocabulary(spark, vocabulary):
+    # The words are made-up numbers. Runs that differ in one word only would meet if their keys overflowed.
+    words, random = [f"{number:x}" for number in range(vocabulary)], Random(vocabulary)
+    run = random.choices(words, k=5)
+    near_copies = [[*run, *run[:at], other, *run[at + 1 :]] for at in range(5) for other in words[:3]]
+    texts = [None, "", *map(" ".join, [words, run, run, run * 2, run[:4] * 2, *near_copies, words[-9:] * 2])]
+    for row in records(with_text_statistics(documents(spark, texts).coalesce(1))):
+        assert brute_force.text_counts(row["text"]).items() <= row.items()
+
+
+def test_finding_repeated_runs_takes_little_memory_for_each_word():
+    words = split_words(pa.array([prose(seed, 500) for seed in range(200)]))
+    (_, places), usual_pool = words.distinct(), pa.default_memory_pool()
+    watched_pool = pa.proxy_memory_pool(usual_pool)
+    pa.set_memory_pool(watched_pool)
+    tracemalloc.start()
+    try:
+        text_statistics._in_repeated_window(words, places)
+        peak = tracemalloc.get_traced_memory()[1] + watched_pool.max_memory()
+    finally:
+        tracemalloc.stop()
+        pa.set_memory_pool(usual_pool)
+    assert peak < 128 * len(places)
+
+
 def test_merged_sketches_equal_one_of_all_values_and_keep_their_error(spark):
     values = np.append(np.random.default_rng(1).lognormal(0, 3, 3000), [0.0] * 500)
     rows = local_table(spark, [(n % 7, value) for n, value in enumerate([*values, None])], "part int, value double")

quality_scores: find repeated word runs by number, not by byte string

Symptom: Scoring took 122 CPU seconds per GB, 80 of them in the Python workers that measure the texts.
Evidence: That stage took 61 task seconds on 0.51 GB and no other over 2. Its largest cost in a profile was writing each run of five words out as a byte string and hashing it into a dictionary.
Fix: A run gets an exact integer key that grows word by word, and runs whose beginning is unique in their text are dropped on the way. All counts are unchanged. quality_verdicts shares this code.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 3755 -> 781 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 4.11 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 9996 -> 3498 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 36.80 -> 36.80 GB, longest task 36 -> 19 s, peak JVM execution memory of a task 119 -> 119 MB; with hot keys, at 0.6 GB of input CPU 2703 -> 972 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 2.26 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 40 -> 40 MB.

@@ -14,7 +14,6 @@ from wayline.llm.blocks import (
     Words,
     byte_view,
     count_between,
-    from_byte_view,
     split_words,
     task_text,
     translate,
@@ -86,13 +85,25 @@ def _line_counts(texts: pa.Array) -> Fields:
 
 
 def _in_repeated_window(words: Words, places: np.ndarray) -> np.ndarray:
-    """Windows are compared by the number of their text and those of their words, so no hash can confuse two."""
+    """A window's key has the numbers of its text and of its words as digits, so no hash can confuse two.
+
+    The keys grow word by word. Before they would overflow, windows whose beginning is unique, most of any prose, are
+    dropped and the others are numbered anew.
+    """
     starts = np.flatnonzero(np.arange(len(places)) + REPEAT_WINDOW <= words.offsets[1:][words.rows])
-    parts = [words.rows[starts].astype(np.int32), *[places[starts + step] for step in range(REPEAT_WINDOW)]]
-    written = np.column_stack(parts).ravel().view(np.uint8)
-    windows = from_byte_view(written, 4 * len(parts) * np.arange(len(starts) + 1)).dictionary_encode()
-    numbers = windows.indices.to_numpy()
-    repeated, covered = starts[np.bincount(numbers)[numbers] > 1], np.zeros(len(places), bool)
+    keys, base = words.rows[starts], int(places.max(initial=0)) + 1
+    for step in range(REPEAT_WINDOW):
+        if keys.max(initial=0) >= np.iinfo(keys.dtype).max // base:
+            starts, keys = _with_repeated_key(starts, keys)
+        keys = keys * base + places[starts + step]
+    (repeated, _), covered = _with_repeated_key(starts, keys), np.zeros(len(places), bool)
     for step in range(REPEAT_WINDOW):
         covered[repeated + step] = True
     return covered
+
+
+def _with_repeated_key(starts: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts whose key occurs more than once, and the ranks of their keys."""
+    _, ranks, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    is_repeated = counts[ranks] > 1
+    return starts[is_repeated], ranks[is_repeated]
