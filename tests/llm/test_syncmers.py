@@ -30,6 +30,23 @@ def test_odd_documents_get_the_anchors_of_the_definition(odd_docs):
     assert len(sets) == len({hashes for hashes, _ in sets}) == len({digest for _, digest in sets})
 
 
+@pytest.mark.parametrize(("k", "s"), [(3, 1), (7, 2), (9, 3), (16, 4), (17, 4), (31, 5)])
+def test_anchors_follow_the_definition_at_every_length_and_with_ties(spark, k, s):
+    texts = [None, *[text[:length] for text in (prose(1, lang="bb"), "a" * 90, "aab" * 30) for length in range(90)]]
+    for row in records(syncmers.with_fingerprints(documents(spark, [*texts, prose(2, 900)]), k=k, s=s)):
+        assert [tuple(anchor.values()) for anchor in row["anchors"]] == brute_force.syncmers(row["text"], k, s)
+
+
+def test_syncmers_are_filtered_out_without_an_array_of_nulls_to_compact(odd_docs):
+    plan = plan_text(syncmers.with_fingerprints(odd_docs))
+    assert plan.count("crc32(") == plan.count("filter(") == 1 and "isnotnull(lambda" not in plan
+
+
+def test_no_field_of_an_anchor_may_be_null(odd_docs):
+    anchor = syncmers.with_fingerprints(odd_docs).schema["anchors"].dataType.elementType
+    assert not any(field.nullable for field in anchor)
+
+
 def test_anchors_have_the_expected_density_and_leave_no_long_gap(spark):
     (row,) = by_id(syncmers.with_fingerprints(documents(spark, [prose(1, 4000)]), k=10, s=3))
     positions = [anchor["position"] for anchor in row["anchors"]]

@@ -9,8 +9,7 @@ Texts are read as UTF-8, with one space for each run of white space and none at
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -98,21 +97,33 @@ def alignment(one: Column, other: Column) -> Column:
 
 
 def _syncmer_starts(data: Column, k: int, s: int) -> Column:
+    """Spark interprets lambdas, so the cost lies in how many hashes are looked up for each byte.
+
+    A group of neighbouring k-mers shares most of its inner runs. Their lowest hash, the floor, is found once for the
+    group, and only the few k-mers with an edge as low as that are held against their other inner runs.
+    """
+    last = k - s
+    group_bits = max(last // 3, 1).bit_length() - 1
+    group, kmers = 2**group_bits, F.length(data) - (k - 1)
+    shared, unshared = range(group, last), [*range(1, group), *range(last - group + 1, last)]
+
     def closed(hashes: Column) -> Column:
-        def start_if_closed(lowest: Column, start: Column) -> Column:
-            # A chain of comparisons ends at the first lower hash, which is far cheaper than the minimum of a slice.
-            return F.when(reduce(and_, (lowest <= hashes[start + inner] for inner in range(1, k - s))), start)
+        def lowest(start: Column, offsets: Sequence[int]) -> Column:
+            found = [hashes[start + offset] if offset else hashes[start] for offset in offsets]
+            return F.least(*found) if len(found) > 1 else found[0]
 
-        def edge(start: Column) -> Column:
-            return F.least(hashes[start], hashes[start + (k - s)])
+        def is_closed(start: Column, floors: Column) -> Column:
+            edge = lowest(start, [0, last])
+            is_candidate = edge <= floors[F.shiftright(start, group_bits)]
+            return is_candidate & (edge <= lowest(start, unshared)) if unshared else is_candidate
 
-        edges = F.transform(_indices(F.length(data) - (k - 1)), edge)
-        return F.array_compact(F.transform(edges, start_if_closed))
+        group_floors = F.transform(_indices(kmers, step=group), lambda start: lowest(start, shared))
+        return let(group_floors, lambda floors: F.filter(_indices(kmers), lambda start: is_closed(start, floors)))
 
-    def inner_hash(start: Column) -> Column:
-        return F.crc32(F.substring(data, start + 1, s))
+    def inner_hash(first_byte: Column) -> Column:
+        return F.crc32(F.substring(data, first_byte, s))
 
-    return let(F.transform(_indices(F.length(data) - (s - 1)), inner_hash), closed)
+    return let(F.transform(_indices(F.length(data) - (s - 1), first=1), inner_hash), closed)
 
 
 def _commonest_shift(votes: Column) -> Column:
@@ -135,6 +146,7 @@ def _commonest_shift(votes: Column) -> Column:
     return let(F.filter(_indices(F.size(votes) + 1), is_boundary), best_run)
 
 
-def _indices(count: Column) -> Column:
-    """0 to ``count - 1``; empty unless ``count`` is positive."""
-    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
+def _indices(count: Column, first: int = 0, step: int = 1) -> Column:
+    """Every ``step``-th of the ``count`` numbers from ``first`` on; empty unless ``count`` is positive."""
+    numbers = F.sequence(F.lit(first), count + (first - 1), F.lit(step))
+    return F.when(count > 0, numbers).otherwise(F.array_repeat(F.lit(0), 0))
