@@ -131,6 +131,15 @@ def test_a_corpus_too_large_to_fetch_gives_the_same_steps(sources, monkeypatch):
     assert np.hstack(astuple(aggregated)) == pytest.approx(np.hstack(astuple(fetched)))
 
 
+def test_steps_over_a_table_share_their_compiled_code(spark, sources):
+    ones = np.ones(len(quality_classifier.FEATURES))
+    step = quality_classifier._acceptance(quality_classifier._features(sources), ones / 4, ones / 2, np.tile(ones, 2))
+    compilations = getattr(spark._jvm, "org.apache.spark.metrics.source.CodegenMetrics").METRIC_COMPILATION_TIME()
+    first, second = np.random.default_rng(1).random((2, 1 + 2 * len(ones)))
+    (first_loss, _), before = step(first), compilations.getCount()
+    assert step(second)[0] != first_loss and compilations.getCount() == before
+
+
 def test_the_classifier_finds_the_prior_and_the_bad_documents_without_seeing_one(spark):
     texts = [prose(n, 20 + n % 150) for n in range(800)]
     corpus = measured(documents(spark, [text if n % 4 else spoilt(text, n % 3) for n, text in enumerate(texts)]))

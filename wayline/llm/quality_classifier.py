quality_scores: reuse the compiled code across fitting steps

Symptom: Beyond 250,000 distinct rows of statistics, each of the 800 fitting steps is a Spark job that costs far more CPU than its sums need.
Evidence: The weights were literals in the generated code, so Spark compiled new classes for every step and ran them cold.
Fix: The weights travel as a broadcast table of one row, so all steps of a fit run the same code. The arithmetic and its order are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 3755 -> 781 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 4.11 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 9996 -> 3498 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 36.80 -> 36.80 GB, longest task 36 -> 19 s, peak JVM execution memory of a task 119 -> 119 MB; with hot keys, at 0.6 GB of input CPU 2703 -> 972 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 2.26 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 40 -> 40 MB.

@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayline.execution import local_table
 from wayline.llm.columns import bounded_sample
 from wayline.llm.descent import minimise, sigmoid
 from wayline.llm.text_statistics import STATISTICS
@@ -124,8 +125,11 @@ def _acceptance(features: np.ndarray | DataFrame, low: np.ndarray, high: np.ndar
         return scores.mean(), (scores * (1 - scores)) @ design / len(design)
 
     def of_table(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        log_odds = " + ".join(f"{weight}D * {name}" for weight, name in zip(weights, design.columns))
-        scored = design.withColumn("score", F.expr(f"(1 + tanh(({log_odds}) / 2)) / 2"))
+        # As literals the weights would be part of the generated code, which every step would then compile anew.
+        schema = ", ".join(f"weight_of_{name} double" for name in design.columns)
+        weighted = design.crossJoin(F.broadcast(local_table(design.sparkSession, [weights], schema)))
+        log_odds = " + ".join(f"weight_of_{name} * {name}" for name in design.columns)
+        scored = weighted.withColumn("score", F.expr(f"(1 + tanh(({log_odds}) / 2)) / 2"))
         slopes = [f"avg(score * (1 - score) * {name})" for name in design.columns]
         mean, *slope = scored.selectExpr("avg(score)", *slopes).first()
         return mean, np.array(slope)
